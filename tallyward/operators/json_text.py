@@ -1,29 +1,27 @@
 """Strict parsing of text that should be exactly one JSON object."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import DataType
 
-from tallyward.schemas import TEXT, layout
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'problem')"
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "problem"}
+
+def object_parser(text: str, shape: DataType) -> str:
+    """The SQL generator behind `parse_objects`, for use in a view."""
+    # Spark stops reading after the first value. Inside an array that must end with our null,
+    # trailing text or a second object becomes an error.
+    enclosed = f"""concat('{{"items":[', {text}, ',null]}}')"""
+    parsed = f"from_json({enclosed}, 'items array<{shape.simpleString()}>, problem string', {_OPTIONS})"
+    record = "IF(size(json.items) = 2 AND get(json.items, 1) IS NULL, get(json.items, 0), NULL)"
+    outcome = f"named_struct('record', {record}, 'is_well_typed', json.problem IS NULL)"
+    # A generator is a fence for the optimizer, which would repeat the parsing in every filter.
+    return f"inline(transform(array({parsed}), json -> {outcome}))"
 
 
 def parse_objects(rows: DataFrame, text: str, shape: DataType) -> DataFrame:
-    """Add `record`, the text parsed as `shape`, and `is_well_typed`.
+    """Add `record`, the column `text` parsed as `shape`, and `is_well_typed`.
 
     `record` is null unless the text is one JSON object. A field of the wrong type reads as null
     and makes `is_well_typed` false.
     """
-    # Spark stops reading after the first value. Inside an array that must end with our null,
-    # trailing text or a second object becomes an error.
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
-    parsed = F.from_json(enclosed, layout(values=ArrayType(shape), problem=TEXT), _OPTIONS)
-    # A generator is a fence for the optimizer, which would repeat the parsing in every filter.
-    fenced = rows.select("*", F.inline(F.array(parsed)))
-    is_single = (F.size("values") == 2) & F.get("values", 1).isNull()
-    return fenced.select(
-        *rows.columns,
-        F.when(is_single, F.get("values", 0)).alias("record"),
-        F.col("problem").isNull().alias("is_well_typed"),
-    )
+    return rows.selectExpr("*", object_parser(text, shape))

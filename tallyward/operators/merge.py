@@ -18,6 +18,11 @@ def take_latest(column: str) -> Resolver:
     return lambda stored, incoming: F.when(incoming[column] >= stored[column], incoming).otherwise(stored)
 
 
+def keeping(column: str) -> Resolver:
+    """Take the incoming values, except that `column` stays as it was first stored."""
+    return lambda stored, incoming: incoming.withField(column, stored[column])
+
+
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], resolve: Resolver = take_new) -> DataFrame:
     """Overwrite or insert by key, like SQL's MERGE: a null key matches nothing and is inserted.
 

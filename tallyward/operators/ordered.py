@@ -1,84 +1,108 @@
-"""Running sums, previous values and exact medians of groups that are too large for one task."""
+"""Running sums, previous values and exact medians of groups that may be too large for one task."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyward.operators.skew import Key, measured
 from tallyward.session import shuffle_partitions
 from tallyward.storage.workspace import materialize
 
-_Expressions = Mapping[str, Column] | None
+_Expressions = Mapping[str, Column]
 
 
 def scan_groups(
     rows: DataFrame,
-    keys: Sequence[str],
+    key: Key,
     order: Sequence[str],
     *,
-    running: _Expressions = None,
-    previous: _Expressions = None,
-    totals: _Expressions = None,
+    running: _Expressions | None = None,
+    previous: _Expressions | None = None,
+    totals: _Expressions | None = None,
 ) -> DataFrame:
-    """Add window results per group, without giving any group to a single task.
+    """Add window results per group, without giving a hot group to a single task.
 
     `running` sums an expression up to each row, `previous` takes it from the row before, and
     `totals` sums it over the whole group. Summed values must not be null, and `order` must
-    have no ties within a group.
-
-    The rows are cut into equally large blocks by range of key and order. Windows run per block
-    and group; a group that crosses a cut is then corrected by what its other blocks hold.
+    have no ties within a group. Groups of ordinary size take a plain window.
     """
-    running, previous, totals = running or {}, previous or {}, totals or {}
-    cut = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    # The cuts come from a sample, so they are stored to be the same for both readers below.
-    blocks = materialize(cut.withColumn("_block", F.spark_partition_id()))
-
-    pieces = blocks.groupBy("_block", *keys).agg(
-        *(F.sum(value).alias(name) for name, value in {**running, **totals}.items()),
-        *(F.max_by(value, F.struct(*order)).alias(name) for name, value in previous.items()),
-    )
-    group = Window.partitionBy(*keys)
-    by_block = group.orderBy("_block")
-    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(
-        *(F.sum(name).over(earlier).alias(name) for name in running),
-        *(F.lag(name).over(by_block).alias(name) for name in previous),
-        *(F.sum(name).over(group).alias(name) for name in totals),
-    )
-    piece = F.struct("_block", *keys).alias("_piece")
-    crossing = pieces.select(piece, carry.alias("_carry"), F.count("*").over(group).alias("_pieces"))
-    # Only the first and the last group of a block can cross a cut: at most two rows per block.
-    carries = F.broadcast(crossing.where("_pieces > 1").drop("_pieces"))
-
-    within = Window.partitionBy("_block", *keys)
-    in_order = within.orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = F.col("_carry")
-    results = [
-        *(
-            (F.sum(value).over(so_far) + F.coalesce(carried[name], F.lit(0))).alias(name)
-            for name, value in running.items()
-        ),
-        *(
-            F.when(F.row_number().over(in_order) == 1, carried[name]).otherwise(F.lag(value).over(in_order)).alias(name)
-            for name, value in previous.items()
-        ),
-        *(F.coalesce(carried[name], F.sum(value).over(within)).alias(name) for name, value in totals.items()),
-    ]
-    return blocks.select("*", piece).join(carries, "_piece", "left").select(*rows.columns, *results)
-
-
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
+    key = measured(rows, key)
+    scan = _Scan(key.columns, order, running or {}, previous or {}, totals or {})
+    if not key.hot_hashes:
+        return scan.whole(rows)
+    rows = materialize(rows)
+    return scan.whole(rows.where(~key.is_hot())).unionByName(scan.in_blocks(rows.where(key.is_hot())))
+
+
+@dataclass(frozen=True)
+class _Scan:
+    keys: Sequence[str]
+    order: Sequence[str]
+    running: _Expressions
+    previous: _Expressions
+    totals: _Expressions
+
+    def whole(self, rows: DataFrame, *parts: str) -> DataFrame:
+        """The results within each group, or within each of its `parts`."""
+        group = Window.partitionBy(*parts, *self.keys)
+        in_order = group.orderBy(*self.order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.select(
+            "*",
+            *(F.sum(value).over(so_far).alias(name) for name, value in self.running.items()),
+            *(F.lag(value).over(in_order).alias(name) for name, value in self.previous.items()),
+            *(F.sum(value).over(everything).alias(name) for name, value in self.totals.items()),
+        )
+
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Cut the rows into equally large ranges, scan each, and correct it by what the other ranges hold."""
+        cut = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *self.order)
+        # The cuts come from a sample, so they are stored to be the same for both readers below.
+        blocks = materialize(cut.withColumn("_block", F.spark_partition_id()))
+        # Ranges follow the key, so a cut adds one piece at most: one row per block and hot key in all.
+        carries = F.broadcast(self._carries(blocks))
+        is_first = F.row_number().over(Window.partitionBy("_block", *self.keys).orderBy(*self.order)) == 1
+        carry = F.col("_carry")
+        corrected = {
+            **{name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in self.running},
+            **{name: F.when(F.col("_is_first"), carry[name]).otherwise(F.col(name)) for name in self.previous},
+            **{name: carry[name] for name in self.totals},
+        }
+        scanned = self.whole(blocks, "_block").select("*", is_first.alias("_is_first"), self._piece())
+        return scanned.join(carries, "_piece").withColumns(corrected).select(*rows.columns, *corrected)
+
+    def _carries(self, blocks: DataFrame) -> DataFrame:
+        pieces = blocks.groupBy("_block", *self.keys).agg(
+            *(F.sum(value).alias(name) for name, value in {**self.running, **self.totals}.items()),
+            *(F.max_by(value, F.struct(*self.order)).alias(name) for name, value in self.previous.items()),
+        )
+        group = Window.partitionBy(*self.keys)
+        by_block = group.orderBy("_block")
+        earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+        carry = F.struct(
+            *(F.sum(name).over(earlier).alias(name) for name in self.running),
+            *(F.lag(name).over(by_block).alias(name) for name in self.previous),
+            *(F.sum(name).over(group).alias(name) for name in self.totals),
+        )
+        return pieces.select(self._piece(), carry.alias("_carry"))
+
+    def _piece(self) -> Column:
+        """A group's rows within one block. As a struct it joins even where the key is null."""
+        return F.struct("_block", *self.keys).alias("_piece")
+
+
+def exact_median(rows: DataFrame, key: Key, value: str) -> DataFrame:
     """The `median` of each group's non-null values; of an even number, the mean of the middle two.
 
-    `weight` says how many values a row stands for. Spark's own median holds a group's distinct
-    values in memory; this one counts its way to the middle with `scan_groups`.
+    Spark's own median holds a group's distinct values in the memory of one task. This one counts
+    its way to the middle of their histogram with `scan_groups`.
     """
-    copies = F.sum(F.lit(1) if weight is None else weight).alias("_copies")
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(copies)
-    counted = scan_groups(
-        histogram, keys, [value], running={"_through": F.col("_copies")}, totals={"_size": F.col("_copies")}
-    )
+    key = measured(rows, key)
+    histogram = rows.where(F.col(value).isNotNull()).groupBy(*key.columns, value).agg(F.count("*").alias("_copies"))
+    copies = F.col("_copies")
+    counted = scan_groups(histogram, key, [value], running={"_through": copies}, totals={"_size": copies})
     middle = counted.where("2 * _through >= _size AND 2 * (_through - _copies) <= _size")
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+    return middle.groupBy(*key.columns).agg(F.avg(value).alias("median"))

@@ -1,4 +1,4 @@
-"""Joins that stay spread over the cluster when a few keys hold most of the rows."""
+"""Finding the keys that hold a large share of the rows, and joins that stay spread out despite them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,48 +8,66 @@ from pyspark.sql import functions as F
 
 from tallyward.session import shuffle_partitions
 
-# A key is hot if it is on more than one row in this many, so there are fewer hot keys than this.
-HOT_ONE_IN = 1000
+# A key with fewer rows than this setting is never treated as hot: one task handles it with ease.
+MIN_HOT_ROWS_SETTING = "spark.tallyward.hotKey.minRows"
+_DEFAULT_MIN_HOT_ROWS = 50_000
+# A key is hot from a quarter of a task's fair share, so there are at most four hot keys per task.
+_HOT_KEYS_PER_TASK = 4
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
 @dataclass(frozen=True)
-class JoinKey:
-    """The columns of a join key, and the hashes of its hot values."""
+class MeasuredKey:
+    """The columns of a key, and the hashes of its hot values. Only speed depends on them, never a result."""
 
     columns: tuple[str, ...]
     hot_hashes: tuple[int, ...]
 
     def is_hot(self) -> Column:
-        if not self.hot_hashes:
-            return F.lit(False)
         return F.expr(f"{_hash_of(self.columns)} IN ({', '.join(f'{value}L' for value in self.hot_hashes)})")
 
 
+Key = MeasuredKey | Sequence[str]
+
+
 def _hash_of(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{column}`' for column in columns)})"
 
 
-def measure_keys(rows: DataFrame, *keys: Sequence[str]) -> list[JoinKey]:
-    """Find the hot values of several keys in one scan, with a sketch of fixed size and no shuffle of rows."""
-    sketches = (F.expr(f"approx_top_k({_hash_of(key)}, {HOT_ONE_IN}, {4 * HOT_ONE_IN})") for key in keys)
-    total, *frequent = rows.agg(F.count("*"), *sketches).first()
+def measure_keys(rows: DataFrame, *keys: Sequence[str]) -> list[MeasuredKey]:
+    """Find the hot values of several keys by counting a small sample, in one scan of their columns."""
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    most_hot = _HOT_KEYS_PER_TASK * shuffle_partitions(spark)
+    # The constant after the keys is on every row, so its count is the size of the sample.
+    values = f"posexplode(array({', '.join(map(_hash_of, keys))}, 0L)) AS (position, value)"
+    counts = rows.sample(fraction, seed=0).selectExpr(values).groupBy("position", "value").count()
+    frequent = counts.where(f"count >= {min_rows * fraction}").orderBy(F.desc("count")).take(most_hot * len(keys) + 1)
+    hot = [(position, value) for position, value, count in frequent if count * most_hot > frequent[0]["count"]]
     return [
-        JoinKey(tuple(key), tuple(value for value, count in items if count > max(total / HOT_ONE_IN, 1)))
-        for key, items in zip(keys, frequent, strict=True)
+        MeasuredKey(tuple(key), tuple(sorted(value for position, value in hot if position == index)))
+        for index, key in enumerate(keys)
     ]
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: JoinKey | Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Left-join `dimension` to `rows`, dealing the rows of each hot key out over all tasks.
+def measured(rows: DataFrame, key: Key) -> MeasuredKey:
+    """Measure a key unless that is done. Callers measure early where the input is cheaper to scan."""
+    return key if isinstance(key, MeasuredKey) else measure_keys(rows, key)[0]
+
+
+def lookup(rows: DataFrame, dimension: DataFrame, key: Key, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `dimension` to `rows`, dealing the rows of each hot key out over all tasks.
 
     A null key can be hot like any other. Only the dimension rows of hot keys are repeated, once per
     task. `spread_by` names columns that vary within a key; hashing them sends a row to the same
-    task again if it has to be recomputed. A key given as column names is measured first.
+    task again if it has to be recomputed.
     """
-    if not isinstance(key, JoinKey):
-        (key,) = measure_keys(rows, key)
+    key = measured(rows, key)
+    if not key.hot_hashes:
+        return rows.join(dimension, list(key.columns), how)
     salts = shuffle_partitions(rows.sparkSession)
     own_salt = F.when(key.is_hot(), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(key.is_hot(), salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", own_salt)
-    return salted.join(dimension.withColumn("_salt", every_salt), [*key.columns, "_salt"], "left").drop("_salt")
+    return salted.join(dimension.withColumn("_salt", every_salt), [*key.columns, "_salt"], how).drop("_salt")

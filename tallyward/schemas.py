@@ -11,6 +11,8 @@ DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampType()
+TEXTS = T.ArrayType(TEXT)
+DATES = T.ArrayType(DATE)
 
 
 def layout(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
@@ -118,3 +120,8 @@ AUDIT_LOG = layout(
 )
 REGISTRY_RESPONSES = layout(npi=LONG, lookup_date=DATE, fetched_at=TIMESTAMP, http_status=INT, response_body=TEXT)
 LANDING_LINES = text_layout("file_path", "line_text")
+
+
+def id_column(table: str) -> str:
+    """The column that identifies a record of a source table within its hospital."""
+    return SOURCE_TABLES[table].names[0]

@@ -41,7 +41,7 @@ class RawTables:
         rows = self.extracts(table)
         if table in schemas.FULLY_EXTRACTED:
             return newest_extract(rows)
-        return last_loaded(rows, schemas.SOURCE_TABLES[table].names[0])
+        return last_loaded(rows, schemas.id_column(table))
 
     def claims(self) -> DataFrame:
         """The rows of all claim files as text, with `file_name`, `load_date` and `datasource`."""

@@ -15,7 +15,7 @@ CLAIM_KEY = ["claimid", "datasource"]
 def _accepted(extracts: DataFrame, table: str) -> DataFrame:
     # Judged before the shuffle, so that one flag travels instead of every required column.
     judged = extracts.withColumn("_is_quarantined", is_quarantined(table))
-    return earliest_loaded(judged, schemas.SOURCE_TABLES[table].names[0]).where("NOT _is_quarantined")
+    return earliest_loaded(judged, schemas.id_column(table)).where("NOT _is_quarantined")
 
 
 def accepted_transactions(extracts: DataFrame) -> DataFrame:

@@ -3,21 +3,27 @@
 Each package keeps its statements in its `sql` folder. A statement can use another as `${name}`.
 """
 
+from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 from string import Template
 
 
+def statements_in(root: Path) -> dict[str, str]:
+    """The statements of all packages under `root`, by name."""
+    return {path.stem: path.read_text(encoding="utf-8").strip() for path in root.glob("*/sql/*.sql")}
+
+
 @cache
-def _statements() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+def library_statements() -> dict[str, str]:
+    return statements_in(Path(__file__).parent)
 
 
-def expand(statement: str) -> str:
+def expand(statement: str, statements: Mapping[str, str] | None = None) -> str:
     """Replace every `${name}` in a statement by the definition of that name, as a subquery."""
     template = Template(statement)
-    return template.safe_substitute({name: f"({definition(name)})" for name in template.get_identifiers()})
+    return template.safe_substitute({name: f"({definition(name, statements)})" for name in template.get_identifiers()})
 
 
-def definition(name: str) -> str:
-    return expand(_statements()[name].read_text(encoding="utf-8").strip())
+def definition(name: str, statements: Mapping[str, str] | None = None) -> str:
+    return expand((statements or library_statements())[name], statements)

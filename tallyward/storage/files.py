@@ -4,7 +4,8 @@ import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 class Entry(NamedTuple):
@@ -38,10 +39,29 @@ class Files:
             return []
         return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in system.listStatus(path))
 
+    def subfolders(self, folder: str) -> list[str]:
+        return [entry.name for entry in self.entries(folder) if entry.is_folder]
+
+    def path_below(self, folder: str) -> Column:
+        """For rows read from files under `folder`: the path of a row's file from there on."""
+        system, path = self._resolve(folder)
+        prefix = self._path(system.makeQualified(path).toString()).toUri().toString()
+        encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(prefix) + 2))
+        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+
     def make_folder(self, folder: str) -> None:
         system, path = self._resolve(folder)
         system.mkdirs(path)
 
+    def make_temporary_folder(self, parent: str) -> str:
+        """Create a folder of a new name, which is removed again when the application ends."""
+        folder = f"{parent}/tallyward-{unique_name()}"
+        system, path = self._resolve(folder)
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        return folder
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, never over an existing one."""
         system, destination = self._resolve(target)

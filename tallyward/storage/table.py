@@ -12,11 +12,13 @@ Nothing is ever deleted or changed in place. One job at a time may write to a ta
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyward.functions.dates import to_micros
 from tallyward.storage.files import Files, unique_name
 from tallyward.storage.workspace import no_rows
 
@@ -30,6 +32,10 @@ class Step(NamedTuple):
     series: str
     position: int
 
+    @classmethod
+    def of_run(cls, run_time: datetime) -> "Step":
+        return cls("runs", to_micros(run_time))
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -108,18 +114,15 @@ class Table:
         head = self._head() or _Commit(-1, {})
         if self._schema is not None:
             rows = rows.select(*self._schema.names).to(self._schema)
-        written = [f"write={unique_name()}"]
-        rows.write.partitionBy(self._partition_by).parquet(f"{self.path}/data/{written[0]}")
+        data, written = f"{self.path}/data", [f"write={unique_name()}"]
+        rows.write.partitionBy(self._partition_by).parquet(f"{data}/{written[0]}")
         for _ in self._partition_by:
-            written = [f"{folder}/{name}" for folder in written for name in self._subfolders(folder)]
+            written = [f"{part}/{name}" for part in written for name in self._files.subfolders(f"{data}/{part}")]
         kept = [folder for folder in head.folders if not is_replaced(_partition_of(folder))]
         steps = head.steps | dict([step] if step else [])
         schema = (self._schema or rows.schema).jsonValue()
         self._publish(_Commit(head.number + 1, schema, kept + written, written, steps))
 
-    def _subfolders(self, folder: str) -> list[str]:
-        return [entry.name for entry in self._files.entries(f"{self.path}/data/{folder}") if entry.is_folder]
-
     def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         if not folders:

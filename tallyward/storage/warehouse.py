@@ -1,12 +1,16 @@
 """Where a job keeps its tables and files."""
 
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyward.storage.table import Table
 from tallyward.storage.workspace import new_folder
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -14,13 +18,17 @@ class Warehouse:
     folder: str
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str | None) -> "Warehouse":
-        """The warehouse in `folder`, or an empty one in the cluster's shared folder."""
+    def at(cls, spark: SparkSession, folder: str | None = None) -> "Warehouse":
+        """The warehouse in `folder`, or an empty one that lasts as long as the application."""
         return cls(spark, folder.rstrip("/") if folder else new_folder(spark, "warehouse"))
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def open(self, kind: type[T], name: str, schema: StructType, **options) -> T:
+        """The table `name` as an instance of `kind`, created empty if it is absent."""
+        return kind(self.spark, self.path(name), schema, **options).create()
+
     def read(self, name: str) -> DataFrame:
         return Table(self.spark, self.path(name)).read()
 

@@ -1,43 +1,44 @@
 """Working folders that every executor can reach, and that outlive the loss of any of them."""
 
-import atexit
-import shutil
 import tempfile
 from collections.abc import Iterable
 from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyward.storage.files import unique_name
+from tallyward.storage.files import Files, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-@cache
-def _single_machine_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="tallyward-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session can do without."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_single_machine(context):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _single_machine_folder()
+    return tempfile.gettempdir()
+
+
+def _is_single_machine(context: SparkContext) -> bool:
+    return context.master.startswith("local")
+
+
+@cache
+def _session_folder(spark: SparkSession, parent: str) -> str:
+    return Files(spark).make_temporary_folder(parent)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{unique_name()}"
+    """The path of a working folder that nothing has used yet. It lasts as long as the application."""
+    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{unique_name()}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,6 +49,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+    """Like `materialize`, and also the value of an aggregate over the rows, taken while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it vanish."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
@@ -55,8 +63,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def control_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
-    """A few bookkeeping rows, such as audit entries, as a DataFrame that needs no Python worker."""
+    """A few bookkeeping rows, such as audit entries, as one partition that needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     if not records:
         return no_rows(spark, schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
