@@ -52,7 +52,7 @@ def run_sql(statement: str, raw_folder: str | Path) -> pa.Table:
         for table in Path(raw_folder).glob("*.parquet"):
             files = table / "**" / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def sql_rows(statement: str, raw_folder: str | Path) -> list[tuple]:
