@@ -50,5 +50,10 @@ def listed_provider_id(column: str) -> Column:
     return F.concat(_per_hospital(lambda hospital: f"{hospital.provider_prefix}-"), column)
 
 
+def record_id(column: str) -> Column:
+    """'HOSP1007' of hospital A becomes 'hospital_a:HOSP1007', which keeps the source id readable."""
+    return F.concat("datasource", F.lit(":"), column)
+
+
 def hospital_of_claim_file(file_name: Column) -> Column:
     return F.when(file_name.contains(CLAIM_FILE_MARKER), HOSPITAL_A.name).otherwise(HOSPITAL_B.name)

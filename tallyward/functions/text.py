@@ -15,6 +15,14 @@ def digits_of(column: Column | str) -> Column:
     return F.regexp_replace(column, "[^0-9]", "")
 
 
+def bare_letters(column: str) -> Column:
+    """A name in capitals, without accents and without anything that isn't a letter."""
+    # Spark has no function for Unicode decomposition (NFD), but it ships with ICU, which does.
+    icu = (F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"))
+    decomposed = F.java_method(*icu, F.upper(column), F.lit(False))
+    return F.when(F.isnotnull(column), F.regexp_replace(decomposed, r"\P{L}", ""))
+
+
 def strict_date(column: str) -> Column:
     """A real date written exactly yyyy-MM-dd. A plain cast would also take '2025-1' or trailing text."""
     return F.when(F.col(column).rlike(_ISO_DATE), F.col(column).try_cast("date"))

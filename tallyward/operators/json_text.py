@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType
 
-_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'problem')"
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
 
 def object_parser(text: str, shape: DataType) -> str:
@@ -11,9 +11,9 @@ def object_parser(text: str, shape: DataType) -> str:
     # Spark stops reading after the first value. Inside an array that must end with our null,
     # trailing text or a second object becomes an error.
     enclosed = f"""concat('{{"items":[', {text}, ',null]}}')"""
-    parsed = f"from_json({enclosed}, 'items array<{shape.simpleString()}>, problem string', {_OPTIONS})"
+    parsed = f"from_json({enclosed}, 'items array<{shape.simpleString()}>, fault string', {_OPTIONS})"
     record = "IF(size(json.items) = 2 AND get(json.items, 1) IS NULL, get(json.items, 0), NULL)"
-    outcome = f"named_struct('record', {record}, 'is_well_typed', json.problem IS NULL)"
+    outcome = f"named_struct('record', {record}, 'is_well_typed', json.fault IS NULL)"
     # A generator is a fence for the optimizer, which would repeat the parsing in every filter.
     return f"inline(transform(array({parsed}), json -> {outcome}))"
 

@@ -23,6 +23,10 @@ class MeasuredKey:
     columns: tuple[str, ...]
     hot_hashes: tuple[int, ...]
 
+    def under(self, *columns: str) -> "MeasuredKey":
+        """The same values in columns of other names."""
+        return MeasuredKey(columns, self.hot_hashes)
+
     def is_hot(self) -> Column:
         return F.expr(f"{_hash_of(self.columns)} IN ({', '.join(f'{value}L' for value in self.hot_hashes)})")
 
@@ -34,10 +38,15 @@ def _hash_of(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{column}`' for column in columns)})"
 
 
-def measure_keys(rows: DataFrame, *keys: Sequence[str]) -> list[MeasuredKey]:
-    """Find the hot values of several keys by counting a small sample, in one scan of their columns."""
+def measure_keys(rows: DataFrame, *keys: Sequence[str], row_count: int | None = None) -> list[MeasuredKey]:
+    """Find the hot values of several keys by counting a small sample, in one scan of their columns.
+
+    A known `row_count`, or an upper bound of it, spares the scan where no key can be hot.
+    """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    if row_count is not None and row_count < min_rows:
+        return [MeasuredKey(tuple(key), ()) for key in keys]
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     most_hot = _HOT_KEYS_PER_TASK * shuffle_partitions(spark)
     # The constant after the keys is on every row, so its count is the size of the sample.
@@ -51,9 +60,9 @@ def measure_keys(rows: DataFrame, *keys: Sequence[str]) -> list[MeasuredKey]:
     ]
 
 
-def measured(rows: DataFrame, key: Key) -> MeasuredKey:
+def measured(rows: DataFrame, key: Key, row_count: int | None = None) -> MeasuredKey:
     """Measure a key unless that is done. Callers measure early where the input is cheaper to scan."""
-    return key if isinstance(key, MeasuredKey) else measure_keys(rows, key)[0]
+    return key if isinstance(key, MeasuredKey) else measure_keys(rows, key, row_count=row_count)[0]
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, key: Key, spread_by: Sequence[str], how: str = "left") -> DataFrame:

@@ -3,16 +3,17 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward import schemas
 from tallyward.functions.keys import hospital_of_claim_file
-from tallyward.functions.text import empty_as_null
 from tallyward.hospitals import HOSPITALS
 from tallyward.operators.dedup import last_loaded
 from tallyward.schemas import DATE, TEXT, layout
+from tallyward.sources.csv_files import text_fields
+from tallyward.storage.files import Files
 
 
 @dataclass(frozen=True)
@@ -37,20 +38,16 @@ class RawTables:
         return first.unionByName(second)
 
     def current(self, table: str) -> DataFrame:
-        """What the hospitals' databases held when they were last extracted."""
-        rows = self.extracts(table)
-        if table in schemas.FULLY_EXTRACTED:
-            return newest_extract(rows)
-        return last_loaded(rows, schemas.id_column(table))
+        return current_rows(self.extracts(table), table)
 
     def claims(self) -> DataFrame:
         """The rows of all claim files as text, with `file_name`, `load_date` and `datasource`."""
         rows = self._deliveries("claims", layout(schemas.CLAIMS, file_name=TEXT))
         hospital = hospital_of_claim_file(F.col("file_name")).alias("datasource")
-        return rows.select(*_csv_fields(schemas.CLAIMS), "file_name", "load_date", hospital)
+        return rows.select(*text_fields(schemas.CLAIMS), "file_name", "load_date", hospital)
 
     def cpt_releases(self) -> DataFrame:
-        return self._deliveries("cpt_catalog", schemas.CPT_CODES).select(*_csv_fields(schemas.CPT_CODES), "load_date")
+        return self._deliveries("cpt_catalog", schemas.CPT_CODES).select(*text_fields(schemas.CPT_CODES), "load_date")
 
     def registry_responses(self) -> DataFrame:
         rows = self._read("npi_responses", schemas.REGISTRY_RESPONSES)
@@ -73,22 +70,34 @@ class RawTables:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
 
-def _csv_fields(schema: StructType) -> list:
-    return [empty_as_null(name).alias(name) for name in schema.names]
+class RawStreams(RawTables):
+    """The same readers as streams: each table is a folder to which deliveries are added as files."""
 
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        folder = f"{self.folder}/{name}.parquet"
+        Files(self.spark).make_folder(folder)
+        return self.spark.readStream.schema(schema).parquet(folder)
 
-def newest_load_dates(rows: DataFrame) -> dict[str, date]:
-    """The day of each hospital's latest extract among `rows`."""
-    days = rows.agg(*(F.max(F.when(F.col("datasource") == name, F.col("load_date"))) for name in HOSPITALS)).first()
-    return {name: day for name, day in zip(HOSPITALS, days, strict=True) if day is not None}
 
+def current_rows(extracts: DataFrame, table: str) -> DataFrame:
+    """What a source table held when it was last extracted."""
+    if table in schemas.FULLY_EXTRACTED:
+        return newest_extract(extracts)
+    return last_loaded(extracts, schemas.id_column(table))
 
-def newest_extract(rows: DataFrame) -> DataFrame:
-    """The distinct rows of each hospital's latest full extract. The days reach the scan as a filter."""
+
+def in_newest_extract(rows: DataFrame) -> Column:
+    """Whether a row is from its hospital's latest extract among `rows`. The days reach a scan as a filter."""
+    days = rows.agg(*(F.max(F.when(F.col("datasource") == name, F.col("load_date"))) for name in HOSPITALS)).first()
     is_newest = F.lit(False)
-    for hospital, day in newest_load_dates(rows).items():
+    for hospital, day in zip(HOSPITALS, days, strict=True):
         is_newest |= (F.col("datasource") == hospital) & (F.col("load_date") == day)
-    return rows.where(is_newest).distinct()
+    return is_newest
+
+
+def newest_extract(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each hospital's latest full extract."""
+    return rows.where(in_newest_extract(rows)).distinct()
 
 
 def split_at(rows: DataFrame, day: date, column: str = "load_date") -> tuple[DataFrame, DataFrame]:

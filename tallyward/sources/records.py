@@ -1,6 +1,6 @@
 """One row per business record, chosen as the silver loads choose it but under the source names."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward import schemas
@@ -8,14 +8,26 @@ from tallyward.functions.dates import epoch_ms_date
 from tallyward.functions.text import strict_amount, strict_date
 from tallyward.operators.dedup import earliest_loaded, first_per_key
 from tallyward.quality.rules import is_quarantined
+from tallyward.sources.raw import RawTables
 
 CLAIM_KEY = ["claimid", "datasource"]
+PATIENT_KEY = ["patientid", "datasource"]
+PROVIDER_KEY = ["providerid", "datasource"]
 
+# Claim statuses, which count only in exactly this spelling.
+APPROVED, PAID = "Approved", "Paid"
+DENIED = ("Denied", "Rejected")
 
-def _accepted(extracts: DataFrame, table: str) -> DataFrame:
+
+def first_deliveries(extracts: DataFrame, table: str) -> DataFrame:
+    """Each record as first loaded, and whether that row `_is_quarantined`."""
     # Judged before the shuffle, so that one flag travels instead of every required column.
     judged = extracts.withColumn("_is_quarantined", is_quarantined(table))
-    return earliest_loaded(judged, schemas.id_column(table)).where("NOT _is_quarantined")
+    return earliest_loaded(judged, schemas.id_column(table))
+
+
+def _accepted(extracts: DataFrame, table: str) -> DataFrame:
+    return first_deliveries(extracts, table).where("NOT _is_quarantined")
 
 
 def accepted_transactions(extracts: DataFrame) -> DataFrame:
@@ -48,3 +60,15 @@ def typed_claim_columns() -> dict[str, Column]:
 def latest_claims(claims: DataFrame) -> DataFrame:
     """The present state of every claim that has an id, typed."""
     return latest_claim_rows(claims.where(F.col("claimid").isNotNull())).withColumns(typed_claim_columns())
+
+
+def read_transactions(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return accepted_transactions(RawTables(spark, raw_folder).extracts("transactions"))
+
+
+def read_encounters(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return accepted_encounters(RawTables(spark, raw_folder).extracts("encounters"))
+
+
+def read_claims(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return latest_claims(RawTables(spark, raw_folder).claims())

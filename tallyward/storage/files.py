@@ -1,11 +1,13 @@
 """Folder operations on whatever file system the cluster reads: HDFS, an object store or a disk."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
+
+_CONCURRENT_MOVES = 16
 
 
 class Entry(NamedTuple):
@@ -42,13 +44,15 @@ class Files:
     def subfolders(self, folder: str) -> list[str]:
         return [entry.name for entry in self.entries(folder) if entry.is_folder]
 
-    def path_below(self, folder: str) -> Column:
-        """For rows read from files under `folder`: the path of a row's file from there on."""
+    def file_names(self, folder: str, suffix: str) -> list[str]:
+        return [entry.name for entry in self.entries(folder) if not entry.is_folder and entry.name.endswith(suffix)]
+
+    def path_below(self, folder: str) -> str:
+        """For rows read from files under `folder`: SQL for the path of a row's file from there on."""
         system, path = self._resolve(folder)
         prefix = self._path(system.makeQualified(path).toString()).toUri().toString()
-        encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(prefix) + 2))
-        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+        encoded = f"substr(_metadata.file_path, {len(prefix) + 2})"
+        return f"IF(contains({encoded}, '%'), url_decode(replace({encoded}, '+', '%2B')), {encoded})"
 
     def make_folder(self, folder: str) -> None:
         system, path = self._resolve(folder)
@@ -71,6 +75,11 @@ class Files:
         if not system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Move each source to its target, several at a time because object stores answer slowly."""
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            list(pool.map(self.move, targets.keys(), targets.values()))
+
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
         stream = system.open(path)

@@ -6,6 +6,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyward.storage.files import Files
 from tallyward.storage.table import Table
 from tallyward.storage.workspace import new_folder
 
@@ -37,3 +38,8 @@ class Warehouse:
         table = Table(self.spark, self.path(name))
         table.replace(rows)
         return table.read()
+
+    def export(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like `replace`, but as a plain Parquet folder that any tool can read."""
+        Files(self.spark).publish(self.path(name), rows.write.parquet)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))

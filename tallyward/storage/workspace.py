@@ -56,6 +56,10 @@ def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame
     return stored, observation.get["value"]
 
 
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_measuring(rows, F.count("*"))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it vanish."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
