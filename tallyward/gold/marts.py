@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.dates import month_label
 from tallyward.operators.dedup import first_per_key
 from tallyward.operators.skew import lookup, measure_keys
-
-SUCCESSFUL_STATUS = "Approved"
+from tallyward.sources.records import APPROVED
 
 _SOURCE = "_source_system"
 _PROVIDER = ["provider_id", _SOURCE]
@@ -54,7 +53,7 @@ def _department_names(departments: DataFrame) -> DataFrame:
 
 def _with_claim_figures(totals: DataFrame, facts: DataFrame, claims: DataFrame, group: list[str]) -> DataFrame:
     """Add how many known claims each group's facts were billed under, and how many of them succeeded."""
-    outcomes = _sound(claims).select(*_CLAIM, (F.col("claim_status") == SUCCESSFUL_STATUS).alias("succeeded"))
+    outcomes = _sound(claims).select(*_CLAIM, (F.col("claim_status") == APPROVED).alias("succeeded"))
     (claim,) = measure_keys(facts, _CLAIM)
     known = lookup(facts.select(*group, "claim_id").distinct(), outcomes, claim, spread_by=group, how="inner")
     counts = known.groupBy(*group).agg(

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyward.defaults import CUTOVER
 from tallyward.functions.dates import epoch_ms_date, month_label
-from tallyward.operators.dedup import earliest_loaded
-from tallyward.quality.rules import is_quarantined
 from tallyward.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, layout, text_layout
 from tallyward.sources.raw import RawTables, split_at
+from tallyward.sources.records import first_deliveries
 from tallyward.storage.keyed import AppendOnlyTable
 from tallyward.storage.table import Table
 from tallyward.storage.warehouse import Warehouse
@@ -46,8 +45,7 @@ class MonthlyDepartmentMart:
 
     def take_in(self, extracts: DataFrame) -> None:
         """Store the transactions that are new. The figures don't change until the next build or refresh."""
-        judged = extracts.withColumn("_is_quarantined", is_quarantined("transactions"))
-        first = earliest_loaded(judged, "transactionid")
+        first = first_deliveries(extracts, "transactions")
         self._facts.add_new(first.withColumn("report_month", month_label(epoch_ms_date("servicedate"))))
 
     def build(self) -> None:
