@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.text import strict_date
 from tallyward.sources.raw import RawTables
-from tallyward.sources.records import APPROVED, CLAIM_KEY, DENIED, read_claims
+from tallyward.sources.records import APPROVED, CLAIM_KEY, DENIED, PAID, latest_claims, read_claims
 from tallyward.storage.workspace import materialize
 
 # A stratum is drawn from in 2^16 slices of its random numbers.
@@ -55,6 +55,26 @@ def scorecard(claims: DataFrame) -> DataFrame:
     )
 
 
+def recoveries(claim_rows: DataFrame) -> DataFrame:
+    """Per payor: the claims it once denied, and how many of those now stand approved or paid."""
+    denials = claim_rows.where(F.col("claimstatus").isin(*DENIED)).groupBy(*CLAIM_KEY)
+    first_denials = denials.agg(F.min(strict_date("modifieddate")).alias("denied_on"))
+    is_recovered = F.col("claimstatus").isin(APPROVED, PAID)
+    return (
+        latest_claims(claim_rows)
+        .join(first_denials, CLAIM_KEY)
+        .groupBy("datasource", "payorid")
+        .agg(
+            F.count("*").alias("denied_claims"),
+            F.count_if(is_recovered).alias("recovered_claims"),
+            (F.count_if(is_recovered) / F.count("*")).alias("recovery_rate"),
+            F.sum("claimamount").alias("denied_amount"),
+            F.sum(F.when(is_recovered, F.col("paidamount"))).alias("recovered_amount"),
+            F.avg(F.when(is_recovered, F.datediff("modifieddate", "denied_on"))).alias("avg_days_to_recover"),
+        )
+    )
+
+
 def audit_sample(claims: DataFrame, one_in: int = 50, seed: int = 42) -> DataFrame:
     """Exactly one in `one_in` claims of each hospital and status, rounded up, with the weight of each.
 
@@ -97,6 +117,11 @@ def payor_scorecard(spark: SparkSession, raw_folder: str) -> DataFrame:
     return scorecard(read_claims(spark, raw_folder))
 
 
+def claim_denial_recovery(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Show for each payor how much of what it denied was won back, and how long that took."""
+    return recoveries(RawTables(spark, raw_folder).claims())
+
+
 def claims_audit_sample(spark: SparkSession, raw_folder: str, seed: int = 42) -> DataFrame:
     """Draw a repeatable random sample of claims for audit, stratified by hospital and status."""
     return audit_sample(read_claims(spark, raw_folder), seed=seed)

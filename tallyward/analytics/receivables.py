@@ -1,12 +1,12 @@
-"""What is still owed: by payor and age, and line by line for each patient."""
+"""What is still owed: by payor and age, from month to month, and line by line for each patient."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward.defaults import REPORT_DATE
-from tallyward.functions.dates import epoch_ms_date
+from tallyward.functions.dates import epoch_ms_date, month_label, month_number
 from tallyward.operators.dedup import last_loaded
 from tallyward.operators.ordered import scan_groups
 from tallyward.operators.skew import Key, measured
@@ -15,6 +15,7 @@ from tallyward.sources.records import PATIENT_KEY, accepted_transactions
 
 _UNPAID = "amount - coalesce(paidamount, 0)"
 _HALF_A_CENT = 0.005
+_DAYS_PER_QUARTER = 91
 
 
 def aging(extracts: DataFrame, day: date) -> DataFrame:
@@ -34,6 +35,34 @@ def aging(extracts: DataFrame, day: date) -> DataFrame:
     )
 
 
+def roll_forward(extracts: DataFrame) -> DataFrame:
+    """Each payor's balance from month to month: billed in the month of service, settled in the month of payment.
+
+    A payment without a date counts in the month of service. `days_outstanding` says how many days
+    of the last three months' billing the closing balance amounts to.
+    """
+    known = last_loaded(extracts, "transactionid").dropna(subset=["amount", "servicedate"])
+    served = F.trunc(epoch_ms_date("servicedate"), "month")
+    settled = F.coalesce(F.trunc(epoch_ms_date("paiddate"), "month"), served)
+    postings = known.withColumns({"served": served, "settled": settled}).selectExpr(
+        "datasource", "payorid", "stack(2, served, amount, 0D, settled, 0D, paidamount) AS (month, billed, paid)"
+    )
+    monthly = (
+        postings.where("paid IS NOT NULL")
+        .groupBy("datasource", "payorid", "month")
+        .agg(*(F.round(F.sum(name), 2).alias(name) for name in ("billed", "paid")))
+    )
+    so_far = Window.partitionBy("datasource", "payorid").orderBy(month_number("month"))
+    change = F.col("billed") - F.col("paid")
+    closing = F.round(F.sum(change).over(so_far), 2)
+    billed_in_quarter = F.round(F.sum("billed").over(so_far.rangeBetween(-2, 0)), 2)
+    return monthly.select(
+        *("datasource", "payorid", month_label("month").alias("report_month")),
+        *(F.round(closing - change, 2).alias("opening_balance"), "billed", "paid", closing.alias("closing_balance")),
+        F.when(billed_in_quarter > 0, closing / billed_in_quarter * _DAYS_PER_QUARTER).alias("days_outstanding"),
+    )
+
+
 def statement_lines(transactions: DataFrame, patient: Key = PATIENT_KEY) -> DataFrame:
     """Each patient's transactions in order of service, with what is open on each and on all so far."""
     lines = transactions.selectExpr(
@@ -54,6 +83,11 @@ def receivables_aging(spark: SparkSession, raw_folder: str, day: date = REPORT_D
     return aging(RawTables(spark, raw_folder).extracts("transactions"), day)
 
 
+def receivables_roll_forward(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Follow each payor's outstanding balance from month to month, with its days outstanding."""
+    return roll_forward(RawTables(spark, raw_folder).extracts("transactions"))
+
+
 def patient_running_balance(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Write a statement line for every transaction, with the patient's running outstanding balance."""
     extracts = RawTables(spark, raw_folder).extracts("transactions")

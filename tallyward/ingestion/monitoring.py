@@ -1,8 +1,10 @@
 """Reports on the load history: days that look wrong, and rows that the watermark passed over."""
 
+from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward import schemas
@@ -40,30 +42,64 @@ def daily_load_health(audit: DataFrame, lookback_days: int = 14, tolerance: floa
     )
 
 
-def missed_rows(deliveries: DataFrame, audit: DataFrame) -> DataFrame:
-    """The delivered rows that were not modified after the watermark in force on their `load_date`.
-
-    `deliveries` has `tablename`, `datasource`, `record_id`, `load_date` and `modified_at`.
-    A missed row is `recovered` if a later delivery of its record got through.
-    """
+def _with_watermarks(deliveries: DataFrame, audit: DataFrame) -> DataFrame:
+    """The distinct deliveries, each with the `last_watermark` that was in force on its `load_date`."""
     in_force_from = F.date_add(local_date("load_timestamp"), 1).alias("since")
     watermarks = audit.groupBy("tablename", F.col("data_source").alias("datasource"), in_force_from).agg(
         F.max("load_timestamp").alias("last_watermark")
     )
     # One row per table and day. Once stored, Spark sees that it is small and joins it without a shuffle.
     by_load = materialize(as_of_join(deliveries.select(*_LOAD).distinct(), watermarks, _TABLE, "load_date", "since"))
-    is_taken = F.coalesce(F.col("modified_at") > F.col("last_watermark"), F.lit(False))
-    last_taken = F.max(F.when(is_taken, F.col("load_date"))).over(Window.partitionBy("record_id", *_TABLE))
+    marked = deliveries.distinct().join(by_load, _LOAD)
+    return marked.withColumn("last_watermark", F.coalesce("last_watermark", instant(BEGINNING)))
+
+
+def _is_taken(lookback_days: int = 0) -> Column:
+    margin = timedelta(days=lookback_days) // timedelta(microseconds=1)
+    return F.coalesce(F.unix_micros("modified_at") > F.unix_micros("last_watermark") - margin, F.lit(False))
+
+
+def missed_rows(deliveries: DataFrame, audit: DataFrame) -> DataFrame:
+    """The delivered rows that were not modified after the watermark in force on their `load_date`.
+
+    `deliveries` has `tablename`, `datasource`, `record_id`, `load_date` and `modified_at`.
+    A missed row is `recovered` if a later delivery of its record got through.
+    """
+    last_taken = F.max(F.when(_is_taken(), F.col("load_date"))).over(Window.partitionBy("record_id", *_TABLE))
     return (
-        deliveries.distinct()
-        .join(by_load, _LOAD)
-        .withColumn("last_watermark", F.coalesce("last_watermark", instant(BEGINNING)))
+        _with_watermarks(deliveries, audit)
         .withColumn("recovered", F.coalesce(last_taken > F.col("load_date"), F.lit(False)))
-        .where(~is_taken)
+        .where(~_is_taken())
         .select(*_TABLE, "record_id", "load_date", "modified_at", "last_watermark", "recovered")
     )
 
 
+def lookback_coverage(
+    deliveries: DataFrame, audit: DataFrame, lookbacks: Sequence[int] = (0, 1, 7, 30, 90, 365)
+) -> DataFrame:
+    """How many of the `deliveries` an extract would still miss if it began some days before its watermark."""
+    misses = (
+        F.struct(F.lit(days).alias("lookback_days"), F.count_if(~_is_taken(days)).alias("missed_rows"))
+        for days in lookbacks
+    )
+    return (
+        _with_watermarks(deliveries, audit)
+        .groupBy(*_TABLE)
+        .agg(F.count("*").alias("delivered_rows"), F.array(*misses).alias("misses"))
+        .select(*_TABLE, F.inline("misses"), "delivered_rows")
+        .withColumn("coverage", 1 - F.col("missed_rows") / F.col("delivered_rows"))
+    )
+
+
+def _incremental_deliveries(raw: RawTables) -> DataFrame:
+    def deliveries_of(table: str) -> DataFrame:
+        record = (F.lit(table).alias("tablename"), "datasource", F.col(schemas.id_column(table)).alias("record_id"))
+        return raw.extracts(table).select(*record, "load_date", epoch_ms_timestamp("modifieddate").alias("modified_at"))
+
+    incremental = [table for table in schemas.SOURCE_TABLES if table not in schemas.FULLY_EXTRACTED]
+    return reduce(DataFrame.unionByName, map(deliveries_of, incremental))
+
+
 def load_audit_health(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Flag gaps and unusual row counts in each source table's load history."""
     return daily_load_health(RawTables(spark, raw_folder).audit_log())
@@ -72,10 +108,10 @@ def load_audit_health(spark: SparkSession, raw_folder: str) -> DataFrame:
 def watermark_missed_rows(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Find the late rows that an extract filtering on the previous load time never picks up."""
     raw = RawTables(spark, raw_folder)
+    return missed_rows(_incremental_deliveries(raw), raw.audit_log())
 
-    def deliveries_of(table: str) -> DataFrame:
-        record = (F.lit(table).alias("tablename"), "datasource", F.col(schemas.id_column(table)).alias("record_id"))
-        return raw.extracts(table).select(*record, "load_date", epoch_ms_timestamp("modifieddate").alias("modified_at"))
 
-    incremental = [table for table in schemas.SOURCE_TABLES if table not in schemas.FULLY_EXTRACTED]
-    return missed_rows(reduce(DataFrame.unionByName, map(deliveries_of, incremental)), raw.audit_log())
+def watermark_lookback_coverage(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Show how far before its watermark each table's extract would have to begin to catch its late rows."""
+    raw = RawTables(spark, raw_folder)
+    return lookback_coverage(_incremental_deliveries(raw), raw.audit_log())

@@ -1,8 +1,9 @@
 """The daily run: from the hospitals' systems through landing, bronze and silver to the five marts."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,10 @@ from tallyward.storage.files import Files
 from tallyward.storage.table import Step
 from tallyward.storage.warehouse import Warehouse
 
+STAGES = ("extract", "registry", "bronze", "silver", "gold")
+
+_logger = logging.getLogger(__name__)
+
 # The control totals list each silver table under the name of the job that fills it.
 _SILVER_JOBS = {
     "departments": "silver_departments_reload",
@@ -57,19 +62,23 @@ class DailyRun:
     cpt_folder: str
     zone: LandingZone
     warehouse: Warehouse
+    lookback: timedelta = timedelta(0)
 
-    def execute(self) -> None:
+    def execute(self, through: str = STAGES[-1]) -> None:
+        """Run the unfinished stages up to and including the one named."""
         files, journal = Files(self.warehouse.spark), self.warehouse.path("control/runs")
         self._require_turn(files, journal)
         own = f"{journal}/{local_stamp(self.run_time)}"
         files.make_folder(own)
-        for stage in (self.extract, self.check_registry, self.load_bronze, self.load_silver, self.build_marts):
-            if not files.exists(f"{own}/{stage.__name__}"):
+        work = (self.extract, self.check_registry, self.load_bronze, self.load_silver, self.build_marts)
+        for name, stage in zip(STAGES, work[: STAGES.index(through) + 1]):
+            if not files.exists(f"{own}/{name}"):
+                _logger.info("Stage %s of the run at %s begins", name, self.run_time)
                 stage()
-                files.create_text(f"{own}/{stage.__name__}", "finished\n")
+                files.create_text(f"{own}/{name}", "finished\n")
 
     def extract(self) -> None:
-        require_success(ingest(self.systems, self.control, self.zone, self.warehouse, self.run_time))
+        require_success(ingest(self.systems, self.control, self.zone, self.warehouse, self.run_time, self.lookback))
 
     def check_registry(self) -> None:
         day = self.run_time.astimezone(LOCAL_ZONE).date()
@@ -109,11 +118,11 @@ class DailyRun:
     def _require_turn(self, files: Files, journal: str) -> None:
         """An extract moves the watermarks and archives the files of the run before, so that one must be in silver."""
         own, latest = local_stamp(self.run_time), max(files.subfolders(journal), default=None)
-        if latest in (None, own) or files.exists(f"{journal}/{own}/{self.build_marts.__name__}"):
+        if latest in (None, own) or files.exists(f"{journal}/{own}/gold"):
             return
         if own < latest:
             raise RunOutOfOrder(f"the later run {latest} has started already")
-        if not files.exists(f"{journal}/{latest}/{self.load_silver.__name__}"):
+        if not files.exists(f"{journal}/{latest}/silver"):
             raise RunOutOfOrder(f"the run {latest} stopped before its rows were stored; repeat it first")
 
 

@@ -115,7 +115,7 @@ def transactions(warehouse: Warehouse) -> AppendOnlyTable:
     return warehouse.open(AppendOnlyTable, "silver/transactions", TRANSACTIONS, keys=keys)
 
 
-_TABLES = {
+TABLES = {
     "departments": departments,
     "cpt_codes": cpt_codes,
     "claims": claims,
@@ -127,4 +127,4 @@ _TABLES = {
 
 
 def read_silver(warehouse: Warehouse, table: str) -> DataFrame:
-    return _TABLES[table](warehouse).read()
+    return TABLES[table](warehouse).read()
