@@ -14,6 +14,7 @@ _QUANTILE_ACCURACY = 1000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # With this many counters a count is too high by at most 0.035% of the rows, and never too low.
 _ITEM_COUNTERS = 10_000
+_MERGE_GROUPS = 256
 
 
 def patient_sketches(transactions: DataFrame) -> DataFrame:
@@ -55,9 +56,14 @@ def frequent_diagnoses(transactions: DataFrame, min_share: float = 0.002) -> Dat
     item = "concat(procedurecode, ' ', upper(trim(icdcode)))"
     # Estimates are slightly high, so more items than 1 / min_share can reach the threshold.
     candidates = round(2 / min_share)
-    summaries = transactions.groupBy("datasource").agg(
-        F.count("*").alias("hospital_total"),
-        F.expr(f"approx_top_k({item}, {candidates}, {max(candidates * 10, _ITEM_COUNTERS)})").alias("top"),
+    counters = max(candidates * 10, _ITEM_COUNTERS)
+    # Merged in two steps, so that no task has to merge the summaries of all others.
+    parts = transactions.groupBy("datasource", (F.spark_partition_id() % _MERGE_GROUPS).alias("group")).agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate({item}, {counters})").alias("items")
+    )
+    summaries = parts.groupBy("datasource").agg(
+        F.sum("rows").alias("hospital_total"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(items, {counters}), {candidates})").alias("top"),
     )
     return (
         summaries.select("datasource", "hospital_total", F.inline("top"))

@@ -35,15 +35,18 @@ def similar_records(patients: DataFrame, crowd_size: int = 500) -> DataFrame:
 
 def _similar_names(names: DataFrame, crowd_size: int) -> DataFrame:
     """The pairs (name, other) within the distance, each once, and every name with itself."""
+    crowds = names.groupBy("name.born").count().where(F.col("count") > crowd_size)
     # At most one value per day of the calendar.
-    crowded = names.groupBy("name.born").count().where(F.col("count") > crowd_size).select(F.unix_date("born")).collect()
-    is_crowded = F.expr(f"unix_date(name.born) IN ({', '.join(str(day) for day, in crowded)})" if crowded else "false")
-    spelled = names.select("name", F.concat("name.first", "name.last").alias("text"))
+    crowded_days = [str(row[0]) for row in crowds.select(F.unix_date("born")).collect()]
+    is_crowded = F.expr(f"unix_date(name.born) IN ({', '.join(crowded_days)})" if crowded_days else "false")
+    # Signatures multiply the rows. Spark doesn't foresee that, and would use too few tasks and broadcast them.
+    spread = names.repartition(shuffle_partitions(names.sparkSession), "name")
+    spelled = spread.select("name", F.concat("name.first", "name.last").alias("text"))
 
     def signed(as_longer: bool) -> DataFrame:
         ordinary = signatures(spelled.where(~is_crowded), "text", ["name.born"], _SEGMENTS, as_longer)
         in_crowds = signatures(spelled.where(is_crowded), "text", ["name.born"], _SEGMENTS_IN_A_CROWD, as_longer)
-        return ordinary.union(in_crowds).select("signature", "name")
+        return ordinary.union(in_crowds).select("signature", "name").hint("merge")
 
     distance = _edits("first") + _edits("last")
     close = (

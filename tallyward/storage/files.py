@@ -1,10 +1,13 @@
 """Folder operations on whatever file system the cluster reads: HDFS, an object store or a disk."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
 from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _CONCURRENT_MOVES = 16
@@ -19,12 +22,17 @@ def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+@cache
+def _hadoop(context: SparkContext) -> tuple:
+    """Hadoop's path class and the cluster's configuration, for which PySpark has no public accessors."""
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 class Files:
     """Names and small control files only. Data is always read and written by Spark's tasks."""
 
-    def __init__(self, spark: SparkSession):
-        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
-        self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
+    def __init__(self, spark: SparkSession | SparkContext):
+        self._path, self._configuration = _hadoop(spark if isinstance(spark, SparkContext) else spark.sparkContext)
 
     def _resolve(self, location: str):
         path = self._path(location)
@@ -66,6 +74,17 @@ class Files:
         system.deleteOnExit(path)
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder of a new name, and remove it when the block ends."""
+        folder = f"{parent}/tallyward-{unique_name()}"
+        system, path = self._resolve(folder)
+        system.mkdirs(path)
+        try:
+            yield folder
+        finally:
+            system.delete(path, True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, never over an existing one."""
         system, destination = self._resolve(target)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tallyward.functions.dates import to_micros
 from tallyward.storage.files import Files, unique_name
-from tallyward.storage.workspace import no_rows
+from tallyward.storage.workspace import no_rows, write_parquet
 
 
 class Step(NamedTuple):
@@ -115,7 +115,7 @@ class Table:
         if self._schema is not None:
             rows = rows.select(*self._schema.names).to(self._schema)
         data, written = f"{self.path}/data", [f"write={unique_name()}"]
-        rows.write.partitionBy(self._partition_by).parquet(f"{data}/{written[0]}")
+        write_parquet(rows, f"{data}/{written[0]}", self._partition_by)
         for _ in self._partition_by:
             written = [f"{part}/{name}" for part in written for name in self._files.subfolders(f"{data}/{part}")]
         kept = [folder for folder in head.folders if not is_replaced(_partition_of(folder))]

@@ -1,7 +1,8 @@
 """Working folders that every executor can reach, and that outlive the loss of any of them."""
 
 import tempfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 
 import pyarrow as pa
@@ -32,21 +33,40 @@ def _is_single_machine(context: SparkContext) -> bool:
 
 
 @cache
-def _session_folder(spark: SparkSession, parent: str) -> str:
-    return Files(spark).make_temporary_folder(parent)
+def _application_folder(context: SparkContext, parent: str) -> str:
+    return Files(context).make_temporary_folder(parent)
+
+
+def _working_folder(spark: SparkSession) -> str:
+    return _application_folder(spark.sparkContext, shared_folder(spark))
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a working folder that nothing has used yet. It lasts as long as the application."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{unique_name()}"
+    return f"{_working_folder(spark)}/{label}-{unique_name()}"
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a folder that is read only after this has returned, and so needs no marker of success."""
+    unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(folder, partitionBy=list(partition_by) or None)
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    write_parquet(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from their files, which cuts lineage and tells Spark their size."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored_in(new_folder(rows.sparkSession, "rows"), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the block, so that a stream which runs for months leaves nothing behind."""
+    with Files(rows.sparkSession).temporary_folder(_working_folder(rows.sparkSession)) as folder:
+        yield _stored_in(f"{folder}/rows", rows)
 
 
 def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:

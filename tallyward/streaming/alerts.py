@@ -12,7 +12,7 @@ from tallyward.sources.raw import RawStreams
 from tallyward.storage.keyed import UpsertTable
 from tallyward.storage.table import Step, Table
 from tallyward.storage.warehouse import Warehouse
-from tallyward.storage.workspace import materialize
+from tallyward.storage.workspace import materialized
 from tallyward.streaming.job import StreamJob
 
 _WATCHED = [name.removeprefix("npi_") for name in REGISTRY_FIELDS]
@@ -55,11 +55,11 @@ class RegistryAlertStream(StreamJob):
 
     def take_in(self, batch: DataFrame, step: Step) -> None:
         entry = F.struct(*(F.col(f"npi_{name}").alias(name) for name in _WATCHED))
-        entries = materialize(found_entries(batch).select("npi", "lookup_date", entry.alias("entry")))
-        # In this order a stop between the two writes leaves the entries that the alerts were compared with.
-        self._alerts.append(alerts_for(entries, self._last_known.read()), step)
-        latest = first_per_key(entries, ["npi"], F.desc("lookup_date"))
-        self._last_known.upsert(latest, take_latest("lookup_date"), step)
+        with materialized(found_entries(batch).select("npi", "lookup_date", entry.alias("entry"))) as entries:
+            # In this order a stop between the two writes leaves the entries that the alerts were compared with.
+            self._alerts.append(alerts_for(entries, self._last_known.read()), step)
+            latest = first_per_key(entries, ["npi"], F.desc("lookup_date"))
+            self._last_known.upsert(latest, take_latest("lookup_date"), step)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -23,21 +23,22 @@ _KEY = ["encounterid", "datasource"]
 # The least delivery is the earliest, and the least filing the best match. A quarantined delivery has no date.
 _DELIVERY = layout(load_date=DATE, encounter_date=DATE)
 _FILING = layout(claim_date=DATE, claimid=TEXT)
-_MATCHES = layout(text_layout(*_KEY), delivery=_DELIVERY, filings=ArrayType(_FILING))
+_MATCHES = layout(text_layout(*_KEY), delivery=_DELIVERY, filings=ArrayType(_FILING), match=_FILING)
 
 
-def _settle(delivery: Column, filings: Column) -> Column:
-    """Filings wait for their encounter. Once it is there, only the best one in time is kept."""
-    in_time = F.filter(
-        filings, lambda filing: F.datediff(filing["claim_date"], delivery["encounter_date"]).between(0, FILING_DAYS)
-    )
-    kept = F.when(delivery.isNull(), filings).otherwise(F.slice(F.sort_array(in_time), 1, 1))
-    return F.struct(delivery.alias("delivery"), kept.alias("filings"))
+def _best_in_time(delivery: Column, filings: Column) -> Column:
+    def is_in_time(filing: Column) -> Column:
+        return F.datediff(filing["claim_date"], delivery["encounter_date"]).between(0, FILING_DAYS)
+
+    return F.array_min(F.filter(filings, is_in_time))
 
 
 def _combine(stored: Column, incoming: Column) -> Column:
-    first_delivery = F.least(stored["delivery"], incoming["delivery"])
-    return _settle(first_delivery, F.array_union(stored["filings"], incoming["filings"]))
+    """The match is chosen anew from all filings, since the batch may have judged its own by a later correction."""
+    delivery = F.least(stored["delivery"], incoming["delivery"])
+    filings = F.array_union(stored["filings"], incoming["filings"])
+    match = _best_in_time(delivery, filings)
+    return F.struct(delivery.alias("delivery"), filings.alias("filings"), match.alias("match"))
 
 
 class ClaimMatchStream(StreamJob):
@@ -62,12 +63,12 @@ class ClaimMatchStream(StreamJob):
         daily = batch.groupBy(*_KEY, "claim_date").agg(*(F.min(name).alias(name) for name in ("claimid", "delivery")))
         filings = F.collect_list(F.when(F.isnotnull("claim_date"), F.struct(*_FILING.names)))
         arrived = daily.groupBy(*_KEY).agg(F.min("delivery").alias("delivery"), filings.alias("filings"))
-        settled = arrived.select(*_KEY, _settle(F.col("delivery"), F.col("filings")).alias("state"))
-        self._matches.upsert(settled.select(*_KEY, "state.*"), _combine, step)
+        matched = arrived.withColumn("match", _best_in_time(F.col("delivery"), F.col("filings")))
+        self._matches.upsert(matched, _combine, step)
 
     def read(self) -> DataFrame:
         encounters = self._matches.read().where("delivery.encounter_date IS NOT NULL")
-        matched = encounters.selectExpr("datasource", "encounterid", "delivery.encounter_date", "inline_outer(filings)")
+        matched = encounters.select("datasource", "encounterid", "delivery.encounter_date", "match.*")
         is_overdue = F.datediff(F.lit(self._report_date), "encounter_date") > FILING_DAYS
         status = F.when(F.isnotnull("claimid"), "CLAIMED").when(is_overdue, "OVERDUE").otherwise("WAITING")
         return matched.select(

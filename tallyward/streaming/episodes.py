@@ -11,7 +11,7 @@ from tallyward.sources.records import PATIENT_KEY, first_deliveries
 from tallyward.storage.keyed import AppendOnlyTable, UpsertTable
 from tallyward.storage.table import Step
 from tallyward.storage.warehouse import Warehouse
-from tallyward.storage.workspace import materialize
+from tallyward.storage.workspace import materialized
 from tallyward.streaming.job import StreamJob
 
 MAX_GAP_DAYS = 14
@@ -70,7 +70,8 @@ class EpisodeStream(StreamJob):
         stored = self._encounters.read().where("NOT _is_quarantined")
         patient, patient_day = measure_keys(stored, PATIENT_KEY, _PATIENT_DAY)
         theirs = lookup(stored, touched, patient, spread_by=["encounterid"], how="left_semi")
-        self._episodes.replace_groups(materialize(episodes_of(theirs, patient_day)), step)
+        with materialized(episodes_of(theirs, patient_day)) as episodes:
+            self._episodes.replace_groups(episodes, step)
 
     def read(self) -> DataFrame:
         return self._episodes.read()

@@ -17,7 +17,7 @@ from tallyward.sources.records import CLAIM_KEY, latest_claim_rows
 from tallyward.storage.keyed import UpsertTable
 from tallyward.storage.table import Step, Table
 from tallyward.storage.warehouse import Warehouse
-from tallyward.storage.workspace import materialize
+from tallyward.storage.workspace import materialized
 from tallyward.streaming.job import StreamJob
 
 # After the key, the columns stand in the order that decides which of two rows is the later.
@@ -78,14 +78,14 @@ class ClaimStream(StreamJob):
 
     def take_in(self, batch: DataFrame, step: Step) -> None:
         # Parsing CSV costs more than storing the batch for its three readers.
-        rows = materialize(batch)
-        latest = latest_claim_rows(rows.where("claimid IS NOT NULL"))
-        states = latest.withColumn("modified_date", strict_date("modifieddate"))
-        writes = [
-            partial(self._states.upsert, states, F.greatest, step),
-            partial(self.rows_without_id.append, rows.where("claimid IS NULL"), step),
-        ]
-        concurrently(self.warehouse.spark, writes)
+        with materialized(batch) as rows:
+            latest = latest_claim_rows(rows.where("claimid IS NOT NULL"))
+            states = latest.withColumn("modified_date", strict_date("modifieddate"))
+            writes = [
+                partial(self._states.upsert, states, F.greatest, step),
+                partial(self.rows_without_id.append, rows.where("claimid IS NULL"), step),
+            ]
+            concurrently(self.warehouse.spark, writes)
 
     def read(self) -> DataFrame:
         return self._states.read().select(
