@@ -8,11 +8,12 @@ _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 
 def object_parser(text: str, shape: DataType) -> str:
     """The SQL generator behind `parse_objects`, for use in a view."""
-    # Spark stops reading after the first value. Inside an array that must end with our null,
-    # trailing text or a second object becomes an error.
-    enclosed = f"""concat('{{"items":[', {text}, ',null]}}')"""
-    parsed = f"from_json({enclosed}, 'items array<{shape.simpleString()}>, fault string', {_OPTIONS})"
-    record = "IF(size(json.items) = 2 AND get(json.items, 1) IS NULL, get(json.items, 0), NULL)"
+    # Spark stops reading after the first value. So the text is put into an array, which must turn out
+    # to have one item and to be followed by a seal that the text itself can't contain: its own checksum.
+    seal = f"string(xxhash64({text}))"
+    enclosed = f"""concat('{{"items":[', {text}, '],"seal":"', {seal}, '"}}')"""
+    parsed = f"from_json({enclosed}, 'items array<{shape.simpleString()}>, seal string, fault string', {_OPTIONS})"
+    record = f"IF(size(json.items) = 1 AND json.seal = {seal}, get(json.items, 0), NULL)"
     outcome = f"named_struct('record', {record}, 'is_well_typed', json.fault IS NULL)"
     # A generator is a fence for the optimizer, which would repeat the parsing in every filter.
     return f"inline(transform(array({parsed}), json -> {outcome}))"

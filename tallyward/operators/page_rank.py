@@ -9,11 +9,11 @@ from tallyward.storage.workspace import materialize, materialize_counting, mater
 _NODE = ["node", "graph"]
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The `score` of each of the `nodes` (graph, node), given `edges` (graph, node, target, weight).
 
     A node passes its score on along its edges by weight, or evenly to its whole graph if it has none.
-    Scores add up to 1 per graph. So whatever didn't travel along an edge in a round is what all
+    Scores add up to 1 per graph. So whatever didn't travel along an edge in a pass is what all
     nodes share evenly, and that one number per graph is all that leaves the executors.
     """
     sizes = dict(nodes.groupBy("graph").count().collect())
@@ -32,7 +32,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int = 20, damping: flo
     totals = F.array(*(F.zeroifnull(F.sum(F.when(F.col("graph") == graph, F.col("received")))) for graph in sizes))
     received = nodes.select(*_NODE, F.lit(0.0).alias("received")).limit(0)
     passed_on = dict.fromkeys(sizes, 0.0)
-    for _ in range(rounds if edge_count else 0):
+    for _ in range(iterations if edge_count else 0):
         sent = lookup(shares, received, hubs, spread_by=["target"])
         arriving = F.sum(F.col("share") * score(passed_on)).alias("received")
         received, sums = materialize_measuring(sent.groupBy("graph", F.col("target").alias("node")).agg(arriving), totals)

@@ -70,10 +70,10 @@ class UpsertTable:
         stored = self._table.read()
         cohorts = [int(partition.partition("=")[2]) for partition in self._table.partitions()]
         following = max(cohorts, default=0) + 1
-        if len(cohorts) > 1:
+        if cohorts:
             matched = stored.join(batch.select(*self.keys).distinct(), self.keys, "left_semi")
-            # At most one row per earlier write.
-            cohorts = [row[0] for row in matched.select(self._COHORT).distinct().collect()]
+            # At most one value per earlier write.
+            cohorts = matched.agg(F.collect_set(self._COHORT)).first()[0]
             stored = stored.where(F.col(self._COHORT).isin(cohorts))
         return stored, {f"{self._COHORT}={cohort}" for cohort in cohorts}, following
 

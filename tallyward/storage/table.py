@@ -11,7 +11,7 @@ Nothing is ever deleted or changed in place. One job at a time may write to a ta
 
 import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple, Self
 
@@ -102,6 +102,13 @@ class Table:
         """Drop the named partitions and add `rows`, in one commit."""
         self._write(rows, lambda partition: partition in partitions, step)
 
+    def compact(self) -> None:
+        """Rewrite the many small folders that appends leave as one. The latest write stays, for `last_written`."""
+        head = self._require_head()
+        earlier = self._scan(head, [folder for folder in head.folders if folder not in head.last_written])
+        written = self._store(earlier.hint("rebalance", *self._partition_by))
+        self._publish(replace(head, number=head.number + 1, folders=written + head.last_written))
+
     def superseded_writes(self) -> list[str]:
         """Data folders that the table no longer lists, for a retention policy to clear when nothing runs."""
         listed = {folder.partition("/")[0] for folder in self._require_head().folders}
@@ -114,15 +121,20 @@ class Table:
         head = self._head() or _Commit(-1, {})
         if self._schema is not None:
             rows = rows.select(*self._schema.names).to(self._schema)
-        data, written = f"{self.path}/data", [f"write={unique_name()}"]
-        write_parquet(rows, f"{data}/{written[0]}", self._partition_by)
-        for _ in self._partition_by:
-            written = [f"{part}/{name}" for part in written for name in self._files.subfolders(f"{data}/{part}")]
+        written = self._store(rows)
         kept = [folder for folder in head.folders if not is_replaced(_partition_of(folder))]
         steps = head.steps | dict([step] if step else [])
         schema = (self._schema or rows.schema).jsonValue()
         self._publish(_Commit(head.number + 1, schema, kept + written, written, steps))
 
+    def _store(self, rows: DataFrame) -> list[str]:
+        """Write rows where no reader looks yet, and return the folders of their partitions."""
+        data, written = f"{self.path}/data", [f"write={unique_name()}"]
+        write_parquet(rows, f"{data}/{written[0]}", self._partition_by)
+        for _ in self._partition_by:
+            written = [f"{part}/{name}" for part in written for name in self._files.subfolders(f"{data}/{part}")]
+        return written
+
     def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         if not folders:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -72,3 +73,9 @@ def assert_matches_sql(frame: DataFrame, statement: str, raw_folder: str | Path)
     actual, expected = frame.toArrow(), run_sql(statement, raw_folder)
     assert _column_types(actual) == _column_types(expected), f"{_column_types(actual)} for {_column_types(expected)}"
     assert_same_rows(_tuples(actual), _tuples(expected))
+
+
+def stored_text(folder: Path) -> str:
+    """Everything that the Parquet files under a folder hold, as text."""
+    files = map(pq.ParquetFile, folder.rglob("part-*.parquet"))
+    return "\n".join(f"{file.read().to_pylist()} {file.metadata.metadata}" for file in files)
