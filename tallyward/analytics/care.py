@@ -1,4 +1,4 @@
-"""How patients come back. Visits are reduced to days or months per patient first, so the calendar bounds each window."""
+"""How patients come back. Windows run over a patient's days or months, so the calendar bounds them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def retention(encounters: DataFrame) -> DataFrame:
     # All of a cohort is active in its first month.
     cohort_size = F.max("active_patients").over(Window.partitionBy("datasource", "cohort_month"))
     return counts.withColumn("cohort_size", cohort_size).selectExpr(
-        *("datasource", "cohort_month", "months_later", "cohort_size", "active_patients"),
+        "datasource", "cohort_month", "months_later", "cohort_size", "active_patients",
         "active_patients / cohort_size AS retention",
     )
 

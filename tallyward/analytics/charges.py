@@ -58,7 +58,7 @@ def markups(transactions: DataFrame, min_charges: int = 20, max_markup: float =
     )
     medians = exact_median(priced.withColumn("markup", F.col("amount") / F.col("usual_price")), provider, "markup")
     return totals.join(medians, PROVIDER_KEY).select(
-        *("datasource", "providerid", "charge_count", "total_billed", "expected_billed"),
+        "datasource", "providerid", "charge_count", "total_billed", "expected_billed",
         F.col("median").alias("median_markup"),
         ((F.col("charge_count") >= min_charges) & (F.col("median") > max_markup)).alias("is_outlier"),
     )

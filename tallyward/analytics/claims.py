@@ -101,8 +101,8 @@ def audit_sample(claims: DataFrame, one_in: int = 50, seed: int = 42) -> DataFra
         .withColumn("place", place)
         .where("place <= quota")
         .selectExpr(
-            *("slice.datasource", "claimid", "slice.claimstatus AS claim_status", "claimamount AS claim_amount"),
-            *("stratum_size", "stratum_size / quota AS weight"),
+            "slice.datasource", "claimid", "slice.claimstatus AS claim_status", "claimamount AS claim_amount",
+            "stratum_size", "stratum_size / quota AS weight",
         )
     )
 

@@ -57,8 +57,8 @@ def roll_forward(extracts: DataFrame) -> DataFrame:
     closing = F.round(F.sum(change).over(so_far), 2)
     billed_in_quarter = F.round(F.sum("billed").over(so_far.rangeBetween(-2, 0)), 2)
     return monthly.select(
-        *("datasource", "payorid", month_label("month").alias("report_month")),
-        *(F.round(closing - change, 2).alias("opening_balance"), "billed", "paid", closing.alias("closing_balance")),
+        "datasource", "payorid", month_label("month").alias("report_month"),
+        F.round(closing - change, 2).alias("opening_balance"), "billed", "paid", closing.alias("closing_balance"),
         F.when(billed_in_quarter > 0, closing / billed_in_quarter * _DAYS_PER_QUARTER).alias("days_outstanding"),
     )
 
@@ -72,7 +72,7 @@ def statement_lines(transactions: DataFrame, patient: Key = PATIENT_KEY) -> Data
     running = {"line_number": F.lit(1), "cents": F.rint(F.col("open_amount") * 100)}
     previous = {"previous_date": F.col("service_date")}
     return scan_groups(lines, patient, ["service_date", "transactionid"], running=running, previous=previous).select(
-        *("datasource", "transactionid", "patientid", "service_date", "line_number", "open_amount"),
+        "datasource", "transactionid", "patientid", "service_date", "line_number", "open_amount",
         (F.col("cents") / 100).alias("running_balance"),
         F.datediff("service_date", "previous_date").alias("days_since_previous"),
     )

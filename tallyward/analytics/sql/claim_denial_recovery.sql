@@ -3,7 +3,8 @@ WITH denials AS (
     WHERE claimstatus IN ('Denied', 'Rejected') GROUP BY ALL
 ),
 denied AS (
-    SELECT *, claimstatus IN ('Approved', 'Paid') AS recovered FROM ${latest_claims} JOIN denials USING (datasource, claimid)
+    SELECT *, claimstatus IN ('Approved', 'Paid') AS recovered
+    FROM ${latest_claims} JOIN denials USING (datasource, claimid)
 )
 SELECT datasource, payorid, count(*) AS denied_claims, count(*) FILTER (recovered) AS recovered_claims,
     recovered_claims / denied_claims AS recovery_rate, sum(claimamount_value) AS denied_amount,

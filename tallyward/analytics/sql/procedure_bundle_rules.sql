@@ -1,10 +1,13 @@
-WITH contents AS (SELECT DISTINCT datasource || encounterid AS basket, procedurecode AS code FROM ${accepted_transactions}),
+WITH contents AS (
+    SELECT DISTINCT datasource || encounterid AS basket, procedurecode AS code FROM ${accepted_transactions}
+),
 subsets AS (
     SELECT [code] AS codes FROM contents
     UNION ALL
     SELECT [a.code, b.code] FROM contents AS a JOIN contents AS b USING (basket) WHERE a.code < b.code
     UNION ALL
-    SELECT [a.code, b.code, c.code] FROM contents AS a JOIN contents AS b USING (basket) JOIN contents AS c USING (basket)
+    SELECT [a.code, b.code, c.code]
+    FROM contents AS a JOIN contents AS b USING (basket) JOIN contents AS c USING (basket)
     WHERE a.code < b.code AND b.code < c.code
 ),
 counted AS (

@@ -1,5 +1,6 @@
 WITH priced AS (
-    SELECT *, median(amount) OVER (PARTITION BY procedurecode) AS usual_price FROM ${accepted_transactions} WHERE amount > 0
+    SELECT *, median(amount) OVER (PARTITION BY procedurecode) AS usual_price
+    FROM ${accepted_transactions} WHERE amount > 0
 )
 SELECT datasource, providerid, count(*) AS charge_count, sum(amount) AS total_billed,
     sum(usual_price) AS expected_billed, median(amount / usual_price) AS median_markup,

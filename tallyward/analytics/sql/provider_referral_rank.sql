@@ -21,7 +21,8 @@ iterations AS (
     )
     FROM iterations LEFT JOIN (
         SELECT edges.datasource, edges.providerid, sum(score * share) AS received
-        FROM edges JOIN iterations ON iterations.datasource = edges.datasource AND iterations.providerid = sender GROUP BY ALL
+        FROM edges JOIN iterations ON iterations.datasource = edges.datasource AND iterations.providerid = sender
+        GROUP BY ALL
     ) USING (datasource, providerid)
     WHERE done < 20
 )

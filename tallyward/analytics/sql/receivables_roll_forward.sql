@@ -17,6 +17,7 @@ SELECT datasource, payorid, strftime(month, '%Y-%m') AS report_month,
     round(sum(billed - paid) OVER so_far - (billed - paid), 2) AS opening_balance, billed, paid,
     round(sum(billed - paid) OVER so_far, 2) AS closing_balance,
     closing_balance * 91
-        / nullif(greatest(round(sum(billed) OVER (so_far RANGE INTERVAL 2 MONTH PRECEDING), 2), 0), 0) AS days_outstanding
+        / nullif(greatest(round(sum(billed) OVER (so_far RANGE INTERVAL 2 MONTH PRECEDING), 2), 0), 0)
+            AS days_outstanding
 FROM monthly
 WINDOW so_far AS (PARTITION BY datasource, payorid ORDER BY month)

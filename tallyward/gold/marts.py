@@ -73,8 +73,8 @@ def provider_department_charge(transactions: DataFrame, providers: DataFrame, de
         charges.join(_provider_names(providers), _PROVIDER, "left")
         .join(_department_names(departments), _DEPARTMENT, "left")
         .select(
-            *("provider_id", "provider_first_name", "provider_last_name", "provider_full_name", "specialization"),
-            *("dept_id", "dept_name", _SOURCE, "total_charge_amount"),
+            "provider_id", "provider_first_name", "provider_last_name", "provider_full_name", "specialization",
+            "dept_id", "dept_name", _SOURCE, "total_charge_amount",
         )
     )
 
@@ -86,7 +86,7 @@ def patient_history(
     facts = _sound(transactions).withColumnRenamed("amount", "transaction_amount")
     people = _current(patients, _PATIENT, "src_patient_id").selectExpr(
         *_PATIENT,
-        *("ssn_hash", "date_of_birth", "phone_number", "gender", "address"),
+        "ssn_hash", "date_of_birth", "phone_number", "gender", "address",
         "first_name AS patient_first_name",
         "last_name AS patient_last_name",
         "concat(first_name, ' ', last_name) AS patient_full_name",
@@ -105,13 +105,13 @@ def patient_history(
     for dimension, key in zip(dimensions, keys, strict=True):
         facts = lookup(facts, dimension, key, spread_by=["transaction_id"])
     return facts.select(
-        *("patient_id", "ssn_hash", "date_of_birth", "patient_first_name", "patient_last_name", "patient_full_name"),
-        *("phone_number", "gender", "address"),
-        *("encounter_id", "encounter_date", "encounter_type"),
-        *("transaction_id", "service_date", "visit_type", "visit_date", "icd_code", "line_of_business"),
-        *("procedure_code", "procedure_code_category", "procedure_description"),
-        *("claim_id", "claim_status", "claim_date"),
-        *("amount_type", "transaction_amount", "paid_amount", "claim_amount", _SOURCE),
+        "patient_id", "ssn_hash", "date_of_birth", "patient_first_name", "patient_last_name", "patient_full_name",
+        "phone_number", "gender", "address",
+        "encounter_id", "encounter_date", "encounter_type",
+        "transaction_id", "service_date", "visit_type", "visit_date", "icd_code", "line_of_business",
+        "procedure_code", "procedure_code_category", "procedure_description",
+        "claim_id", "claim_status", "claim_date",
+        "amount_type", "transaction_amount", "paid_amount", "claim_amount", _SOURCE,
     )
 
 
@@ -125,8 +125,8 @@ def provider_performance(transactions: DataFrame, providers: DataFrame, claims:
         _with_claim_figures(totals, facts, claims, group)
         .join(_provider_names(providers), _PROVIDER, "left")
         .select(
-            *("provider_id", "provider_first_name", "provider_last_name", "specialization", "report_month", _SOURCE),
-            *("total_encounters", "total_billed_amount", *_CLAIM_FIGURES),
+            "provider_id", "provider_first_name", "provider_last_name", "specialization", "report_month", _SOURCE,
+            "total_encounters", "total_billed_amount", *_CLAIM_FIGURES,
         )
     )
 

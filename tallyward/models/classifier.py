@@ -40,6 +40,7 @@ def quality(scored: DataFrame, score: str) -> DataFrame:
         F.count_if(F.col("label") == 1).cast("double").alias("yes"),
         F.count_if(F.col("label") == 0).cast("double").alias("no"),
     )
+    # The histogram has 10,001 rows at most.
     outranked = F.sum("no").over(Window.partitionBy(F.lit(0)).orderBy("step")) - F.col("no") / 2
     return histogram.withColumn("outranked", outranked).selectExpr(
         "bigint(zeroifnull(sum(yes + no))) AS held_out_rows",

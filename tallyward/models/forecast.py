@@ -3,12 +3,12 @@
 A forecast is the department's recent level, times the weekday's factor, times how the same weeks
 compared with the level a year ago. Most departments see too few patients to show a pattern of
 their own, so the season is the hospital's and the weekday factors lean on the hospital's. All three
-are sums over daily counts: no series is ever gathered in one place.
+are sums over daily counts, of which the calendar bounds how many a series has.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward.defaults import CUTOVER
@@ -21,6 +21,8 @@ _WEEK = 7
 _YEAR = 52 * _WEEK
 # A day's weight in the level halves every four weeks.
 _DECAY = 0.5 ** (1 / 28)
+# A day counts at most this many times a busy one, so that a bulk entry under one date is not projected forward.
+_SPIKE = 3
 # A pattern counts half once it rests on this many encounters.
 _WEEKDAY_EVIDENCE, _SEASON_EVIDENCE = 500, 200
 
@@ -38,7 +40,12 @@ def _total_where(condition: Column) -> Column:
 
 def forecast(daily: DataFrame, origin: date, horizon_days: int) -> DataFrame:
     """The `forecast_count` of each series for the days from `origin` on, from its `encounters` per `day` before."""
-    history = daily.withColumn("age", F.datediff(F.lit(origin), "day")).where("age > 0")
+    busy_day = F.percentile("encounters", 0.9).over(Window.partitionBy(*_SERIES))
+    history = (
+        daily.withColumn("age", F.datediff(F.lit(origin), "day"))
+        .where("age > 0")
+        .withColumn("encounters", F.least("encounters", busy_day * _SPIKE))
+    )
     by_weekday = F.array(*(_total_where(F.weekday("day") == weekday) for weekday in range(_WEEK)))
     a_year_ago = _total_where(F.col("age").between(_YEAR - horizon_days + 1, _YEAR))
     season = (a_year_ago + _SEASON_EVIDENCE) / (_level(_YEAR) * horizon_days + _SEASON_EVIDENCE)

@@ -15,7 +15,7 @@ from tallyward.operators.skew import MeasuredKey, lookup, measured
 from tallyward.storage.workspace import materialize, materialize_measuring
 
 
-def communities(links: DataFrame, rounds_per_level: Sequence[int] = (4, 3)) -> DataFrame:
+def communities(links: DataFrame, passes_per_level: Sequence[int] = (4, 3)) -> DataFrame:
     """Label each node of the undirected (node, neighbour, weight) links with its `community`.
 
     On the first level single nodes move; on each further one, the communities of the level before.
@@ -25,14 +25,14 @@ def communities(links: DataFrame, rounds_per_level: Sequence[int] = (4, 3)) -> D
     edges = _merged(both_ways(links.toDF("node", "neighbour", "weight")))
     edges, (size, total_weight) = materialize_measuring(edges, totals)
     labels = None
-    for level, rounds in enumerate(rounds_per_level, start=1):
+    for level, passes in enumerate(passes_per_level, start=1):
         hubs = measured(edges, ["node"], size)
         members = edges.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("node"))
-        for _ in range(rounds):
+        for _ in range(passes):
             members = _move(edges, materialize(members), hubs, size, total_weight)
         found = materialize(members.select("node", "label"))
         labels = found if labels is None else follow(labels, found, size)
-        if level < len(rounds_per_level):
+        if level < len(passes_per_level):
             edges = materialize(_merged(relabel(edges, found, hubs)))
     return labels.toDF("node", "community")
 

@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each round every node joins the neighbour, or itself, that comes first in a fresh random order,
-and the groups so formed become the nodes of a smaller graph. The number of rounds grows with the
-logarithm of the largest component, even if that is one long chain, and no round adds edges.
+In each pass every node joins the neighbour, or itself, that comes first in a fresh random order,
+and the groups so formed become the nodes of a smaller graph. The number of passes grows with the
+logarithm of the largest component, even if that is one long chain, and no pass adds edges.
 """
 
 from itertools import count

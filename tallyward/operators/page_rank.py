@@ -21,7 +21,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     hubs = measured(edges, _NODE, edge_count)
     outflows = edges.groupBy(*_NODE).agg(F.sum("weight").alias("outflow"))
     weighted = lookup(edges, outflows, hubs, spread_by=["target"], how="inner")
-    shares = materialize(weighted.select(*_NODE, "target", (damping * F.col("weight") / F.col("outflow")).alias("share")))
+    shares = materialize(weighted.selectExpr(*_NODE, "target", "weight / outflow AS share"))
 
     def score(passed_on: dict[str, float]) -> Column:
         even_part = F.lit(None)
@@ -34,7 +34,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     passed_on = dict.fromkeys(sizes, 0.0)
     for _ in range(iterations if edge_count else 0):
         sent = lookup(shares, received, hubs, spread_by=["target"])
-        arriving = F.sum(F.col("share") * score(passed_on)).alias("received")
-        received, sums = materialize_measuring(sent.groupBy("graph", F.col("target").alias("node")).agg(arriving), totals)
+        by_target = sent.groupBy("graph", F.col("target").alias("node"))
+        arriving = by_target.agg((damping * F.sum(F.col("share") * score(passed_on))).alias("received"))
+        received, sums = materialize_measuring(arriving, totals)
         passed_on = dict(zip(sizes, sums, strict=True))
     return nodes.join(received, _NODE, "left").select(*nodes.columns, score(passed_on).alias("score"))

@@ -23,7 +23,7 @@ def _ways_to_leave_out(segments: int, as_longer: bool) -> Column:
         for excess in range(MAX_EDITS + 1 if as_longer else 1):
             may_be_off = as_longer and second > first + 1
             shifts = [shift for shift in (-1, 0, 1) if excess - shift <= 1] if may_be_off else [0]
-            ways += [f"struct({segments}, {first}, {second}, {excess}, {shift})" for shift in shifts]
+            ways += [f"struct({first}, {second}, {excess}, {shift})" for shift in shifts]
     return F.expr(f"array({', '.join(ways)})")
 
 
@@ -33,10 +33,10 @@ def signatures(rows: DataFrame, text: str, block: Sequence[str], segments: int,
     Two rows with equal `block` columns and texts within two edits share at least one signature,
     provided that both use the same number of `segments`.
     """
-    ways = F.inline(_ways_to_leave_out(segments, as_longer)).alias("_segments", "_first", "_second", "_excess", "_shift")
+    ways = F.inline(_ways_to_leave_out(segments, as_longer)).alias("_first", "_second", "_excess", "_shift")
 
     def start(segment: str) -> str:
-        return f"int((length({text}) - _excess) * ({segment}) DIV _segments)"
+        return f"int((length({text}) - _excess) * ({segment}) DIV {segments})"
 
     before = f"left({text}, {start('_first')})"
     between_from, between_to = start("_first + 1"), start("_second")

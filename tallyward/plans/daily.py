@@ -82,7 +82,7 @@ class DailyRun:
 
     def check_registry(self) -> None:
         day = self.run_time.astimezone(LOCAL_ZONE).date()
-        providers = good_rows(self.zone, "providers").select("datasource", *schemas.PROVIDERS.names)
+        providers = good_rows(self.zone, "providers").select("datasource", *schemas.PROVIDERS.names).distinct()
         outputs = RegistryOutputs(self.zone.spark, self.zone.path("landing"), day)
         outputs.write_all(providers, self.registry.answers(providers, day))
 

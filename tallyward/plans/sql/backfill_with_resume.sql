@@ -6,7 +6,8 @@ WITH delivered AS (
 ),
 inserted (table_name, datasource, record_id, load_date) AS (
     SELECT 'providers', _source_system, src_provider_id, CAST(effective_from AS DATE) FROM ${silver_providers_scd2}
-    UNION ALL SELECT 'patients', _source_system, src_patient_id, CAST(effective_from AS DATE) FROM ${silver_patients_scd2}
+    UNION ALL SELECT 'patients', _source_system, src_patient_id, CAST(effective_from AS DATE)
+    FROM ${silver_patients_scd2}
     UNION ALL SELECT 'encounters', datasource, encounterid, load_date FROM ${first_encounters}
     UNION ALL SELECT 'transactions', datasource, transactionid, load_date FROM ${first_transactions}
 ),

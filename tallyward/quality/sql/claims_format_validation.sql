@@ -5,7 +5,8 @@ WITH checked AS (
         unnest([claimid, servicedate, claimdate, insertdate, modifieddate,
             claimamount, paidamount, deductible, coinsurance, copay]) AS bad_value,
         unnest([claimid IS NULL] || [day IS NULL FOR day IN [service_date, claim_date, insert_date, modified_date]] || [
-            value IS NULL FOR value IN [claimamount_value, paidamount_value, deductible_value, coinsurance_value, copay_value]
+            value IS NULL
+            FOR value IN [claimamount_value, paidamount_value, deductible_value, coinsurance_value, copay_value]
         ]) AS has_no_value
     FROM ${claim_rows}
 )

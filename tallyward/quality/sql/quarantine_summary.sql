@@ -11,7 +11,8 @@ WITH judged (table_name, datasource, load_date, fails) AS (
     FROM encounters
     UNION ALL
     SELECT 'transactions', datasource, load_date,
-        encounterid || patientid || providerid || deptid || visitdate || servicedate || visittype || amount || amounttype
+        encounterid || patientid || providerid || deptid || visitdate || servicedate || visittype || amount
+            || amounttype
             || claimid || payorid || procedurecode || icdcode || lineofbusiness || medicaidid || medicareid IS NULL
     FROM billing_transactions
     UNION ALL

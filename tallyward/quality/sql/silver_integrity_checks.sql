@@ -11,6 +11,11 @@ checked (table_name, check_name, key) AS (
     UNION ALL SELECT 'patients', 'GAPLESS_HISTORY', _source_system || src_patient_id FROM patients_now
     UNION ALL SELECT 'patients', 'ONE_CURRENT_VERSION', _source_system || patient_id FROM patients_now
 )
-SELECT table_name, check_name, count(*) AS keys_checked, count(*) FILTER (copies > 1) AS violations
-FROM (SELECT *, count(*) AS copies FROM checked WHERE key IS NOT NULL GROUP BY ALL)
+SELECT table_name, check_name, count(key) AS keys_checked, count(key) FILTER (copies > 1) AS violations
+FROM (
+    SELECT unnest(['departments', 'cpt_codes', 'claims', 'encounters', 'transactions']), 'ONE_ROW_PER_KEY'
+    UNION ALL SELECT unnest(['providers', 'patients']), 'GAPLESS_HISTORY'
+    UNION ALL SELECT unnest(['providers', 'patients']), 'ONE_CURRENT_VERSION'
+) AS checks (table_name, check_name)
+LEFT JOIN (SELECT *, count(*) AS copies FROM checked GROUP BY ALL) USING (table_name, check_name)
 GROUP BY ALL

@@ -5,7 +5,8 @@ WITH checked AS (
 )
 SELECT datasource, providerid, 'MISSING' AS rule_name, npi FROM checked WHERE coalesce(npi, 0) = 0
 UNION ALL
-SELECT datasource, providerid, 'BAD_LENGTH', npi FROM checked WHERE npi <> 0 AND npi NOT BETWEEN 1000000000 AND 9999999999
+SELECT datasource, providerid, 'BAD_LENGTH', npi
+FROM checked WHERE npi <> 0 AND npi NOT BETWEEN 1000000000 AND 9999999999
 UNION ALL
 SELECT datasource, providerid, 'BAD_CHECK_DIGIT', npi FROM checked
 WHERE npi BETWEEN 1000000000 AND 9999999999 AND list_sum([value // 10 + value % 10 FOR value IN weighted]) % 10 <> 0

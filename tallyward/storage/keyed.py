@@ -1,6 +1,7 @@
 """The three ways a table takes in a batch: add what is new, overwrite by key, or keep history."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,17 @@ from tallyward.schemas import INT, layout
 from tallyward.storage.table import Step, Table
 
 
-class AppendOnlyTable(Table):
-    """One row per key, which is never rewritten."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+class KeyedTable(Table):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], partition_by: Sequence[str] = ()
+    ):
+        super().__init__(spark, path, schema, partition_by)
         self.keys = list(keys)
 
+
+class AppendOnlyTable(KeyedTable):
+    """One row per key, which is never rewritten."""
+
     def add_new(self, batch: DataFrame, step: Step | None = None) -> DataFrame:
         """Append and return the rows of `batch`, one per key, whose key is not stored yet.
 
@@ -28,8 +33,17 @@ class AppendOnlyTable(Table):
         return self.last_written()
 
 
-class UpsertTable:
-    """Rows that later batches overwrite by key.
+class UpsertTable(KeyedTable):
+    """Rows that later batches overwrite by key, for batches that list most keys. Each write rewrites the table."""
+
+    def upsert(self, batch: DataFrame, resolve: merge.Resolver = merge.take_new, step: Step | None = None) -> None:
+        """Merge a batch with one row per key. `resolve` decides what a key that is stored already becomes."""
+        stored = self.read()
+        self.replace(merge.upsert(stored, batch.select(*stored.columns), self.keys, resolve), step)
+
+
+class CohortTable:
+    """Like `UpsertTable`, for batches that are small beside the table.
 
     Rows stay in the partition, or cohort, of the write that first brought their key. Corrections
     concern recent records, so a write rewrites the few cohorts it touches and leaves the rest.
@@ -42,7 +56,7 @@ class UpsertTable:
         self._columns = schema.names
         self._table = Table(spark, path, layout(schema, **{self._COHORT: INT}), partition_by=[self._COHORT])
 
-    def create(self) -> "UpsertTable":
+    def create(self) -> Self:
         self._table.create()
         return self
 
@@ -78,15 +92,14 @@ class UpsertTable:
         return stored, {f"{self._COHORT}={cohort}" for cohort in cohorts}, following
 
 
-class HistoryTable(Table):
+class HistoryTable(KeyedTable):
     """Every version of each key, with the interval it was valid in (a type 2 dimension).
 
     Closed versions are only ever appended; a write reads and rewrites just the current ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        super().__init__(spark, path, schema, partition_by=["is_current"])
-        self.keys = list(keys)
+        super().__init__(spark, path, schema, keys, partition_by=["is_current"])
 
     def current(self) -> DataFrame:
         return self.read().where("is_current")

@@ -14,7 +14,7 @@ from tallyward.silver import loads, tables
 from tallyward.sources.csv_files import arriving_claim_files
 from tallyward.sources.raw import RawStreams
 from tallyward.sources.records import CLAIM_KEY, latest_claim_rows
-from tallyward.storage.keyed import UpsertTable
+from tallyward.storage.keyed import CohortTable
 from tallyward.storage.table import Step, Table
 from tallyward.storage.warehouse import Warehouse
 from tallyward.storage.workspace import materialized
@@ -38,8 +38,8 @@ class TransactionStream(StreamJob):
 
     def read(self) -> DataFrame:
         return tables.read_silver(self.warehouse, "transactions").select(
-            *("_source_system", "transaction_id", "patient_id", "provider_id", "claim_id"),
-            *("service_date", "amount", "paid_amount"),
+            "_source_system", "transaction_id", "patient_id", "provider_id", "claim_id",
+            "service_date", "amount", "paid_amount",
             utc_date("_silver_updated_at").alias("load_date"),
             "_is_quarantined",
         )
@@ -58,8 +58,8 @@ class PatientStream(StreamJob):
 
     def read(self) -> DataFrame:
         return tables.read_silver(self.warehouse, "patients").selectExpr(
-            *("_source_system AS datasource", "src_patient_id AS patient_id"),
-            *("effective_from", "effective_to", "is_current", "_row_hash", "last_name", "address"),
+            "_source_system AS datasource", "src_patient_id AS patient_id",
+            "effective_from", "effective_to", "is_current", "_row_hash", "last_name", "address",
         )
 
 
@@ -70,7 +70,7 @@ class ClaimStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._states = warehouse.open(UpsertTable, "streams/claim_states", _CLAIM_STATES, keys=CLAIM_KEY)
+        self._states = warehouse.open(CohortTable, "streams/claim_states", _CLAIM_STATES, keys=CLAIM_KEY)
         self.rows_without_id = warehouse.open(Table, "quarantine/claims_without_id", _CLAIM_ROWS)
 
     def source(self, inbox: str) -> DataFrame:

@@ -7,6 +7,7 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from random import Random
 
+from tallyward import schemas
 from tests.support import rows
 from tests.support.rows import A, B, ms, registry_body
 
@@ -14,7 +15,7 @@ LOAD_DAYS = ["2024-02-29", "2024-12-31", "2025-01-01", "2025-09-30", "2025-10-01
 _LOOKUP_DAYS = ["2025-01-01", "2025-09-30", "2025-10-01", "2025-12-31"]
 _INSTANTS = [
     *(ms("2025-09-01", days) for days in (0, 1, 14, 15, 29, 30, 31, 45, 61, 90, 91, 121, 122)),
-    *(ms("2024-09-03"), ms("2024-12-31T23:59:59.999"), ms("2025-10-01T00:00:00.001"), ms("1969-12-31T23:59:59")),
+    ms("2024-09-03"), ms("2024-12-31T23:59:59.999"), ms("2025-10-01T00:00:00.001"), ms("1969-12-31T23:59:59"),
 ]
 _BIRTHS = [ms("1900-01-01"), ms("0001-01-01"), ms("9999-12-31T23:59:59"), ms("1582-10-10"), ms("1950-03-04T18:00")]
 _TEXTS = ["", " ", "x", "X ", "a|b", 'say "hi", \\', "two\nlines", "é😀", "￿", "NULL"]
@@ -36,13 +37,13 @@ _BODIES = [
     registry_body()[:-3],
     registry_body() + " trailing",
     f"[{registry_body()}]",
-    *('{"result_count": 1}', '{"result_count": 1, "results": []}', '{"result_count": 2, "results": [{}, {}]}'),
-    *('{"result_count": 0, "results": [{}]}', '{"results": [{}]}', "<html>busy</html>", "null", ""),
+    '{"result_count": 1}', '{"result_count": 1, "results": []}', '{"result_count": 2, "results": [{}, {}]}',
+    '{"result_count": 0, "results": [{}]}', '{"results": [{}]}', "<html>busy</html>", "null", "",
 ]
 _BROKEN_LINES = ["", "   ", "plain text", "[]", "null", "{}", '{"transactionid": "cut', '{"a": 1} {"a": 2}']
 _ODD_FIELDS = [
-    *({"amount": "12.5"}, {"amount": 12}, {"procedurecode": 1.5}, {"procedurecode": 2**31}, {"npi": "x"}),
-    *({"modifieddate": True}, {"dob": [1]}, {"deptid": 5}, {"Extra": {"nested": ['"', None]}}, {"a.b": False}),
+    {"amount": "12.5"}, {"amount": 12}, {"procedurecode": 1.5}, {"procedurecode": 2**31}, {"npi": "x"},
+    {"modifieddate": True}, {"dob": [1]}, {"deptid": 5}, {"Extra": {"nested": ['"', None]}}, {"a.b": False},
 ]
 
 
@@ -87,28 +88,28 @@ def _hospital_tables(make: _Maker, hospital: str, digit: str) -> dict[str, list[
     tables = {
         "departments": make.extracts([*_ids("D", 4), None], rows.department, 0.8, name=_TEXTS),
         "providers": make.extracts(
-            *(providers, rows.provider, 0.8),
-            **{"firstname": _FIRST_NAMES, "lastname": _LAST_NAMES, "specialization": _TEXTS},
-            **{"deptid": _ids("D", 4), "npi": _NUMBERS},
+            providers, rows.provider, 0.8,
+            firstname=_FIRST_NAMES, lastname=_LAST_NAMES, specialization=_TEXTS,
+            deptid=_ids("D", 4), npi=_NUMBERS,
         ),
         "encounters": make.extracts(
-            *(_ids("E", 120), rows.encounter, 0.25),
+            _ids("E", 120), rows.encounter, 0.25,
             **dict.fromkeys(["encounterdate", "inserteddate", "modifieddate"], _INSTANTS),
-            **{"encountertype": ["Inpatient", " INPATIENT ", "Outpatient", ""], "departmentid": _ids("D", 3)},
+            encountertype=["Inpatient", " INPATIENT ", "Outpatient", ""], departmentid=_ids("D", 3),
             **references,
         ),
         "billing_transactions": make.extracts(
-            *(_ids("T", 400), rows.transaction, 0.25),
+            _ids("T", 400), rows.transaction, 0.25,
             **dict.fromkeys(["servicedate", "paiddate", "insertdate", "modifieddate"], _INSTANTS),
-            **{"visitdate": _BIRTHS, "amount": _AMOUNTS, "paidamount": [*_AMOUNTS, None], "deptid": _ids("D", 5)},
-            **{"encounterid": _skewed(_ids("E", 30)), "claimid": _skewed(_ids("C", 40)), "payorid": _TEXTS},
-            **{"lineofbusiness": _TEXTS[:4], "icdcode": ["A00.0", "a00.0 ", "B 1", ""], "amounttype": ["Lab", ""]},
+            visitdate=_BIRTHS, amount=_AMOUNTS, paidamount=[*_AMOUNTS, None], deptid=_ids("D", 5),
+            encounterid=_skewed(_ids("E", 30)), claimid=_skewed(_ids("C", 40)), payorid=_TEXTS,
+            lineofbusiness=_TEXTS[:4], icdcode=["A00.0", "a00.0 ", "B 1", ""], amounttype=["Lab", ""],
             **references,
         ),
     }
     people = make.extracts(
-        *(patients, rows.patient, 0.6),
-        **{"firstname": _FIRST_NAMES, "lastname": _LAST_NAMES, "middlename": ["", None, "J"], "address": _TEXTS},
+        patients, rows.patient, 0.6,
+        firstname=_FIRST_NAMES, lastname=_LAST_NAMES, middlename=["", None, "J"], address=_TEXTS,
         **{"ssn": ["", "n/a", "000-00-0000", *(f"900-11-22{n:02}" for n in range(30)), "900112201"], "dob": _BIRTHS},
         **{"phonenumber": ["000-000-0000", *(f"(555) 010-000{n}" for n in range(8))], "modifieddate": _INSTANTS},
     )
@@ -120,10 +121,10 @@ def _claims(make: _Maker) -> list[dict]:
     delivered = []
     for name in ("hospital1_{}.csv", "old hospital1 +50%_{}.csv", "Hospital1_{}.CSV", "hospital2_{}.csv"):
         claims = make.extracts(
-            *([*_ids("C", 50), None], rows.claim, 0.3),
-            **dict.fromkeys(["servicedate", "claimdate", "insertdate", "modifieddate"], _DATE_TEXTS * 4 + _BAD_DATE_TEXTS),
+            [*_ids("C", 50), None], rows.claim, 0.3,
+            **dict.fromkeys(schemas.CLAIM_DATES, _DATE_TEXTS * 4 + _BAD_DATE_TEXTS),
             **dict.fromkeys(["claimamount", "paidamount", "copay"], _AMOUNT_TEXTS[:5] * 4 + _AMOUNT_TEXTS),
-            **{"claimstatus": _STATUSES, "payorid": _TEXTS, "encounterid": _skewed(_ids("E", 30))},
+            claimstatus=_STATUSES, payorid=_TEXTS, encounterid=_skewed(_ids("E", 30)),
             patientid=["HOSP11", "HOSP21", "HOSP1HOSP2HOSP1", "xHOSP1", ""],
         )
         delivered += [row | {"file_name": name.format(row["load_date"])} for row in claims]
@@ -131,7 +132,7 @@ def _claims(make: _Maker) -> list[dict]:
 
 
 def _landing_lines(make: _Maker) -> list[dict]:
-    makers = {"transactions": rows.transaction, "patients": rows.patient, "providers": rows.provider, "beds": rows.patient}
+    makers = dict(transactions=rows.transaction, patients=rows.patient, providers=rows.provider, beds=rows.patient)
     names = ["t_02012026.json", "t_retry.json", "a b+%41.2026.json", "t_03012026.json.tmp", "old/t_01012026.json"]
     lines = []
     for hospital in (A, B, "hospital_c"):
@@ -153,13 +154,14 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         tables[name] = tables.get(name, []) + table
 
     codes = ["10001", "10002", "10002", "10003 ", "007", "0", "", None]
-    statuses = ["Active", "Retired", "retired", ""]
+    listings = {"procedure_code_descriptions": _TEXTS, "code_status": ["Active", "Retired", "retired", ""]}
     sources = ["departments", "providers", "patients", "encounters", "transactions", "beds"]
-    load_times = ["2024-12-30T16:59:59", "2024-12-30T17:00", "2025-09-15", "2025-09-29T17:00", "2025-10-16T00:00:00.0005"]
+    load_times = ["2024-12-30T16:59:59", "2024-12-30T17:00", "2025-09-15", "2025-09-29T17:00"]
+    load_times.append("2025-10-16T00:00:00.0005")
     tables |= {
         "claims": _claims(make),
         "landing_lines": _landing_lines(make),
-        "cpt_catalog": make.extracts(codes, rows.cpt_code, 0.7, procedure_code_descriptions=_TEXTS, code_status=statuses),
+        "cpt_catalog": make.extracts(codes, rows.cpt_code, 0.7, **listings),
         "npi_responses": [
             rows.response(npi, asked, **make.values(http_status=[200] * 9 + [503], response_body=_BODIES))
             for npi in _NUMBERS
@@ -173,7 +175,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "load_config": [
             make.values(
-                **{"datasource": [A, A, B, B, "hospital_c"], "tablename": sources, "is_active": ["1"] * 6 + ["0", "1 "]},
+                datasource=[A, A, B, B, "hospital_c"], tablename=sources, is_active=["1"] * 6 + ["0", "1 "],
                 loadtype=["Full ", "incremental", " INCREMENTAL", "delta", ""],
                 watermark=["ModifiedDate ", "modifieddate", "modifieddate", "dob", "servicedate", "npi", " "],
             )

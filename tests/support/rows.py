@@ -59,8 +59,8 @@ def department(deptid: str | None = "D1", loaded: str = "2025-01-01", **changes)
 
 
 def provider(providerid: str = "H1-P1", loaded: str = "2025-01-01", **changes) -> dict:
-    person = {"providerid": providerid, "firstname": "Ana", "lastname": "Roe"}
-    return _row(person | {"specialization": "Surgery", "deptid": "D1", "npi": 9000000007, "datasource": A}, loaded, changes)
+    person = {"providerid": providerid, "firstname": "Ana", "lastname": "Roe", "datasource": A}
+    return _row(person | {"specialization": "Surgery", "deptid": "D1", "npi": 9000000007}, loaded, changes)
 
 
 def patient(patientid: str = "HOSP1001", loaded: str = "2025-01-02", **changes) -> dict:
@@ -98,7 +98,8 @@ def cpt_code(cpt_codes: str | None = "10001", loaded: str = "2025-01-01", **chan
 
 
 def load(tablename: str | None, loadtype: str | None = "full", watermark: str | None = None, **changes) -> dict:
-    return {"datasource": A, "tablename": tablename, "loadtype": loadtype, "watermark": watermark, "is_active": "1"} | changes
+    table = {"datasource": A, "tablename": tablename, "is_active": "1"}
+    return table | {"loadtype": loadtype, "watermark": watermark} | changes
 
 
 def audit_entry(tablename: str, at: str, data_source: str = A, record_count: int = 1) -> dict:

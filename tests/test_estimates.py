@@ -19,8 +19,8 @@ def folder(tmp_path_factory):
     random, usual = Random(7), transaction()
     many = [
         usual
-        | {"transactionid": f"M{number}", "patientid": str(random.randrange(25_000)), "amount": random.expovariate(0.01)}
-        | {"icdcode": str(number if number % 3 else int(random.paretovariate(0.5)))}
+        | {"transactionid": f"M{number}", "patientid": str(random.randrange(25_000))}
+        | {"amount": random.expovariate(0.01), "icdcode": str(number if number % 3 else int(random.paretovariate(0.5)))}
         for number in range(40_000)
     ]
     charges = many + odd_tables()["billing_transactions"]
@@ -52,7 +52,8 @@ def test_charge_percentiles(spark, folder):
 
 
 def test_frequent_diagnoses(spark, folder):
-    items = sql_rows(expand("SELECT datasource, upper(trim(icdcode)), procedurecode FROM ${accepted_transactions}"), folder)
+    exact = "SELECT datasource, upper(trim(icdcode)), procedurecode FROM ${accepted_transactions}"
+    items = sql_rows(expand(exact), folder)
     counts, totals = Counter(items), Counter(item[0] for item in items)
     found = {row[:3]: row[3:] for row in rows_of(estimates.approx_frequent_diagnoses(spark, folder))}
     assert {item for item, count in counts.items() if count >= 0.002 * totals[item[0]]} <= found.keys()

@@ -2,7 +2,6 @@
 
 import math
 from datetime import timedelta
-from random import Random
 from statistics import fmean
 
 import numpy as np

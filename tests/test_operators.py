@@ -78,10 +78,8 @@ def test_exact_median(request, session):
 def test_as_of_join_takes_the_latest_state_even_if_that_is_null(spark):
     rows = frame(spark, "key string, day int", [("a", 0), ("a", 1), ("a", 4), ("a", 5), ("b", 9)])
     states = frame(spark, "key string, since int, state string", [("a", 1, "first"), ("a", 5, None), ("a", 6, "last")])
-    assert [row[2] for row in rows_of(as_of_join(rows, states, ["key"], "day", "since"))] == [
-        *(None, "first", "first", None),
-        None,
-    ]
+    known = rows_of(as_of_join(rows, states, ["key"], "day", "since"))
+    assert [state for _, _, state in known] == [None, "first", "first", None, None]
 
 
 def test_upsert_overwrites_with_nulls_and_never_matches_a_null_key(spark):

@@ -19,7 +19,8 @@ from tests.support.rows import day, frame, provider, registry_body, response, wr
 @pytest.fixture
 def raw(tmp_path):
     updated = registry_body(last_name="ROWE", last_updated="2025-07-15")
-    answers = [response(), response(asked="2025-08-01", response_body=updated), response(asked="2025-09-01", http_status=503)]
+    answers = [response(), response(asked="2025-08-01", response_body=updated)]
+    answers.append(response(asked="2025-09-01", http_status=503))
     return write_raw(tmp_path / "raw", providers=[provider()], npi_responses=answers)
 
 

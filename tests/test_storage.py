@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward.schemas import INT, TEXT, layout
-from tallyward.storage.keyed import AppendOnlyTable, UpsertTable
+from tallyward.storage.keyed import AppendOnlyTable, CohortTable
 from tallyward.storage.table import Step, Table
 from tallyward.storage.workspace import materialized, shared_folder
 from tests.support.compare import rows_of
@@ -50,7 +50,7 @@ def test_a_step_is_applied_once_also_after_compaction(warehouse, batch):
 
 
 def test_an_upsert_rewrites_only_the_cohorts_it_touches(warehouse, batch):
-    table = warehouse.open(UpsertTable, "table", LAYOUT, keys=["key"])
+    table = warehouse.open(CohortTable, "table", LAYOUT, keys=["key"])
     table.upsert(batch(old=1))
     old_files = set(table.read().inputFiles())
     table.upsert(batch(recent=1))
