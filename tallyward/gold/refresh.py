@@ -40,7 +40,7 @@ class MonthlyDepartmentMart:
 
     def __init__(self, warehouse: Warehouse):
         keys = ["transactionid", "datasource"]
-        self._facts = warehouse.open(AppendOnlyTable, "gold/department_month_facts", _FACTS, keys=keys)
+        self._facts = warehouse.open(AppendOnlyTable, "gold/month_facts", _FACTS, keys=keys, sort_by=_PARTITION)
         self.figures = warehouse.open(Table, "gold/department_months", _FIGURES, partition_by=_PARTITION)
 
     def take_in(self, extracts: DataFrame) -> None:

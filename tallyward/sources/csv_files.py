@@ -20,20 +20,27 @@ def _with_file_name(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*text_fields(schema), file_name.alias("file_name"))
 
 
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+def _files_with_quoted_line_breaks(spark: SparkSession, path: str) -> list[str]:
     leaves_quote_open = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return spark.read.text(path).where(leaves_quote_open).count() > 0
+    return spark.read.text(path).where(leaves_quote_open).select(F.collect_set("_metadata.file_path")).first()[0]
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool | None = None) -> DataFrame:
     """The rows of a file or of all files in a folder, each with its `file_name`.
 
-    Spark can share a large file among tasks only if no field spans lines. Unless `multiline`
-    says whether any does, a quick scan finds out.
+    Spark can share a large file among tasks only if no field of it spans lines. Unless `multiline`
+    says so for all files, a quick scan finds the ones that have to be read whole.
     """
-    if multiline is None:
-        multiline = _has_quoted_line_break(spark, path)
-    return _with_file_name(spark.read.csv(path, schema, header=True, multiLine=multiline, **DIALECT), schema)
+
+    def rows(spanning: bool) -> DataFrame:
+        return spark.read.csv(path, schema, header=True, multiLine=spanning, **DIALECT)
+
+    whole_files = _files_with_quoted_line_breaks(spark, path) if multiline is None else []
+    if not whole_files:
+        return _with_file_name(rows(bool(multiline)), schema)
+    is_whole = F.col("_metadata.file_path").isin(whole_files)
+    whole, shared = rows(True).where(is_whole), rows(False).where(~is_whole)
+    return _with_file_name(whole, schema).union(_with_file_name(shared, schema))
 
 
 def _with_hospital(claims: DataFrame) -> DataFrame:

@@ -13,10 +13,8 @@ from tallyward.storage.table import Step, Table
 
 
 class KeyedTable(Table):
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], partition_by: Sequence[str] = ()
-    ):
-        super().__init__(spark, path, schema, partition_by)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], **arrangement):
+        super().__init__(spark, path, schema, **arrangement)
         self.keys = list(keys)
 
 

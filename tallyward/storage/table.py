@@ -51,15 +51,24 @@ def _partition_of(folder: str) -> str:
 
 
 class Table:
-    """The table at `path`. Without a `schema` it takes that of the rows which replace it."""
+    """The table at `path`. Without a `schema` it takes that of the rows which replace it.
+
+    A filter on the `partition_by` columns skips whole folders, and one on `sort_by` most pages of each file.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = schema
         self._partition_by = list(partition_by)
+        self._sort_by = list(sort_by)
         self._files = Files(spark)
 
     def exists(self) -> bool:
@@ -130,6 +139,8 @@ class Table:
     def _store(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return the folders of their partitions."""
         data, written = f"{self.path}/data", [f"write={unique_name()}"]
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         write_parquet(rows, f"{data}/{written[0]}", self._partition_by)
         for _ in self._partition_by:
             written = [f"{part}/{name}" for part in written for name in self._files.subfolders(f"{data}/{part}")]

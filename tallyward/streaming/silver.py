@@ -64,17 +64,21 @@ class PatientStream(StreamJob):
 
 
 class ClaimStream(StreamJob):
-    """Keeps each claim's latest state as CSV files arrive in any order. An old row never overwrites a newer one."""
+    """Keeps each claim's latest state as CSV files arrive in any order. An old row never overwrites a newer one.
+
+    If no field ever spans lines, switch `multiline` off, and Spark will share a large file among tasks.
+    """
 
     name = "claims"
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, multiline: bool = True):
         super().__init__(warehouse)
+        self._multiline = multiline
         self._states = warehouse.open(CohortTable, "streams/claim_states", _CLAIM_STATES, keys=CLAIM_KEY)
         self.rows_without_id = warehouse.open(Table, "quarantine/claims_without_id", _CLAIM_ROWS)
 
     def source(self, inbox: str) -> DataFrame:
-        return arriving_claim_files(self.warehouse.spark, inbox)
+        return arriving_claim_files(self.warehouse.spark, inbox, self._multiline)
 
     def take_in(self, batch: DataFrame, step: Step) -> None:
         # Parsing CSV costs more than storing the batch for its three readers.

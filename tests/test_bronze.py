@@ -26,9 +26,10 @@ def test_a_csv_file_without_quoted_line_breaks_is_shared_among_tasks(spark, tmp_
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     write_csv(tmp_path / "claims.csv", schemas.CLAIMS, [claim(f"C{number}", copay="1,0") for number in range(100)])
+    write_csv(tmp_path / "other.csv", schemas.CLAIMS, [claim("C100", copay="two\nlines")])
     rows = read_csv(session, str(tmp_path), schemas.CLAIMS)
     assert rows.rdd.getNumPartitions() > 4
-    assert sorted(rows_of(rows, "claimid")) == sorted((f"C{number}",) for number in range(100))
+    assert sorted(rows_of(rows, "claimid")) == sorted((f"C{number}",) for number in range(101))
 
 
 def test_claims_take_their_hospital_from_the_file_name_only(warehouse, tmp_path):
