@@ -10,7 +10,7 @@ from tallyward.functions.dates import epoch_ms_date, month_label
 from tallyward.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, layout, text_layout
 from tallyward.sources.raw import RawTables, split_at
 from tallyward.sources.records import first_deliveries
-from tallyward.storage.keyed import AppendOnlyTable
+from tallyward.storage.keyed import FactTable
 from tallyward.storage.table import Table
 from tallyward.storage.warehouse import Warehouse
 
@@ -40,7 +40,7 @@ class MonthlyDepartmentMart:
 
     def __init__(self, warehouse: Warehouse):
         keys = ["transactionid", "datasource"]
-        self._facts = warehouse.open(AppendOnlyTable, "gold/month_facts", _FACTS, keys=keys, sort_by=_PARTITION)
+        self._facts = warehouse.open(FactTable, "gold/month_facts", _FACTS, keys=keys, sort_by=_PARTITION)
         self.figures = warehouse.open(Table, "gold/department_months", _FIGURES, partition_by=_PARTITION)
 
     def take_in(self, extracts: DataFrame) -> None:

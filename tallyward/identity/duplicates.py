@@ -19,7 +19,7 @@ _SEGMENTS, _SEGMENTS_IN_A_CROWD = 3, 7
 _PORTION = 256
 
 
-def similar_records(patients: DataFrame, crowd_size: int = 500) -> DataFrame:
+def similar_records(patients: DataFrame, crowd_size: int = 2000) -> DataFrame:
     """Every pair of records with one date of birth whose first and last names differ by two edits at most."""
     name = F.struct(
         epoch_ms_date("dob").alias("born"),

@@ -1,7 +1,9 @@
 """Communities of a weighted graph by the Louvain method (Blondel et al., 2008), with all nodes moving at once.
 
-It seeks groups with more weight inside than their members' degrees would give by chance. Unlike
-plain label propagation it therefore doesn't let a node that is linked to everyone swallow the graph.
+It seeks groups with more weight inside than their members' degrees would give by chance. In a large
+graph chance gives next to nothing, so plain modularity merges unrelated groups and lets a node that
+is linked to everyone swallow half the graph. Chance is therefore reckoned as if the graph had a fixed
+number of nodes, which makes the size of the communities independent of the size of the graph.
 """
 
 from collections.abc import Sequence
@@ -12,36 +14,41 @@ from pyspark.sql import functions as F
 from tallyward.operators.components import both_ways, follow, relabel
 from tallyward.operators.dedup import first_per_key
 from tallyward.operators.skew import MeasuredKey, lookup, measured
-from tallyward.storage.workspace import materialize, materialize_measuring
+from tallyward.storage.workspace import materialize, materialize_counting, materialize_measuring
 
 
-def communities(links: DataFrame, passes_per_level: Sequence[int] = (4, 3)) -> DataFrame:
+def communities(links: DataFrame, horizon: int = 64, passes_per_level: Sequence[int] = (4, 3)) -> DataFrame:
     """Label each node of the undirected (node, neighbour, weight) links with its `community`.
 
+    `horizon` is the number of nodes that chance is reckoned among; a greater one gives larger communities.
     On the first level single nodes move; on each further one, the communities of the level before.
     Whole-number weights add up exactly, which makes the result independent of the order of rows.
     """
-    totals = F.struct(F.count("*").alias("size"), F.sum("weight").alias("weight"))
-    edges = _merged(both_ways(links.toDF("node", "neighbour", "weight")))
-    edges, (size, total_weight) = materialize_measuring(edges, totals)
+    edges, size = materialize_counting(_merged(both_ways(links.toDF("node", "neighbour", "weight"))))
+    weight_in_horizon = F.least(F.sum("degree"), F.avg("degree") * horizon)
+    members, total_weight = materialize_measuring(_each_alone(edges), weight_in_horizon)
     labels = None
     for level, passes in enumerate(passes_per_level, start=1):
         hubs = measured(edges, ["node"], size)
-        members = edges.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("node"))
         for _ in range(passes):
-            members = _move(edges, materialize(members), hubs, size, total_weight)
-        found = materialize(members.select("node", "label"))
+            members = materialize(_move(edges, members, hubs, size, total_weight))
+        found = members.select("node", "label")
         labels = found if labels is None else follow(labels, found, size)
         if level < len(passes_per_level):
             edges = materialize(_merged(relabel(edges, found, hubs)))
+            members = materialize(_each_alone(edges))
     return labels.toDF("node", "community")
 
 
+def _each_alone(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("node"))
+
+
 def _merged(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
 
 
-def _move(edges: DataFrame, members: DataFrame, hubs: MeasuredKey, size: int, total_weight: int) -> DataFrame:
+def _move(edges: DataFrame, members: DataFrame, hubs: MeasuredKey, size: int, total_weight: float) -> DataFrame:
     """Put each node into the community, its own or a neighbour's, where it adds most to modularity."""
     volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
     placed = lookup(members, volumes, measured(members, ["label"], size), spread_by=["node"], how="inner")
@@ -55,7 +62,8 @@ def _move(edges: DataFrame, members: DataFrame, hubs: MeasuredKey, size: int, to
         .agg(F.sum("weight").alias("tie"))
     )
     gain = F.col("tie") - F.col("degree") * (F.expr("option_volume - IF(option = label, degree, 0)") / total_weight)
+    options = lookup(ties, placed, hubs, spread_by=["option"], how="inner").withColumn("gain", gain)
+    best = first_per_key(options, ["node"], F.desc("gain"), F.desc("option"))
     # Two lone nodes would swap places for ever, so a lone node joins only what outweighs it.
-    may_move = "volume > degree OR option_volume > volume OR (option_volume = volume AND option >= label)"
-    options = lookup(ties, placed, hubs, spread_by=["option"], how="inner").where(may_move).withColumn("gain", gain)
-    return first_per_key(options, ["node"], F.desc("gain"), "option").selectExpr("node", "degree", "option AS label")
+    may_move = "volume > degree OR option_volume > volume OR (option_volume = volume AND option > label)"
+    return best.selectExpr("node", "degree", f"IF({may_move}, option, label) AS label")

@@ -34,16 +34,24 @@ def follow(labels: DataFrame, onward: DataFrame, row_count: int | None = None) -
     return followed.select("node", F.coalesce("onward", "label").alias("label"))
 
 
+def _leaders(edges: DataFrame, hubs: MeasuredKey, seed: int) -> DataFrame:
+    """The `label` that each node joins. Hubs come first in the order, so that a huge star is gone in one pass."""
+    place = F.xxhash64(F.lit(seed), "candidate")
+    if hubs.hot_hashes:
+        place = F.when(hubs.under("candidate").is_hot(), -(2**63)).otherwise(place)
+    candidates = edges.select("node", F.explode(F.array("node", "neighbour")).alias("candidate"))
+    return candidates.groupBy("node").agg(F.min_by("candidate", place).alias("label"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each node of the undirected (node, neighbour) pairs with one member of its `component`."""
     edges, size = materialize_counting(both_ways(links.toDF("node", "neighbour")).distinct())
     levels = []
     for level in count():
-        candidates = edges.select("node", F.explode(F.array("node", "neighbour")).alias("candidate"))
-        first = F.min_by("candidate", F.xxhash64(F.lit(level), "candidate"))
-        leaders = materialize(candidates.groupBy("node").agg(first.alias("label")))
+        hubs = measured(edges, ["node"], size)
+        leaders = materialize(_leaders(edges, hubs, seed=level))
         levels.append((leaders, size))
-        contracted = relabel(edges, leaders, measured(edges, ["node"], size))
+        contracted = relabel(edges, leaders, hubs)
         edges, size = materialize_counting(contracted.where("node != neighbour").distinct())
         if size == 0:
             break

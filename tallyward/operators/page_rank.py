@@ -1,12 +1,16 @@
 """Weighted PageRank of a few separate graphs at once."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.skew import lookup, measured
+from tallyward.operators.skew import MeasuredKey, join_salted, lookup, measured, salted
+from tallyward.session import shuffle_partitions
 from tallyward.storage.workspace import materialize, materialize_counting, materialize_measuring
 
 _NODE = ["node", "graph"]
+_MIN_EDGES_PER_TASK = 20_000
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -19,23 +23,32 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     sizes = dict(nodes.groupBy("graph").count().collect())
     edges, edge_count = materialize_counting(edges)
     hubs = measured(edges, _NODE, edge_count)
+    totals = F.array(*(F.zeroifnull(F.sum(F.when(F.col("graph") == graph, F.col("received")))) for graph in sizes))
+
+    received = nodes.select(*_NODE, F.lit(0.0).alias("received")).limit(0)
+    even_parts = {graph: 1 / size for graph, size in sizes.items()}
+    shares = _shares(edges, hubs, edge_count).persist()
+    try:
+        for _ in range(iterations if edge_count else 0):
+            by_target = join_salted(shares, received, hubs).groupBy("graph", F.col("target").alias("node"))
+            arriving = by_target.agg((damping * F.sum(F.col("share") * _score(even_parts))).alias("received"))
+            received, passed_on = materialize_measuring(arriving, totals)
+            even_parts = {graph: (1 - total) / sizes[graph] for graph, total in zip(sizes, passed_on, strict=True)}
+    finally:
+        shares.unpersist()
+    return nodes.join(received, _NODE, "left").select(*nodes.columns, _score(even_parts).alias("score"))
+
+
+def _shares(edges: DataFrame, hubs: MeasuredKey, edge_count: int) -> DataFrame:
+    """Each edge's `share` of its node's score, partitioned once so that the iterations shuffle only scores."""
     outflows = edges.groupBy(*_NODE).agg(F.sum("weight").alias("outflow"))
     weighted = lookup(edges, outflows, hubs, spread_by=["target"], how="inner")
-    shares = materialize(weighted.selectExpr(*_NODE, "target", "weight / outflow AS share"))
+    shares = salted(materialize(weighted.selectExpr(*_NODE, "target", "weight / outflow AS share")), hubs, ["target"])
+    tasks = min(shuffle_partitions(edges.sparkSession), edge_count // _MIN_EDGES_PER_TASK + 1)
+    return shares.repartition(tasks, *hubs.join_columns).sortWithinPartitions(*hubs.join_columns)
 
-    def score(passed_on: dict[str, float]) -> Column:
-        even_part = F.lit(None)
-        for graph, size in sizes.items():
-            even_part = F.when(F.col("graph") == graph, (1 - passed_on[graph]) / size).otherwise(even_part)
-        return F.zeroifnull("received") + even_part
 
-    totals = F.array(*(F.zeroifnull(F.sum(F.when(F.col("graph") == graph, F.col("received")))) for graph in sizes))
-    received = nodes.select(*_NODE, F.lit(0.0).alias("received")).limit(0)
-    passed_on = dict.fromkeys(sizes, 0.0)
-    for _ in range(iterations if edge_count else 0):
-        sent = lookup(shares, received, hubs, spread_by=["target"])
-        by_target = sent.groupBy("graph", F.col("target").alias("node"))
-        arriving = by_target.agg((damping * F.sum(F.col("share") * score(passed_on))).alias("received"))
-        received, sums = materialize_measuring(arriving, totals)
-        passed_on = dict(zip(sizes, sums, strict=True))
-    return nodes.join(received, _NODE, "left").select(*nodes.columns, score(passed_on).alias("score"))
+def _score(even_parts: Mapping[str, float]) -> Column:
+    # Numbers in a map stay out of the generated code, so that is compiled once for all iterations.
+    by_graph = F.create_map(*(F.lit(part) for entry in even_parts.items() for part in entry))
+    return F.zeroifnull("received") + by_graph.cast("map<string, double>")[F.col("graph")]

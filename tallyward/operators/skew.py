@@ -14,6 +14,7 @@ _DEFAULT_MIN_HOT_ROWS = 50_000
 # A key is hot from a quarter of a task's fair share, so there are at most four hot keys per task.
 _HOT_KEYS_PER_TASK = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,10 @@ class MeasuredKey:
     columns: tuple[str, ...]
     hot_hashes: tuple[int, ...]
 
+    @property
+    def join_columns(self) -> list[str]:
+        return [*self.columns, _SALT] if self.hot_hashes else list(self.columns)
+
     def under(self, *columns: str) -> "MeasuredKey":
         """The same values in columns of other names."""
         return MeasuredKey(columns, self.hot_hashes)
@@ -65,18 +70,27 @@ def measured(rows: DataFrame, key: Key, row_count: int | None = None) -> Measure
     return key if isinstance(key, MeasuredKey) else measure_keys(rows, key, row_count=row_count)[0]
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: Key, spread_by: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `dimension` to `rows`, dealing the rows of each hot key out over all tasks.
+def salted(rows: DataFrame, key: MeasuredKey, spread_by: Sequence[str]) -> DataFrame:
+    """Deal the rows of each hot key out over one salt per task.
 
-    A null key can be hot like any other. Only the dimension rows of hot keys are repeated, once per
-    task. `spread_by` names columns that vary within a key; hashing them sends a row to the same
-    task again if it has to be recomputed.
+    `spread_by` names columns that vary within a key. Hashing them, unlike drawing a random number,
+    sends a row to the same task again if it has to be recomputed.
     """
-    key = measured(rows, key)
     if not key.hot_hashes:
-        return rows.join(dimension, list(key.columns), how)
-    salts = shuffle_partitions(rows.sparkSession)
-    own_salt = F.when(key.is_hot(), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(key.is_hot(), salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", own_salt)
-    return salted.join(dimension.withColumn("_salt", every_salt), [*key.columns, "_salt"], how).drop("_salt")
+        return rows
+    salt = F.pmod(F.hash(*spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    return rows.withColumn(_SALT, F.when(key.is_hot(), salt).otherwise(0))
+
+
+def join_salted(rows: DataFrame, dimension: DataFrame, key: MeasuredKey, how: str = "left") -> DataFrame:
+    """Join `dimension` to `salted` rows. Only the dimension rows of hot keys are repeated, once per salt."""
+    if key.hot_hashes:
+        last_salt = F.when(key.is_hot(), shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
+        dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    return rows.join(dimension, key.join_columns, how).drop(_SALT)
+
+
+def lookup(rows: DataFrame, dimension: DataFrame, key: Key, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `dimension` to `rows` with every hot key spread over all tasks. A null key can be hot like any other."""
+    key = measured(rows, key)
+    return join_salted(salted(rows, key, spread_by), dimension, key, how)

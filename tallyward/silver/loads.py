@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyward import schemas
 from tallyward.functions.dates import instant, midnight_utc
 from tallyward.operators.dedup import first_per_key
-from tallyward.operators.merge import keeping, take_latest
+from tallyward.operators.merge import keeping
 from tallyward.silver import conform, tables
 from tallyward.sources.records import latest_claim_rows
 from tallyward.storage.table import Step
@@ -37,16 +37,20 @@ def reload_departments(warehouse: Warehouse, batch: DataFrame, step: Step | None
 
 
 def merge_cpt_codes(warehouse: Warehouse, batch: DataFrame, step: Step | None = None) -> None:
-    """Overwrite or insert each code. A code that a release lists with differing rows is rejected for it."""
+    """Overwrite or insert each code. A code that a release lists with differing rows is rejected for it.
+
+    Rows without a code match nothing, so every release adds its own. Releases that are stored already are ignored.
+    """
+    codes, rejected = tables.cpt_codes(warehouse), tables.rejected_cpt_codes(warehouse)
     rows = batch.select(*schemas.CPT_CODES.names, "loaded_at").distinct()
+    if stored := codes.read().select(F.unix_micros("_silver_updated_at").alias("at")).orderBy(F.desc("at")).first():
+        rows = rows.where(F.unix_micros("loaded_at") > stored.at)
     coded, release_code = rows.where("cpt_codes IS NOT NULL"), ["cpt_codes", "loaded_at"]
-    contradicted = coded.groupBy(*release_code).count().where("count > 1")
-    rejected = tables.rejected_cpt_rows(warehouse)
-    rejected.append(coded.join(contradicted, release_code, "left_semi"), step)
+    rejected.add_new(coded.groupBy(*release_code).agg(F.count("*").alias("variants")).where("variants > 1"), step)
 
-    accepted = coded.join(rejected.last_written(), release_code, "left_anti")
+    accepted = coded.join(rejected.read(), release_code, "left_anti")
     changes = first_per_key(accepted, ["cpt_codes"], F.desc("loaded_at")).unionByName(rows.where("cpt_codes IS NULL"))
-    tables.cpt_codes(warehouse).upsert(conform.cpt_codes(changes), take_latest("_silver_updated_at"), step)
+    codes.upsert(conform.cpt_codes(changes), step=step)
 
 
 def merge_claims(warehouse: Warehouse, batch: DataFrame, step: Step | None = None) -> None:

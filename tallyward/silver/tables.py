@@ -5,8 +5,8 @@ Each function opens its table in a warehouse, creating it empty if it is absent.
 
 from pyspark.sql import DataFrame
 
-from tallyward.schemas import BOOLEAN, CPT_CODES, DATE, DOUBLE, TEXT, TIMESTAMP, layout, text_layout
-from tallyward.storage.keyed import AppendOnlyTable, HistoryTable, UpsertTable
+from tallyward.schemas import BOOLEAN, CPT_CODES, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, layout, text_layout
+from tallyward.storage.keyed import AppendOnlyTable, FactTable, HistoryTable, UpsertTable
 from tallyward.storage.table import Table
 from tallyward.storage.warehouse import Warehouse
 
@@ -89,9 +89,10 @@ def cpt_codes(warehouse: Warehouse) -> UpsertTable:
     return warehouse.open(UpsertTable, "silver/cpt_codes", PROCEDURE_CODES, keys=["cpt_codes"])
 
 
-def rejected_cpt_rows(warehouse: Warehouse) -> Table:
-    """The rows of codes that a release listed with differing values."""
-    return warehouse.open(Table, "silver/rejected_cpt_rows", layout(CPT_CODES, loaded_at=TIMESTAMP))
+def rejected_cpt_codes(warehouse: Warehouse) -> AppendOnlyTable:
+    """The codes that a release listed in several differing `variants`."""
+    columns = layout(cpt_codes=TEXT, loaded_at=TIMESTAMP, variants=LONG)
+    return warehouse.open(AppendOnlyTable, "silver/rejected_cpt_codes", columns, keys=["cpt_codes", "loaded_at"])
 
 
 def claims(warehouse: Warehouse) -> UpsertTable:
@@ -106,13 +107,12 @@ def patients(warehouse: Warehouse) -> HistoryTable:
     return warehouse.open(HistoryTable, "silver/patients", PATIENTS, keys=["src_patient_id", "_source_system"])
 
 
-def encounters(warehouse: Warehouse) -> AppendOnlyTable:
-    return warehouse.open(AppendOnlyTable, "silver/encounters", ENCOUNTERS, keys=["src_encounter_id", "_source_system"])
+def encounters(warehouse: Warehouse) -> FactTable:
+    return warehouse.open(FactTable, "silver/encounters", ENCOUNTERS, keys=["src_encounter_id", "_source_system"])
 
 
-def transactions(warehouse: Warehouse) -> AppendOnlyTable:
-    keys = ["src_transaction_id", "_source_system"]
-    return warehouse.open(AppendOnlyTable, "silver/transactions", TRANSACTIONS, keys=keys)
+def transactions(warehouse: Warehouse) -> FactTable:
+    return warehouse.open(FactTable, "silver/transactions", TRANSACTIONS, keys=["src_transaction_id", "_source_system"])
 
 
 TABLES = {

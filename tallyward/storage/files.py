@@ -42,6 +42,15 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
+    def size(self, location: str) -> int:
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength()
+
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths that a glob pattern matches."""
+        system, path = self._resolve(pattern)
+        return [status.getPath().toString() for status in system.globStatus(path) or []]
+
     def entries(self, folder: str) -> list[Entry]:
         """What a folder holds directly, by name. A missing folder holds nothing."""
         system, path = self._resolve(folder)

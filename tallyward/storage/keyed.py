@@ -27,9 +27,32 @@ class AppendOnlyTable(KeyedTable):
         Only the key columns of the stored rows are read. Repeating the latest step appends
         nothing and returns the same rows again, so that later stages of that step can catch up.
         """
-        self.append(batch.join(self.read().select(*self.keys), self.keys, "left_anti"), step)
+        if not self.holds(step):
+            self.append(batch.join(self._rivals_of(batch).select(*self.keys), self.keys, "left_anti"), step)
         return self.last_written()
 
+    def _rivals_of(self, batch: DataFrame) -> DataFrame:
+        """The stored rows that could have a key of the batch."""
+        return self.read()
+
+
+class FactTable(AppendOnlyTable):
+    """An append-only table whose two `keys` are an id and which of a few sources handed it out.
+
+    Sources count their ids up, and deliver only recent ones again. So a batch is compared with the
+    stored rows from its least id on, and Parquet's statistics skip the years before. With ids in any
+    other order the result is the same, and merely takes longer.
+    """
+
+    def _rivals_of(self, batch: DataFrame) -> DataFrame:
+        if self.is_unwritten():
+            return self.read()
+        record, source = map(F.col, self.keys)
+        is_recent = F.lit(False)
+        for name, least_id in batch.groupBy(source).agg(F.min(record)).collect():
+            is_recent |= (source == name) & (record >= least_id)
+        return self.read().where(is_recent)
+
 
 class UpsertTable(KeyedTable):
     """Rows that later batches overwrite by key, for batches that list most keys. Each write rewrites the table."""

@@ -45,6 +45,10 @@ class _Commit:
     last_written: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def is_partitioned(self) -> bool:
+        return any(map(_partition_of, self.folders))
+
 
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
@@ -71,9 +75,6 @@ class Table:
         self._sort_by = list(sort_by)
         self._files = Files(spark)
 
-    def exists(self) -> bool:
-        return self._head() is not None
-
     def create(self) -> Self:
         """Create the table, empty, if it is absent."""
         head = self._head()
@@ -97,6 +98,9 @@ class Table:
         """The partitions that hold rows, each as 'column=value/column=value'."""
         return {_partition_of(folder) for folder in self._require_head().folders}
 
+    def is_unwritten(self) -> bool:
+        return not self._require_head().folders
+
     def holds(self, step: Step | None) -> bool:
         head = self._head() if step else None
         return head is not None and step.series in head.steps and head.steps[step.series] >= step.position
@@ -111,12 +115,15 @@ class Table:
         """Drop the named partitions and add `rows`, in one commit."""
         self._write(rows, lambda partition: partition in partitions, step)
 
-    def compact(self) -> None:
-        """Rewrite the many small folders that appends leave as one. The latest write stays, for `last_written`."""
+    def compact(self, below_bytes: int = 2**30) -> None:
+        """Merge the small folders that frequent appends leave. The latest write stays, for `last_written`."""
         head = self._require_head()
-        earlier = self._scan(head, [folder for folder in head.folders if folder not in head.last_written])
-        written = self._store(earlier.hint("rebalance", *self._partition_by))
-        self._publish(replace(head, number=head.number + 1, folders=written + head.last_written))
+        earlier = (folder for folder in head.folders if folder not in head.last_written)
+        small = [folder for folder in earlier if self._files.size(f"{self.path}/data/{folder}") < below_bytes]
+        if len(small) > 1:
+            merged = self._store(self._scan(head, small).hint("rebalance", *self._partition_by))
+            kept = [folder for folder in head.folders if folder not in small]
+            self._publish(replace(head, number=head.number + 1, folders=merged + kept))
 
     def superseded_writes(self) -> list[str]:
         """Data folders that the table no longer lists, for a retention policy to clear when nothing runs."""
@@ -129,7 +136,9 @@ class Table:
             return
         head = self._head() or _Commit(-1, {})
         if self._schema is not None:
-            rows = rows.select(*self._schema.names).to(self._schema)
+            if missing := set(self._schema.names) - set(rows.columns):
+                raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
+            rows = rows.to(self._schema)
         written = self._store(rows)
         kept = [folder for folder in head.folders if not is_replaced(_partition_of(folder))]
         steps = head.steps | dict([step] if step else [])
@@ -154,7 +163,8 @@ class Table:
         stored = StructType.fromJson(commit.schema).add("write", "string")
         reader = self.spark.read.schema(stored).option("basePath", f"{self.path}/data")
         rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        # Spark puts partition columns last.
+        return rows.select(*schema.names) if commit.is_partitioned else rows.drop("write")
 
     def _publish(self, commit: _Commit) -> None:
         self._files.create_text(f"{self.path}/commits/{commit.number:08}.json", json.dumps(asdict(commit)))

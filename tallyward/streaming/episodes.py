@@ -8,7 +8,7 @@ from tallyward.operators.skew import Key, lookup, measure_keys
 from tallyward.schemas import BOOLEAN, DATE, LONG, layout, text_layout
 from tallyward.sources.raw import RawStreams
 from tallyward.sources.records import PATIENT_KEY, first_deliveries
-from tallyward.storage.keyed import AppendOnlyTable, CohortTable
+from tallyward.storage.keyed import FactTable, CohortTable
 from tallyward.storage.table import Step
 from tallyward.storage.warehouse import Warehouse
 from tallyward.storage.workspace import materialized
@@ -58,7 +58,7 @@ class EpisodeStream(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         keys = ["encounterid", "datasource"]
-        self._encounters = warehouse.open(AppendOnlyTable, "streams/episode_encounters", _ENCOUNTERS, keys=keys)
+        self._encounters = warehouse.open(FactTable, "streams/episode_encounters", _ENCOUNTERS, keys=keys)
         self._episodes = warehouse.open(CohortTable, "streams/care_episodes", _EPISODES, keys=PATIENT_KEY)
 
     def source(self, inbox: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyward.parallel import concurrently
 from tallyward.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, layout
 from tallyward.sources.raw import RawStreams
 from tallyward.sources.records import first_deliveries
-from tallyward.storage.keyed import AppendOnlyTable, CohortTable
+from tallyward.storage.keyed import FactTable, CohortTable
 from tallyward.storage.table import Step, Table
 from tallyward.storage.warehouse import Warehouse
 from tallyward.streaming.job import StreamJob
@@ -36,7 +36,7 @@ class DailyRevenueStream(StreamJob):
         super().__init__(warehouse)
         self._max_delay_days = max_delay_days
         judged, keys = layout(_CHARGES, _is_quarantined=BOOLEAN), ["transactionid", "datasource"]
-        self._seen = warehouse.open(AppendOnlyTable, "streams/revenue_transactions", judged, keys=keys)
+        self._seen = warehouse.open(FactTable, "streams/revenue_transactions", judged, keys=keys)
         self._totals = warehouse.open(CohortTable, "streams/daily_revenue", layout(_DAY, _SUMS), keys=_DAY.names)
         self.late_transactions = warehouse.open(Table, "quarantine/late_transactions", _CHARGES)
 

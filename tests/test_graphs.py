@@ -1,4 +1,4 @@
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
@@ -37,10 +37,11 @@ def test_page_rank_with_dead_ends_and_a_graph_without_edges(skewed_spark):
     assert scores["h", 0] == scores["h", 1] == pytest.approx(0.5)
 
 
-def test_communities_follow_the_practices_despite_a_hub_and_a_placeholder_patient(skewed_spark, tmp_path):
-    practices = [[f"P{practice}{member}" for member in range(5)] for practice in range(4)]
+def test_communities_follow_the_practices_despite_referrals_a_hub_and_a_placeholder_patient(skewed_spark, tmp_path):
+    practices = [[f"P{practice}{member}" for member in range(5)] for practice in range(60)]
     journeys = [pair for practice in practices for pair in combinations(practice, 2)] * 3
     everyone = [name for practice in practices for name in practice]
+    journeys += [(one[0], other[1]) for one, other in pairwise(practices)] * 2
     journeys += [(name, "HUB") for name in everyone] + [Random(1).choices(everyone, k=200), ["ALONE"]]
     visits = [
         encounter(f"E{number}-{step}", patientid=str(number), providerid=name, encounterdate=ms("2024-01-01", step))
@@ -52,6 +53,6 @@ def test_communities_follow_the_practices_despite_a_hub_and_a_placeholder_patien
     found = rows_of(provider_communities(skewed_spark, write_raw(tmp_path, encounters=visits + odd)))
 
     groups = members_by_label((name, community) for hospital, name, community, _ in found if hospital == A)
-    assert {group - {"HUB"} for group in groups} == {frozenset(["ALONE"]), *map(frozenset, practices)}
+    assert groups == set(map(frozenset, [*practices, ["HUB"], ["ALONE"]]))
     assert {(min(group), len(group)) for group in groups} == {row[2:] for row in found if row[0] == A}
     assert (B, "P00", "P00", 1) in found

@@ -34,9 +34,11 @@ def test_the_clear_ssn_is_never_stored(spark, root, tmp_path):
 
 def test_a_contradicted_code_is_reported_and_keeps_its_stored_row(spark, warehouse, tmp_path):
     later = [rows.cpt_code(loaded="2025-11-01", code_status=status) for status in ("Revised", "Retired")]
-    merged = jobs.cpt_merge(spark, write_raw(tmp_path / "raw", cpt_catalog=[rows.cpt_code(), *later]), warehouse.folder)
-    assert rows_of(merged, "code_status") == [("Active",)]
-    assert rows_of(tables.rejected_cpt_rows(warehouse).read(), "code_status") == [("Retired",), ("Revised",)]
+    raw = write_raw(tmp_path / "raw", cpt_catalog=[rows.cpt_code(), rows.cpt_code(None), *later])
+    for _ in range(2):
+        merged = jobs.cpt_merge(spark, raw, warehouse.folder)
+    assert rows_of(merged, "cpt_codes", "code_status") == [("10001", "Active"), (None, "Active")]
+    assert rows_of(tables.rejected_cpt_codes(warehouse).read(), "cpt_codes", "variants") == [("10001", 2)]
 
 
 def test_corrections_may_come_in_any_order_and_twice(spark, warehouse, odd_folder):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward.schemas import INT, TEXT, layout
-from tallyward.storage.keyed import AppendOnlyTable, CohortTable
+from tallyward.storage.keyed import AppendOnlyTable, CohortTable, FactTable
 from tallyward.storage.table import Step, Table
 from tallyward.storage.workspace import materialized, shared_folder
 from tests.support.compare import rows_of
@@ -49,6 +49,13 @@ def test_a_step_is_applied_once_also_after_compaction(warehouse, batch):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_facts_are_recognized_by_id_within_their_source(spark, warehouse):
+    table = warehouse.open(FactTable, "table", layout(id=TEXT, source=TEXT), keys=["id", "source"])
+    table.add_new(frame(spark, "id string, source string", [("1", "a"), ("2", "b"), ("8", "a"), ("😀", "a")]))
+    again = [("8", "a"), ("😀", "a"), ("2", "b"), ("8", "b"), ("9", "a")]
+    assert rows_of(table.add_new(frame(spark, "id string, source string", again))) == [("8", "b"), ("9", "a")]
+
+
 def test_an_upsert_rewrites_only_the_cohorts_it_touches(warehouse, batch):
     table = warehouse.open(CohortTable, "table", LAYOUT, keys=["key"])
     table.upsert(batch(old=1))
@@ -59,8 +66,9 @@ def test_an_upsert_rewrites_only_the_cohorts_it_touches(warehouse, batch):
     assert old_files < set(table.read().inputFiles())
 
 
-def test_a_table_is_not_opened_with_other_columns(warehouse):
-    warehouse.open(Table, "table", LAYOUT)
+def test_a_table_insists_on_its_columns(warehouse, batch):
+    with pytest.raises(ValueError, match="lack the columns"):
+        warehouse.open(Table, "table", LAYOUT).append(batch(a=1).drop("value"))
     with pytest.raises(ValueError, match="other columns"):
         warehouse.open(Table, "table", layout(key=TEXT))
     with pytest.raises(FileNotFoundError):
