@@ -2,7 +2,9 @@
 
 A payor pays a contracted share of a charge or next to nothing, so the mean share fits hardly any
 charge and the median is the better guess. The model is a table of median shares: per payor and
-kind of charge, with coarser groups to fall back on for what was seldom or never seen.
+kind of charge, with coarser groups to fall back on for what was seldom or never seen. Medians
+pass over the refusals, so their sum runs high: to value many charges at once, scale it by the
+`total_paid` over the `total_expected` of the quality report.
 """
 
 from datetime import date

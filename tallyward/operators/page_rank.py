@@ -49,6 +49,5 @@ def _shares(edges: DataFrame, hubs: MeasuredKey, edge_count: int) -> DataFrame:
 
 
 def _score(even_parts: Mapping[str, float]) -> Column:
-    # Numbers in a map stay out of the generated code, so that is compiled once for all iterations.
     by_graph = F.create_map(*(F.lit(part) for entry in even_parts.items() for part in entry))
     return F.zeroifnull("received") + by_graph.cast("map<string, double>")[F.col("graph")]

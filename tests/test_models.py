@@ -2,6 +2,8 @@
 
 import math
 from datetime import timedelta
+from itertools import product
+from random import Random
 from statistics import fmean
 
 import numpy as np
@@ -13,9 +15,10 @@ from tallyward.models.forecast import department_volume_forecast
 from tallyward.sources.raw import RawTables
 from tallyward.sources.records import read_claims, read_encounters
 from tallyward.sql_definitions import expand
-from tests.support.brute_force import area_under_roc
+from tests.support.brute_force import area_under_roc, members_by_label
 from tests.support.compare import rows_of, sql_rows
-from tests.support.rows import claim, day, encounter, ms, transaction, write_raw
+from tests.support.odd_tables import odd_tables
+from tests.support.rows import claim, day, encounter, ms, patient, transaction, write_raw
 
 DECIDED_CLAIMS = """
     WITH decided AS (
@@ -61,8 +64,16 @@ def test_the_denial_model_beats_the_payors_past_denial_rates(spark, folder, ware
     assert set(rows_of(scored.drop("label"))) < set(rows_of(denial.score_claims(warehouse, read_claims(spark, folder))))
 
 
-def test_the_denial_model_scores_odd_claims(spark, odd_folder):
-    labels_and_scores(denial.claim_denial_model(spark, odd_folder), DECIDED_CLAIMS, odd_folder)
+def test_the_denial_model_finds_a_planted_rule_among_odd_claims(spark, tmp_path):
+    random, claims = Random(1), odd_tables()["claims"]
+    for number in range(2000):
+        filed, payor, delay = day("2025-06-30") + timedelta(number % 2), random.choice("ABCD"), random.randrange(80)
+        is_denied = random.random() < (0.95 if payor == "A" or delay > 60 else 0.05)
+        dates = {"claimdate": str(filed), "servicedate": str(filed - timedelta(delay))}
+        claims.append(claim(f"N{number}", payorid=payor, claimstatus="Denied" if is_denied else "Paid", **dates))
+    folder = write_raw(tmp_path, claims=claims)
+    labels, scores, by_payor = labels_and_scores(denial.claim_denial_model(spark, folder), DECIDED_CLAIMS, folder)
+    assert area_under_roc(labels, scores) > 0.85 > area_under_roc(labels, by_payor)
 
 
 def test_the_denial_model_learns_nothing_from_the_claims_it_scores(spark, tmp_path):
@@ -77,6 +88,19 @@ def test_the_readmission_model_beats_counting_earlier_visits(spark, folder, ware
     assert area_under_roc(labels, scores) > area_under_roc(labels, earlier_visits) + 0.02
 
 
+def test_the_readmission_model_finds_that_the_old_come_back(spark, tmp_path):
+    people, stays = [patient("undated", dob=None)], [encounter("unsound", providerid=None)]
+    for number in range(200):
+        born, admitted = 1930 + number % 70, "2025-08-01" if number % 3 == 0 else "2025-02-01"
+        people.append(patient(str(number), dob=ms(f"{born}-06-01")))
+        for days in (0, 30) if born < 1955 else (0, 31):
+            stay = {"patientid": str(number), "encountertype": "Inpatient", "encounterdate": ms(admitted, days)}
+            stays += [encounter(f"E{number}-{days}", **stay)] * 2
+    folder = write_raw(tmp_path, patients_a=people, encounters=stays)
+    labels, scores, _ = labels_and_scores(readmission.readmission_risk_model(spark, folder), ADMISSIONS, folder)
+    assert area_under_roc(labels, scores) > 0.95
+
+
 def test_readmission_risk_does_not_depend_on_later_encounters(skewed_spark, odd_folder, warehouse):
     scored = readmission.readmission_risk_model(skewed_spark, odd_folder, warehouse.folder)
     labels_and_scores(scored, ADMISSIONS, odd_folder)
@@ -129,6 +153,19 @@ def test_segments_are_tighter_than_cutting_by_billing(spark, sample_tables, ware
     assert rows_of(segments.assign(saved, found.drop("segment"))) == rows_of(found)
 
 
+def test_segments_recover_five_planted_kinds_of_patient(spark, tmp_path):
+    kinds = [(1, 10.0, 1), (1, 10.0, 600), (1, 90_000.0, 30), (12, 1.0, 1), (12, 9_000.0, 600)]
+    charges = [transaction("unsound", amount=None)]
+    for kind, (visits, amount, days_ago) in enumerate(kinds):
+        for number, visit in product(range(25), range(visits)):
+            values = {"amount": amount * (1 + number / 100), "servicedate": ms("2025-12-31", -days_ago)}
+            ids = {"patientid": f"{kind}-{number}", "encounterid": str(visit)}
+            charges.append(transaction(f"{kind}-{number}-{visit}", **ids, **values))
+    found = segments.patient_segments(spark, write_raw(tmp_path, billing_transactions=charges))
+    labelled = rows_of(found, "patientid", "segment")
+    assert members_by_label(labelled) == members_by_label((name, name[0]) for name, _ in labelled)
+
+
 def test_segments_of_patients_who_are_all_alike(spark, tmp_path):
     refunds = [transaction(f"T{number}", "2026-02-01", patientid=str(number), amount=-5.0) for number in range(3)]
     found = segments.patient_segments(spark, write_raw(tmp_path, billing_transactions=refunds * 2))
