@@ -37,7 +37,7 @@ def follow(labels: DataFrame, onward: DataFrame, row_count: int | None = None) -
 def _leaders(edges: DataFrame, hubs: MeasuredKey, seed: int) -> DataFrame:
     """The `label` that each node joins. Hubs come first in the order, so that a huge star is gone in one pass."""
     place = F.xxhash64(F.lit(seed), "candidate")
-    if hubs.hot_hashes:
+    if hubs.is_skewed:
         place = F.when(hubs.under("candidate").is_hot(), -(2**63)).otherwise(place)
     candidates = edges.select("node", F.explode(F.array("node", "neighbour")).alias("candidate"))
     return candidates.groupBy("node").agg(F.min_by("candidate", place).alias("label"))

@@ -30,7 +30,7 @@ def scan_groups(
     """
     key = measured(rows, key)
     scan = _Scan(key.columns, order, running or {}, previous or {}, totals or {})
-    if not key.hot_hashes:
+    if not key.is_skewed:
         return scan.whole(rows)
     rows = materialize(rows)
     return scan.whole(rows.where(~key.is_hot())).unionByName(scan.in_blocks(rows.where(key.is_hot())))

@@ -1,7 +1,9 @@
 """Finding the keys that hold a large share of the rows, and joins that stay spread out despite them."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,30 +12,48 @@ from tallyward.session import shuffle_partitions
 
 # A key with fewer rows than this setting is never treated as hot: one task handles it with ease.
 MIN_HOT_ROWS_SETTING = "spark.tallyward.hotKey.minRows"
-_DEFAULT_MIN_HOT_ROWS = 50_000
-# A key is hot from a quarter of a task's fair share, so there are at most four hot keys per task.
-_HOT_KEYS_PER_TASK = 4
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+_DEFAULT_MIN_HOT_ROWS = 20_000
+# A key is hot from an eighth of a task's fair share of the rows, and is split into pieces of that size or less.
+# So the number of hot keys, and of all their pieces, depends on the number of tasks and not on the data.
+_PIECES_PER_TASK = 8
+_SAMPLED_ROWS_PER_HOT_KEY = 50
 _SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class MeasuredKey:
-    """The columns of a key, and the hashes of its hot values. Only speed depends on them, never a result."""
+    """The columns of a key, and the number of `pieces` for each hot value by its hash.
+
+    Only speed depends on what was measured, never a result.
+    """
 
     columns: tuple[str, ...]
-    hot_hashes: tuple[int, ...]
+    pieces: Mapping[int, int]
+
+    @property
+    def is_skewed(self) -> bool:
+        return bool(self.pieces)
 
     @property
     def join_columns(self) -> list[str]:
-        return [*self.columns, _SALT] if self.hot_hashes else list(self.columns)
+        return [*self.columns, _SALT] if self.is_skewed else list(self.columns)
 
-    def under(self, *columns: str) -> "MeasuredKey":
+    def under(self, *columns: str) -> Self:
         """The same values in columns of other names."""
-        return MeasuredKey(columns, self.hot_hashes)
+        return replace(self, columns=columns)
 
     def is_hot(self) -> Column:
-        return F.expr(f"{_hash_of(self.columns)} IN ({', '.join(f'{value}L' for value in self.hot_hashes)})")
+        return F.expr(self._is_among(self.pieces))
+
+    def piece_count(self) -> Column:
+        cases = (
+            f"WHEN {self._is_among(value for value in self.pieces if self.pieces[value] == count)} THEN {count}"
+            for count in sorted(set(self.pieces.values()), reverse=True)
+        )
+        return F.when(self.is_hot(), F.expr(f"CASE {' '.join(cases)} END")).otherwise(1)
+
+    def _is_among(self, hashes: Iterable[int]) -> str:
+        return f"{_hash_of(self.columns)} IN ({', '.join(f'{value}L' for value in hashes)})"
 
 
 Key = MeasuredKey | Sequence[str]
@@ -51,18 +71,22 @@ def measure_keys(rows: DataFrame, *keys: Sequence[str], row_count: int | None =
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
     if row_count is not None and row_count < min_rows:
-        return [MeasuredKey(tuple(key), ()) for key in keys]
+        return [MeasuredKey(tuple(key), {}) for key in keys]
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    most_hot = _HOT_KEYS_PER_TASK * shuffle_partitions(spark)
-    # The constant after the keys is on every row, so its count is the size of the sample.
+    all_pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
+    # The constant after the keys is on every row, so the greatest count is the size of the sample.
     values = f"posexplode(array({', '.join(map(_hash_of, keys))}, 0L)) AS (position, value)"
     counts = rows.sample(fraction, seed=0).selectExpr(values).groupBy("position", "value").count()
-    frequent = counts.where(f"count >= {min_rows * fraction}").orderBy(F.desc("count")).take(most_hot * len(keys) + 1)
-    hot = [(position, value) for position, value, count in frequent if count * most_hot > frequent[0]["count"]]
-    return [
-        MeasuredKey(tuple(key), tuple(sorted(value for position, value in hot if position == index)))
-        for index, key in enumerate(keys)
-    ]
+    by_frequency = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
+    frequent = by_frequency.take(all_pieces * len(keys) + 1)
+
+    pieces = [{} for _ in keys]
+    for position, value, count in frequent:
+        due = count / frequent[0]["count"] * all_pieces
+        if position < len(keys) and due > 1:
+            # Powers of two keep the cases in `piece_count` few.
+            pieces[position][value] = 2 ** math.ceil(math.log2(due))
+    return [MeasuredKey(tuple(key), of_key) for key, of_key in zip(keys, pieces, strict=True)]
 
 
 def measured(rows: DataFrame, key: Key, row_count: int | None = None) -> MeasuredKey:
@@ -71,26 +95,22 @@ def measured(rows: DataFrame, key: Key, row_count: int | None = None) -> Measure
 
 
 def salted(rows: DataFrame, key: MeasuredKey, spread_by: Sequence[str]) -> DataFrame:
-    """Deal the rows of each hot key out over one salt per task.
+    """Deal the rows of each hot key out to its pieces.
 
     `spread_by` names columns that vary within a key. Hashing them, unlike drawing a random number,
     sends a row to the same task again if it has to be recomputed.
     """
-    if not key.hot_hashes:
-        return rows
-    salt = F.pmod(F.hash(*spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
-    return rows.withColumn(_SALT, F.when(key.is_hot(), salt).otherwise(0))
+    return rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), key.piece_count())) if key.is_skewed else rows
 
 
 def join_salted(rows: DataFrame, dimension: DataFrame, key: MeasuredKey, how: str = "left") -> DataFrame:
-    """Join `dimension` to `salted` rows. Only the dimension rows of hot keys are repeated, once per salt."""
-    if key.hot_hashes:
-        last_salt = F.when(key.is_hot(), shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
-        dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    """Join `dimension` to `salted` rows. Only the dimension rows of hot keys are repeated, once per piece."""
+    if key.is_skewed:
+        dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), key.piece_count() - 1)))
     return rows.join(dimension, key.join_columns, how).drop(_SALT)
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, key: Key, spread_by: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `dimension` to `rows` with every hot key spread over all tasks. A null key can be hot like any other."""
+    """Join `dimension` to `rows` with every hot key spread over many tasks. A null key can be hot like any other."""
     key = measured(rows, key)
     return join_salted(salted(rows, key, spread_by), dimension, key, how)

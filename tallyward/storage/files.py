@@ -128,7 +128,10 @@ class Files:
         self.move(draft, location)
 
     def publish(self, folder: str, write: Callable[[str], None]) -> None:
-        """Have `write` fill a hidden folder, then swap it in. Earlier content is kept under `_replaced`."""
+        """Have `write` fill a hidden folder, then swap it in. Earlier content is kept under `_replaced`.
+
+        The swap is two renames. A stop between them leaves the folder absent, never half written.
+        """
         parent, _, name = folder.rstrip("/").rpartition("/")
         draft = f"{parent}/_drafts/{unique_name()}"
         write(draft)

@@ -13,6 +13,8 @@ from tallyward.storage.table import Step, Table
 
 
 class KeyedTable(Table):
+    """A table whose rows are identified by the columns `keys`."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], **arrangement):
         super().__init__(spark, path, schema, **arrangement)
         self.keys = list(keys)

@@ -74,6 +74,7 @@ class Table:
         self._partition_by = list(partition_by)
         self._sort_by = list(sort_by)
         self._files = Files(spark)
+        self._last_seen: _Commit | None = None
 
     def create(self) -> Self:
         """Create the table, empty, if it is absent."""
@@ -166,12 +167,25 @@ class Table:
         # Spark puts partition columns last.
         return rows.select(*schema.names) if commit.is_partitioned else rows.drop("write")
 
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/commits/{number:08}.json"
+
     def _publish(self, commit: _Commit) -> None:
-        self._files.create_text(f"{self.path}/commits/{commit.number:08}.json", json.dumps(asdict(commit)))
+        self._files.create_text(self._commit_file(commit.number), json.dumps(asdict(commit)))
+        self._last_seen = commit
 
     def _head(self) -> _Commit | None:
-        names = [entry.name for entry in self._files.entries(f"{self.path}/commits") if entry.name.endswith(".json")]
-        return _Commit(**json.loads(self._files.read_text(f"{self.path}/commits/{names[-1]}"))) if names else None
+        """The latest commit. Their numbers have no gaps, so a few probes find it however many there are."""
+        seen = self._last_seen.number if self._last_seen else -1
+        number, stride = seen, 1
+        while stride:
+            if self._files.exists(self._commit_file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number > seen:
+            self._last_seen = _Commit(**json.loads(self._files.read_text(self._commit_file(number))))
+        return self._last_seen
 
     def _require_head(self) -> _Commit:
         head = self._head()

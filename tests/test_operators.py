@@ -26,8 +26,8 @@ SKEWED_COLUMNS = "key string, position int, value long"
 
 
 def test_hot_keys_are_found_only_above_the_threshold(spark, skewed_spark):
-    assert len(measured(frame(skewed_spark, SKEWED_COLUMNS, SKEWED), ["key"]).hot_hashes) == 2
-    assert measured(frame(spark, SKEWED_COLUMNS, SKEWED), ["key"]).hot_hashes == ()
+    assert len(measured(frame(skewed_spark, SKEWED_COLUMNS, SKEWED), ["key"]).pieces) == 2
+    assert measured(frame(spark, SKEWED_COLUMNS, SKEWED), ["key"]).pieces == {}
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])

@@ -39,6 +39,14 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(warehouse, batch):
     assert len(table.superseded_writes()) == 1
 
 
+def test_a_table_sees_what_another_job_wrote_meanwhile(warehouse, batch):
+    reader, writer = (warehouse.open(Table, "table", LAYOUT) for _ in range(2))
+    for value in range(5):
+        writer.append(batch(a=value))
+        assert warehouse.read("table").count() == value + 1
+    assert reader.read().count() == 5
+
+
 def test_a_step_is_applied_once_also_after_compaction(warehouse, batch):
     table = warehouse.open(AppendOnlyTable, "table", LAYOUT, keys=["key"])
     for position, rows in enumerate([batch(a=1), batch(a=2, b=2), batch(c=3)]):
