@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node joins the neighbour, or itself, that comes first in a fresh random order,
-and the groups so formed become the nodes of a smaller graph. The number of passes grows with the
+In each pass every node joins the neighbour, or itself, that comes first in a random order, and
+the groups so formed become the nodes of a smaller graph. The number of passes grows with the
 logarithm of the largest component, even if that is one long chain, and no pass adds edges.
+Each order serves for two passes, which is enough to collapse a star of any size.
 """
 
 from itertools import count
@@ -34,13 +35,10 @@ def follow(labels: DataFrame, onward: DataFrame, row_count: int | None = None) -
     return followed.select("node", F.coalesce("onward", "label").alias("label"))
 
 
-def _leaders(edges: DataFrame, hubs: MeasuredKey, seed: int) -> DataFrame:
-    """The `label` that each node joins. Hubs come first in the order, so that a huge star is gone in one pass."""
-    place = F.xxhash64(F.lit(seed), "candidate")
-    if hubs.is_skewed:
-        place = F.when(hubs.under("candidate").is_hot(), -(2**63)).otherwise(place)
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """The `label` that each node joins."""
     candidates = edges.select("node", F.explode(F.array("node", "neighbour")).alias("candidate"))
-    return candidates.groupBy("node").agg(F.min_by("candidate", place).alias("label"))
+    return candidates.groupBy("node").agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("label"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -48,10 +46,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, size = materialize_counting(both_ways(links.toDF("node", "neighbour")).distinct())
     levels = []
     for level in count():
-        hubs = measured(edges, ["node"], size)
-        leaders = materialize(_leaders(edges, hubs, seed=level))
+        leaders = materialize(_leaders(edges, seed=level // 2))
         levels.append((leaders, size))
-        contracted = relabel(edges, leaders, hubs)
+        contracted = relabel(edges, leaders, measured(edges, ["node"], size))
         edges, size = materialize_counting(contracted.where("node != neighbour").distinct())
         if size == 0:
             break

@@ -47,6 +47,12 @@ def test_procedure_codes_are_replaced_as_a_whole(warehouse, tmp_path):
     assert rows_of(warehouse.read(csv_tables.CPT_CODES), "cpt_codes") == [("00100",)]
 
 
+def test_a_landing_file_that_spark_hides_is_pointed_out(spark, root, caplog):
+    write_lines(root / "landing/hospital_a/providers/_late.json", "{}")
+    LandingZone(spark, str(root)).lines(A, "providers")
+    assert "_late.json" in caplog.text
+
+
 def test_hospital_tables_follow_their_folders(spark, warehouse, root):
     zone, database = LandingZone(spark, str(root)), f"bronze_{unique_name()}"
     path, bad = "landing/hospital_b/providers/providers_01012026.json", ['{"npi": "x"}', '{"npi": 1.5}', "{", "{"]
