@@ -7,8 +7,11 @@ from pyspark.sql.types import StructType
 from tallyward import schemas
 from tallyward.functions.keys import hospital_of_claim_file
 from tallyward.functions.text import empty_as_null
+from tallyward.sources.arrivals import file_stream
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# The header is checked against the schema, so that a file with its columns in another order fails the load.
+_READ_OPTIONS = DIALECT | {"header": "true", "enforceSchema": "false"}
 
 
 def text_fields(schema: StructType) -> list[Column]:
@@ -33,7 +36,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     """
 
     def rows(spanning: bool) -> DataFrame:
-        return spark.read.csv(path, schema, header=True, multiLine=spanning, **DIALECT)
+        return spark.read.csv(path, schema, multiLine=spanning, **_READ_OPTIONS)
 
     whole_files = _files_with_quoted_line_breaks(spark, path) if multiline is None else []
     if not whole_files:
@@ -54,5 +57,5 @@ def read_claim_files(spark: SparkSession, folder: str, multiline: bool | None =
 
 def arriving_claim_files(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
     """Like `read_claim_files`, as a stream of the files that appear in the folder."""
-    rows = spark.readStream.csv(folder, schemas.CLAIMS, header=True, multiLine=multiline, **DIALECT)
+    rows = file_stream(spark).csv(folder, schemas.CLAIMS, multiLine=multiline, **_READ_OPTIONS)
     return _with_hospital(_with_file_name(rows, schemas.CLAIMS))

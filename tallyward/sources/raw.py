@@ -12,6 +12,7 @@ from tallyward.functions.keys import hospital_of_claim_file
 from tallyward.hospitals import HOSPITALS
 from tallyward.operators.dedup import last_loaded
 from tallyward.schemas import DATE, TEXT, layout
+from tallyward.sources.arrivals import file_stream
 from tallyward.sources.csv_files import text_fields
 from tallyward.storage.files import Files
 
@@ -76,7 +77,7 @@ class RawStreams(RawTables):
     def _read(self, name: str, schema: StructType) -> DataFrame:
         folder = f"{self.folder}/{name}.parquet"
         Files(self.spark).make_folder(folder)
-        return self.spark.readStream.schema(schema).parquet(folder)
+        return file_stream(self.spark).schema(schema).parquet(folder)
 
 
 def current_rows(extracts: DataFrame, table: str) -> DataFrame:

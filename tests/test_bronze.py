@@ -32,6 +32,16 @@ def test_a_csv_file_without_quoted_line_breaks_is_shared_among_tasks(spark, tmp_
     assert sorted(rows_of(rows, "claimid")) == sorted((f"C{number}",) for number in range(101))
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_header_may_differ_in_case_but_not_in_order(spark, tmp_path, multiline):
+    schema = schemas.text_layout("first", "last")
+    write_lines(tmp_path / "sound.csv", "\ufeffFirst,LAST\r", "a,b\r")
+    assert rows_of(read_csv(spark, str(tmp_path), schema, multiline)) == [("a", "b", "sound.csv")]
+    write_lines(tmp_path / "swapped.csv", "last,first", "b,a")
+    with pytest.raises(Exception, match="swapped.csv"):
+        read_csv(spark, str(tmp_path), schema, multiline).collect()
+
+
 def test_claims_take_their_hospital_from_the_file_name_only(warehouse, tmp_path):
     folder = tmp_path / "hospital1_uploads"
     for name in ("hospital1_a.csv", "hospital1_b.csv", "Hospital1_c.csv"):

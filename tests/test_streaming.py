@@ -1,5 +1,7 @@
 """Each stream gets two deliveries, is stopped in the middle of the second and then started again."""
 
+import os
+
 import pytest
 
 from tallyward import schemas
@@ -111,6 +113,7 @@ def test_an_old_claim_row_never_overwrites_a_newer_one(warehouse, inbox):
     rows.write_csv(inbox / "hospital1_newer.csv", schemas.CLAIMS, newer)
     ClaimStream(warehouse).catch_up(str(inbox))
     rows.write_csv(inbox / "hospital1_older.csv", schemas.CLAIMS, older)
+    os.utime(inbox / "hospital1_older.csv", (0, 86_400))
     with stopped_before_publishing("claim_states/commits"):
         ClaimStream(warehouse).catch_up(str(inbox))
 
