@@ -51,11 +51,16 @@ def _show(rows: DataFrame) -> None:
     rows.show(truncate=40)
 
 
+def _defaults(job: Callable) -> str:
+    parameters = _own_parameters(job).values()
+    return "".join(f" [{each.name}={each.default}]" for each in parameters if each.name != "warehouse_folder")
+
+
 def _list(arguments: Namespace) -> None:
     for heading, entries in (("Jobs", JOBS), ("Streams", STREAMS)):
         print(f"{heading}:")
         for name, entry in entries.items():
-            print(f"  {name:34}{inspect.getdoc(entry).splitlines()[0]}")
+            print(f"  {name:34}{inspect.getdoc(entry).splitlines()[0]}{_defaults(entry) if name in JOBS else ''}")
 
 
 def _daily(arguments: Namespace) -> None:
@@ -90,7 +95,7 @@ def _stream(arguments: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyward", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="name all jobs and streams").set_defaults(command=_list)
+    commands.add_parser("list", help="name all jobs, their parameters, and all streams").set_defaults(command=_list)
 
     daily = commands.add_parser("daily", help="load the warehouse, from the hospitals' systems to the marts")
     daily.add_argument("--settings", required=True, help="TOML file with the folders and connections")

@@ -1,5 +1,7 @@
 """Patient data for recipients who must not learn who the patients are."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tallyward.storage.warehouse import Warehouse
 # Good for trying the job out only: whoever knows the salt can hash every possible number and compare.
 DEMO_SALT = "demo-salt"
 
+_logger = logging.getLogger(__name__)
+
 
 def mask(patients: DataFrame, salt: str) -> DataFrame:
     """Replace id and ssn by salted hashes, and drop names, contact details and the day of birth.
@@ -31,5 +35,7 @@ def patients_masked_export(
     spark: SparkSession, raw_folder: str, warehouse_folder: str | None = None, salt: str = DEMO_SALT
 ) -> DataFrame:
     """Export one row per patient, with direct identifiers removed or replaced by salted one-way hashes."""
+    if salt == DEMO_SALT:
+        _logger.warning("The export uses the demo salt, which is public. Give a secret one before sharing it.")
     patients = RawTables(spark, raw_folder).current("patients")
     return Warehouse.at(spark, warehouse_folder).export("exports/masked_patients", mask(patients, salt))

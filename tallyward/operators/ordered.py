@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.operators.skew import Key, measured
-from tallyward.session import shuffle_partitions
 from tallyward.storage.workspace import materialize
 
 _Expressions = Mapping[str, Column]
@@ -59,10 +58,11 @@ class _Scan:
 
     def in_blocks(self, rows: DataFrame) -> DataFrame:
         """Cut the rows into equally large ranges, scan each, and correct it by what the other ranges hold."""
-        cut = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *self.order)
+        cut = rows.repartitionByRange(*self.keys, *self.order)
         # The cuts come from a sample, so they are stored to be the same for both readers below.
         blocks = materialize(cut.withColumn("_block", F.spark_partition_id()))
-        # Ranges follow the key, so a cut adds one piece at most: one row per block and hot key in all.
+        # Ranges follow the key, so a cut adds one piece at most: a row per block plus one per hot key,
+        # both of which are bounded by the number of tasks.
         carries = F.broadcast(self._carries(blocks))
         is_first = F.row_number().over(Window.partitionBy("_block", *self.keys).orderBy(*self.order)) == 1
         carry = F.col("_carry")

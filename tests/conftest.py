@@ -33,6 +33,7 @@ def skewed_spark(spark) -> SparkSession:
     """A session in which a few rows make a key hot, so that small tables take the paths meant for huge ones."""
     session = spark.newSession()
     session.conf.set(MIN_HOT_ROWS_SETTING, "10")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 
