@@ -25,7 +25,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     hubs = measured(edges, _NODE, edge_count)
     totals = F.array(*(F.zeroifnull(F.sum(F.when(F.col("graph") == graph, F.col("received")))) for graph in sizes))
 
-    received = nodes.select(*_NODE, F.lit(0.0).alias("received")).limit(0)
+    received = nodes.select(*_NODE, F.lit(0.0).alias("received")).where(F.lit(False))
     even_parts = {graph: 1 / size for graph, size in sizes.items()}
     shares = _shares(edges, hubs, edge_count).persist()
     try:

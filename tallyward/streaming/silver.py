@@ -13,15 +13,16 @@ from tallyward.schemas import DATE, TEXT, layout, text_layout
 from tallyward.silver import loads, tables
 from tallyward.sources.csv_files import arriving_claim_files
 from tallyward.sources.raw import RawStreams
-from tallyward.sources.records import CLAIM_KEY, latest_claim_rows
+from tallyward.sources.records import CLAIM_KEY
 from tallyward.storage.keyed import CohortTable
 from tallyward.storage.table import Step, Table
 from tallyward.storage.warehouse import Warehouse
 from tallyward.storage.workspace import materialized
 from tallyward.streaming.job import StreamJob
 
-# After the key, the columns stand in the order that decides which of two rows is the later.
-_CLAIM_STATES = layout(text_layout(*CLAIM_KEY), layout(modified_date=DATE), text_layout(*schemas.CLAIMS.names[1:]))
+# The columns stand in the order that decides which of two states is the later, so the greatest is the latest.
+_CLAIM_STATE = layout(layout(modified_date=DATE), text_layout(*schemas.CLAIMS.names[1:]))
+_CLAIM_STATES = layout(text_layout(*CLAIM_KEY), _CLAIM_STATE)
 _CLAIM_ROWS = layout(schemas.CLAIMS, file_name=TEXT)
 
 
@@ -81,16 +82,19 @@ class ClaimStream(StreamJob):
         return arriving_claim_files(self.warehouse.spark, inbox, self._multiline)
 
     def take_in(self, batch: DataFrame, step: Step) -> None:
-        # Parsing CSV costs more than storing the batch for its three readers.
+        # Parsing CSV costs more than storing the batch for its two readers.
         with materialized(batch) as rows:
-            latest = latest_claim_rows(rows.where("claimid IS NOT NULL"))
-            states = latest.withColumn("modified_date", strict_date("modifieddate"))
             writes = [
-                partial(self._states.upsert, states, F.greatest, step),
+                partial(self._keep_latest, rows.where("claimid IS NOT NULL"), step),
                 partial(self.rows_without_id.append, rows.where("claimid IS NULL"), step),
             ]
             concurrently(self.warehouse.spark, writes)
 
+    def _keep_latest(self, rows: DataFrame, step: Step) -> None:
+        dated = rows.withColumn("modified_date", strict_date("modifieddate"))
+        latest = dated.groupBy(*CLAIM_KEY).agg(F.max(F.struct(*_CLAIM_STATE.names)).alias("state"))
+        self._states.upsert(latest.select(*CLAIM_KEY, "state.*"), F.greatest, step)
+
     def read(self) -> DataFrame:
         return self._states.read().select(
             "datasource",
