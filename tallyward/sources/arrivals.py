@@ -1,9 +1,24 @@
 """Watching a folder for new files."""
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips those modified a week before the newest."""
     return spark.readStream.option("maxFileAge", "36500d")
+
+
+def arriving_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the `path` of each new file, for a reader that must see a file before it knows how to split it."""
+    return file_stream(spark).load(folder, "binaryFile", _FILE_COLUMNS).select("path")
+
+
+def paths_in(batch: DataFrame) -> list[str]:
+    """A batch of `arriving_paths`, escaped so that a reader takes none of them for a pattern."""
+    return [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in batch.collect()]

@@ -7,7 +7,9 @@ from pyspark.sql.types import StructType
 from tallyward import schemas
 from tallyward.functions.keys import hospital_of_claim_file
 from tallyward.functions.text import empty_as_null
-from tallyward.sources.arrivals import file_stream
+
+# A file, a folder or a pattern, or a list of them.
+Paths = str | list[str]
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # The header is checked against the schema, so that a file with its columns in another order fails the load.
@@ -23,13 +25,13 @@ def _with_file_name(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*text_fields(schema), file_name.alias("file_name"))
 
 
-def _files_with_quoted_line_breaks(spark: SparkSession, path: str) -> list[str]:
+def _files_with_quoted_line_breaks(spark: SparkSession, path: Paths) -> list[str]:
     leaves_quote_open = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
     return spark.read.text(path).where(leaves_quote_open).select(F.collect_set("_metadata.file_path")).first()[0]
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool | None = None) -> DataFrame:
-    """The rows of a file or of all files in a folder, each with its `file_name`.
+def read_csv(spark: SparkSession, path: Paths, schema: StructType, multiline: bool | None = None) -> DataFrame:
+    """The rows of the files, each with its `file_name`.
 
     Spark can share a large file among tasks only if no field of it spans lines. Unless `multiline`
     says so for all files, a quick scan finds the ones that have to be read whole.
@@ -46,16 +48,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     return _with_file_name(whole, schema).union(_with_file_name(shared, schema))
 
 
-def _with_hospital(claims: DataFrame) -> DataFrame:
-    return claims.withColumn("datasource", hospital_of_claim_file(F.col("file_name")))
-
-
-def read_claim_files(spark: SparkSession, folder: str, multiline: bool | None = None) -> DataFrame:
-    """The rows of all claim files, with the `file_name` and the `datasource` that it stands for."""
-    return _with_hospital(read_csv(spark, folder, schemas.CLAIMS, multiline))
-
-
-def arriving_claim_files(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
-    """Like `read_claim_files`, as a stream of the files that appear in the folder."""
-    rows = file_stream(spark).csv(folder, schemas.CLAIMS, multiLine=multiline, **_READ_OPTIONS)
-    return _with_hospital(_with_file_name(rows, schemas.CLAIMS))
+def read_claim_files(spark: SparkSession, path: Paths) -> DataFrame:
+    """The rows of claim files, with the `file_name` and the `datasource` that it stands for."""
+    return read_csv(spark, path, schemas.CLAIMS).withColumn("datasource", hospital_of_claim_file(F.col("file_name")))

@@ -11,13 +11,13 @@ from tallyward.functions.text import strict_amount, strict_date
 from tallyward.parallel import concurrently
 from tallyward.schemas import DATE, TEXT, layout, text_layout
 from tallyward.silver import loads, tables
-from tallyward.sources.csv_files import arriving_claim_files
+from tallyward.sources.arrivals import arriving_paths, paths_in
+from tallyward.sources.csv_files import read_claim_files
 from tallyward.sources.raw import RawStreams
 from tallyward.sources.records import CLAIM_KEY
 from tallyward.storage.keyed import CohortTable
 from tallyward.storage.table import Step, Table
 from tallyward.storage.warehouse import Warehouse
-from tallyward.storage.workspace import materialized
 from tallyward.streaming.job import StreamJob
 
 # The columns stand in the order that decides which of two states is the later, so the greatest is the latest.
@@ -67,33 +67,31 @@ class PatientStream(StreamJob):
 class ClaimStream(StreamJob):
     """Keeps each claim's latest state as CSV files arrive in any order. An old row never overwrites a newer one.
 
-    If no field ever spans lines, switch `multiline` off, and Spark will share a large file among tasks.
+    The stream carries the files' names. A stream of their rows would have to give each file to a
+    single task, in case one of its fields spans lines.
     """
 
     name = "claims"
 
-    def __init__(self, warehouse: Warehouse, multiline: bool = True):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._multiline = multiline
         self._states = warehouse.open(CohortTable, "streams/claim_states", _CLAIM_STATES, keys=CLAIM_KEY)
         self.rows_without_id = warehouse.open(Table, "quarantine/claims_without_id", _CLAIM_ROWS)
 
     def source(self, inbox: str) -> DataFrame:
-        return arriving_claim_files(self.warehouse.spark, inbox, self._multiline)
+        return arriving_paths(self.warehouse.spark, inbox)
 
     def take_in(self, batch: DataFrame, step: Step) -> None:
-        # Parsing CSV costs more than storing the batch for its two readers.
-        with materialized(batch) as rows:
-            writes = [
-                partial(self._keep_latest, rows.where("claimid IS NOT NULL"), step),
-                partial(self.rows_without_id.append, rows.where("claimid IS NULL"), step),
-            ]
-            concurrently(self.warehouse.spark, writes)
-
-    def _keep_latest(self, rows: DataFrame, step: Step) -> None:
-        dated = rows.withColumn("modified_date", strict_date("modifieddate"))
+        if not (paths := paths_in(batch)):
+            return
+        rows = read_claim_files(self.warehouse.spark, paths)
+        dated = rows.where("claimid IS NOT NULL").withColumn("modified_date", strict_date("modifieddate"))
         latest = dated.groupBy(*CLAIM_KEY).agg(F.max(F.struct(*_CLAIM_STATE.names)).alias("state"))
-        self._states.upsert(latest.select(*CLAIM_KEY, "state.*"), F.greatest, step)
+        writes = [
+            partial(self._states.upsert, latest.select(*CLAIM_KEY, "state.*"), F.greatest, step),
+            partial(self.rows_without_id.append, rows.where("claimid IS NULL"), step),
+        ]
+        concurrently(self.warehouse.spark, writes)
 
     def read(self) -> DataFrame:
         return self._states.read().select(

@@ -110,13 +110,14 @@ def test_alerts_compare_with_the_last_answer_that_found_the_number(interrupted):
 def test_an_old_claim_row_never_overwrites_a_newer_one(warehouse, inbox):
     newer = [claim("C1", claimstatus="Paid", modifieddate="2025-02-01"), claim("C2"), claim(None)]
     older = [claim("C1"), claim("C1", modifieddate="someday"), claim("C2", claimstatus="Denied"), claim("")]
-    rows.write_csv(inbox / "hospital1_newer.csv", schemas.CLAIMS, newer)
+    rows.write_csv(inbox / "hospital1 [newer]{1,2}%.csv", schemas.CLAIMS, newer)
     ClaimStream(warehouse).catch_up(str(inbox))
     rows.write_csv(inbox / "hospital1_older.csv", schemas.CLAIMS, older)
     os.utime(inbox / "hospital1_older.csv", (0, 86_400))
     with stopped_before_publishing("claim_states/commits"):
         ClaimStream(warehouse).catch_up(str(inbox))
 
+    (inbox / "empty.csv").touch()
     stream = ClaimStream(warehouse)
     assert rows_of(stream.catch_up(str(inbox)), "claimid", "claim_status") == [("C1", "Paid"), ("C2", "Denied")]
     assert stream.rows_without_id.read().count() == 2
