@@ -20,15 +20,16 @@ def scan_groups(
     running: _Expressions | None = None,
     previous: _Expressions | None = None,
     totals: _Expressions | None = None,
+    firsts: _Expressions | None = None,
 ) -> DataFrame:
     """Add window results per group, without giving a hot group to a single task.
 
-    `running` sums an expression up to each row, `previous` takes it from the row before, and
-    `totals` sums it over the whole group. Summed values must not be null, and `order` must
-    have no ties within a group. Groups of ordinary size take a plain window.
+    `running` sums an expression up to each row, `previous` takes it from the row before, `totals`
+    sums it over the whole group, and `firsts` takes it from the group's first row. Summed values must
+    not be null, and `order` must have no ties within a group. Groups of ordinary size take a plain window.
     """
     key = measured(rows, key)
-    scan = _Scan(key.columns, order, running or {}, previous or {}, totals or {})
+    scan = _Scan(key.columns, order, running or {}, previous or {}, totals or {}, firsts or {})
     if not key.is_skewed:
         return scan.whole(rows)
     rows = materialize(rows)
@@ -42,6 +43,7 @@ class _Scan:
     running: _Expressions
     previous: _Expressions
     totals: _Expressions
+    firsts: _Expressions
 
     def whole(self, rows: DataFrame, *parts: str) -> DataFrame:
         """The results within each group, or within each of its `parts`."""
@@ -54,6 +56,7 @@ class _Scan:
             *(F.sum(value).over(so_far).alias(name) for name, value in self.running.items()),
             *(F.lag(value).over(in_order).alias(name) for name, value in self.previous.items()),
             *(F.sum(value).over(everything).alias(name) for name, value in self.totals.items()),
+            *(F.first(value).over(so_far).alias(name) for name, value in self.firsts.items()),
         )
 
     def in_blocks(self, rows: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ class _Scan:
         corrected = {
             **{name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in self.running},
             **{name: F.when(F.col("_is_first"), carry[name]).otherwise(F.col(name)) for name in self.previous},
-            **{name: carry[name] for name in self.totals},
+            **{name: carry[name] for name in (*self.totals, *self.firsts)},
         }
         scanned = self.whole(blocks, "_block").select("*", is_first.alias("_is_first"), self._piece())
         return scanned.join(carries, "_piece").withColumns(corrected).select(*rows.columns, *corrected)
@@ -78,6 +81,7 @@ class _Scan:
         pieces = blocks.groupBy("_block", *self.keys).agg(
             *(F.sum(value).alias(name) for name, value in {**self.running, **self.totals}.items()),
             *(F.max_by(value, F.struct(*self.order)).alias(name) for name, value in self.previous.items()),
+            *(F.min_by(value, F.struct(*self.order)).alias(name) for name, value in self.firsts.items()),
         )
         group = Window.partitionBy(*self.keys)
         by_block = group.orderBy("_block")
@@ -86,6 +90,7 @@ class _Scan:
             *(F.sum(name).over(earlier).alias(name) for name in self.running),
             *(F.lag(name).over(by_block).alias(name) for name in self.previous),
             *(F.sum(name).over(group).alias(name) for name in self.totals),
+            *(F.first(name).over(by_block).alias(name) for name in self.firsts),
         )
         return pieces.select(self._piece(), carry.alias("_carry"))
 

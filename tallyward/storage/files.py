@@ -117,12 +117,15 @@ class Files:
             stream.close()
 
     def create_text(self, location: str, text: str) -> None:
+        self.create(location, text.encode())
+
+    def create(self, location: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all."""
         draft = f"{location.rpartition('/')[0]}/_draft-{unique_name()}"
         system, path = self._resolve(draft)
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, location)

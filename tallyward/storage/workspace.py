@@ -37,13 +37,13 @@ def _application_folder(context: SparkContext, parent: str) -> str:
     return Files(context).make_temporary_folder(parent)
 
 
-def _working_folder(spark: SparkSession) -> str:
+def working_folder(spark: SparkSession) -> str:
     return _application_folder(spark.sparkContext, shared_folder(spark))
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a working folder that nothing has used yet. It lasts as long as the application."""
-    return f"{_working_folder(spark)}/{label}-{unique_name()}"
+    return f"{working_folder(spark)}/{label}-{unique_name()}"
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -65,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but only for the block, so that a stream which runs for months leaves nothing behind."""
-    with Files(rows.sparkSession).temporary_folder(_working_folder(rows.sparkSession)) as folder:
+    with Files(rows.sparkSession).temporary_folder(working_folder(rows.sparkSession)) as folder:
         yield _stored_in(f"{folder}/rows", rows)
 
 
