@@ -16,7 +16,7 @@ SAMPLES = 64
 # Different samples get the same digits by chance once in 65,536 times.
 _DIGITS_PER_SAMPLE = 4
 # So many samples share a row, which keeps the generated code small enough for the JVM to compile.
-_BAND = 8
+_BAND = 4
 _TERM = r"[\p{L}\p{M}\p{N}]++|[^\p{L}\p{M}\p{N}\s.,]++"
 
 
@@ -58,7 +58,7 @@ def likeness(left: Column, right: Column, samples: int = SAMPLES) -> Column:
 
 
 def _weighted_terms(texts: DataFrame, carried: Sequence[str], seed: int) -> DataFrame:
-    """The hash and `weight` of each distinct `term` of a text, from the runs among its sorted hashes."""
+    """The hash and `log_weight` of each distinct `term` of a text, from the runs among its sorted hashes."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
     hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(F.lit(seed), word)))
     ends = "filter(sequence(0, size(terms)), i -> i = 0 OR i = size(terms) OR terms[i - 1] != terms[i])"
@@ -67,7 +67,7 @@ def _weighted_terms(texts: DataFrame, carried: Sequence[str], seed: int) -> Data
         .selectExpr(*carried, "IF(size(terms) = 0, array(0L), terms) AS terms")
         .selectExpr("*", f"{ends} AS ends")
         .selectExpr("*", "explode(sequence(1, size(ends) - 1)) AS run")
-        .selectExpr(*carried, "terms[ends[run] - 1] AS term", "ends[run] - ends[run - 1] AS weight")
+        .selectExpr(*carried, "terms[ends[run] - 1] AS term", "ln(ends[run] - ends[run - 1]) AS log_weight")
     )
 
 
@@ -83,20 +83,17 @@ def _scores(terms: DataFrame, carried: Sequence[str]) -> DataFrame:
     Then a = -ln(u) exp(-r t), and the score is exp(-a). A term of weight 1 is at level 0 and scores u, so most
     terms need no logarithm.
     """
-    lanes = range(_BAND)
 
-    def uniform(lane: int, draw: int) -> str:
-        return f"((shiftrightunsigned(xxhash64(stream + {3 * lane + draw}), 12) + 0.5D) * {2.0**-52}D)"
+    def uniform(number: int) -> str:
+        return f"((shiftrightunsigned(xxhash64(stream ^ {number}), 11) | 1) * {2.0**-53}D)"
 
     def each(expression: str) -> list[str]:
-        return [expression.format(n=n, u=uniform(n, 0), v=uniform(n, 1), w=uniform(n, 2)) for n in lanes]
+        return [expression.format(n=n, u=uniform(n), v=uniform(n + 64), w=uniform(n + 128)) for n in range(_BAND)]
 
     return (
-        terms.selectExpr(*carried, "shiftright(xxhash64(term, band), 1) AS stream", "IF(weight > 1, ln(weight), 0) AS s")
-        .selectExpr("*", *each("IF(s > 0, -ln({w}), 0) AS rb_{n}"))
-        .selectExpr("*", *each("IF(s > 0, rb_{n} + ln(1 + ln({v}) / ln({u})), 1) AS r_{n}"))
-        .selectExpr(
-            *carried,
-            *each("IF(s + rb_{n} < r_{n}, {u}, pow({u}, exp(-r_{n} * floor((s + rb_{n}) / r_{n})))) AS score_{n}"),
-        )
+        terms.selectExpr(*carried, "xxhash64(term, band) AS stream", "log_weight AS s")
+        .selectExpr("*", *each("{u} AS u_{n}"), *each("IF(s > 0, -ln({w}), 0) AS rb_{n}"))
+        .selectExpr("*", *each("IF(s > 0, rb_{n} + log1p(log(u_{n}, {v})), 1) AS r_{n}"))
+        .selectExpr("*", *each("IF(s + rb_{n} < r_{n}, 0, floor((s + rb_{n}) / r_{n})) AS t_{n}"))
+        .selectExpr(*carried, *each("IF(t_{n} = 0, u_{n}, pow(u_{n}, exp(-r_{n} * t_{n}))) AS score_{n}"))
     )
