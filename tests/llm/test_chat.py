@@ -94,7 +94,8 @@ def test_digests_are_those_of_the_original_turns(spark):
         turns = turns_of(conv_id)
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
         answers = "".join(text for role, text in turns if role == "assistant")
-        return conv_id, len(turns), sha256(whole.encode()).hexdigest(), len(answers), sha256(answers.encode()).hexdigest()
+        whole_digest, answer_digest = (sha256(text.encode()).hexdigest() for text in (whole, answers))
+        return conv_id, len(turns), whole_digest, len(answers), answer_digest
 
     digests = chat_digests(windows_in(spark)).drop("formatted_chars", "n_windows")
     assert bag(digests) == bag(map(expected, {row[0] for row in ROWS}))

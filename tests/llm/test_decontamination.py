@@ -60,7 +60,7 @@ def test_odd_rows_match_brute_force_with_one_automaton_or_several(spark, automat
     found = find_contamination(docs, benchmark, rule).collect()
     expected = list(plain_findings(ROWS, ITEMS))
 
-    assert bag((r["doc_id"], r["n_words"], r["n_hit"], (*r["item_ids"],), r["contaminated"]) for r in found) == bag(expected)
+    assert bag((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in found) == bag(expected)
     quoted = {row["doc_id"]: [row["text"][start:end] for start, end in row["spans"]] for row in found}
     assert quoted[1] == [QUESTION.replace(" ", " -- ").rstrip(".")] and quoted[4] == ["ZEBRA_É\ncrossing"]
     assert {row["doc_id"] for row in found if row["contaminated"]} == {3, 4, 5}

@@ -39,17 +39,17 @@ def test_few_labels_give_accurate_and_calibrated_scores_on_held_out_documents(sp
 
 
 def test_each_view_teaches_the_other_what_no_label_shows(spark):
-    def menu(seed):
-        return " | ".join(f"{word} 1{seed}" for word in prose(seed, 12).split() * 10)
+    def garbled(seed):
+        # Deliberately corrupted text, made up for the test.
+        return prose(seed).translate(str.maketrans("eaio", "3410"))
 
-    # Only the metadata ties the unlabelled menus to the labelled spam.
-    rows = [(i, text, lang, "farm" if i % 4 == 0 else "news") for i, text, lang, _ in CORPUS[:60]]
-    docs = table(spark, [*rows, *((100 + i, menu(i), "en", "farm") for i in range(15))])
-    unseen = table(spark, [(0, menu(99), "en", "news")])
+    # Only their source ties the unlabelled garbled pages to the labelled bad ones, which shout instead.
+    rows = [(i, prose(i), "en", "news") if good else (i, prose(i).upper(), "en", "farm") for i, good in SOME_LABELS]
+    docs = table(spark, [*rows, *((100 + i, garbled(100 + i), "en", "farm") for i in range(15))])
 
     def content_score(exchanges):
-        model = fit_quality_model(docs, table(spark, SOME_LABELS, LABELS), CoTraining(exchanges=exchanges, confidence=0.6))
-        return model.score(unseen).first()["content_score"]
+        model = fit_quality_model(docs, table(spark, SOME_LABELS, LABELS), CoTraining(exchanges=exchanges))
+        return model.score(table(spark, [(0, garbled(999), "en", "news")])).first()["content_score"]
 
     assert content_score(1) < min(0.3, content_score(0) - 0.2)
 
