@@ -63,13 +63,15 @@ def _hash_of(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{column}`' for column in columns)})"
 
 
-def measure_keys(rows: DataFrame, *keys: Sequence[str], row_count: int | None = None) -> list[MeasuredKey]:
+def measure_keys(
+    rows: DataFrame, *keys: Sequence[str], row_count: int | None = None, min_rows: int | None = None
+) -> list[MeasuredKey]:
     """Find the hot values of several keys by counting a small sample, in one scan of their columns.
 
     A known `row_count`, or an upper bound of it, spares the scan where no key can be hot.
     """
     spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    min_rows = min_rows or int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
     if row_count is not None and row_count < min_rows:
         return [MeasuredKey(tuple(key), {}) for key in keys]
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
@@ -94,6 +96,12 @@ def measured(rows: DataFrame, key: Key, row_count: int | None = None) -> Measure
     return key if isinstance(key, MeasuredKey) else measure_keys(rows, key, row_count=row_count)[0]
 
 
+def measured_by_share(rows: DataFrame, key: Sequence[str], row_count: int) -> MeasuredKey:
+    """Measure a key of counted rows by its share of them alone. The sample then doesn't grow with the table."""
+    piece = row_count // (_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    return measure_keys(rows, key, row_count=row_count, min_rows=max(piece, _SAMPLED_ROWS_PER_HOT_KEY))[0]
+
+
 def salted(rows: DataFrame, key: MeasuredKey, spread_by: Sequence[str]) -> DataFrame:
     """Deal the rows of each hot key out to its pieces.
 

@@ -11,7 +11,7 @@ from tallyward.operators.dedup import last_loaded
 from tallyward.operators.merge import take_latest
 from tallyward.schemas import DATE, DATES, DOUBLE, TEXT, TIMESTAMP, layout, text_layout
 from tallyward.sources.raw import RawTables, split_at
-from tallyward.storage.keyed import CohortTable, UpsertTable
+from tallyward.storage.keyed import RevisedTable, UpsertTable
 from tallyward.storage.warehouse import Warehouse
 
 _DEPARTMENTS = layout(text_layout("dept_id", "dept_name", "_source_system"), _silver_updated_at=TIMESTAMP)
@@ -42,7 +42,7 @@ def _combine_deliveries(stored: Column, incoming: Column) -> Column:
 def upsert_transactions(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     """Merge extracts into the corrected transactions, and return how each departs from its first delivery."""
     keys = ["transactionid", "datasource"]
-    table = warehouse.open(CohortTable, "silver/corrected_transactions", _TRANSACTIONS, keys=keys)
+    table = warehouse.open(RevisedTable, "silver/corrected_transactions", _TRANSACTIONS, keys=keys)
     delivery = F.struct(
         "load_date",
         "amount",

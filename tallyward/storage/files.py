@@ -1,5 +1,6 @@
 """Folder operations on whatever file system the cluster reads: HDFS, an object store or a disk."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,17 +12,24 @@ from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _CONCURRENT_MOVES = 16
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 class Entry(NamedTuple):
     name: str
     is_folder: bool
+    size: int
 
 
 def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+def escape_pattern(path: str) -> str:
+    """The pattern that matches just this path."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
 @cache
 def _hadoop(context: SparkContext) -> tuple:
     """Hadoop's path class and the cluster's configuration, for which PySpark has no public accessors."""
@@ -42,10 +50,6 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
-    def size(self, location: str) -> int:
-        system, path = self._resolve(location)
-        return system.getContentSummary(path).getLength()
-
     def matching(self, pattern: str) -> list[str]:
         """The full paths that a glob pattern matches."""
         system, path = self._resolve(pattern)
@@ -56,7 +60,8 @@ class Files:
         system, path = self._resolve(folder)
         if not system.exists(path):
             return []
-        return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in system.listStatus(path))
+        listed = system.listStatus(path)
+        return sorted(Entry(status.getPath().getName(), status.isDirectory(), status.getLen()) for status in listed)
 
     def subfolders(self, folder: str) -> list[str]:
         return [entry.name for entry in self.entries(folder) if entry.is_folder]

@@ -1,15 +1,14 @@
 """The three ways a table takes in a batch: add what is new, overwrite by key, or keep history."""
 
 from collections.abc import Sequence
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.operators import merge
-from tallyward.schemas import INT, layout
 from tallyward.storage.table import Step, Table
+from tallyward.storage.workspace import materialized
 
 
 class KeyedTable(Table):
@@ -19,6 +18,11 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema, **arrangement)
         self.keys = list(keys)
 
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """The stored rows that have a key of the batch, a null one included."""
+        key = F.struct(*self.keys)
+        return self.read().join(batch.select(key.alias("_key")).distinct(), key == F.col("_key"), "left_semi")
+
 
 class AppendOnlyTable(KeyedTable):
     """One row per key, which is never rewritten."""
@@ -29,8 +33,11 @@ class AppendOnlyTable(KeyedTable):
         Only the key columns of the stored rows are read. Repeating the latest step appends
         nothing and returns the same rows again, so that later stages of that step can catch up.
         """
-        if not self.holds(step):
-            self.append(batch.join(self._rivals_of(batch).select(*self.keys), self.keys, "left_anti"), step)
+        if self.is_unwritten():
+            self.append(batch, step)
+        elif not self.holds(step):
+            with materialized(batch) as rows:
+                self.append(rows.join(self._rivals_of(rows).select(*self.keys), self.keys, "left_anti"), step)
         return self.last_written()
 
     def _rivals_of(self, batch: DataFrame) -> DataFrame:
@@ -47,8 +54,6 @@ class FactTable(AppendOnlyTable):
     """
 
     def _rivals_of(self, batch: DataFrame) -> DataFrame:
-        if self.is_unwritten():
-            return self.read()
         record, source = map(F.col, self.keys)
         is_recent = F.lit(False)
         for name, least_id in batch.groupBy(source).agg(F.min(record)).collect():
@@ -65,68 +70,36 @@ class UpsertTable(KeyedTable):
         self.replace(merge.upsert(stored, batch.select(*stored.columns), self.keys, resolve), step)
 
 
-class CohortTable:
-    """Like `UpsertTable`, for batches that are small beside the table.
-
-    Rows stay in the partition, or cohort, of the write that first brought their key. Corrections
-    concern recent records, so a write rewrites the few cohorts it touches and leaves the rest.
-    """
-
-    _COHORT = "cohort"
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        self.keys = list(keys)
-        self._columns = schema.names
-        self._table = Table(spark, path, layout(schema, **{self._COHORT: INT}), partition_by=[self._COHORT])
-
-    def create(self) -> Self:
-        self._table.create()
-        return self
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop(self._COHORT)
+class RevisedTable(KeyedTable):
+    """Like `UpsertTable`, for batches that are small beside the table. A write stores only the batch's keys."""
 
     def upsert(self, batch: DataFrame, resolve: merge.Resolver = merge.take_new, step: Step | None = None) -> None:
         """Merge a batch with one row per key. `resolve` decides what a key that is stored already becomes."""
-        if self._table.holds(step):
-            return
-        stored, touched, cohort = self._touched_by(batch)
-        merged = merge.upsert(stored, batch.select(*self._columns), self.keys, resolve)
-        self._table.replace_partitions(merged.fillna({self._COHORT: cohort}), touched, step)
-
-    def replace_groups(self, batch: DataFrame, step: Step | None = None) -> None:
-        """For a table with several rows per key: the batch's rows take the place of all with their key."""
-        if self._table.holds(step):
-            return
-        stored, touched, cohort = self._touched_by(batch)
-        others = stored.join(batch.select(*self.keys).distinct(), self.keys, "left_anti")
-        self._table.replace_partitions(others.unionByName(batch.withColumn(self._COHORT, F.lit(cohort))), touched, step)
-
-    def _touched_by(self, batch: DataFrame) -> tuple[DataFrame, set[str], int]:
-        """The rows and names of the cohorts to rewrite, and the number of the next cohort."""
-        stored = self._table.read()
-        cohorts = [int(partition.partition("=")[2]) for partition in self._table.partitions()]
-        following = max(cohorts, default=0) + 1
-        if cohorts:
-            matched = stored.join(batch.select(*self.keys).distinct(), self.keys, "left_semi")
-            # At most one value per earlier write.
-            cohorts = matched.agg(F.collect_set(self._COHORT)).first()[0]
-            stored = stored.where(F.col(self._COHORT).isin(cohorts))
-        return stored, {f"{self._COHORT}={cohort}" for cohort in cohorts}, following
+        if self.is_unwritten():
+            self.append(batch, step)
+        elif not self.holds(step):
+            with materialized(batch.select(*self._schema.names)) as rows:
+                self.revise(merge.upsert(self.matching(rows), rows, self.keys, resolve), self.keys, step)
 
 
 class HistoryTable(KeyedTable):
     """Every version of each key, with the interval it was valid in (a type 2 dimension).
 
-    Closed versions are only ever appended; a write reads and rewrites just the current ones.
+    The first column identifies a version. A write stores only the current and the new versions of the batch's keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, path, schema, keys, partition_by=["is_current"])
+        self.version_key = schema.names[:1]
 
     def current(self) -> DataFrame:
         return self.read().where("is_current")
 
     def apply(self, observations: DataFrame, step: Step | None = None) -> None:
         """Close and open versions in one commit. See `merge.versions` for what observations hold."""
-        self.replace_partitions(merge.versions(self.current(), observations, self.keys), {"is_current=true"}, step)
+        if self.is_unwritten():
+            self.append(merge.versions(self.current(), observations, self.keys), step)
+        elif not self.holds(step):
+            with materialized(observations) as rows:
+                current = self.matching(rows).where("is_current")
+                self.revise(merge.versions(current, rows, self.keys), self.version_key, step)

@@ -3,25 +3,38 @@
 Spark cannot overwrite Parquet that it is reading, and an append that dies halfway leaves files
 behind. So each write goes to a new folder, and counts only once a numbered commit file lists it:
 
-    PATH/data/write=ID/[partition=value/]part-....parquet
+    PATH/data/write=NUMBER-ID/[partition=value/]part-....parquet
     PATH/commits/00000007.json
 
 Nothing is ever deleted or changed in place. One job at a time may write to a table.
 """
 
 import json
+import logging
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyward.functions.checks import any_null
 from tallyward.functions.dates import to_micros
+from tallyward.schemas import LONG, TEXT, layout
 from tallyward.storage.files import Files, unique_name
 from tallyward.storage.workspace import no_rows, write_parquet
 
+TARGET_FILE_BYTES = 128 << 20
+# The write that holds no row, only the columns, for readers that take their schema from a file.
+SCHEMA_WRITE = "write=schema"
+# Revisions are worked into the table once they have this share of its size, so that costs a fixed multiple of them.
+_SETTLING_SHARE = 1 / 8
+
+_logger = logging.getLogger(__name__)
+
 
 class Step(NamedTuple):
     """A write's place in an ordered series, such as the runs of a load or the batches of a stream.
@@ -38,16 +51,25 @@ class Step(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Commit:
+class Commit:
+    """The rows in `revisions` take the place of all earlier ones with the same values of `revised_by`."""
+
     number: int
     schema: dict
     folders: list[str] = field(default_factory=list)
     last_written: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
+    sort_by: list[str] = field(default_factory=list)
+    revisions: list[str] = field(default_factory=list)
+    revised_by: list[str] = field(default_factory=list)
 
     @property
-    def is_partitioned(self) -> bool:
-        return any(map(_partition_of, self.folders))
+    def partition_columns(self) -> list[str]:
+        """A table that has rows stays partitioned as they are."""
+        if not self.folders:
+            return self.partition_by
+        return [level.partition("=")[0] for level in self.folders[0].split("/")[1:]]
 
 
 def _partition_of(folder: str) -> str:
@@ -58,6 +80,7 @@ class Table:
     """The table at `path`. Without a `schema` it takes that of the rows which replace it.
 
     A filter on the `partition_by` columns skips whole folders, and one on `sort_by` most pages of each file.
+    Both are fixed when the table is created.
     """
 
     def __init__(
@@ -71,110 +94,175 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = schema
-        self._partition_by = list(partition_by)
-        self._sort_by = list(sort_by)
+        self._absent = Commit(-1, {}, partition_by=list(partition_by), sort_by=list(sort_by))
         self._files = Files(spark)
-        self._last_seen: _Commit | None = None
+        self._last_seen: Commit | None = None
 
     def create(self) -> Self:
         """Create the table, empty, if it is absent."""
         head = self._head()
         if head is None:
-            self._publish(_Commit(0, self._schema.jsonValue()))
+            self._publish(self._absent, schema=self._schema.jsonValue())
         elif StructType.fromJson(head.schema) != self._schema:
             raise ValueError(f"the table at {self.path} has other columns than declared")
         return self
 
+    def head(self) -> Commit:
+        """The latest commit."""
+        head = self._head()
+        if head is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return head
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't change what the returned DataFrame holds."""
-        head = self._require_head()
-        return self._scan(head, head.folders)
+        head = self.head()
+        rows = self._scan(head, head.folders).drop("write")
+        if not head.revisions:
+            return rows
+        revised_keys = self._scan(head, head.revisions).select(*head.revised_by)
+        return rows.join(revised_keys, head.revised_by, "left_anti").select(*rows.columns).union(self._revised(head))
 
     def last_written(self) -> DataFrame:
         """The rows of the most recent write."""
-        head = self._require_head()
-        return self._scan(head, head.last_written)
-
-    def partitions(self) -> set[str]:
-        """The partitions that hold rows, each as 'column=value/column=value'."""
-        return {_partition_of(folder) for folder in self._require_head().folders}
+        head = self.head()
+        return self._scan(head, head.last_written).drop("write")
 
     def is_unwritten(self) -> bool:
-        return not self._require_head().folders
+        """Whether the table is absent, or was only created."""
+        head = self._head()
+        return head is None or (head.number == 0 and not head.folders)
 
     def holds(self, step: Step | None) -> bool:
         head = self._head() if step else None
-        return head is not None and step.series in head.steps and head.steps[step.series] >= step.position
+        is_held = head is not None and step.series in head.steps and head.steps[step.series] >= step.position
+        if is_held:
+            _logger.warning("%s is skipped, because %s holds it or a later one", step, self.path)
+        return is_held
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        self._write(rows, lambda partition: False, step)
+        self._write(rows, step, lambda head, written: {"folders": head.folders + written})
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
-        self._write(rows, lambda partition: True, step)
+        self._write(rows, step, lambda head, written: {"folders": written, "revisions": []})
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], step: Step | None = None) -> None:
-        """Drop the named partitions and add `rows`, in one commit."""
-        self._write(rows, lambda partition: partition in partitions, step)
-
-    def compact(self, below_bytes: int = 2**30) -> None:
-        """Merge the small folders that frequent appends leave. The latest write stays, for `last_written`."""
-        head = self._require_head()
-        earlier = (folder for folder in head.folders if folder not in head.last_written)
-        small = [folder for folder in earlier if self._files.size(f"{self.path}/data/{folder}") < below_bytes]
-        if len(small) > 1:
-            merged = self._store(self._scan(head, small).hint("rebalance", *self._partition_by))
-            kept = [folder for folder in head.folders if folder not in small]
-            self._publish(replace(head, number=head.number + 1, folders=merged + kept))
-
-    def superseded_writes(self) -> list[str]:
-        """Data folders that the table no longer lists, for a retention policy to clear when nothing runs."""
-        listed = {folder.partition("/")[0] for folder in self._require_head().folders}
-        stored = self._files.entries(f"{self.path}/data")
-        return [f"{self.path}/data/{entry.name}" for entry in stored if entry.name not in listed]
-
-    def _write(self, rows: DataFrame, is_replaced: Callable[[str], bool], step: Step | None) -> None:
+        """Drop the named partitions, each as 'column=value/column=value', and add `rows`, in one commit."""
+
+        def changes(head: Commit, written: list[str]) -> dict:
+            return {"folders": [folder for folder in head.folders if _partition_of(folder) not in partitions] + written}
+
+        self._write(rows, step, changes)
+
+    def revise(self, rows: DataFrame, keys: Sequence[str], step: Step | None = None) -> None:
+        """Let `rows` take the place of all with the same `keys`. Nothing else is written until `compact`."""
+
+        def changes(head: Commit, written: list[str]) -> dict:
+            if not head.folders:
+                return {"folders": written}
+            return {"revisions": head.revisions + written, "revised_by": list(keys)}
+
+        self._write(rows, step, changes)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge files below a quarter of `target_bytes` until each partition has one at most. No row changes."""
+        head = self.head()
+        if head.revisions:
+            revised, settled = (sum(self._sizes(folders).values()) for folders in (head.revisions, head.folders))
+            if revised >= _SETTLING_SHARE * settled:
+                self._publish(head, folders=self._store(head, self.read()), revisions=[])
+            elif len({folder.partition("/")[0] for folder in head.revisions}) > 1:
+                self._publish(head, revisions=self._store(head, self._revised(head)))
+        self._merge_small_files(self.head(), target_bytes)
+
+    def rows_with_files(self) -> DataFrame:
+        """All rows in the table's present files, each with its `file_path` and `file_size`."""
+        head = self.head()
+        if not head.folders:
+            return no_rows(self.spark, layout(StructType.fromJson(head.schema), file_path=TEXT, file_size=LONG))
+        rows = self._scan(head, head.folders + head.revisions)
+        return rows.select(*rows.drop("write").columns, "_metadata.file_path", "_metadata.file_size")
+
+    def superseded_files(self) -> list[str]:
+        """Data files that the table no longer needs, for a retention policy to clear when nothing runs."""
+        head = self.head()
+        # A step that is repeated reads its rows again where it wrote them.
+        needed = {*head.folders, *head.revisions, *(head.last_written if head.steps else [])}
+        writes = [name for name in self._files.subfolders(f"{self.path}/data") if name != SCHEMA_WRITE]
+        return sorted(self._sizes([folder for folder in self._partitions_in(head, writes) if folder not in needed]))
+
+    def _write(self, rows: DataFrame, step: Step | None, changes: Callable[[Commit, list[str]], dict]) -> None:
         if self.holds(step):
             return
-        head = self._head() or _Commit(-1, {})
+        head = self._head() or self._absent
         if self._schema is not None:
             if missing := set(self._schema.names) - set(rows.columns):
                 raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
             rows = rows.to(self._schema)
-        written = self._store(rows)
-        kept = [folder for folder in head.folders if not is_replaced(_partition_of(folder))]
-        steps = head.steps | dict([step] if step else [])
+        written = self._store(head, rows)
         schema = (self._schema or rows.schema).jsonValue()
-        self._publish(_Commit(head.number + 1, schema, kept + written, written, steps))
-
-    def _store(self, rows: DataFrame) -> list[str]:
+        steps = head.steps | dict([step] if step else [])
+        self._publish(head, schema=schema, last_written=written, steps=steps, **changes(head, written))
+
+    def _merge_small_files(self, head: Commit, target_bytes: int) -> None:
+        fragmented, small_files = defaultdict(dict), defaultdict(int)
+        for folder in head.folders:
+            sizes = self._sizes([folder]).values()
+            if small := sum(4 * size < target_bytes for size in sizes):
+                fragmented[_partition_of(folder)][folder] = sum(sizes)
+                small_files[_partition_of(folder)] += small
+        folders = head.folders
+        for sizes in (fragmented[partition] for partition, count in small_files.items() if count > 1):
+            rows, count = self._scan(head, list(sizes)).drop("write"), max(1, sum(sizes.values()) // target_bytes)
+            merged = self._store(head, rows.repartitionByRange(count, *head.sort_by, F.xxhash64(*rows.columns)))
+            folders = [folder for folder in folders if folder not in sizes] + merged
+        if folders != head.folders:
+            self._publish(head, folders=folders)
+
+    def _store(self, head: Commit, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return the folders of their partitions."""
-        data, written = f"{self.path}/data", [f"write={unique_name()}"]
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
-        write_parquet(rows, f"{data}/{written[0]}", self._partition_by)
-        for _ in self._partition_by:
-            written = [f"{part}/{name}" for part in written for name in self._files.subfolders(f"{data}/{part}")]
-        return written
-
-    def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
+        write = f"write={head.number + 1:08}-{unique_name()}"
+        if head.sort_by:
+            rows = rows.sortWithinPartitions(*head.partition_columns, *head.sort_by)
+        write_parquet(rows, f"{self.path}/data/{write}", head.partition_columns)
+        return self._partitions_in(head, [write])
+
+    def _partitions_in(self, head: Commit, writes: list[str]) -> list[str]:
+        data, folders = f"{self.path}/data", writes
+        for _ in head.partition_columns:
+            folders = [f"{part}/{name}" for part in folders for name in self._files.subfolders(f"{data}/{part}")]
+        return folders
+
+    def _sizes(self, folders: Sequence[str]) -> dict[str, int]:
+        paths = (f"{self.path}/data/{folder}" for folder in folders)
+        listed = ((path, entry) for path in paths for entry in self._files.entries(path))
+        return {f"{path}/{entry.name}": entry.size for path, entry in listed if entry.name.endswith(".parquet")}
+
+    def _revised(self, head: Commit) -> DataFrame:
+        """The latest revision of each key. A null key equals no other, so all such rows stay."""
+        age = F.rank().over(Window.partitionBy(*head.revised_by).orderBy(F.desc("write")))
+        aged = self._scan(head, head.revisions).withColumn("write", age)
+        return aged.where((F.col("write") == 1) | any_null(head.revised_by)).drop("write")
+
+    def _scan(self, head: Commit, folders: list[str]) -> DataFrame:
+        """The rows in some folders, each with its `write`, declared as text so that Spark guesses no other type."""
+        schema = StructType.fromJson(head.schema).add("write", "string")
         if not folders:
             return no_rows(self.spark, schema)
-        # Declaring the folder name as text stops Spark from guessing a number out of it.
-        stored = StructType.fromJson(commit.schema).add("write", "string")
-        reader = self.spark.read.schema(stored).option("basePath", f"{self.path}/data")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
         # Spark puts partition columns last.
-        return rows.select(*schema.names) if commit.is_partitioned else rows.drop("write")
+        return rows.select(*schema.names) if _partition_of(folders[0]) else rows
 
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/commits/{number:08}.json"
 
-    def _publish(self, commit: _Commit) -> None:
+    def _publish(self, head: Commit, **changes) -> None:
+        commit = replace(head, number=head.number + 1, **changes)
         self._files.create_text(self._commit_file(commit.number), json.dumps(asdict(commit)))
         self._last_seen = commit
 
-    def _head(self) -> _Commit | None:
+    def _head(self) -> Commit | None:
         """The latest commit. Their numbers have no gaps, so a few probes find it however many there are."""
         seen = self._last_seen.number if self._last_seen else -1
         number, stride = seen, 1
@@ -184,11 +272,5 @@ class Table:
             else:
                 stride //= 2
         if number > seen:
-            self._last_seen = _Commit(**json.loads(self._files.read_text(self._commit_file(number))))
+            self._last_seen = Commit(**json.loads(self._files.read_text(self._commit_file(number))))
         return self._last_seen
-
-    def _require_head(self) -> _Commit:
-        head = self._head()
-        if head is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return head

@@ -30,12 +30,22 @@ class Warehouse:
         """The table `name` as an instance of `kind`, created empty if it is absent."""
         return kind(self.spark, self.path(name), schema, **options).create()
 
+    def table(self, name: str) -> Table:
+        """The table `name` as it is stored. It is not created."""
+        return Table(self.spark, self.path(name))
+
+    def table_names(self, layer: str) -> list[str]:
+        """The tables directly below a folder such as 'silver'."""
+        files = Files(self.spark)
+        names = (f"{layer}/{name}" for name in files.subfolders(self.path(layer)))
+        return [name for name in names if files.exists(self.path(f"{name}/commits"))]
+
     def read(self, name: str) -> DataFrame:
-        return Table(self.spark, self.path(name)).read()
+        return self.table(name).read()
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, **arrangement) -> DataFrame:
         """Make `rows` the whole content of a table, and return it as stored."""
-        table = Table(self.spark, self.path(name))
+        table = Table(self.spark, self.path(name), **arrangement)
         table.replace(rows)
         return table.read()
 
@@ -43,3 +53,8 @@ class Warehouse:
         """Like `replace`, but as a plain Parquet folder that any tool can read."""
         Files(self.spark).publish(self.path(name), rows.write.parquet)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
+
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds silver tables, as opposed to raw ones."""
+    return Files(spark).exists(f"{folder}/silver")

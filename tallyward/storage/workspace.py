@@ -69,11 +69,11 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _stored_in(f"{folder}/rows", rows)
 
 
-def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
-    """Like `materialize`, and also the value of an aggregate over the rows, taken while they are written."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"]
+def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple:
+    """Like `materialize`, followed by the value of each aggregate over the rows, taken while they are written."""
+    observation, names = Observation(), [f"value_{position}" for position in range(len(aggregates))]
+    stored = materialize(rows.observe(observation, *map(Column.alias, aggregates, names)))
+    return stored, *map(observation.get.get, names)
 
 
 def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:

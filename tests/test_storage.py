@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward.schemas import INT, TEXT, layout
-from tallyward.storage.keyed import AppendOnlyTable, CohortTable, FactTable
+from tallyward.storage.keyed import AppendOnlyTable, FactTable, RevisedTable
 from tallyward.storage.table import Step, Table
 from tallyward.storage.workspace import materialized, shared_folder
 from tests.support.compare import rows_of
@@ -36,7 +36,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(warehouse, batch):
     before = table.read()
     table.replace(before.withColumn("value", F.col("value") + 1))
     assert (rows_of(before), rows_of(table.read())) == ([("a", 1)], [("a", 2)])
-    assert len(table.superseded_writes()) == 1
+    assert len(table.superseded_files()) == 1
 
 
 def test_a_table_sees_what_another_job_wrote_meanwhile(warehouse, batch):
@@ -54,7 +54,7 @@ def test_a_step_is_applied_once_also_after_compaction(warehouse, batch):
     table.compact()
     assert rows_of(table.add_new(batch(d=4), Step("series", 2))) == [("c", 3)]
     assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert (len(table.read().inputFiles()), len(table.superseded_files())) == (1, 2)
 
 
 def test_facts_are_recognized_by_id_within_their_source(spark, warehouse):
@@ -64,14 +64,34 @@ def test_facts_are_recognized_by_id_within_their_source(spark, warehouse):
     assert rows_of(table.add_new(frame(spark, "id string, source string", again))) == [("8", "b"), ("9", "a")]
 
 
-def test_an_upsert_rewrites_only_the_cohorts_it_touches(warehouse, batch):
-    table = warehouse.open(CohortTable, "table", LAYOUT, keys=["key"])
-    table.upsert(batch(old=1))
+def test_an_upsert_writes_only_its_batch_until_revisions_are_worth_working_in(warehouse, batch):
+    table = warehouse.open(RevisedTable, "table", LAYOUT, keys=["key"])
+    expected = {f"key{number}": number for number in range(5000)}
+    table.upsert(batch(**expected))
     old_files = set(table.read().inputFiles())
-    table.upsert(batch(recent=1))
-    table.upsert(batch(recent=2, new=2))
-    assert rows_of(table.read()) == [("new", 2), ("old", 1), ("recent", 2)]
-    assert old_files < set(table.read().inputFiles())
+
+    def revise_and_compact(**changes):
+        expected.update(changes)
+        table.upsert(batch(**changes))
+        assert dict(rows_of(table.last_written())) == changes
+        assert sorted(rows_of(warehouse.read("table"))) == sorted(expected.items())
+        table.compact()
+        assert sorted(rows_of(warehouse.read("table"))) == sorted(expected.items())
+        return set(table.read().inputFiles())
+
+    revise_and_compact(key1=-1, new=1)
+    files = revise_and_compact(key1=-2, key2=-2)
+    assert old_files < files and len(files - old_files) == 1
+    assert len(revise_and_compact(**{f"key{number}": -number for number in range(2500)}) | old_files) == 2
+
+
+def test_compaction_leaves_files_near_the_target_size(spark, warehouse):
+    table, target = warehouse.open(Table, "table", LAYOUT, sort_by=["value"]), 200_000
+    table.append(spark.range(20_000, numPartitions=30).selectExpr("md5(string(id)) AS key", "0 AS value"))
+    table.compact(target)
+    sizes = [size for _, size in set(rows_of(table.rows_with_files(), "file_path", "file_size"))]
+    assert table.read().distinct().count() == table.read().count() == 20_000
+    assert len(sizes) > 1 and all(target / 2 < size < 2 * target for size in sizes)
 
 
 def test_a_table_insists_on_its_columns(warehouse, batch):
