@@ -12,8 +12,8 @@ CPT_CODES = "bronze/cpt_codes"
 
 def load_claims(warehouse: Warehouse, folder: str) -> DataFrame:
     """Replace the claims by the rows of all files in `folder`, each under the hospital that its file names."""
-    rows = read_claim_files(warehouse.spark, folder).drop("file_name").withColumnRenamed("datasource", "_source_system")
-    return warehouse.replace(CLAIMS, rows.distinct())
+    rows = read_claim_files(warehouse.spark, folder, warehouse).drop("file_name")
+    return warehouse.replace(CLAIMS, rows.withColumnRenamed("datasource", "_source_system").distinct())
 
 
 def load_cpt_codes(warehouse: Warehouse, folder: str) -> DataFrame:

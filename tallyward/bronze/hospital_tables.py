@@ -1,76 +1,79 @@
-"""The ten bronze tables of the hospitals' extracts. They copy nothing: each is a typed view of a landing folder."""
+"""The bronze tables of the hospitals' extracts. They copy nothing: each is a typed view of a landing folder."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward import schemas
 from tallyward.hospitals import HOSPITALS
 from tallyward.parallel import concurrently
 from tallyward.schemas import text_layout
+from tallyward.sources.hidden_files import delivered_name
 from tallyward.sources.hospital_systems import in_one_layout
 from tallyward.sources.landing import LandingZone
 from tallyward.storage.table import Table
 from tallyward.storage.warehouse import Warehouse
 from tallyward.storage.workspace import control_rows
 
-# Such as 'ha_patients', by hospital and source table.
-NAMES = {(hospital, table): f"{HOSPITALS[hospital].code.lower()}_{table}" for hospital, table in schemas.DELIVERED}
-
 _BAD_LINES = text_layout("bronze_table", "file_path", "line_text")
 
 
+def bronze_name(hospital: str, table: str) -> str:
+    """Such as 'ha_patients'."""
+    return f"{HOSPITALS[hospital].code.lower()}_{table}"
+
+
 def good_rows(zone: LandingZone, table: str) -> DataFrame:
     """Both hospitals' readable rows of a source table, with `datasource`, `_file_path` and `_line`."""
     return in_one_layout(table, {hospital: zone.lines(hospital, table) for hospital in HOSPITALS}).where("NOT _is_bad")
 
 
 def define_tables(zone: LandingZone, warehouse: Warehouse, database: str) -> None:
-    """Define the ten tables in a database of the session's catalog, where they are absent."""
+    """Define the declared tables in a database of the session's catalog, with the columns declared now."""
     spark = zone.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {warehouse.path('bronze/catalog')!r}")
 
     def define(hospital: str, table: str) -> None:
-        columns = ", ".join([*schemas.DELIVERED[hospital, table].names, "_file_path"])
+        columns = ", ".join([*zone.layouts[hospital, table].names, "_file_path"])
         rows = f"SELECT {columns} FROM ({zone.lines_query(hospital, table)}) WHERE NOT _is_bad"
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{NAMES[hospital, table]} AS {rows}")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{bronze_name(hospital, table)} AS {rows}")
 
-    concurrently(spark, [partial(define, *source) for source in NAMES])
+    concurrently(spark, [partial(define, *source) for source in zone.layouts])
 
 
-def set_bad_lines_aside(zone: LandingZone, warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
-    """Keep the unreadable lines of the tables' files with their path, and return those of the files now there.
+def set_bad_lines_aside(zone: LandingZone, warehouse: Warehouse, tables: Collection[str] | None = None) -> DataFrame:
+    """Keep the unreadable lines of some or all tables with their path, and return those of the files now there.
 
     The lines of a file are kept once, however often this runs, and stay after the file is archived.
     """
-    sources = [(hospital, table) for table in tables for hospital in HOSPITALS]
+    sources = [(hospital, table) for hospital, table in zone.layouts if tables is None or table in tables]
 
     def bad_lines(source: tuple[str, str]) -> DataFrame:
-        return zone.lines(*source).where("_is_bad").select(F.lit(NAMES[source]), "_file_path", "_line")
+        return zone.lines(*source).where("_is_bad").select(F.lit(bronze_name(*source)), "_file_path", "_line")
 
     kept = warehouse.open(Table, "bronze/bad_lines", _BAD_LINES)
     found = reduce(DataFrame.union, map(bad_lines, sources)).toDF(*_BAD_LINES.names)
     kept.append(found.join(kept.read().distinct(), _BAD_LINES.names, "left_anti"))
-    paths = [(path,) for source in sources for path in zone.live_files(*source)]
+    paths = [(delivered_name(path),) for source in sources for path in zone.live_files(*source)]
     return kept.read().join(control_rows(zone.spark, paths, text_layout("file_path")), "file_path", "left_semi")
 
 
 def expose_landing(zone: LandingZone, warehouse: Warehouse, database: str = "bronze") -> DataFrame:
-    """Define the ten tables, keep their bad lines aside, and report what each holds."""
+    """Define the tables, keep their bad lines aside, and report what each holds."""
     spark = zone.spark
     define_tables(zone, warehouse, database)
-    bad_lines = set_bad_lines_aside(zone, warehouse, schemas.SOURCE_TABLES)
+    bad_lines = set_bad_lines_aside(zone, warehouse)
 
     def row_facts(source: tuple[str, str]) -> DataFrame:
-        fields = schemas.DELIVERED[source].names
+        fields = zone.layouts[source].names
         nulls = " + ".join(f"int({field} IS NULL)" for field in fields)
-        rows = spark.table(f"{database}.{NAMES[source]}")
-        return rows.selectExpr(f"'{NAMES[source]}' AS bronze_table", f"{fields[0]} AS id", f"{nulls} AS nulls")
+        rows = spark.table(f"{database}.{bronze_name(*source)}")
+        return rows.selectExpr(f"'{bronze_name(*source)}' AS bronze_table", f"{fields[0]} AS id", f"{nulls} AS nulls")
 
-    every_table = control_rows(spark, [(name,) for name in NAMES.values()], text_layout("bronze_table"))
-    parts = [*map(row_facts, NAMES), bad_lines.select("bronze_table", F.lit(True).alias("is_bad")), every_table]
+    every_table = control_rows(spark, [(bronze_name(*source),) for source in zone.layouts], text_layout("bronze_table"))
+    flagged = bad_lines.select("bronze_table", F.lit(True).alias("is_bad"))
+    parts = [*map(row_facts, zone.layouts), flagged, every_table]
     facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return facts.groupBy("bronze_table").agg(
         F.count("nulls").alias("good_rows"),

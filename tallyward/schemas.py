@@ -1,5 +1,7 @@
 """Declared layouts of everything that comes from outside. No reader infers a schema."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import types as T
 
 from tallyward.hospitals import HOSPITAL_A, HOSPITAL_B, HOSPITALS
@@ -83,6 +85,7 @@ SOURCE_TABLES = {
 FULLY_EXTRACTED = frozenset({"departments", "providers"})
 
 # Each source table as its hospital delivers it, by hospital and table name.
+Layouts = Mapping[tuple[str, str], T.StructType]
 DELIVERED = {(hospital, table): schema for hospital in HOSPITALS for table, schema in SOURCE_TABLES.items()}
 DELIVERED[HOSPITAL_B.name, "patients"] = PATIENTS_OF_B
 PATIENT_TABLES = {HOSPITAL_A.name: "patients_a", HOSPITAL_B.name: "patients_b"}
@@ -125,3 +128,12 @@ LANDING_LINES = text_layout("file_path", "line_text")
 def id_column(table: str) -> str:
     """The column that identifies a record of a source table within its hospital."""
     return SOURCE_TABLES[table].names[0]
+
+
+def time_columns(schema: T.StructType) -> set[str]:
+    """The columns of a source table that can serve as its watermark."""
+    return {field.name for field in schema if is_epoch_ms(field) or field.dataType in (DATE, TIMESTAMP)}
+
+
+def is_epoch_ms(field: T.StructField) -> bool:
+    return field.name in EPOCH_MS_COLUMNS and field.dataType == LONG

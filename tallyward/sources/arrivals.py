@@ -1,12 +1,12 @@
 """Watching a folder for new files."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyward.storage.files import escape_pattern
+
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_FILES_PER_BATCH = 10_000
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -16,9 +16,10 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 def arriving_paths(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the `path` of each new file, for a reader that must see a file before it knows how to split it."""
-    return file_stream(spark).load(folder, "binaryFile", _FILE_COLUMNS).select("path")
+    files = file_stream(spark).option("maxFilesPerTrigger", _FILES_PER_BATCH)
+    return files.load(folder, "binaryFile", _FILE_COLUMNS).select("path")
 
 
 def paths_in(batch: DataFrame) -> list[str]:
     """A batch of `arriving_paths`, escaped so that a reader takes none of them for a pattern."""
-    return [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in batch.collect()]
+    return [escape_pattern(row.path) for row in batch.collect()]

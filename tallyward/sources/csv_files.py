@@ -7,6 +7,10 @@ from pyspark.sql.types import StructType
 from tallyward import schemas
 from tallyward.functions.keys import hospital_of_claim_file
 from tallyward.functions.text import empty_as_null
+from tallyward.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, layout
+from tallyward.sources.hidden_files import as_delivered, reveal
+from tallyward.storage.table import Table
+from tallyward.storage.warehouse import Warehouse
 
 # A file, a folder or a pattern, or a list of them.
 Paths = str | list[str]
@@ -14,6 +18,8 @@ Paths = str | list[str]
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # The header is checked against the schema, so that a file with its columns in another order fails the load.
 _READ_OPTIONS = DIALECT | {"header": "true", "enforceSchema": "false"}
+_SUFFIX = ".csv"
+_FILE_VERSION = layout(file_path=TEXT, file_size=LONG, file_modification_time=TIMESTAMP)
 
 
 def text_fields(schema: StructType) -> list[Column]:
@@ -21,26 +27,55 @@ def text_fields(schema: StructType) -> list[Column]:
 
 
 def _with_file_name(rows: DataFrame, schema: StructType) -> DataFrame:
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    file_name = F.expr(as_delivered("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
     return rows.select(*text_fields(schema), file_name.alias("file_name"))
 
 
-def _files_with_quoted_line_breaks(spark: SparkSession, path: Paths) -> list[str]:
-    leaves_quote_open = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return spark.read.text(path).where(leaves_quote_open).select(F.collect_set("_metadata.file_path")).first()[0]
+def reveal_csv_files(spark: SparkSession, path: str) -> None:
+    """Let Spark see all CSV files in the folders that `path` names, or whose files it names as `*.csv`."""
+    folder, _, name = path.rpartition("/")
+    if name.startswith(("_", ".")) and name.lower().endswith(_SUFFIX):
+        raise ValueError(f"Spark reads no file named like {name}; name its folder instead")
+    reveal(spark, folder if name.lower() == f"*{_SUFFIX}" else path, _SUFFIX)
+    if name == "*":
+        reveal(spark, folder, _SUFFIX)
 
 
-def read_csv(spark: SparkSession, path: Paths, schema: StructType, multiline: bool | None = None) -> DataFrame:
+def _files_with_quoted_line_breaks(spark: SparkSession, path: Paths, warehouse: Warehouse | None) -> list[str]:
+    """A warehouse remembers the answer for each version of a file, so that only new ones are scanned."""
+    leaves_quote_open = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+    lines = spark.read.text(path).select("value", *(f"_metadata.{name}" for name in _FILE_VERSION.names))
+    if warehouse is None:
+        return lines.where(leaves_quote_open).select(F.collect_set("file_path")).first()[0]
+
+    scanned = warehouse.open(Table, "control/csv_files", layout(_FILE_VERSION, spans_lines=BOOLEAN))
+    if not scanned.is_unwritten():
+        listed = spark.read.load(path, "binaryFile").select("_metadata.*")
+        new = listed.join(scanned.read(), _FILE_VERSION.names, "left_anti").select(F.collect_set("file_path"))
+        lines = lines.where(F.col("file_path").isin(new.first()[0]))
+    scanned.append(lines.groupBy(*_FILE_VERSION.names).agg(F.bool_or(leaves_quote_open).alias("spans_lines")))
+    return scanned.read().where("spans_lines").select(F.collect_set("file_path")).first()[0]
+
+
+def read_csv(
+    spark: SparkSession,
+    path: Paths,
+    schema: StructType,
+    multiline: bool | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """The rows of the files, each with its `file_name`.
 
-    Spark can share a large file among tasks only if no field of it spans lines. Unless `multiline`
-    says so for all files, a quick scan finds the ones that have to be read whole.
+    Spark can share a large file among tasks only if no field of it spans lines. Unless `multiline` says so for
+    all files, a quick scan finds the ones that have to be read whole. With a `warehouse` no file is scanned twice.
     """
+    if isinstance(path, str):
+        reveal_csv_files(spark, path)
 
     def rows(spanning: bool) -> DataFrame:
         return spark.read.csv(path, schema, multiLine=spanning, **_READ_OPTIONS)
 
-    whole_files = _files_with_quoted_line_breaks(spark, path) if multiline is None else []
+    whole_files = _files_with_quoted_line_breaks(spark, path, warehouse) if multiline is None else []
     if not whole_files:
         return _with_file_name(rows(bool(multiline)), schema)
     is_whole = F.col("_metadata.file_path").isin(whole_files)
@@ -48,6 +83,7 @@ def read_csv(spark: SparkSession, path: Paths, schema: StructType, multiline: bo
     return _with_file_name(whole, schema).union(_with_file_name(shared, schema))
 
 
-def read_claim_files(spark: SparkSession, path: Paths) -> DataFrame:
+def read_claim_files(spark: SparkSession, path: Paths, warehouse: Warehouse | None = None) -> DataFrame:
     """The rows of claim files, with the `file_name` and the `datasource` that it stands for."""
-    return read_csv(spark, path, schemas.CLAIMS).withColumn("datasource", hospital_of_claim_file(F.col("file_name")))
+    rows = read_csv(spark, path, schemas.CLAIMS, warehouse=warehouse)
+    return rows.withColumn("datasource", hospital_of_claim_file(F.col("file_name")))

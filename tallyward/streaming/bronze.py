@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward import schemas
-from tallyward.bronze.hospital_tables import NAMES
+from tallyward.bronze.hospital_tables import bronze_name
 from tallyward.parallel import concurrently
 from tallyward.schemas import BOOLEAN, TEXT, layout
+from tallyward.sources.hidden_files import keep_revealing
 from tallyward.sources.landing import LandingZone
 from tallyward.storage.warehouse import Warehouse
 from tallyward.streaming.job import stream_writer
@@ -30,10 +31,11 @@ class BronzeStreams:
 
         def start_one(source: tuple[str, str]) -> StreamingQuery:
             lines = zone.arriving_lines(*source).withColumn("_line", F.expr("IF(_is_bad, _line, NULL)"))
-            writer = stream_writer(lines, self.warehouse, f"bronze/{NAMES[source]}", interval)
-            return writer.partitionBy("_is_bad").start(self._folder(source), "parquet")
+            writer = stream_writer(lines, self.warehouse, f"bronze/{bronze_name(*source)}", interval)
+            query = writer.partitionBy("_is_bad").start(self._folder(source), "parquet")
+            return keep_revealing(query, partial(zone.readable_folder, *source)) if interval else query
 
-        return concurrently(zone.spark, [partial(start_one, source) for source in NAMES])
+        return concurrently(zone.spark, [partial(start_one, source) for source in schemas.DELIVERED])
 
     def catch_up(self, landing_root: str) -> DataFrame:
         """Take in all files that have arrived since the last stop, and return the result."""
@@ -50,17 +52,18 @@ class BronzeStreams:
     def read(self) -> DataFrame:
         """How many good rows and bad lines were stored from each file."""
         lines = (
-            self._lines(source).selectExpr("_file_path AS file_path", f"'{name}' AS bronze_table", "_is_bad")
-            for source, name in NAMES.items()
+            self._lines(source).select("_file_path", F.lit(bronze_name(*source)), "_is_bad")
+            for source in schemas.DELIVERED
         )
         return (
             reduce(DataFrame.union, lines)
+            .toDF("file_path", "bronze_table", "_is_bad")
             .groupBy("file_path", "bronze_table")
             .agg(F.count_if(~F.col("_is_bad")).alias("good_rows"), F.count_if("_is_bad").alias("bad_lines"))
         )
 
     def _folder(self, source: tuple[str, str]) -> str:
-        return self.warehouse.path(f"bronze/{NAMES[source]}")
+        return self.warehouse.path(f"bronze/{bronze_name(*source)}")
 
     def _lines(self, source: tuple[str, str]) -> DataFrame:
         schema = layout(schemas.DELIVERED[source], _file_path=TEXT, _line=TEXT, _is_bad=BOOLEAN)

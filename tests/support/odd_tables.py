@@ -119,7 +119,7 @@ def _hospital_tables(make: _Maker, hospital: str, digit: str) -> dict[str, list[
 
 def _claims(make: _Maker) -> list[dict]:
     delivered = []
-    for name in ("hospital1_{}.csv", "old hospital1 +50%_{}.csv", "Hospital1_{}.CSV", "hospital2_{}.csv"):
+    for name in (".hospital1_{}.csv", "old hospital1 +50%_{}.csv", "Hospital1_{}.CSV", "_hospital2_{}.csv"):
         claims = make.extracts(
             [*_ids("C", 50), None], rows.claim, 0.3,
             **dict.fromkeys(schemas.CLAIM_DATES, _DATE_TEXTS * 4 + _BAD_DATE_TEXTS),
@@ -133,7 +133,7 @@ def _claims(make: _Maker) -> list[dict]:
 
 def _landing_lines(make: _Maker) -> list[dict]:
     makers = dict(transactions=rows.transaction, patients=rows.patient, providers=rows.provider, beds=rows.patient)
-    names = ["t_02012026.json", "t_retry.json", "a b+%41.2026.json", "t_03012026.json.tmp", "old/t_01012026.json"]
+    names = ["t_02012026.json", "_retry.json", ".a b+%41.2026.json", "t_03012026.json.tmp", "old/t_01012026.json"]
     lines = []
     for hospital in (A, B, "hospital_c"):
         for table, row in makers.items():

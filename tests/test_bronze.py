@@ -5,11 +5,12 @@ import pytest
 from tallyward import schemas
 from tallyward.bronze import csv_tables
 from tallyward.bronze.hospital_tables import expose_landing
+from tallyward.ingestion.archive import Archive
 from tallyward.sources.csv_files import read_csv
 from tallyward.sources.landing import LandingZone
 from tallyward.storage.files import unique_name
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rows import A, B, claim, cpt_code, write_csv, write_lines
+from tests.support.rows import A, B, claim, cpt_code, utc, write_csv, write_lines
 
 ONE_LINE_TEXTS = ["007", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", '\\"', "#comment", "é😀", "null"]
 
@@ -57,10 +58,36 @@ def test_procedure_codes_are_replaced_as_a_whole(warehouse, tmp_path):
     assert rows_of(warehouse.read(csv_tables.CPT_CODES), "cpt_codes") == [("00100",)]
 
 
-def test_a_landing_file_that_spark_hides_is_pointed_out(spark, root, caplog):
-    write_lines(root / "landing/hospital_a/providers/_late.json", "{}")
-    LandingZone(spark, str(root)).lines(A, "providers")
-    assert "_late.json" in caplog.text
+def test_landing_files_that_spark_would_hide_are_read_and_archived_under_their_own_names(spark, warehouse, root):
+    folder, zone = "landing/hospital_a/providers", LandingZone(spark, str(root))
+    write_lines(root / folder / "_retry.json", "{}", "{}")
+    assert rows_of(zone.lines(A, "providers"), "_file_path") == [(f"{folder}/_retry.json",)] * 2
+
+    write_lines(root / folder / ".x.json", "{}")
+    archive, archived = Archive(zone, warehouse), "landing/hospital_a/archive/providers/unknown/unknown/unknown"
+    archive.clear([(A, "providers")], utc("2026-01-01"))
+    assert rows_of(archive.moved_files(utc("2026-01-01"))) == [
+        (f"{folder}/{name}", f"{archived}/20260101_070000/{name}", lines)
+        for name, lines in ((".x.json", 1), ("_retry.json", 2))
+    ]
+
+
+def test_claim_files_that_spark_would_hide_are_loaded(spark, warehouse, tmp_path):
+    for name in ("_hospital1.csv", ".other.CSV", "plain.csv"):
+        write_csv(tmp_path / "claims" / name, schemas.CLAIMS, [claim(name)])
+    (tmp_path / "claims/_SUCCESS").touch()
+    loaded = csv_tables.load_claims(warehouse, str(tmp_path / "claims"))
+    assert rows_of(loaded, "claimid", "_source_system") == [(".other.CSV", B), ("_hospital1.csv", A), ("plain.csv", B)]
+    assert read_csv(spark, str(tmp_path / "claims"), schemas.CLAIMS).where("file_name = claimid").count() == 3
+
+
+def test_a_claim_file_is_scanned_for_line_breaks_only_when_it_is_new_or_changed(warehouse, tmp_path):
+    write_csv(tmp_path / "claims/old.csv", schemas.CLAIMS, [claim("C1", copay="two\nlines")])
+    for copay in ("1", "now\nthree\nlines"):
+        write_csv(tmp_path / "claims/changed.csv", schemas.CLAIMS, [claim("C2", copay=copay)])
+        loaded = csv_tables.load_claims(warehouse, str(tmp_path / "claims"))
+    assert rows_of(loaded, "claimid", "copay") == [("C1", "two\nlines"), ("C2", "now\nthree\nlines")]
+    assert warehouse.read("control/csv_files").count() == 3
 
 
 def test_hospital_tables_follow_their_folders(spark, warehouse, root):
