@@ -61,5 +61,8 @@ class RegistryAlertStream(StreamJob):
             latest = first_per_key(entries, ["npi"], F.desc("lookup_date"))
             self._last_known.upsert(latest, take_latest("lookup_date"), step)
 
+    def tables(self) -> list[Table]:
+        return [self._last_known, self._alerts]
+
     def read(self) -> DataFrame:
         return self._alerts.read()

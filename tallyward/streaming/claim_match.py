@@ -12,8 +12,8 @@ from tallyward.functions.text import strict_date
 from tallyward.quality.rules import is_quarantined
 from tallyward.schemas import DATE, TEXT, layout, text_layout
 from tallyward.sources.raw import RawStreams
-from tallyward.storage.keyed import CohortTable
-from tallyward.storage.table import Step
+from tallyward.storage.keyed import RevisedTable
+from tallyward.storage.table import Step, Table
 from tallyward.storage.warehouse import Warehouse
 from tallyward.streaming.job import StreamJob
 
@@ -49,7 +49,7 @@ class ClaimMatchStream(StreamJob):
     def __init__(self, warehouse: Warehouse, report_date: date = REPORT_DATE):
         super().__init__(warehouse)
         self._report_date = report_date
-        self._matches = warehouse.open(CohortTable, "streams/claim_matches", _MATCHES, keys=_KEY)
+        self._matches = warehouse.open(RevisedTable, "streams/claim_matches", _MATCHES, keys=_KEY)
 
     def source(self, inbox: str) -> DataFrame:
         streams = RawStreams(self.warehouse.spark, inbox)
@@ -66,6 +66,9 @@ class ClaimMatchStream(StreamJob):
         matched = arrived.withColumn("match", _best_in_time(F.col("delivery"), F.col("filings")))
         self._matches.upsert(matched, _combine, step)
 
+    def tables(self) -> list[Table]:
+        return [self._matches]
+
     def read(self) -> DataFrame:
         encounters = self._matches.read().where("delivery.encounter_date IS NOT NULL")
         matched = encounters.select("datasource", "encounterid", "delivery.encounter_date", "match.*")

@@ -8,8 +8,8 @@ from tallyward.operators.skew import Key, lookup, measure_keys
 from tallyward.schemas import BOOLEAN, DATE, LONG, layout, text_layout
 from tallyward.sources.raw import RawStreams
 from tallyward.sources.records import PATIENT_KEY, first_deliveries
-from tallyward.storage.keyed import FactTable, CohortTable
-from tallyward.storage.table import Step
+from tallyward.storage.keyed import FactTable, RevisedTable
+from tallyward.storage.table import Step, Table
 from tallyward.storage.warehouse import Warehouse
 from tallyward.storage.workspace import materialized
 from tallyward.streaming.job import StreamJob
@@ -51,27 +51,47 @@ def episodes_of(encounters: DataFrame, patient_day: Key = _PATIENT_DAY) -> DataF
 
 
 class EpisodeStream(StreamJob):
-    """Cuts the episodes of the patients in each batch anew, so a late encounter can merge two of them."""
+    """Cuts anew the episodes that lie within reach of a batch's encounters, so a late one can merge two of them."""
 
     name = "care_episodes"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        keys = ["encounterid", "datasource"]
-        self._encounters = warehouse.open(FactTable, "streams/episode_encounters", _ENCOUNTERS, keys=keys)
-        self._episodes = warehouse.open(CohortTable, "streams/care_episodes", _EPISODES, keys=PATIENT_KEY)
+        arrangement = {"keys": ["encounterid", "datasource"], "sort_by": ["encounter_date"]}
+        self._encounters = warehouse.open(FactTable, "streams/episode_encounters", _ENCOUNTERS, **arrangement)
+        self._episodes = warehouse.open(RevisedTable, "streams/care_episodes", _EPISODES, keys=PATIENT_KEY)
 
     def source(self, inbox: str) -> DataFrame:
         return RawStreams(self.warehouse.spark, inbox).extracts("encounters")
 
     def take_in(self, batch: DataFrame, step: Step) -> None:
         first = first_deliveries(batch, "encounters").withColumn("encounter_date", epoch_ms_date("encounterdate"))
-        touched = self._encounters.add_new(first, step).where("NOT _is_quarantined").select(*PATIENT_KEY).distinct()
-        stored = self._encounters.read().where("NOT _is_quarantined")
-        patient, patient_day = measure_keys(stored, PATIENT_KEY, _PATIENT_DAY)
-        theirs = lookup(stored, touched, patient, spread_by=["encounterid"], how="left_semi")
-        with materialized(episodes_of(theirs, patient_day)) as episodes:
-            self._episodes.replace_groups(episodes, step)
+        new = self._encounters.add_new(first, step).where("NOT _is_quarantined")
+        if self._episodes.is_unwritten():
+            self._episodes.append(episodes_of(new), step)
+        elif not self._episodes.holds(step):
+            days = F.min("encounter_date").alias("first_day"), F.max("encounter_date").alias("last_day")
+            known = new.groupBy(*PATIENT_KEY).agg(*days).join(self._episodes.matching(new), PATIENT_KEY, "left")
+            gap = F.greatest(F.datediff("episode_start", "last_day"), F.datediff("first_day", "episode_end"))
+            with materialized(known.withColumn("is_near", gap <= MAX_GAP_DAYS)) as episodes:
+                untouched = episodes.where("NOT is_near").select(*_EPISODES.names)
+                self._episodes.revise(untouched.unionByName(self._recut(episodes)), PATIENT_KEY, step)
+
+    def _recut(self, episodes: DataFrame) -> DataFrame:
+        """The episodes in the days that each patient's new encounters and the stored episodes near them span."""
+        spans = episodes.groupBy(*PATIENT_KEY).agg(
+            F.expr("min(least(first_day, IF(is_near, episode_start, NULL))) AS since"),
+            F.expr("max(greatest(last_day, IF(is_near, episode_end, NULL))) AS through"),
+        )
+        # Encounters are stored by date, so this filter skips the pages of all earlier ones.
+        is_recent = F.col("encounter_date") >= spans.agg(F.min("since")).first()[0]
+        recent = self._encounters.read().where(is_recent & ~F.col("_is_quarantined"))
+        patient, patient_day = measure_keys(recent, PATIENT_KEY, _PATIENT_DAY)
+        theirs = lookup(recent, spans, patient, spread_by=["encounterid"], how="inner")
+        return episodes_of(theirs.where("encounter_date BETWEEN since AND through"), patient_day)
+
+    def tables(self) -> list[Table]:
+        return [self._encounters, self._episodes]
 
     def read(self) -> DataFrame:
         return self._episodes.read()

@@ -10,9 +10,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyward.storage.table import Step
+from tallyward.storage.table import Step, Table
 from tallyward.storage.warehouse import Warehouse
 
+BATCHES_PER_COMPACTION = 16
+
 
 def stream_writer(rows: DataFrame, warehouse: Warehouse, name: str, interval: str | None) -> DataStreamWriter:
     """A writer that resumes where `name` stopped. Without an `interval` it ends once it has caught up."""
@@ -40,6 +42,10 @@ class StreamJob(ABC):
     def take_in(self, batch: DataFrame, step: Step) -> None:
         """Apply one micro-batch."""
 
+    @abstractmethod
+    def tables(self) -> list[Table]:
+        """The tables that the job writes. They are compacted every few batches."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The result so far."""
@@ -57,3 +63,6 @@ class StreamJob(ABC):
         # Numbers start anew with a new checkpoint, so they count only together with its id.
         checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.take_in(batch, Step(f"{self.name}/{checkpoint_id}", number))
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in self.tables():
+                table.compact()

@@ -10,7 +10,7 @@ from tallyward.parallel import concurrently
 from tallyward.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, layout
 from tallyward.sources.raw import RawStreams
 from tallyward.sources.records import first_deliveries
-from tallyward.storage.keyed import FactTable, CohortTable
+from tallyward.storage.keyed import FactTable, RevisedTable
 from tallyward.storage.table import Step, Table
 from tallyward.storage.warehouse import Warehouse
 from tallyward.streaming.job import StreamJob
@@ -37,7 +37,7 @@ class DailyRevenueStream(StreamJob):
         self._max_delay_days = max_delay_days
         judged, keys = layout(_CHARGES, _is_quarantined=BOOLEAN), ["transactionid", "datasource"]
         self._seen = warehouse.open(FactTable, "streams/revenue_transactions", judged, keys=keys)
-        self._totals = warehouse.open(CohortTable, "streams/daily_revenue", layout(_DAY, _SUMS), keys=_DAY.names)
+        self._totals = warehouse.open(RevisedTable, "streams/daily_revenue", layout(_DAY, _SUMS), keys=_DAY.names)
         self.late_transactions = warehouse.open(Table, "quarantine/late_transactions", _CHARGES)
 
     def source(self, inbox: str) -> DataFrame:
@@ -63,5 +63,8 @@ class DailyRevenueStream(StreamJob):
         ]
         concurrently(self.warehouse.spark, writes)
 
+    def tables(self) -> list[Table]:
+        return [self._seen, self._totals, self.late_transactions]
+
     def read(self) -> DataFrame:
         return self._totals.read().withColumns({name: F.round(name, 2) for name in ("total_billed", "total_revenue")})

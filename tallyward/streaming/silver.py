@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyward import schemas
 from tallyward.functions.dates import utc_date
@@ -12,10 +13,11 @@ from tallyward.parallel import concurrently
 from tallyward.schemas import DATE, TEXT, layout, text_layout
 from tallyward.silver import loads, tables
 from tallyward.sources.arrivals import arriving_paths, paths_in
-from tallyward.sources.csv_files import read_claim_files
+from tallyward.sources.csv_files import read_claim_files, reveal_csv_files
+from tallyward.sources.hidden_files import keep_revealing
 from tallyward.sources.raw import RawStreams
 from tallyward.sources.records import CLAIM_KEY
-from tallyward.storage.keyed import CohortTable
+from tallyward.storage.keyed import RevisedTable
 from tallyward.storage.table import Step, Table
 from tallyward.storage.warehouse import Warehouse
 from tallyward.streaming.job import StreamJob
@@ -37,8 +39,11 @@ class TransactionStream(StreamJob):
     def take_in(self, batch: DataFrame, step: Step) -> None:
         loads.append_transactions(self.warehouse, loads.as_delivered(batch), step)
 
+    def tables(self) -> list[Table]:
+        return [tables.transactions(self.warehouse)]
+
     def read(self) -> DataFrame:
-        return tables.read_silver(self.warehouse, "transactions").select(
+        return tables.transactions(self.warehouse).read().select(
             "_source_system", "transaction_id", "patient_id", "provider_id", "claim_id",
             "service_date", "amount", "paid_amount",
             utc_date("_silver_updated_at").alias("load_date"),
@@ -57,8 +62,11 @@ class PatientStream(StreamJob):
     def take_in(self, batch: DataFrame, step: Step) -> None:
         loads.track_patients(self.warehouse, loads.as_delivered(batch), step)
 
+    def tables(self) -> list[Table]:
+        return [tables.patients(self.warehouse)]
+
     def read(self) -> DataFrame:
-        return tables.read_silver(self.warehouse, "patients").selectExpr(
+        return tables.patients(self.warehouse).read().selectExpr(
             "_source_system AS datasource", "src_patient_id AS patient_id",
             "effective_from", "effective_to", "is_current", "_row_hash", "last_name", "address",
         )
@@ -75,12 +83,17 @@ class ClaimStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._states = warehouse.open(CohortTable, "streams/claim_states", _CLAIM_STATES, keys=CLAIM_KEY)
+        self._states = warehouse.open(RevisedTable, "streams/claim_states", _CLAIM_STATES, keys=CLAIM_KEY)
         self.rows_without_id = warehouse.open(Table, "quarantine/claims_without_id", _CLAIM_ROWS)
 
     def source(self, inbox: str) -> DataFrame:
+        reveal_csv_files(self.warehouse.spark, inbox)
         return arriving_paths(self.warehouse.spark, inbox)
 
+    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
+        query = super().start(inbox, interval)
+        return keep_revealing(query, partial(reveal_csv_files, self.warehouse.spark, inbox)) if interval else query
+
     def take_in(self, batch: DataFrame, step: Step) -> None:
         if not (paths := paths_in(batch)):
             return
@@ -93,6 +106,9 @@ class ClaimStream(StreamJob):
         ]
         concurrently(self.warehouse.spark, writes)
 
+    def tables(self) -> list[Table]:
+        return [self._states, self.rows_without_id]
+
     def read(self) -> DataFrame:
         return self._states.read().select(
             "datasource",

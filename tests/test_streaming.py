@@ -96,6 +96,15 @@ def test_a_late_encounter_merges_two_episodes(interrupted):
     ]
 
 
+def test_many_small_batches_leave_few_folders_and_the_same_rows(warehouse, inbox, monkeypatch):
+    monkeypatch.setattr("tallyward.streaming.job.BATCHES_PER_COMPACTION", 2)
+    for days in (0, 40, 20, 10):
+        visit = encounter(f"E{days}", encounterdate=ms("2025-01-01", days))
+        episodes = EpisodeStream(warehouse).catch_up(rows.deliver(inbox, encounters=[visit]))
+    assert rows_of(episodes, "episode_start", "encounter_count") == [(day("2025-01-01"), 3), (day("2025-02-10"), 1)]
+    assert [len(table.read().inputFiles()) for table in EpisodeStream(warehouse).tables()] == [1, 1]
+
+
 def test_alerts_compare_with_the_last_answer_that_found_the_number(interrupted):
     first = [response(asked="2025-07-01"), response(asked="2025-07-02"), response(asked="2025-07-03", http_status=None)]
     renamed = response(asked="2025-07-04", response_body=rows.registry_body(last_name=None, first_name="Ana"))
@@ -112,8 +121,8 @@ def test_an_old_claim_row_never_overwrites_a_newer_one(warehouse, inbox):
     older = [claim("C1"), claim("C1", modifieddate="someday"), claim("C2", claimstatus="Denied"), claim("")]
     rows.write_csv(inbox / "hospital1 [newer]{1,2}%.csv", schemas.CLAIMS, newer)
     ClaimStream(warehouse).catch_up(str(inbox))
-    rows.write_csv(inbox / "hospital1_older.csv", schemas.CLAIMS, older)
-    os.utime(inbox / "hospital1_older.csv", (0, 86_400))
+    rows.write_csv(inbox / "_hospital1_older.csv", schemas.CLAIMS, older)
+    os.utime(inbox / "_hospital1_older.csv", (0, 86_400))
     with stopped_before_publishing("claim_states/commits"):
         ClaimStream(warehouse).catch_up(str(inbox))
 
@@ -125,11 +134,11 @@ def test_an_old_claim_row_never_overwrites_a_newer_one(warehouse, inbox):
 
 def test_each_landing_file_reaches_bronze_once(warehouse, inbox):
     streams, folder = BronzeStreams(warehouse), "landing/hospital_b/providers"
-    for name in ("first.json", "second.json"):
+    for name in ("_first.json", "second.json"):
         rows.write_lines(inbox / folder / name, '{"npi": 7}', "", "made-up broken line")
         rows.write_lines(inbox / folder / f"{name}.tmp", '{"npi": 8}')
         report = streams.catch_up(str(inbox))
-    assert rows_of(report) == [(f"{folder}/{name}.json", "hb_providers", 1, 1) for name in ("first", "second")]
+    assert rows_of(report) == [(f"{folder}/{name}.json", "hb_providers", 1, 1) for name in ("_first", "second")]
     assert rows_of(streams.table(B, "providers"), "npi") == [(7,), (7,)]
     assert set(rows_of(streams.bad_lines(B, "providers"), "_line")) == {("made-up broken line",)}
     assert streams.table(A, "patients").isEmpty()
