@@ -12,17 +12,12 @@ from tallyward.sources.raw import RawTables
 from tallyward.sources.records import PATIENT_KEY, accepted_encounters
 from tallyward.storage.workspace import materialize, materialize_counting
 
-# What one patient adds to the link between two providers. A patient with more visits than usual
-# adds less to each link, so that a placeholder id which every provider uses doesn't tie them all together.
-_FULL_WEIGHT = 1000
-_USUAL_VISITS = 20
-
 
 def successive_visits(encounters: DataFrame, patient: Key = PATIENT_KEY) -> DataFrame:
-    """Each encounter with the `previous_provider` that its patient saw, and the patient's number of `visits`."""
+    """Each encounter with the `previous_provider` that its patient saw."""
     visits = encounters.select(*PATIENT_KEY, "encounter_date", "encounterid", "providerid")
-    previous, totals = {"previous_provider": F.col("providerid")}, {"visits": F.lit(1)}
-    return scan_groups(visits, patient, ["encounter_date", "encounterid"], previous=previous, totals=totals)
+    previous = {"previous_provider": F.col("providerid")}
+    return scan_groups(visits, patient, ["encounter_date", "encounterid"], previous=previous)
 
 
 def referral_ranks(visits: DataFrame) -> DataFrame:
@@ -35,25 +30,19 @@ def referral_ranks(visits: DataFrame) -> DataFrame:
     return ranks.toDF("datasource", "providerid", "incoming_count", "score")
 
 
-def sharing_communities(visits: DataFrame) -> DataFrame:
+def sharing_communities(visits: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each provider with its community, named after the least provider id in it.
 
     Two providers are linked by the patients who went from one straight to the other. A provider
-    who shares no patient forms a community of one.
+    who shares no patient forms a community of one. A greater `resolution` gives smaller communities.
     """
-    weight = F.least(F.lit(_FULL_WEIGHT), F.floor(_FULL_WEIGHT * _USUAL_VISITS / F.col("visits")))
-    steps = materialize(
-        visits.select(*PATIENT_KEY, "previous_provider", "providerid", weight.alias("weight"))
-        .distinct()
-        .groupBy("datasource", "previous_provider", "providerid")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    handovers = steps.where("previous_provider != providerid AND weight > 0")
+    pairs = visits.groupBy("datasource", "previous_provider", "providerid")
+    steps = materialize(pairs.agg(F.count_distinct("patientid").alias("weight")))
+    handovers = steps.where("previous_provider != providerid")
     links = handovers.select(record_id("previous_provider"), record_id("providerid"), "weight")
     providers = steps.select("datasource", "providerid", record_id("providerid").alias("node")).distinct()
-    members, provider_count = materialize_counting(
-        providers.join(communities(links), "node", "left").withColumn("community", F.coalesce("community", "node"))
-    )
+    grouped = providers.join(communities(links, resolution), "node", "left")
+    members, provider_count = materialize_counting(grouped.withColumn("community", F.coalesce("community", "node")))
     groups = members.groupBy("community").agg(
         F.min("providerid").alias("community_id"), F.count("*").alias("community_size")
     )
@@ -71,6 +60,6 @@ def provider_referral_rank(spark: SparkSession, raw_folder: str) -> DataFrame:
     return referral_ranks(_read_visits(spark, raw_folder))
 
 
-def provider_communities(spark: SparkSession, raw_folder: str) -> DataFrame:
+def provider_communities(spark: SparkSession, raw_folder: str, resolution: float = 1.0) -> DataFrame:
     """Find the groups of providers who mostly share their patients with one another."""
-    return sharing_communities(_read_visits(spark, raw_folder))
+    return sharing_communities(_read_visits(spark, raw_folder), resolution)

@@ -6,9 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.operators.ordered import scan_groups
 from tallyward.storage.files import Files
 from tallyward.storage.warehouse import Warehouse
 
@@ -16,7 +17,6 @@ from tallyward.storage.warehouse import Warehouse
 _FEATURE_SLOTS = 2**14
 # How strongly weights are drawn to zero, in rows of evidence. It keeps rare categories near the average.
 _PRIOR_STRENGTH = 4.0
-_SCORE_DECIMALS = 4
 
 
 def fit(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
@@ -35,14 +35,13 @@ def predict(model: PipelineModel, rows: DataFrame, score: str) -> DataFrame:
 
 
 def quality(scored: DataFrame, score: str) -> DataFrame:
-    """One row with the area under the ROC curve and the calibration, from a histogram of the scores."""
-    histogram = scored.groupBy(F.round(score, _SCORE_DECIMALS).alias("step")).agg(
+    """One row with the area under the ROC curve and the calibration."""
+    histogram = scored.groupBy(F.col(score).alias("step")).agg(
         F.count_if(F.col("label") == 1).cast("double").alias("yes"),
         F.count_if(F.col("label") == 0).cast("double").alias("no"),
     )
-    # The histogram has 10,001 rows at most.
-    outranked = F.sum("no").over(Window.partitionBy(F.lit(0)).orderBy("step")) - F.col("no") / 2
-    return histogram.withColumn("outranked", outranked).selectExpr(
+    ranked = scan_groups(histogram.withColumn("all", F.lit(0)), ["all"], ["step"], running={"no_so_far": F.col("no")})
+    return ranked.withColumn("outranked", F.col("no_so_far") - F.col("no") / 2).selectExpr(
         "bigint(zeroifnull(sum(yes + no))) AS held_out_rows",
         "try_divide(sum(yes * outranked), sum(yes) * sum(no)) AS area_under_roc",
         "sum(yes) / sum(yes + no) AS mean_label",

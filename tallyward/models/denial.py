@@ -13,13 +13,13 @@ from tallyward.storage.workspace import materialize
 
 MODEL = "models/claim_denial"
 
-# Only what is known when a claim is filed. Beyond a quarter of a year, further delay makes no difference.
+# Only what is known when a claim is filed.
 _FEATURES = {
     "payor": "payorid",
     "payor_type": "payortype",
     "log_amount": "log1p(greatest(claimamount, 0))",
     "lacks_amount": "claimamount IS NULL",
-    "months_to_file": "least(greatest(datediff(claimdate, servicedate), 0), 90) / 30",
+    "log_months_to_file": "log1p(greatest(datediff(claimdate, servicedate), 0) / 30)",
 }
 
 

@@ -8,7 +8,7 @@ are sums over daily counts, of which the calendar bounds how many a series has.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.defaults import CUTOVER
@@ -21,8 +21,10 @@ _WEEK = 7
 _YEAR = 52 * _WEEK
 # A day's weight in the level halves every four weeks.
 _DECAY = 0.5 ** (1 / 28)
-# A day counts at most this many times a busy one, so that a bulk entry under one date is not projected forward.
-_SPIKE = 3
+# The level has shifted if each of the last two weeks lies this many standard deviations to the same side of it.
+_SHIFT_DEVIATIONS = 3
+# Beyond the chance of single visits, a week's count varies by about this share.
+_WEEKLY_VARIATION = 0.1
 # A pattern counts half once it rests on this many encounters.
 _WEEKDAY_EVIDENCE, _SEASON_EVIDENCE = 500, 200
 
@@ -38,20 +40,28 @@ def _total_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("encounters")).otherwise(0))
 
 
+def _present_level() -> Column:
+    """The slowly moving level, or the mean of the last two weeks where both show that it no longer holds.
+
+    So the forecast follows a lasting shift at once, and drops a bulk entry under one date after two usual weeks.
+    """
+    level = _level(0)
+    weeks = [_total_where(F.col("age").between(first, first + _WEEK - 1)) for first in (1, 1 + _WEEK)]
+    usual = level * _WEEK
+    margin = _SHIFT_DEVIATIONS * F.sqrt(usual + 1 + (_WEEKLY_VARIATION * usual) ** 2)
+    has_shifted = (F.least(*weeks) > usual + margin) | (F.greatest(*weeks) < usual - margin)
+    return F.when(has_shifted & (F.max("age") >= 2 * _WEEK), sum(weeks) / (2 * _WEEK)).otherwise(level)
+
+
 def forecast(daily: DataFrame, origin: date, horizon_days: int) -> DataFrame:
     """The `forecast_count` of each series for the days from `origin` on, from its `encounters` per `day` before."""
-    busy_day = F.percentile("encounters", 0.9).over(Window.partitionBy(*_SERIES))
-    history = (
-        daily.withColumn("age", F.datediff(F.lit(origin), "day"))
-        .where("age > 0")
-        .withColumn("encounters", F.least("encounters", busy_day * _SPIKE))
-    )
+    history = daily.withColumn("age", F.datediff(F.lit(origin), "day")).where("age > 0")
     by_weekday = F.array(*(_total_where(F.weekday("day") == weekday) for weekday in range(_WEEK)))
     a_year_ago = _total_where(F.col("age").between(_YEAR - horizon_days + 1, _YEAR))
     season = (a_year_ago + _SEASON_EVIDENCE) / (_level(_YEAR) * horizon_days + _SEASON_EVIDENCE)
 
     departments = history.groupBy(*_SERIES).agg(
-        _level(0).alias("level"), by_weekday.alias("own"), F.sum("encounters").alias("own_total")
+        _present_level().alias("level"), by_weekday.alias("own"), F.sum("encounters").alias("own_total")
     )
     hospitals = history.groupBy("datasource").agg(
         F.when(F.max("age") >= _YEAR + horizon_days, season).otherwise(1.0).alias("season"),

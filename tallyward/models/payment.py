@@ -2,9 +2,9 @@
 
 A payor pays a contracted share of a charge or next to nothing, so the mean share fits hardly any
 charge and the median is the better guess. The model is a table of median shares: per payor and
-kind of charge, with coarser groups to fall back on for what was seldom or never seen. Medians
-pass over the refusals, so their sum runs high: to value many charges at once, scale it by the
-`total_paid` over the `total_expected` of the quality report.
+kind of charge, each drawn towards that of the next coarser group the fewer payments it rests on.
+Medians pass over the refusals, so their sum runs high. The model therefore also holds the factor
+that makes the training charges add up to their payments, and `expected_value` is scaled by it.
 """
 
 from datetime import date
@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.operators.ordered import exact_median
 from tallyward.operators.skew import lookup, measure_keys
 from tallyward.sources.raw import split_at
 from tallyward.sources.records import read_transactions
@@ -20,38 +21,47 @@ from tallyward.storage.workspace import materialize
 
 MODEL = "models/expected_payment"
 
-# From the most specific group to the most general.
-_GROUPS = (("payorid", "amounttype"), ("payorid",), ("lineofbusiness",))
+# From the most general group to the most specific.
+_GROUPS = (("lineofbusiness",), ("payorid",), ("payorid", "amounttype"))
 _TRAITS = ("payorid", "amounttype", "lineofbusiness")
-_MIN_PAYMENTS = 15
-# Shares are counted in half percents, which bounds what the median has to hold.
-_STEPS = 200
+# The coarser group's share counts like this many payments.
+_PRIOR_PAYMENTS = 1
 
 
 def fit(payments: DataFrame) -> DataFrame:
-    """The median paid `share` of each group with enough payments. The row without any trait is that of all."""
-    step = F.rint(F.least(F.greatest(F.col("paidamount") / F.col("amount"), F.lit(0)), F.lit(1)) * _STEPS)
-    histogram = payments.groupBy(*_TRAITS, step.alias("step")).agg(F.count("*").alias("charges"))
-    groups = histogram.groupingSets([*map(list, _GROUPS), []], *_TRAITS).agg(
-        F.sum("charges").alias("payments"), (F.percentile("step", 0.5, F.col("charges")) / _STEPS).alias("share")
+    """Each group's `payments` and median paid `share`, and the `calibration`. The row without traits is that of all."""
+    share = F.least(F.greatest(F.col("paidamount") / F.col("amount"), F.lit(0.0)), F.lit(1.0)).alias("share")
+    groups = (
+        F.struct(*(F.when(F.lit(trait in group), F.col(trait)).alias(trait) for trait in _TRAITS))
+        for group in [(), *_GROUPS]
     )
-    return groups.where((F.col("payments") >= _MIN_PAYMENTS) | F.coalesce(*_TRAITS).isNull())
+    shares = payments.select(F.explode(F.array(*groups)).alias("group"), share)
+    counts = shares.groupBy("group").agg(F.count("*").alias("payments"))
+    medians = counts.join(exact_median(shares, ["group"], "share"), "group")
+    model = materialize(medians.selectExpr("group.*", "payments", "median AS share", "1D AS calibration"))
+    (factor,) = predict(model, payments).selectExpr("try_divide(sum(paidamount), sum(expected_paid))").first()
+    return model if factor is None else model.withColumn("calibration", F.lit(factor))
 
 
-def _shares_by(model: DataFrame, group: tuple[str, ...]) -> DataFrame:
-    of_group = " AND ".join(f"{trait} IS {'NOT NULL' if trait in group else 'NULL'}" for trait in _TRAITS)
-    return model.where(of_group).select(*group, "share")
+def _rows_of(model: DataFrame, group: tuple[str, ...]) -> DataFrame:
+    return model.where(" AND ".join(f"{trait} IS {'NOT NULL' if trait in group else 'NULL'}" for trait in _TRAITS))
 
 
 def predict(model: DataFrame, charges: DataFrame) -> DataFrame:
-    """Add `expected_paid`. A model that has seen no payment at all expects the full amount."""
-    overall = _shares_by(model, ()).first()
-    priced, shares = charges, [f"share_{level}" for level in range(len(_GROUPS))]
-    for share, key in zip(shares, measure_keys(charges, *_GROUPS), strict=True):
-        known = _shares_by(model, key.columns).withColumnRenamed("share", share)
-        priced = lookup(priced, known, key, spread_by=["transactionid"])
-    expected = F.col("amount") * F.coalesce(*shares, F.lit(overall.share if overall else 1.0))
-    return priced.select(*charges.columns, expected.alias("expected_paid"))
+    """Add `expected_paid`, the best guess for one charge, and `expected_value`, which is right in total.
+
+    A model that has seen no payment at all expects the full amount.
+    """
+    overall = _rows_of(model, ()).first() or {"share": 1.0, "calibration": 1.0}
+    priced = charges.withColumn("guess", F.lit(overall["share"]))
+    shrunk = F.expr(f"coalesce(share + (guess - share) * {_PRIOR_PAYMENTS} / (payments + {_PRIOR_PAYMENTS}), guess)")
+    for key in measure_keys(charges, *_GROUPS):
+        known = _rows_of(model, key.columns).select(*key.columns, "payments", "share")
+        looked_up = lookup(priced, known, key, spread_by=["transactionid"])
+        priced = looked_up.select(*charges.columns, shrunk.alias("guess"))
+    expected = F.col("amount") * F.col("guess")
+    values = {"expected_paid": expected, "expected_value": expected * overall["calibration"]}
+    return priced.withColumns(values).drop("guess")
 
 
 def quality(scores: DataFrame) -> DataFrame:
@@ -60,6 +70,7 @@ def quality(scores: DataFrame) -> DataFrame:
         "count(*) AS held_out_rows",
         "avg(abs(expected_paid - paid_amount)) AS mean_absolute_error",
         "sum(expected_paid) AS total_expected",
+        "sum(expected_value) AS total_value",
         "sum(paid_amount) AS total_paid",
     )
 
@@ -74,8 +85,8 @@ def expected_payment_model(
     past, later = split_at(charges, train_before, "service_date")
     model = warehouse.replace(f"{MODEL}/model", fit(past.where("paidamount IS NOT NULL")))
     predicted = predict(model, later).selectExpr(
-        "datasource", "transactionid", "amount", "paidamount AS paid_amount", "expected_paid"
+        "datasource", "transactionid", "amount", "paidamount AS paid_amount", "expected_paid", "expected_value"
     )
     scores = warehouse.replace(f"{MODEL}/scores", predicted)
     warehouse.replace(f"{MODEL}/quality", quality(scores))
-    return scores
+    return scores.drop("expected_value")

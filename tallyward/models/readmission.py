@@ -18,8 +18,8 @@ MODEL = "models/readmission_risk"
 
 _FEATURES = ["log_visits", "log_admissions", "is_readmission", "decades_of_age", "lacks_age"]
 _YEAR = 365
-# An age above this comes from a placeholder date of birth.
-_OLDEST_AGE = 115
+# The hospitals enter this where they don't know the date of birth.
+_UNKNOWN_BIRTH = date(1900, 1, 1)
 
 
 def admission_examples(encounters: DataFrame, patients: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def admission_examples(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     for details, key in zip((history, births), keys, strict=True):
         admissions = lookup(admissions, details, key, spread_by=["encounterid"])
     years = F.datediff("encounter_date", "born") / _YEAR
-    age = F.when(years.between(0, _OLDEST_AGE), years)
+    age = F.when((F.col("born") > _UNKNOWN_BIRTH) & (years >= 0), years)
     aged = admissions.withColumns({"decades_of_age": age / 10, "lacks_age": age.isNull().cast("int")})
     return aged.select("datasource", "encounterid", "encounter_date", "label", *_FEATURES)
 

@@ -1,43 +1,52 @@
-"""Communities of a weighted graph by the Louvain method (Blondel et al., 2008), with all nodes moving at once.
+"""Communities of a weighted graph by the Louvain method (Blondel et al., 2008), with many nodes moving at once.
 
-It seeks groups with more weight inside than their members' degrees would give by chance. In a large
-graph chance gives next to nothing, so plain modularity merges unrelated groups and lets a node that
-is linked to everyone swallow half the graph. Chance is therefore reckoned as if the graph had a fixed
-number of nodes, which makes the size of the communities independent of the size of the graph.
+It seeks groups with more weight inside than their members' degrees would give by chance. That excess, as a share of
+all weight, is the modularity. Nodes move for as long as it rises; then the groups move as wholes, and so on.
 """
 
-from collections.abc import Sequence
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.components import both_ways, follow, relabel
-from tallyward.operators.dedup import first_per_key
 from tallyward.operators.skew import MeasuredKey, lookup, measured
 from tallyward.storage.workspace import materialize, materialize_counting, materialize_measuring
 
 
-def communities(links: DataFrame, horizon: int = 64, passes_per_level: Sequence[int] = (4, 3)) -> DataFrame:
+class _Graph(NamedTuple):
+    edges: DataFrame
+    size: int
+    hubs: MeasuredKey
+    total_weight: int
+    resolution: float
+
+
+class _Wishes(NamedTuple):
+    """Each node's `label` and the `option` it would rather have, how many differ, and the labels' modularity."""
+
+    nodes: DataFrame
+    movers: int
+    modularity: float
+
+
+def communities(links: DataFrame, resolution: float = 1.0, tolerance: float = 1e-3) -> DataFrame:
     """Label each node of the undirected (node, neighbour, weight) links with its `community`.
 
-    `horizon` is the number of nodes that chance is reckoned among; a greater one gives larger communities.
-    On the first level single nodes move; on each further one, the communities of the level before.
+    A greater `resolution` gives smaller communities. The search ends once modularity rises by less than `tolerance`.
     Whole-number weights add up exactly, which makes the result independent of the order of rows.
     """
     edges, size = materialize_counting(_merged(both_ways(links.toDF("node", "neighbour", "weight"))))
-    weight_in_horizon = F.least(F.sum("degree"), F.avg("degree") * horizon)
-    members, total_weight = materialize_measuring(_each_alone(edges), weight_in_horizon)
-    labels = None
-    for level, passes in enumerate(passes_per_level, start=1):
-        hubs = measured(edges, ["node"], size)
-        for _ in range(passes):
-            members = materialize(_move(edges, members, hubs, size, total_weight))
-        found = members.select("node", "label")
-        labels = found if labels is None else follow(labels, found, size)
-        if level < len(passes_per_level):
-            edges = materialize(_merged(relabel(edges, found, hubs)))
-            members = materialize(_each_alone(edges))
-    return labels.toDF("node", "community")
+    labels, first_size = None, size
+    while True:
+        alone, total_weight = materialize_measuring(_each_alone(edges), F.sum("degree"))
+        graph = _Graph(edges, size, measured(edges, ["node"], size), total_weight or 1, resolution)
+        found, gain = _settle(graph, alone, tolerance)
+        labels = found if labels is None else materialize(follow(labels, found, first_size))
+        if gain <= tolerance:
+            return labels.toDF("node", "community")
+        edges, size = materialize_counting(_merged(relabel(edges, found, graph.hubs)))
 
 
 def _each_alone(edges: DataFrame) -> DataFrame:
@@ -48,22 +57,49 @@ def _merged(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
 
 
-def _move(edges: DataFrame, members: DataFrame, hubs: MeasuredKey, size: int, total_weight: float) -> DataFrame:
-    """Put each node into the community, its own or a neighbour's, where it adds most to modularity."""
+def _settle(graph: _Graph, members: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """Move nodes until modularity stops rising, and return their labels and by how much it rose.
+
+    Moves that are good alone can be bad together. Such a pass is taken back and tried with half as many nodes.
+    """
+    start = best = _wishes(graph, members)
+    one_in = 1
+    for attempt in count():
+        if best.movers < one_in:
+            break
+        moved = f"IF(pmod(xxhash64({attempt}, node), {one_in}) = 0, option, label) AS label"
+        trial = _wishes(graph, best.nodes.selectExpr("node", "degree", moved))
+        if (gain := round(trial.modularity - best.modularity, 12)) <= 0:
+            one_in *= 2
+            continue
+        best = trial
+        if gain * one_in <= tolerance:
+            break
+    return best.nodes.select("node", "label"), best.modularity - start.modularity
+
+
+def _wishes(graph: _Graph, members: DataFrame) -> _Wishes:
+    """Find each node the community, its own or a neighbour's, where it adds most to modularity."""
     volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-    placed = lookup(members, volumes, measured(members, ["label"], size), spread_by=["node"], how="inner")
+    placed = lookup(members, volumes, measured(members, ["label"], graph.size), spread_by=["node"], how="inner")
     offered = placed.selectExpr("node AS neighbour", "label AS option", "volume AS option_volume")
-    outward = edges.where("node != neighbour")
+    outward = graph.edges.where("node != neighbour")
     ties = (
-        lookup(outward, offered, hubs.under("neighbour"), spread_by=["node"], how="inner")
+        lookup(outward, offered, graph.hubs.under("neighbour"), spread_by=["node"], how="inner")
         .select("node", "option", "option_volume", "weight")
         .union(placed.select("node", "label", "volume", F.lit(0)))
         .groupBy("node", "option", "option_volume")
         .agg(F.sum("weight").alias("tie"))
     )
-    gain = F.col("tie") - F.col("degree") * (F.expr("option_volume - IF(option = label, degree, 0)") / total_weight)
-    options = lookup(ties, placed, hubs, spread_by=["option"], how="inner").withColumn("gain", gain)
-    best = first_per_key(options, ["node"], F.desc("gain"), F.desc("option"))
+    by_chance = F.expr("option_volume - IF(option = label, degree, 0)") / graph.total_weight * F.col("degree")
+    options = lookup(ties, placed, graph.hubs, spread_by=["option"], how="inner")
     # Two lone nodes would swap places for ever, so a lone node joins only what outweighs it.
-    may_move = "volume > degree OR option_volume > volume OR (option_volume = volume AND option > label)"
-    return best.selectExpr("node", "degree", f"IF({may_move}, option, label) AS label")
+    may_move = F.expr("volume > degree OR option_volume > volume OR (option_volume = volume AND option > label)")
+    gain, stays = F.col("tie") - graph.resolution * by_chance, F.col("option") == F.col("label")
+    choice = F.struct(gain, stays, "option", F.when(may_move, F.col("option")).otherwise(F.col("label")).alias("wish"))
+    wishes = options.groupBy("node", "degree", "label").agg(
+        F.max(choice)["wish"].alias("option"), F.max(F.when(stays, gain)).alias("own_gain")
+    )
+    # Weight within a single node counts the same under all labels, and is left out.
+    modularity = F.zeroifnull(F.sum("own_gain")) / graph.total_weight
+    return _Wishes(*materialize_measuring(wishes, F.count_if(~stays), modularity))

@@ -1,12 +1,14 @@
+from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
 import pytest
 
-from tallyward.analytics.referrals import provider_communities
+from tallyward.analytics.referrals import provider_communities, successive_visits
 from tallyward.operators.components import connected_components
 from tallyward.operators.page_rank import page_rank
+from tallyward.sources.records import read_encounters
 from tests.support.brute_force import connected_sets, members_by_label
 from tests.support.compare import rows_of
 from tests.support.rows import A, B, encounter, frame, ms, write_raw
@@ -50,9 +52,21 @@ def test_communities_follow_the_practices_despite_referrals_a_hub_and_a_placehol
     ]
     odd = [visits[0], encounter("X", providerid=None), encounter("E0-0", providerid="P00", datasource=B)]
 
-    found = rows_of(provider_communities(skewed_spark, write_raw(tmp_path, encounters=visits + odd)))
+    found = rows_of(provider_communities(skewed_spark, write_raw(tmp_path, encounters=visits + odd), resolution=5))
 
     groups = members_by_label((name, community) for hospital, name, community, _ in found if hospital == A)
     assert groups == set(map(frozenset, [*practices, ["HUB"], ["ALONE"]]))
     assert {(min(group), len(group)) for group in groups} == {row[2:] for row in found if row[0] == A}
     assert (B, "P00", "P00", 1) in found
+
+
+def test_communities_reach_a_high_modularity_on_all_handovers(spark, sample_tables):
+    folder = str(sample_tables / "sf0.1")
+    group = {row[:2]: (row[0], row[2]) for row in rows_of(provider_communities(spark, folder))}
+    handovers = successive_visits(read_encounters(spark, folder)).where("previous_provider != providerid")
+    steps = rows_of(handovers, "datasource", "previous_provider", "providerid")
+    ends = [(group[hospital, one], group[hospital, other]) for hospital, one, other in steps]
+
+    inside = sum(one == other for one, other in ends) / len(ends)
+    by_chance = sum((degree / 2 / len(ends)) ** 2 for degree in Counter(end for pair in ends for end in pair).values())
+    assert inside - by_chance > 0.5

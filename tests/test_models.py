@@ -11,14 +11,14 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tallyward.models import denial, payment, readmission, segments
-from tallyward.models.forecast import department_volume_forecast
+from tallyward.models.forecast import department_volume_forecast, forecast
 from tallyward.sources.raw import RawTables
 from tallyward.sources.records import read_claims, read_encounters
 from tallyward.sql_definitions import expand
 from tests.support.brute_force import area_under_roc, members_by_label
 from tests.support.compare import rows_of, sql_rows
 from tests.support.odd_tables import odd_tables
-from tests.support.rows import claim, day, encounter, ms, patient, transaction, write_raw
+from tests.support.rows import claim, day, encounter, frame, ms, patient, transaction, write_raw
 
 DECIDED_CLAIMS = """
     WITH decided AS (
@@ -60,7 +60,7 @@ def test_the_denial_model_beats_the_payors_past_denial_rates(spark, folder, ware
     assert fmean(scores) == pytest.approx(fmean(labels), abs=0.02)
 
     reported = warehouse.read(f"{denial.MODEL}/quality").first()
-    assert reported.area_under_roc == pytest.approx(area_under_roc(labels, scores), abs=1e-3)
+    assert reported.area_under_roc == pytest.approx(area_under_roc(labels, scores))
     assert set(rows_of(scored.drop("label"))) < set(rows_of(denial.score_claims(warehouse, read_claims(spark, folder))))
 
 
@@ -120,10 +120,12 @@ def test_the_payment_model_beats_the_overall_paid_share(spark, folder, warehouse
     amount, actual, expected = np.array(rows_of(scored.dropna(), "amount", "paid_amount", "expected_paid")).T
     error = np.abs(expected - actual).mean()
     assert error < 0.75 * np.abs(amount * share - actual).mean()
-    assert warehouse.read(f"{payment.MODEL}/quality").first().mean_absolute_error == pytest.approx(error)
+    reported = warehouse.read(f"{payment.MODEL}/quality").first()
+    assert reported.mean_absolute_error == pytest.approx(error)
+    assert reported.total_value == pytest.approx(reported.total_paid, rel=0.05)
 
 
-def test_the_payment_model_falls_back_on_coarser_groups(skewed_spark, tmp_path):
+def test_the_payment_model_leans_on_coarser_groups_the_fewer_payments_a_group_has(skewed_spark, tmp_path):
     def paid(count, paidamount, **traits):
         return [transaction(f"{paidamount}-{number}", paidamount=paidamount, **traits) for number in range(count)]
 
@@ -133,7 +135,11 @@ def test_the_payment_model_falls_back_on_coarser_groups(skewed_spark, tmp_path):
     traits = [{}, new_kind, new_payor, new_payor | {"lineofbusiness": "new"}, {"amount": 0.0}, {"deptid": None}]
     later = [transaction(f"T{number}", "2025-08-01", **changes) for number, changes in enumerate(traits)]
     scored = payment.expected_payment_model(skewed_spark, write_raw(tmp_path, billing_transactions=past + later * 2))
-    assert rows_of(scored, "transactionid", "expected_paid") == [("T0", 100), ("T1", 60), ("T2", 30), ("T3", 0)]
+    # The medians are 0 overall, 30 in the line of business, 60 for the payor and 100 for its kind of charge.
+    line = (75 * 30 + 0) / 76
+    payor = (35 * 60 + line) / 36
+    expected = {"T0": (15 * 100 + payor) / 16, "T1": payor, "T2": line, "T3": 0}
+    assert dict(rows_of(scored, "transactionid", "expected_paid")) == pytest.approx(expected)
 
 
 def test_segments_are_tighter_than_cutting_by_billing(spark, sample_tables, warehouse):
@@ -197,3 +203,13 @@ def test_the_forecast_continues_a_steady_series_and_ignores_the_future(spark, tm
     found = rows_of(department_volume_forecast(spark, write_raw(tmp_path, encounters=series)))
     assert len(found) == 3 * 28 and all(0 <= row[4] < 3 for row in found)
     assert [row[4] for row in found if row[1] == "steady"] == pytest.approx([2] * 28, rel=0.1)
+
+
+def test_the_forecast_follows_a_lasting_shift_but_not_a_bulk_entry(spark):
+    def series(department, count_at):
+        return [("hospital_a", department, day("2025-10-01") - timedelta(age), count_at(age)) for age in range(1, 301)]
+
+    rows = series("grown", lambda age: 60 if age <= 21 else 2) + series("bulk", lambda age: 900 if age == 20 else 10)
+    daily = frame(spark, "datasource string, departmentid string, day date, encounters long", rows)
+    means = forecast(daily, day("2025-10-01"), 28).groupBy("departmentid").avg("forecast_count")
+    assert dict(rows_of(means)) == pytest.approx({"grown": 60, "bulk": 10})
