@@ -22,13 +22,19 @@ def _outputs(warehouse: Warehouse, run_date: date) -> RegistryOutputs:
     return RegistryOutputs(warehouse.spark, warehouse.path("landing"), run_date)
 
 
+def _providers_on(raw: RawTables, day: date | None) -> DataFrame:
+    """Each hospital's last providers extract on or before a day; without a day, its newest."""
+    extracts = raw.extracts("providers")
+    return newest_extract(extracts.where(F.col("load_date") <= day) if day else extracts)
+
+
 def registry_snapshot(
     spark: SparkSession, raw_folder: str, warehouse_folder: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Store what the registry says about every provider number in use."""
     raw = RawTables(spark, raw_folder)
     outputs = _outputs(Warehouse.at(spark, warehouse_folder), run_date or _run_dates(raw, 1)[0])
-    return outputs.write_snapshot(raw.current("providers"), answers_on(raw.registry_responses(), outputs.run_date))
+    return outputs.write_snapshot(_providers_on(raw, run_date), answers_on(raw.registry_responses(), outputs.run_date))
 
 
 def provider_validation(
@@ -37,7 +43,7 @@ def provider_validation(
     """Classify each provider as valid, differently named or not found, and store the day's three outputs."""
     raw = RawTables(spark, raw_folder)
     outputs = _outputs(Warehouse.at(spark, warehouse_folder), run_date or _run_dates(raw, 1)[0])
-    return outputs.write_all(raw.current("providers"), answers_on(raw.registry_responses(), outputs.run_date))
+    return outputs.write_all(_providers_on(raw, run_date), answers_on(raw.registry_responses(), outputs.run_date))
 
 
 def change_detection(spark: SparkSession, raw_folder: str, warehouse_folder: str | None = None) -> DataFrame:
@@ -45,8 +51,8 @@ def change_detection(spark: SparkSession, raw_folder: str, warehouse_folder: str
     raw, warehouse = RawTables(spark, raw_folder), Warehouse.at(spark, warehouse_folder)
 
     def snapshot_of(day: date) -> DataFrame:
-        providers = newest_extract(raw.extracts("providers").where(F.col("load_date") <= day))
-        return _outputs(warehouse, day).write_snapshot(providers, answers_on(raw.registry_responses(), day))
+        answers = answers_on(raw.registry_responses(), day)
+        return _outputs(warehouse, day).write_snapshot(_providers_on(raw, day), answers)
 
     days = _run_dates(raw, 2)
     snapshots = concurrently(spark, [partial(snapshot_of, day) for day in days])

@@ -5,7 +5,9 @@ from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyward.operators.dedup import first_per_key
 from tallyward.registry.responses import answers_on, latest_answers
 from tallyward.registry.validation import provider_numbers
 from tallyward.schemas import REGISTRY_RESPONSES
@@ -22,16 +24,16 @@ class Registry(Protocol):
 
 @dataclass(frozen=True)
 class LiveRegistry:
-    """Asks the service once per number and day, and keeps every raw answer in the warehouse."""
+    """Asks the service about each number that has no answer of the day yet, and keeps every attempt."""
 
     warehouse: Warehouse
     service: RegistryService = RegistryService()
 
     def answers(self, providers: DataFrame, day: date) -> DataFrame:
         kept = self.warehouse.open(Table, "registry/responses", REGISTRY_RESPONSES, partition_by=["lookup_date"])
-        unasked = provider_numbers(providers).join(answers_on(kept.read(), day), "npi", "left_anti")
-        kept.append(self.service.ask(unasked, day))
-        return answers_on(kept.read(), day)
+        answered = answers_on(kept.read(), day).where("http_status IS NOT NULL")
+        kept.append(self.service.ask(provider_numbers(providers).join(answered, "npi", "left_anti"), day))
+        return first_per_key(answers_on(kept.read(), day), ["npi"], F.isnull("http_status"), F.desc("fetched_at"))
 
 
 @dataclass(frozen=True)

@@ -50,7 +50,12 @@ def test_the_master_keeps_good_data_through_failures_and_old_batches(spark, raw,
     assert rows_of(master.read(), "npi_last_name", "registry_date", "is_stale") == [("ROWE", day("2025-08-01"), True)]
 
 
-def test_the_service_is_asked_once_per_number_and_day(spark, warehouse, tmp_path):
+def test_a_past_day_is_checked_with_the_providers_of_that_day(spark, tmp_path):
+    raw = write_raw(tmp_path, providers=[provider("H1-left"), provider("H1-joined", "2025-08-01")])
+    assert [row[0] for row in rows_of(provider_validation(spark, raw, run_date=day("2025-07-01")))] == ["H1-left"]
+
+
+def test_the_service_is_asked_until_a_number_has_its_answer_of_the_day(spark, warehouse, tmp_path):
     requests = str(tmp_path / "requests")
 
     def transport(url, timeout):
@@ -66,7 +71,7 @@ def test_the_service_is_asked_once_per_number_and_day(spark, warehouse, tmp_path
 
     kept = rows_of(answers, "npi", "http_status", "response_body")
     assert kept == [(1, 200, "answer to test:1"), (2, None, None), (3, 200, "answer to test:3")]
-    assert sorted(Path(requests).read_text().splitlines()) == ["test:1 10", "test:2 10", "test:3 10"]
+    assert sorted(Path(requests).read_text().splitlines()) == ["test:1 10", "test:2 10", "test:2 10", "test:3 10"]
 
 
 def test_an_error_status_is_an_answer_too(monkeypatch):
