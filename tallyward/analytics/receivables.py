@@ -35,9 +35,10 @@ def aging(extracts: DataFrame, day: date) -> DataFrame:
     )
 
 
-def roll_forward(extracts: DataFrame) -> DataFrame:
+def roll_forward(extracts: DataFrame, day: date) -> DataFrame:
     """Each payor's balance from month to month: billed in the month of service, settled in the month of payment.
 
+    Every month from a payor's first has a row, through that of `day` or of its last posting if that is later.
     A payment without a date counts in the month of service. `days_outstanding` says how many days
     of the last three months' billing the closing balance amounts to.
     """
@@ -47,12 +48,22 @@ def roll_forward(extracts: DataFrame) -> DataFrame:
     postings = known.withColumns({"served": served, "settled": settled}).selectExpr(
         "datasource", "payorid", "stack(2, served, amount, 0D, settled, 0D, paidamount) AS (month, billed, paid)"
     )
-    monthly = (
+    posted = (
         postings.where("paid IS NOT NULL")
         .groupBy("datasource", "payorid", "month")
         .agg(*(F.round(F.sum(name), 2).alias(name) for name in ("billed", "paid")))
     )
     so_far = Window.partitionBy("datasource", "payorid").orderBy(month_number("month"))
+    # Each month with postings is followed by the quiet months before the next one.
+    through = F.coalesce(F.add_months(F.lead("month").over(so_far), -1), F.greatest("month", F.lit(day)))
+    monthly = (
+        posted.withColumn("quiet", month_number(through) - month_number("month"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "quiet")))
+        .selectExpr(
+            "datasource", "payorid", "add_months(month, offset) AS month",
+            "IF(offset = 0, billed, 0) AS billed", "IF(offset = 0, paid, 0) AS paid",
+        )
+    )
     change = F.col("billed") - F.col("paid")
     closing = F.round(F.sum(change).over(so_far), 2)
     billed_in_quarter = F.round(F.sum("billed").over(so_far.rangeBetween(-2, 0)), 2)
@@ -83,9 +94,9 @@ def receivables_aging(spark: SparkSession, raw_folder: str, day: date = REPORT_D
     return aging(RawTables(spark, raw_folder).extracts("transactions"), day)
 
 
-def receivables_roll_forward(spark: SparkSession, raw_folder: str) -> DataFrame:
+def receivables_roll_forward(spark: SparkSession, raw_folder: str, day: date = REPORT_DATE) -> DataFrame:
     """Follow each payor's outstanding balance from month to month, with its days outstanding."""
-    return roll_forward(RawTables(spark, raw_folder).extracts("transactions"))
+    return roll_forward(RawTables(spark, raw_folder).extracts("transactions"), day)
 
 
 def patient_running_balance(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -8,10 +8,22 @@ postings (datasource, payorid, posted, charge, payment) AS (
     UNION ALL
     SELECT datasource, payorid, coalesce(paiddate, servicedate), 0, paidamount FROM known WHERE paidamount IS NOT NULL
 ),
+calendar (datasource, payorid, month) AS (
+    SELECT datasource, payorid, unnest(generate_series(
+        date_trunc('month', epoch_ms(min(posted))),
+        greatest(epoch_ms(max(posted)), TIMESTAMP '2025-12-31'),
+        INTERVAL 1 MONTH
+    ))
+    FROM postings GROUP BY datasource, payorid
+),
 monthly AS (
-    SELECT datasource, payorid, date_trunc('month', epoch_ms(posted)) AS month,
-        round(sum(charge), 2) AS billed, round(sum(payment), 2) AS paid
-    FROM postings GROUP BY ALL
+    SELECT datasource, payorid, month, round(sum(charge), 2) AS billed, round(sum(payment), 2) AS paid
+    FROM (
+        SELECT datasource, payorid, date_trunc('month', epoch_ms(posted)) AS month, charge, payment FROM postings
+        UNION ALL
+        SELECT *, 0, 0 FROM calendar
+    )
+    GROUP BY ALL
 )
 SELECT datasource, payorid, strftime(month, '%Y-%m') AS report_month,
     round(sum(billed - paid) OVER so_far - (billed - paid), 2) AS opening_balance, billed, paid,
