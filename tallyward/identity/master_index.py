@@ -5,6 +5,7 @@ birth. The graph that is searched has the identifiers as its nodes and the recor
 any number of records that share an identifier add one node and no pairs.
 """
 
+import secrets
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,17 +31,18 @@ def _usable_number(column: str, length: int) -> Column:
 
 
 def _identifiers(patients: DataFrame) -> DataFrame:
-    """Each record's two identifiers as scrambled numbers, so that no working file shows a clear one.
+    """Each record's two identifiers as SHA-256 hashes, with a salt that is drawn for the run and never stored.
 
-    Both kinds are packed into one range of 64-bit numbers, on which this hash never collides.
+    So no working file gives a clear identifier away. The two kinds differ in sign, and thus never match each other.
     """
     day_of_birth = F.pmod(F.unix_date(epoch_ms_date("dob")), F.lit(_DAYS_IN_CALENDAR))
     numbers = {
         "by_ssn": -_usable_number("ssn", _SSN_DIGITS),
         "by_phone": _usable_number("phonenumber", _PHONE_DIGITS) * _DAYS_IN_CALENDAR + day_of_birth,
     }
-    scrambled = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in numbers)
-    return patients.withColumns(numbers).select(record_id("patientid").alias("record_id"), "datasource", *scrambled)
+    salt = F.lit(secrets.token_hex(16))
+    hashes = (F.sha2(F.concat(salt, F.col(name).cast("string")), 256).alias(name) for name in numbers)
+    return patients.withColumns(numbers).select(record_id("patientid").alias("record_id"), "datasource", *hashes)
 
 
 def master_index(patients: DataFrame) -> DataFrame:
