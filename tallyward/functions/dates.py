@@ -40,6 +40,11 @@ def midnight_utc(day: Column | str) -> Column:
     return F.timestamp_millis(midnight_ms(day))
 
 
+def utc_instant(wall_clock: str) -> Column:
+    """The instant at which UTC clocks show a timestamp without a zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), wall_clock))
+
+
 def utc_date(timestamp: Column | str) -> Column:
     return _date_of(F.unix_millis(timestamp))
 

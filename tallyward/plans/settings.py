@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 
 from tallyward.functions.dates import utc_day
 from tallyward.ingestion.control import read_control_table, standard_control_table
+from tallyward.ingestion.onboarding import declared_layouts
 from tallyward.plans.daily import DailyRun
 from tallyward.registry.lookups import LiveRegistry, RecordedRegistry
-from tallyward.sources.hospital_systems import Database, LiveDatabases, RecordedSystems
+from tallyward.sources.hospital_systems import Database, ExportedTables, LiveDatabases, RecordedSystems
 from tallyward.sources.landing import LandingZone
 from tallyward.sources.raw import RawTables
 from tallyward.sources.registry_service import RegistryService
@@ -28,20 +29,26 @@ def _database(entry: Mapping) -> Database:
 
 
 def configured_run(spark: SparkSession, settings_file: str, run_time: datetime) -> DailyRun:
-    """The run at `run_time`: against the live systems, or against the raw tables if the file names `replay_from`."""
-    settings = tomllib.loads(Path(settings_file).read_text(encoding="utf-8"))
-    warehouse = Warehouse.at(spark, settings["warehouse"])
-    zone = LandingZone(spark, settings.get("landing_root", warehouse.folder))
+    return run_with(spark, tomllib.loads(Path(settings_file).read_text(encoding="utf-8")), run_time)
+
+
+def run_with(spark: SparkSession, settings: Mapping, run_time: datetime) -> DailyRun:
+    """The run at `run_time`: against the live systems, or against the raw tables if `replay_from` names them."""
+    warehouse, layouts = Warehouse.at(spark, settings["warehouse"]), declared_layouts(settings.get("columns", {}))
+    zone = LandingZone(spark, settings.get("landing_root", warehouse.folder), layouts)
     if "replay_from" in settings:
         raw = RawTables(spark, settings["replay_from"], before=utc_day(run_time))
         systems, registry = RecordedSystems(raw), RecordedRegistry(raw)
     else:
-        systems = LiveDatabases(spark, {name: _database(entry) for name, entry in settings["databases"].items()})
+        databases = {name: _database(entry) for name, entry in settings.get("databases", {}).items()}
+        systems = LiveDatabases(spark, databases, layouts)
         registry = LiveRegistry(warehouse, RegistryService(**settings.get("registry", {})))
+    exports = settings.get("exports", {})
+    paths = {(hospital, table): path for hospital in exports for table, path in exports[hospital].items()}
     control_file = settings.get("control_file")
     return DailyRun(
         run_time=run_time,
-        systems=systems,
+        systems=ExportedTables(spark, paths, layouts, systems) if paths else systems,
         control=read_control_table(spark, control_file) if control_file else standard_control_table(spark),
         registry=registry,
         claims_folder=settings.get("claims_folder", zone.path("landing/claims")),
