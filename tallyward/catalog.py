@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyward.analytics import care, charges, claims, estimates, receivables, referrals, revenue
 from tallyward.gold import jobs as gold
-from tallyward.gold import refresh
+from tallyward.gold import reconcile, refresh
 from tallyward.identity import duplicates, masking, master_index
 from tallyward.ingestion import extract, monitoring
 from tallyward.models import denial, forecast, payment, readmission, segments
@@ -47,6 +47,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "gold_department_analytics": gold.department_analytics,
     "gold_financial_metrics": gold.financial_metrics,
     "mart_incremental_refresh": refresh.mart_incremental_refresh,
+    "mart_rebuild_and_reconcile": reconcile.mart_rebuild_and_reconcile,
     "npi_registry_snapshot": registry.registry_snapshot,
     "npi_provider_validation": registry.provider_validation,
     "npi_change_detection": registry.change_detection,
@@ -96,6 +97,20 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "department_volume_forecast": forecast.department_volume_forecast,
 }
 
+# These also take a warehouse in place of the raw tables, and then read its silver tables. The others need what
+# silver doesn't keep, such as every delivery of a record.
+WAREHOUSE_JOBS = frozenset(
+    {
+        "gold_provider_department_charge", "gold_patient_history", "gold_provider_performance",
+        "gold_department_analytics", "gold_financial_metrics", "mart_rebuild_and_reconcile", "silver_integrity_checks",
+        "financial_rollup", "late_arrival_restatement", "department_revenue_trend", "duplicate_charge_detection",
+        "provider_charge_outliers", "procedure_bundle_rules", "payor_scorecard", "claims_audit_sample",
+        "readmission_rate", "patient_cohort_retention", "approx_patient_volume_rollup", "approx_charge_percentiles",
+        "approx_frequent_diagnoses", "claim_denial_model", "expected_payment_model", "patient_segments",
+        "department_volume_forecast",
+    }
+)
+
 # Each takes a warehouse, and watches the folder that it is started on.
 STREAMS = {
     "bronze": BronzeStreams,

@@ -3,9 +3,14 @@
 from datetime import date, datetime, timezone
 
 # Jobs that keep state load the past in one run and what came since in a second.
-FIRST_RUN = datetime(2025, 10, 1, tzinfo=timezone.utc)
-SECOND_RUN = datetime(2026, 1, 1, tzinfo=timezone.utc)
-CUTOVER = FIRST_RUN.date()
+CUTOVER = date(2025, 10, 1)
 
 # The day that ages, recency and deadlines are measured against.
 REPORT_DATE = date(2025, 12, 31)
+
+
+def run_time_for(warehouse_folder: str | None, run_time: datetime | None) -> datetime:
+    """A kept warehouse tells a repeated run from a new one by its time, so there that has to be given."""
+    if warehouse_folder and run_time is None:
+        raise ValueError("a job that loads a kept warehouse needs a run_time")
+    return run_time or datetime.now(timezone.utc)

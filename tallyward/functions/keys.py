@@ -29,6 +29,20 @@ def patient_key(column: str) -> Column:
     )
 
 
+def source_id(column: str) -> Column:
+    """Undoes `global_key`."""
+    return F.substr(column, F.length(_per_hospital(lambda hospital: hospital.key_prefix)) + 1)
+
+
+def source_patient_id(column: str) -> Column:
+    """Undoes `patient_key`."""
+    return F.replace(
+        column,
+        _per_hospital(lambda hospital: hospital.key_prefix),
+        _per_hospital(lambda hospital: hospital.patient_prefix),
+    )
+
+
 def claim_patient_key(column: str) -> Column:
     """Like `patient_key`, but the id itself tells the hospital: insurers mix up whose patient it is."""
     key = patient = F.col(column)

@@ -1,14 +1,16 @@
-"""Building the marts from the stored silver tables, and each mart's whole way from the raw tables."""
+"""Building the marts from the stored silver tables, which they only read.
 
-from collections.abc import Callable
-from dataclasses import dataclass
+A job's `folder` is a warehouse, or holds raw tables from which it first fills the silver tables that are still absent.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.gold import marts
-from tallyward.silver.jobs import load_silver
+from tallyward.silver.jobs import warehouse_with
 from tallyward.silver.tables import read_silver
-from tallyward.sources.raw import RawTables
 from tallyward.storage.warehouse import Warehouse
 
 
@@ -16,56 +18,63 @@ from tallyward.storage.warehouse import Warehouse
 class Mart:
     compute: Callable[..., DataFrame]
     silver_tables: tuple[str, ...]
-    billed_column: str | None
+    billed_column: str | None = None
+    paid_column: str | None = None
+    arrangement: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
         return f"gold/{self.compute.__name__}"
 
+    @property
+    def job_name(self) -> str:
+        return self.name.replace("/", "_")
+
     def rebuild(self, warehouse: Warehouse) -> DataFrame:
         """Replace the mart as a whole by what the stored silver tables give, and return it."""
         inputs = {table: read_silver(warehouse, table) for table in self.silver_tables}
-        return warehouse.replace(self.name, self.compute(**inputs))
+        return warehouse.replace(self.name, self.compute(**inputs), **self.arrangement)
 
-    def from_raw(self, spark: SparkSession, raw_folder: str, warehouse_folder: str | None) -> DataFrame:
-        """Bring the silver tables that the mart needs up to date, then rebuild it."""
-        warehouse = Warehouse.at(spark, warehouse_folder)
-        load_silver(RawTables(spark, raw_folder), warehouse, self.silver_tables)
-        return self.rebuild(warehouse)
+    def run(self, spark: SparkSession, folder: str, warehouse_folder: str | None) -> DataFrame:
+        return self.rebuild(warehouse_with(spark, folder, warehouse_folder, self.silver_tables))
 
 
 PROVIDER_DEPARTMENT_CHARGE = Mart(
     marts.provider_department_charge, ("transactions", "providers", "departments"), "total_charge_amount"
 )
 PATIENT_HISTORY = Mart(
-    marts.patient_history, ("transactions", "patients", "encounters", "cpt_codes", "claims"), "transaction_amount"
+    marts.patient_history,
+    ("transactions", "patients", "encounters", "cpt_codes", "claims"),
+    "transaction_amount",
+    "paid_amount",
+    {"partition_by": ["_source_system"], "sort_by": ["service_date"]},
 )
 PROVIDER_PERFORMANCE = Mart(marts.provider_performance, ("transactions", "providers", "claims"), "total_billed_amount")
-DEPARTMENT_ANALYTICS = Mart(marts.department_analytics, ("transactions", "departments"), None)
-FINANCIAL_METRICS = Mart(marts.financial_metrics, ("transactions", "claims"), "total_billed")
+DEPARTMENT_ANALYTICS = Mart(marts.department_analytics, ("transactions", "departments"), paid_column="total_revenue")
+FINANCIAL_METRICS = Mart(marts.financial_metrics, ("transactions", "claims"), "total_billed", "total_revenue")
 MARTS = (PROVIDER_DEPARTMENT_CHARGE, PATIENT_HISTORY, PROVIDER_PERFORMANCE, DEPARTMENT_ANALYTICS, FINANCIAL_METRICS)
 
 
-def provider_department_charge(spark: SparkSession, raw_folder: str, warehouse_folder: str | None = None) -> DataFrame:
+def provider_department_charge(spark: SparkSession, folder: str, warehouse_folder: str | None = None) -> DataFrame:
     """Total the charges per provider and department."""
-    return PROVIDER_DEPARTMENT_CHARGE.from_raw(spark, raw_folder, warehouse_folder)
+    return PROVIDER_DEPARTMENT_CHARGE.run(spark, folder, warehouse_folder)
 
 
-def patient_history(spark: SparkSession, raw_folder: str, warehouse_folder: str | None = None) -> DataFrame:
+def patient_history(spark: SparkSession, folder: str, warehouse_folder: str | None = None) -> DataFrame:
     """Put every patient's visits, diagnoses, procedures, claims and payments into one wide table."""
-    return PATIENT_HISTORY.from_raw(spark, raw_folder, warehouse_folder)
+    return PATIENT_HISTORY.run(spark, folder, warehouse_folder)
 
 
-def provider_performance(spark: SparkSession, raw_folder: str, warehouse_folder: str | None = None) -> DataFrame:
+def provider_performance(spark: SparkSession, folder: str, warehouse_folder: str | None = None) -> DataFrame:
     """Report each provider's encounters, billing and claim success by month."""
-    return PROVIDER_PERFORMANCE.from_raw(spark, raw_folder, warehouse_folder)
+    return PROVIDER_PERFORMANCE.run(spark, folder, warehouse_folder)
 
 
-def department_analytics(spark: SparkSession, raw_folder: str, warehouse_folder: str | None = None) -> DataFrame:
+def department_analytics(spark: SparkSession, folder: str, warehouse_folder: str | None = None) -> DataFrame:
     """Report each department's patients, encounters and revenue by month."""
-    return DEPARTMENT_ANALYTICS.from_raw(spark, raw_folder, warehouse_folder)
+    return DEPARTMENT_ANALYTICS.run(spark, folder, warehouse_folder)
 
 
-def financial_metrics(spark: SparkSession, raw_folder: str, warehouse_folder: str | None = None) -> DataFrame:
+def financial_metrics(spark: SparkSession, folder: str, warehouse_folder: str | None = None) -> DataFrame:
     """Report revenue, billing, open balance and claim success by hospital, line of business and month."""
-    return FINANCIAL_METRICS.from_raw(spark, raw_folder, warehouse_folder)
+    return FINANCIAL_METRICS.run(spark, folder, warehouse_folder)

@@ -7,12 +7,12 @@ afterwards, so a provider or department with a third of all charges reaches a jo
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import month_label
 from tallyward.operators.dedup import first_per_key
-from tallyward.operators.skew import lookup, measure_keys
+from tallyward.operators.skew import MeasuredKey, lookup, measure_keys
 from tallyward.sources.records import APPROVED
 
 _SOURCE = "_source_system"
@@ -22,6 +22,7 @@ _PATIENT = ["patient_id", _SOURCE]
 _ENCOUNTER = ["encounter_id", _SOURCE]
 _CLAIM = ["claim_id", _SOURCE]
 _CLAIM_FIGURES = ["total_claims", "successful_claims", "claim_success_rate"]
+_MAX_BROADCAST_BYTES = 32 << 20
 
 
 def _sound(table: DataFrame) -> DataFrame:
@@ -51,19 +52,30 @@ def _department_names(departments: DataFrame) -> DataFrame:
     return _sound(departments).groupBy(*_DEPARTMENT).agg(F.min("dept_name").alias("dept_name"))
 
 
-def _with_claim_figures(totals: DataFrame, facts: DataFrame, claims: DataFrame, group: list[str]) -> DataFrame:
-    """Add how many known claims each group's facts were billed under, and how many of them succeeded."""
-    outcomes = _sound(claims).select(*_CLAIM, (F.col("claim_status") == APPROVED).alias("succeeded"))
-    (claim,) = measure_keys(facts, _CLAIM)
-    known = lookup(facts.select(*group, "claim_id").distinct(), outcomes, claim, spread_by=group, how="inner")
-    counts = known.groupBy(*group).agg(
-        F.count("*").alias("total_claims"), F.count_if("succeeded").alias("successful_claims")
+def _with_claim_figures(facts: DataFrame, claims: DataFrame, group: list[str], *totals: Column) -> DataFrame:
+    """Each group's `totals`, how many known claims its facts were billed under, and how many of them succeeded.
+
+    The facts are read once. The join brings a claim's lines together, so they collapse before the next shuffle.
+    """
+    outcomes = _sound(claims).select(*_CLAIM, F.col("claim_status").eqNullSafe(APPROVED).alias("succeeded"))
+    judged = lookup(facts, outcomes, _CLAIM, spread_by=["transaction_id"])
+    figures = judged.groupBy(*group).agg(
+        *totals,
+        F.count_distinct(F.when(F.isnotnull("succeeded"), F.col("claim_id"))).alias("total_claims"),
+        F.count_distinct(F.when(F.col("succeeded"), F.col("claim_id"))).alias("successful_claims"),
     )
-    return (
-        totals.join(counts, group, "left")
-        .fillna(0, ["total_claims", "successful_claims"])
-        .withColumn("claim_success_rate", F.try_divide("successful_claims", "total_claims") * 100)
+    return figures.withColumn("claim_success_rate", F.try_divide("successful_claims", "total_claims") * 100)
+
+
+def _with_procedures(facts: DataFrame, cpt_codes: DataFrame, code: MeasuredKey) -> DataFrame:
+    """The code list is broadcast if it is as small as it ought to be, and else joined like the other tables."""
+    procedures = _sound(cpt_codes).selectExpr(
+        "cpt_codes AS procedure_code", "procedure_code_category", "procedure_code_descriptions AS procedure_description"
     )
+    (size,) = procedures.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()
+    if size <= _MAX_BROADCAST_BYTES:
+        return facts.join(F.broadcast(procedures), "procedure_code", "left")
+    return lookup(facts, procedures, code, spread_by=["transaction_id"])
 
 
 def provider_department_charge(transactions: DataFrame, providers: DataFrame, departments: DataFrame) -> DataFrame:
@@ -91,20 +103,16 @@ def patient_history(
         "last_name AS patient_last_name",
         "concat(first_name, ' ', last_name) AS patient_full_name",
     )
-    procedures = _sound(cpt_codes).selectExpr(
-        "cpt_codes AS procedure_code", "procedure_code_category", "procedure_code_descriptions AS procedure_description"
-    )
     # The narrow sides come first, so that the long texts pass through as few shuffles as possible.
     dimensions = [
         _sound(claims).select(*_CLAIM, "claim_status", "claim_date", "claim_amount"),
         _sound(encounters).select(*_ENCOUNTER, "encounter_date", "encounter_type"),
         people,
-        procedures,
     ]
-    keys = measure_keys(facts, _CLAIM, _ENCOUNTER, _PATIENT, ["procedure_code"])
+    *keys, code = measure_keys(facts, _CLAIM, _ENCOUNTER, _PATIENT, ["procedure_code"])
     for dimension, key in zip(dimensions, keys, strict=True):
         facts = lookup(facts, dimension, key, spread_by=["transaction_id"])
-    return facts.select(
+    return _with_procedures(facts, cpt_codes, code).select(
         "patient_id", "ssn_hash", "date_of_birth", "patient_first_name", "patient_last_name", "patient_full_name",
         "phone_number", "gender", "address",
         "encounter_id", "encounter_date", "encounter_type",
@@ -117,12 +125,9 @@ def patient_history(
 
 def provider_performance(transactions: DataFrame, providers: DataFrame, claims: DataFrame) -> DataFrame:
     """Encounters, billed amount and claim success per provider and month of service."""
-    facts, group = _by_month(transactions), [*_PROVIDER, "report_month"]
-    totals = facts.groupBy(*group).agg(
-        F.count_distinct("encounter_id").alias("total_encounters"), F.sum("amount").alias("total_billed_amount")
-    )
+    totals = F.count_distinct("encounter_id").alias("total_encounters"), F.sum("amount").alias("total_billed_amount")
     return (
-        _with_claim_figures(totals, facts, claims, group)
+        _with_claim_figures(_by_month(transactions), claims, [*_PROVIDER, "report_month"], *totals)
         .join(_provider_names(providers), _PROVIDER, "left")
         .select(
             "provider_id", "provider_first_name", "provider_last_name", "specialization", "report_month", _SOURCE,
@@ -149,10 +154,11 @@ def department_analytics(transactions: DataFrame, departments: DataFrame) -> Dat
 
 def financial_metrics(transactions: DataFrame, claims: DataFrame) -> DataFrame:
     """Revenue, billing, open balance and claim success per hospital, line of business and month of service."""
-    facts, group = _by_month(transactions), ["report_month", _SOURCE, "line_of_business"]
-    totals = facts.groupBy(*group).agg(
+    return _with_claim_figures(
+        _by_month(transactions),
+        claims,
+        ["report_month", _SOURCE, "line_of_business"],
         F.sum("paid_amount").alias("total_revenue"),
         F.sum("amount").alias("total_billed"),
         (F.sum("amount") - F.sum("paid_amount")).alias("outstanding_balance"),
     )
-    return _with_claim_figures(totals, facts, claims, group)

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyward.defaults import CUTOVER
 from tallyward.functions.dates import epoch_ms_date, month_label
-from tallyward.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, layout, text_layout
+from tallyward.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, layout, text_layout
 from tallyward.sources.raw import RawTables, split_at
 from tallyward.sources.records import first_deliveries
 from tallyward.storage.keyed import FactTable
-from tallyward.storage.table import Table
+from tallyward.storage.table import Step, Table
 from tallyward.storage.warehouse import Warehouse
 
 _FACTS = layout(
     text_layout("transactionid", "datasource", "deptid", "report_month", "patientid", "encounterid"),
     paidamount=DOUBLE,
-    load_date=DATE,
+    intake=INT,
     _is_quarantined=BOOLEAN,
 )
 _FIGURES = layout(
@@ -30,12 +30,14 @@ _FIGURES = layout(
     refreshed=BOOLEAN,
 )
 _PARTITION = ["datasource", "report_month"]
+_INTAKES = "intakes"
 
 
 class MonthlyDepartmentMart:
     """The figures, stored by hospital and month, and the narrow facts that they are counted from.
 
-    Distinct counts can't be added up, so a month that new transactions touch is counted anew.
+    Distinct counts can't be added up, so a month that new transactions touch is counted anew. Each fact has
+    the number of its intake, and the figures record the last intake that they count.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -46,23 +48,28 @@ class MonthlyDepartmentMart:
     def take_in(self, extracts: DataFrame) -> None:
         """Store the transactions that are new. The figures don't change until the next build or refresh."""
         first = first_deliveries(extracts, "transactions")
-        self._facts.add_new(first.withColumn("report_month", month_label(epoch_ms_date("servicedate"))))
+        added = {"report_month": month_label(epoch_ms_date("servicedate")), "intake": F.lit(self._last_intake() + 1)}
+        self._facts.add_new(first.withColumns(added))
 
     def build(self) -> None:
         """Count all months."""
-        self.figures.replace(self._count(self._sound_facts(), refreshed=False))
+        self.figures.replace(self._count(self._sound_facts(), refreshed=False), Step(_INTAKES, self._last_intake()))
 
-    def refresh(self, loaded_since: date) -> None:
-        """Rewrite the months that have a transaction loaded on or after a day, and no others."""
+    def refresh(self) -> None:
+        """Rewrite the months that have a transaction which the figures don't count yet, and no others."""
         facts = self._sound_facts()
-        recent = facts.where(F.col("load_date") >= loaded_since)
+        recent = facts.where(F.col("intake") > self.figures.head().steps.get(_INTAKES, 0))
         # One row per hospital, with at most the months of the calendar.
         touched = dict(recent.groupBy("datasource").agg(F.collect_set("report_month")).collect())
         is_touched = F.lit(False)
         for hospital, months in touched.items():
             is_touched |= (F.col("datasource") == hospital) & F.col("report_month").isin(months)
         partitions = {f"datasource={name}/report_month={month}" for name in touched for month in touched[name]}
-        self.figures.replace_partitions(self._count(facts.where(is_touched), refreshed=True), partitions)
+        counted = self._count(facts.where(is_touched), refreshed=True)
+        self.figures.replace_partitions(counted, partitions, Step(_INTAKES, self._last_intake()))
+
+    def _last_intake(self) -> int:
+        return self._facts.head().number
 
     def _sound_facts(self) -> DataFrame:
         return self._facts.read().where("NOT _is_quarantined")
@@ -80,11 +87,13 @@ class MonthlyDepartmentMart:
 def mart_incremental_refresh(
     spark: SparkSession, raw_folder: str, warehouse_folder: str | None = None, cutover: date = CUTOVER
 ) -> DataFrame:
-    """Build the monthly department figures up to `cutover`, then rewrite the months that later loads touch."""
+    """Rewrite the months of the department figures that new loads touch. An absent mart is built up to `cutover`."""
     mart = MonthlyDepartmentMart(Warehouse.at(spark, warehouse_folder))
-    history, since = split_at(RawTables(spark, raw_folder).extracts("transactions"), cutover)
-    mart.take_in(history)
-    mart.build()
-    mart.take_in(since)
-    mart.refresh(loaded_since=cutover)
+    pending = RawTables(spark, raw_folder).extracts("transactions")
+    if mart.figures.is_unwritten():
+        history, pending = split_at(pending, cutover)
+        mart.take_in(history)
+        mart.build()
+    mart.take_in(pending)
+    mart.refresh()
     return mart.figures.read()

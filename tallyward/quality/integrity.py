@@ -5,9 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyward.silver.jobs import load_silver
+from tallyward.silver.jobs import warehouse_with
 from tallyward.silver.tables import read_silver
-from tallyward.sources.raw import RawTables
 from tallyward.storage.warehouse import Warehouse
 
 _SOURCE = "_source_system"
@@ -49,8 +48,6 @@ def check_silver(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, unique + histories)
 
 
-def silver_integrity_checks(spark: SparkSession, raw_folder: str, warehouse_folder: str | None = None) -> DataFrame:
-    """Bring the silver tables up to date, and check their keys and version histories."""
-    warehouse = Warehouse.at(spark, warehouse_folder)
-    load_silver(RawTables(spark, raw_folder), warehouse)
-    return check_silver(warehouse)
+def silver_integrity_checks(spark: SparkSession, folder: str, warehouse_folder: str | None = None) -> DataFrame:
+    """Check the keys and version histories of the stored silver tables, without changing them."""
+    return check_silver(warehouse_with(spark, folder, warehouse_folder, [*_UNIQUE_KEYS, *_HISTORY_KEYS]))

@@ -1,7 +1,7 @@
 """Filling the silver tables from the raw tables.
 
-A job loads the deliveries before `cutover` as the initial history, applies the later ones to what
-it stored, and returns the table. Without a `warehouse_folder` the table lasts as long as the application.
+A job with a `cutover` loads the deliveries before it as the initial history and applies the later ones to what
+it stored. Each returns its table. Without a `warehouse_folder` the table lasts as long as the application.
 """
 
 from collections.abc import Sequence
@@ -10,19 +10,29 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.defaults import CUTOVER, FIRST_RUN, SECOND_RUN
-from tallyward.functions.dates import utc_day
+from tallyward.defaults import CUTOVER, run_time_for
 from tallyward.parallel import concurrently
 from tallyward.silver import loads, tables
 from tallyward.sources.raw import RawTables, split_at
 from tallyward.storage.table import Step
-from tallyward.storage.warehouse import Warehouse
+from tallyward.storage.warehouse import Warehouse, is_warehouse
+
+# Reports list each silver table under the name of the job that fills it.
+JOB_NAMES = {
+    "departments": "silver_departments_reload",
+    "cpt_codes": "silver_cpt_merge",
+    "claims": "silver_claims_merge",
+    "providers": "silver_providers_scd2",
+    "patients": "silver_patients_scd2",
+    "encounters": "silver_encounters_append",
+    "transactions": "silver_transactions_append",
+}
 
 
 def _all_deliveries(raw: RawTables, table: str) -> DataFrame:
     match table:
         case "claims":
-            return loads.as_run(raw.claims(), SECOND_RUN)
+            return loads.as_delivered(raw.claims())
         case "cpt_codes":
             return loads.as_delivered(raw.cpt_releases())
         case "departments":
@@ -32,14 +42,24 @@ def _all_deliveries(raw: RawTables, table: str) -> DataFrame:
 
 
 def load_silver(raw: RawTables, warehouse: Warehouse, names: Sequence[str] = tuple(loads.LOADS)) -> None:
-    """Bring the named tables up to date with all deliveries, in one batch each and side by side."""
+    """Fill those of the named tables that no load has written yet, side by side. The others are left as they are."""
 
     def load(table: str) -> None:
-        loads.LOADS[table](warehouse, _all_deliveries(raw, table))
+        if warehouse.table(f"silver/{table}").is_unwritten():
+            loads.LOADS[table](warehouse, _all_deliveries(raw, table))
 
     concurrently(raw.spark, [partial(load, table) for table in names])
 
 
+def warehouse_with(spark: SparkSession, folder: str, warehouse_folder: str | None, names: Sequence[str]) -> Warehouse:
+    """Where a job finds the named silver tables: in `folder` if that is a warehouse, or else filled from it."""
+    if is_warehouse(spark, folder):
+        return Warehouse.at(spark, warehouse_folder or folder)
+    warehouse = Warehouse.at(spark, warehouse_folder)
+    load_silver(RawTables(spark, folder), warehouse, names)
+    return warehouse
+
+
 def _load_in_two_runs(spark: SparkSession, raw_folder: str, folder: str | None, table: str, cutover: date) -> Warehouse:
     warehouse = Warehouse.at(spark, folder)
     for batch in split_at(_all_deliveries(RawTables(spark, raw_folder), table), cutover):
@@ -50,7 +70,7 @@ def _load_in_two_runs(spark: SparkSession, raw_folder: str, folder: str | None,
 def departments_reload(spark: SparkSession, raw_folder: str, warehouse_folder: str | None = None) -> DataFrame:
     """Rebuild the department dimension from each hospital's newest full extract."""
     warehouse = Warehouse.at(spark, warehouse_folder)
-    load_silver(RawTables(spark, raw_folder), warehouse, ["departments"])
+    loads.reload_departments(warehouse, _all_deliveries(RawTables(spark, raw_folder), "departments"))
     return tables.departments(warehouse).read()
 
 
@@ -65,15 +85,13 @@ def claims_merge(
     spark: SparkSession,
     raw_folder: str,
     warehouse_folder: str | None = None,
-    first_run: datetime = FIRST_RUN,
-    second_run: datetime = SECOND_RUN,
+    run_time: datetime | None = None,
+    arrived_before: date | None = None,
 ) -> DataFrame:
-    """Upsert every claim's latest state. Claim files pile up, so the second run reads all of them again."""
-    warehouse = Warehouse.at(spark, warehouse_folder)
-    claims = RawTables(spark, raw_folder).claims()
-    history, _ = split_at(claims, utc_day(first_run))
-    for arrived, run_time in [(history, first_run), (claims, second_run)]:
-        loads.merge_claims(warehouse, loads.as_run(arrived, run_time), Step.of_run(run_time))
+    """Upsert every claim's latest state, in one run. Claim files pile up, so each run reads all of them again."""
+    warehouse, run_time = Warehouse.at(spark, warehouse_folder), run_time_for(warehouse_folder, run_time)
+    claims = RawTables(spark, raw_folder, arrived_before).claims()
+    loads.merge_claims(warehouse, loads.as_run(claims, run_time), Step.of_run(run_time))
     return tables.claims(warehouse).read()
 
 

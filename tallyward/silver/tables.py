@@ -4,6 +4,7 @@ Each function opens its table in a warehouse, creating it empty if it is absent.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallyward.schemas import BOOLEAN, CPT_CODES, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, layout, text_layout
 from tallyward.storage.keyed import AppendOnlyTable, FactTable, HistoryTable, UpsertTable
@@ -107,24 +108,23 @@ def patients(warehouse: Warehouse) -> HistoryTable:
     return warehouse.open(HistoryTable, "silver/patients", PATIENTS, keys=["src_patient_id", "_source_system"])
 
 
-def encounters(warehouse: Warehouse) -> FactTable:
-    return warehouse.open(FactTable, "silver/encounters", ENCOUNTERS, keys=["src_encounter_id", "_source_system"])
+def _facts(warehouse: Warehouse, name: str, schema: StructType, source_id: str, day: str) -> FactTable:
+    """Filters on the hospital and the day both prune. Folders by month would split each day's batch many times."""
+    keys = [source_id, "_source_system"]
+    return warehouse.open(FactTable, name, schema, keys=keys, partition_by=["_source_system"], sort_by=[day])
 
 
-def transactions(warehouse: Warehouse) -> FactTable:
-    return warehouse.open(FactTable, "silver/transactions", TRANSACTIONS, keys=["src_transaction_id", "_source_system"])
+def encounters(warehouse: Warehouse) -> FactTable:
+    return _facts(warehouse, "silver/encounters", ENCOUNTERS, "src_encounter_id", "encounter_date")
 
 
-TABLES = {
-    "departments": departments,
-    "cpt_codes": cpt_codes,
-    "claims": claims,
-    "providers": providers,
-    "patients": patients,
-    "encounters": encounters,
-    "transactions": transactions,
-}
+def transactions(warehouse: Warehouse) -> FactTable:
+    return _facts(warehouse, "silver/transactions", TRANSACTIONS, "src_transaction_id", "service_date")
 
 
 def read_silver(warehouse: Warehouse, table: str) -> DataFrame:
-    return TABLES[table](warehouse).read()
+    """A stored table's rows. Reading creates nothing, and a table that no load has written is an error."""
+    stored = warehouse.table(f"silver/{table}")
+    if stored.is_unwritten():
+        raise FileNotFoundError(f"no load has written the table at {stored.path}")
+    return stored.read()

@@ -8,7 +8,9 @@ from tallyward.functions.dates import epoch_ms_date
 from tallyward.functions.text import strict_amount, strict_date
 from tallyward.operators.dedup import earliest_loaded, first_per_key
 from tallyward.quality.rules import is_quarantined
+from tallyward.silver import records as stored
 from tallyward.sources.raw import RawTables
+from tallyward.storage.warehouse import Warehouse, is_warehouse
 
 CLAIM_KEY = ["claimid", "datasource"]
 PATIENT_KEY = ["patientid", "datasource"]
@@ -62,13 +64,20 @@ def latest_claims(claims: DataFrame) -> DataFrame:
     return latest_claim_rows(claims.where(F.col("claimid").isNotNull())).withColumns(typed_claim_columns())
 
 
-def read_transactions(spark: SparkSession, raw_folder: str) -> DataFrame:
-    return accepted_transactions(RawTables(spark, raw_folder).extracts("transactions"))
+def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted transactions: as a warehouse stores them, or chosen anew from a folder of raw tables."""
+    if is_warehouse(spark, folder):
+        return stored.transactions(Warehouse.at(spark, folder))
+    return accepted_transactions(RawTables(spark, folder).extracts("transactions"))
 
 
-def read_encounters(spark: SparkSession, raw_folder: str) -> DataFrame:
-    return accepted_encounters(RawTables(spark, raw_folder).extracts("encounters"))
+def read_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    if is_warehouse(spark, folder):
+        return stored.encounters(Warehouse.at(spark, folder))
+    return accepted_encounters(RawTables(spark, folder).extracts("encounters"))
 
 
-def read_claims(spark: SparkSession, raw_folder: str) -> DataFrame:
-    return latest_claims(RawTables(spark, raw_folder).claims())
+def read_claims(spark: SparkSession, folder: str) -> DataFrame:
+    if is_warehouse(spark, folder):
+        return stored.claims(Warehouse.at(spark, folder))
+    return latest_claims(RawTables(spark, folder).claims())

@@ -1,8 +1,9 @@
 """How the stored tables behave from one load to the next. Their contents are covered by the SQL definitions."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyward.gold.refresh import MonthlyDepartmentMart
+from tallyward.gold.refresh import mart_incremental_refresh
 from tallyward.plans.backfill import backfill
 from tallyward.quality.integrity import check_history
 from tallyward.silver import corrections, jobs, loads, tables
@@ -10,6 +11,7 @@ from tallyward.silver.increment import append_landed_transactions
 from tallyward.sources.landing import LandingZone
 from tallyward.sources.raw import RawTables, split_at
 from tallyward.sql_definitions import definition
+from tallyward.storage.warehouse import Warehouse
 from tests.support import rows
 from tests.support.compare import assert_matches_sql, rows_of, stored_text
 from tests.support.failures import stopped_before_publishing
@@ -63,25 +65,49 @@ def test_landed_transactions_are_appended_once(spark, warehouse, root, tmp_path)
     assert rows_of(warehouse.read("bronze/bad_lines"), "line_text") == [("made-up broken line",)]
 
 
-def test_a_refresh_leaves_the_files_of_untouched_months(spark, warehouse, tmp_path):
-    late = transaction("T3", "2025-10-02", servicedate=ms("2025-02-10"))
-    raw = write_raw(tmp_path / "raw", billing_transactions=[transaction("T1"), transaction("T2", "2025-02-02"), late])
-    history, since = split_at(RawTables(spark, raw).extracts("transactions"), day("2025-10-01"))
-    mart = MonthlyDepartmentMart(warehouse)
-    mart.take_in(history)
-    mart.build()
-    files_before = set(mart.figures.read().inputFiles())
+def test_a_later_refresh_job_leaves_the_files_of_untouched_months(spark, warehouse, tmp_path):
+    raw = write_raw(tmp_path / "raw", billing_transactions=[transaction("T1"), transaction("T2", "2025-02-02")])
+    files_before = set(mart_incremental_refresh(spark, raw, warehouse.folder).inputFiles())
+    rows.deliver(tmp_path / "raw", billing_transactions=[transaction("T3", "2025-10-02", servicedate=ms("2025-02-10"))])
 
-    for _ in range(2):
-        mart.take_in(since)
-        mart.refresh(day("2025-10-01"))
+    refreshed, repeated = (mart_incremental_refresh(spark, raw, warehouse.folder) for _ in range(2))
 
-    (untouched,) = files_before & set(mart.figures.read().inputFiles())
-    assert "report_month=2025-01" in untouched
-    figures = rows_of(mart.figures.read(), "report_month", "patient_volume", "total_revenue", "refreshed")
+    (untouched,) = files_before & set(refreshed.inputFiles())
+    assert "report_month=2025-01" in untouched and set(repeated.inputFiles()) == set(refreshed.inputFiles())
+    figures = rows_of(repeated, "report_month", "patient_volume", "total_revenue", "refreshed")
     assert figures == [("2025-01", 1, 80.0, False), ("2025-02", 1, 160.0, True)]
 
 
+def test_two_claim_runs_match_the_definition(spark, odd_folder, sample_tables):
+    for raw in (odd_folder, str(sample_tables / "sf0.001")):
+        kept = Warehouse.at(spark).folder
+        jobs.claims_merge(spark, raw, kept, utc("2025-10-01"), arrived_before=day("2025-10-01"))
+        merged = jobs.claims_merge(spark, raw, kept, utc("2026-01-01"))
+        assert_matches_sql(merged, definition("silver_claims_merge"), raw)
+
+
+def test_a_later_claims_run_takes_new_files_and_a_repeated_one_says_so(spark, warehouse, tmp_path, caplog):
+    raw = write_raw(tmp_path / "raw", claims=[rows.claim(claimstatus="Pending")])
+    jobs.claims_merge(spark, raw, warehouse.folder, utc("2026-02-01"))
+    rows.deliver(tmp_path / "raw", claims=[rows.claim(modifieddate="2026-02-10"), rows.claim("C2")])
+    for _ in range(2):
+        merged = jobs.claims_merge(spark, raw, warehouse.folder, utc("2026-03-01"))
+    assert rows_of(merged, "src_claim_id", "claim_status") == [("C1", "Approved"), ("C2", "Approved")]
+    assert "is skipped" in caplog.text
+    with pytest.raises(ValueError, match="needs a run_time"):
+        jobs.claims_merge(spark, raw, warehouse.folder)
+
+
+def test_one_day_writes_a_small_share_of_a_long_history(spark, warehouse, sample_tables):
+    raw, last_day = RawTables(spark, str(sample_tables / "sf0.1")), day("2025-12-31")
+    for batch in split_at(raw.extracts("transactions"), last_day):
+        corrections.upsert_transactions(warehouse, batch)
+    for batch in split_at(raw.extracts("patients"), last_day):
+        loads.track_patients(warehouse, loads.as_delivered(batch))
+    for table in map(warehouse.table, ("silver/corrected_transactions", "silver/patients")):
+        assert 0 < table.last_written().count() < table.read().count() / 100
+
+
 def test_a_backfill_that_stops_before_its_ledger_resumes_to_the_same_counts(spark, warehouse, odd_folder):
     backfill(RawTables(spark, odd_folder, before=day("2025-01-01")), warehouse)
     with stopped_before_publishing("backfill_ledger/commits"):

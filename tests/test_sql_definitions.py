@@ -9,8 +9,11 @@ from tallyward.parallel import concurrently
 from tallyward.sql_definitions import definition, library_statements
 from tests.support.compare import assert_matches_sql
 
+# The claims' definition spans two runs of their job, so test_silver.py compares it.
+DEFINED = [name for name in JOBS if name in library_statements() and name != "silver_claims_merge"]
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in library_statements()])
+
+@pytest.mark.parametrize("name", DEFINED)
 def test_job_matches_its_definition_on_sample_and_odd_tables(name, spark, skewed_spark, sample_tables, odd_folder):
     def check(session, folder):
         assert_matches_sql(JOBS[name](session, folder), definition(name), folder)
