@@ -1,4 +1,4 @@
-"""Run the billing warehouse: its daily load, a single job or a stream."""
+"""Run the billing warehouse: its daily load, a single job, a stream, SQL queries or upkeep."""
 
 import inspect
 import logging
@@ -9,11 +9,15 @@ from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from tallyward.catalog import JOBS, STREAMS
+from tallyward.catalog import JOBS, STREAMS, WAREHOUSE_JOBS
 from tallyward.plans.daily import STAGES, control_totals
 from tallyward.plans.settings import configured_run
 from tallyward.session import build_session
+from tallyward.storage.table import TARGET_FILE_BYTES
 from tallyward.storage.warehouse import Warehouse
+from tallyward.upkeep.compaction import compact_tables, stored_tables, superseded_files
+from tallyward.upkeep.retention import PURGED_TABLES, purge_inactive_patients
+from tallyward.upkeep.sql_names import GOLD_SCHEMA, SILVER_SCHEMA, describe_columns, publish_names
 
 
 class UsageError(ValueError):
@@ -75,13 +79,42 @@ def _job(arguments: Namespace) -> None:
     options = _job_options(job, arguments.set)
     if arguments.warehouse and "warehouse_folder" in _own_parameters(job):
         options["warehouse_folder"] = arguments.warehouse
-    rows = job(build_session(), arguments.raw, **options)
-    if arguments.output:
-        rows.write.parquet(arguments.output)
+    if not arguments.raw and not (arguments.warehouse and arguments.name in WAREHOUSE_JOBS):
+        raise UsageError(f"the job needs --raw{' or --warehouse' if arguments.name in WAREHOUSE_JOBS else ''}")
+    _deliver(job(build_session(), arguments.raw or arguments.warehouse, **options), arguments.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         _show(rows)
 
 
+def _sql(arguments: Namespace) -> None:
+    spark = build_session()
+    names = publish_names(Warehouse.at(spark, arguments.warehouse), arguments.silver_schema, arguments.gold_schema)
+    _deliver(spark.sql(arguments.query) if arguments.query else describe_columns(spark, names), arguments.output)
+
+
+def _compact(arguments: Namespace) -> None:
+    warehouse = Warehouse.at(build_session(), arguments.warehouse)
+    compact_tables(warehouse, arguments.tables or stored_tables(warehouse), arguments.target_bytes)
+    _superseded(arguments)
+
+
+def _superseded(arguments: Namespace) -> None:
+    warehouse = Warehouse.at(build_session(), arguments.warehouse)
+    for path in superseded_files(warehouse, arguments.tables or stored_tables(warehouse)):
+        print(path)
+
+
+def _purge(arguments: Namespace) -> None:
+    _show(purge_inactive_patients(Warehouse.at(build_session(), arguments.warehouse), arguments.cutoff))
+    print("These superseded files may still hold removed rows:")
+    _superseded(arguments)
+
+
 def _stream(arguments: Namespace) -> None:
     spark = build_session()
     stream = STREAMS[arguments.name](Warehouse.at(spark, arguments.warehouse))
@@ -103,9 +136,9 @@ def _parser() -> ArgumentParser:
     daily.add_argument("--through", choices=STAGES, default=STAGES[-1], help="the last stage to run")
     daily.set_defaults(command=_daily)
 
-    job = commands.add_parser("job", help="run one job over the raw tables")
+    job = commands.add_parser("job", help="run one job over the raw tables or a warehouse")
     job.add_argument("name", choices=JOBS, metavar="NAME")
-    job.add_argument("--raw", required=True, help="folder of the raw tables")
+    job.add_argument("--raw", help="folder of the raw tables; without it the job reads the warehouse's silver tables")
     job.add_argument("--warehouse", help="folder for what the job stores; without it nothing outlasts the job")
     job.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
@@ -117,6 +150,27 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--warehouse", required=True, help="folder for the tables and the checkpoint")
     stream.add_argument("--every", help="such as '5 minutes'; without it the stream ends once it has caught up")
     stream.set_defaults(command=_stream)
+
+    def on_warehouse(name: str, command: Callable[[Namespace], None], purpose: str) -> ArgumentParser:
+        own = commands.add_parser(name, help=purpose)
+        own.add_argument("--warehouse", required=True, help="folder of the warehouse")
+        own.set_defaults(command=command)
+        return own
+
+    sql = on_warehouse("sql", _sql, "name the silver and gold tables in the catalog, and query them")
+    sql.add_argument("query", nargs="?", help="without it all columns are described")
+    sql.add_argument("--silver-schema", default=SILVER_SCHEMA)
+    sql.add_argument("--gold-schema", default=GOLD_SCHEMA)
+    sql.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+
+    compact = on_warehouse("compact", _compact, "merge small files, and list the files that are superseded")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+    for own in (compact, on_warehouse("superseded", _superseded, "list the files that no table needs any more")):
+        own.add_argument("tables", nargs="*", metavar="TABLE", help="such as silver/transactions; by default all")
+
+    purge = on_warehouse("purge", _purge, "remove the patients who have been inactive since a day")
+    purge.add_argument("--cutoff", required=True, type=date.fromisoformat)
+    purge.set_defaults(tables=list(PURGED_TABLES))
     return parser
 
 

@@ -19,28 +19,19 @@ from tallyward.parallel import concurrently
 from tallyward.registry.lookups import Registry
 from tallyward.registry.outputs import RegistryOutputs
 from tallyward.silver import loads
+from tallyward.silver.jobs import JOB_NAMES
 from tallyward.silver.tables import read_silver
 from tallyward.sources.hospital_systems import HospitalSystems
 from tallyward.sources.landing import LandingZone
 from tallyward.storage.files import Files
 from tallyward.storage.table import Step
 from tallyward.storage.warehouse import Warehouse
+from tallyward.upkeep.compaction import compact_tables, stored_tables
 
 STAGES = ("extract", "registry", "bronze", "silver", "gold")
 
 _logger = logging.getLogger(__name__)
 
-# The control totals list each silver table under the name of the job that fills it.
-_SILVER_JOBS = {
-    "departments": "silver_departments_reload",
-    "cpt_codes": "silver_cpt_merge",
-    "claims": "silver_claims_merge",
-    "providers": "silver_providers_scd2",
-    "patients": "silver_patients_scd2",
-    "encounters": "silver_encounters_append",
-    "transactions": "silver_transactions_append",
-}
-
 
 class RunOutOfOrder(RuntimeError):
     """Going on would lose rows that another run extracted, or overwrite newer tables with older rows."""
@@ -90,7 +81,7 @@ class DailyRun:
         self._side_by_side(
             partial(csv_tables.load_claims, self.warehouse, self.claims_folder),
             partial(csv_tables.load_cpt_codes, self.warehouse, self.cpt_folder),
-            partial(set_bad_lines_aside, self.zone, self.warehouse, schemas.SOURCE_TABLES),
+            partial(set_bad_lines_aside, self.zone, self.warehouse),
         )
 
     def load_silver(self) -> None:
@@ -101,6 +92,8 @@ class DailyRun:
         self._side_by_side(*(partial(load, table) for table in loads.LOADS))
 
     def build_marts(self) -> None:
+        """First merge the small files that each day adds to the logs and the silver tables."""
+        compact_tables(self.warehouse, stored_tables(self.warehouse, ["control", "silver"]))
         self._side_by_side(*(partial(mart.rebuild, self.warehouse) for mart in MARTS))
 
     def _bronze_rows(self, table: str) -> DataFrame:
@@ -141,7 +134,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
     silver = [
         totals(job, read_silver(warehouse, table), "amount" if table == "transactions" else None)
-        for table, job in _SILVER_JOBS.items()
+        for table, job in JOB_NAMES.items()
     ]
-    gold = [totals(mart.name.replace("/", "_"), warehouse.read(mart.name), mart.billed_column) for mart in MARTS]
+    gold = [totals(mart.job_name, warehouse.read(mart.name), mart.billed_column) for mart in MARTS]
     return reduce(DataFrame.union, silver + gold)

@@ -5,6 +5,7 @@ from tallyward.cli import main
 from tallyward.ingestion.extract import LoadsFailed
 from tallyward.plans.daily import RunOutOfOrder, control_totals
 from tallyward.plans.settings import configured_run
+from tallyward.storage.files import unique_name
 from tests.support import rows
 from tests.support.compare import rows_of
 from tests.support.failures import stopped_before_publishing
@@ -21,7 +22,7 @@ def settings(tmp_path, root):
         providers=[rows.provider(), rows.provider(loaded="2025-02-15", lastname="Rowe")],
         patients_a=[rows.patient()],
         patients_b=[rows.patient("HOSP2001", "2025-02-15")],
-        encounters=[rows.encounter()],
+        encounters=[rows.encounter(encountertype="Inpatient")],
         billing_transactions=[
             rows.transaction("T1"),
             rows.transaction("T1", "2025-02-15", amount=999.0),
@@ -41,7 +42,9 @@ def use_control_table(settings, *loads):
     write_lines(settings, settings.read_text(), f"control_file = '{control_file}'")
 
 
-def test_two_runs_with_a_stop_inside_a_stage(spark, settings, warehouse, root, capsys):
+def test_two_runs_with_a_stop_inside_a_stage_leave_a_warehouse_that_jobs_can_use(
+    spark, settings, warehouse, root, capsys
+):
     first, second = (configured_run(spark, str(settings), utc(text)) for text in (FIRST, SECOND))
     with stopped_before_publishing("silver/transactions/commits/00000001"):
         first.execute()
@@ -72,6 +75,16 @@ def test_two_runs_with_a_stop_inside_a_stage(spark, settings, warehouse, root, c
     with pytest.raises(RunOutOfOrder, match="later run"):
         first.execute()
 
+    def result_of(*arguments):
+        output = str(root.parent / unique_name())
+        main([*arguments, "--warehouse", str(root), "--output", output])
+        return spark.read.parquet(output)
+
+    assert rows_of(result_of("job", "gold_provider_department_charge"), "total_charge_amount") == [(120.0,)]
+    assert max(rows_of(result_of("job", "financial_rollup"), "total_billed")) == (120.0,)
+    assert rows_of(result_of("job", "readmission_rate")) == [(A, "D1", "2025-01", 1, 0, 0.0)]
+    assert rows_of(result_of("sql", "SELECT sum(total_billed) FROM gold_dataset.financial_metrics")) == [(120.0,)]
+
 
 def test_a_failed_load_blocks_the_later_stages(spark, settings, root):
     use_control_table(settings, rows.load("departments"), rows.load("beds"))
