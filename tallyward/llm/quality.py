@@ -1,12 +1,13 @@
 """A quality classifier that needs few labels, by co-training (Blum and Mitchell, 1998).
 
 One classifier reads a document's content and another its metadata. In each exchange both score every unlabelled
-document, and each hands the ones it is surest of to the other as further examples. In the end both are calibrated on
-labels they were not fitted to, and a third model weighs their calibrated opinions.
+document, and each hands some that it is sure of to the other as further examples. Both are calibrated on labels they
+were not fitted to, and in the end a third model weighs their calibrated opinions.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import permutations
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -18,7 +19,7 @@ from tallyward.llm.corpus import with_fields
 from tallyward.llm.logistic import Logistic, sigmoid
 from tallyward.llm.quality_views import METADATA_COLUMNS, VIEWS, unpack, views_of
 from tallyward.operators.skew import lookup
-from tallyward.storage.workspace import materialize, materialized
+from tallyward.storage.workspace import materialize, materialize_counting, materialize_measuring
 
 SCORES = (*(f"{view}_score" for view in VIEWS), "score")
 THRESHOLD = 0.5
@@ -31,7 +32,8 @@ _CALIBRATION_PENALTY = 0.01
 class CoTraining:
     """How to learn. A classifier sees at most `max_labelled` + `exchanges` x `max_pseudo_labels` examples.
 
-    A classifier passes a document on only if its calibrated probability is `confidence` or more.
+    A classifier offers a document if its calibrated probability is `confidence` or more, unless the other is as sure
+    of the opposite. Pseudo-labels are drawn evenly from all offers, since the very surest tend to be oddities.
     """
 
     max_labelled: int = 20_000
@@ -118,7 +120,7 @@ def _described(docs: DataFrame, labels: DataFrame, training: CoTraining) -> Data
 def _co_train(described: DataFrame, training: CoTraining) -> QualityModel:
     usable = described.where("views IS NOT NULL")
     labelled = usable.where("target IS NOT NULL").groupBy("token", "target").agg(F.min("views").alias("views"))
-    examples = _Examples.of(_sample(materialize(labelled), training.max_labelled))
+    examples = _Examples.of(_sample(labelled, training.max_labelled))
     received = {view: {} for view in VIEWS}
     model = _fit(examples, received, training)
     if _is_learnable(examples):
@@ -132,32 +134,42 @@ def _co_train(described: DataFrame, training: CoTraining) -> QualityModel:
 
 
 def _sample(examples: DataFrame, size: int) -> list:
-    """The `size` examples of least token. Tokens are uniform hashes, so most others need not leave their task."""
-    share = 2 * (size + 100) / max(examples.count(), 1)
-    return examples.where(F.col("token") / 2.0**64 + 0.5 <= share).orderBy("token", "target").take(size)
+    stored, count = materialize_counting(examples)
+    return stored.where(_may_be_among_least(size, count)).orderBy("token", "target").take(size)
+
+
+def _may_be_among_least(size: int, count: int) -> Column:
+    """Tokens are uniform hashes. So to find the least `size` of `count`, hardly more need leave their tasks."""
+    return F.col("token") / 2.0**64 + 0.5 <= (1.1 * size + 100) / max(count, 1)
 
 
 def _exchange(
     unlabelled: DataFrame, model: QualityModel, quotas: Mapping[int, int], confidence: float, received: dict[str, dict]
 ) -> None:
-    """Add to what each classifier has `received`, by token, the new documents that the other is surest of."""
+    """Add to what each classifier has `received`, by token, its quotas of the new documents that the other offers."""
+
+    def is_sure(view: str, target: int) -> Column:
+        return F.abs(F.col(f"{view}_score") - target) <= 1 - confidence
+
+    offers = {
+        (learner, target): is_sure(teacher, target) & ~is_sure(learner, 1 - target) & ~_is_among(received[learner])
+        for teacher, learner in permutations(VIEWS)
+        for target in quotas
+    }
     scores = model.scores(unlabelled.sparkSession, F.col("views"))
+    tallies = (F.approx_count_distinct(F.when(offer, F.col("token"))) for offer in offers.values())
+    scored, *counts = materialize_measuring(with_fields(unlabelled, scores, SCORES).select("token", *SCORES), *tallies)
     taught = {}
-    with materialized(with_fields(unlabelled, scores, SCORES).select("token", *SCORES)) as scored:
-        for teacher, learner in zip(VIEWS, reversed(VIEWS), strict=True):
-            fresh = scored.where(~_is_among(received[learner]))
-            surest = fresh.groupBy("token").agg(F.min(f"{teacher}_score").alias("good"))
-            for target, quota in quotas.items():
-                sureness = F.col("good") if target else 1 - F.col("good")
-                for row in surest.where(sureness >= confidence).orderBy(sureness.desc(), "token").take(quota):
-                    taught[learner, row["token"]] = target
+    for ((learner, target), offer), count in zip(offers.items(), counts, strict=True):
+        tokens = scored.where(offer & _may_be_among_least(quotas[target], count)).agg(F.collect_set("token")).first()[0]
+        taught |= {(learner, token): target for token in sorted(tokens)[: quotas[target]]}
     chosen = unlabelled.where(_is_among({token for _, token in taught}))
     views = dict(chosen.groupBy("token").agg(F.min("views")).collect())
     for (learner, token), target in taught.items():
         received[learner][token] = {"views": views[token], "target": target}
 
 
-def _is_among(tokens) -> Column:
+def _is_among(tokens: Collection[int]) -> Column:
     return F.expr(f"token IN ({', '.join(f'{token}L' for token in tokens)})") if tokens else F.lit(False)
 
 

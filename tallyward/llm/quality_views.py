@@ -27,6 +27,7 @@ _KIND_COUNT = len(_KINDS) + 1
 _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_KINDS, 1) if chr(byte) in members), 0) for byte in range(256)
 )
+_PLAIN_LETTERS, _UNKNOWN_WORDS = 32, 8
 _WORD_BUCKETS = 128
 _REPETITION_MEASURES = 4
 _TAG_BUCKETS = 32
@@ -38,15 +39,17 @@ VIEWS = {"content": slice(0, _CONTENT_WIDTH), "metadata": slice(_CONTENT_WIDTH,
 
 
 def content_view(text: bytes, words: list[bytes]) -> np.ndarray:
-    """Root frequencies of pairs of character kinds and of hashed words, and how much the words repeat."""
-    kinds = np.frombuffer((b" " + text + b" ").translate(_KIND_OF_BYTE), np.uint8)
+    """Root frequencies of pairs of character kinds and of hashed words, and how much the words repeat.
+
+    A few plain letters and unknown words are counted in, so that a very short text doesn't look extreme.
+    """
+    kinds = np.frombuffer((b"a" * _PLAIN_LETTERS + b" " + text + b" ").translate(_KIND_OF_BYTE), np.uint8)
     pairs = np.bincount(kinds[:-1] * _KIND_COUNT + kinds[1:], minlength=_KIND_COUNT**2) / (len(kinds) - 1)
-    counts = Counter(words)
-    shares = np.fromiter(counts.values(), float, len(counts)) / len(words)
+    counts, once = Counter(words), 1 / (len(words) + _UNKNOWN_WORDS)
+    shares = np.fromiter(counts.values(), float, len(counts)) * once
     buckets = np.fromiter(map(zlib.crc32, counts), np.int64, len(counts)) % _WORD_BUCKETS
-    once = 1 / len(words)
     repetition = [
-        1 - len(counts) * once,
+        (len(words) - len(counts)) * once,
         shares.max() - once,
         math.sqrt(shares @ (shares - once)),
         sum(map(eq, words, islice(words, 1, None))) * once,
