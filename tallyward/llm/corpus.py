@@ -14,7 +14,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def text_or_empty(column: str = "text") -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A column as text that is never null. Bytes that aren't UTF-8 read as the replacement character."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def ascii_lower(text: Column) -> Column:

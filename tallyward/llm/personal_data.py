@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import ahocorasick
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyward.llm.batches import batch_function
 from tallyward.llm.corpus import text_or_empty
@@ -200,7 +201,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """Replace what `find_personal_data` finds by tags like `[EMAIL]`, one for spans that overlap. Null stays null."""
 
-    def redacted(texts: list[str | None]) -> list[str | None]:
-        return [text and "".join(_redacted_pieces(text)) for text in texts]
+    def redacted(texts: list[str]) -> list[str]:
+        return ["".join(_redacted_pieces(text)) for text in texts]
 
-    return docs.withColumn("text", batch_function(docs.sparkSession, redacted, "string")(docs["text"].cast("string")))
+    redact = batch_function(docs.sparkSession, redacted, "string")
+    return docs.withColumn("text", F.when(F.isnotnull("text"), redact(text_or_empty())))

@@ -93,6 +93,11 @@ def test_odd_rows_are_searched_to_their_end_and_redacted(spark):
     assert find_personal_data(table(spark, [])).isEmpty()
 
 
+def test_bytes_that_are_not_utf8_count_as_one_character(spark):
+    docs = spark.sql("SELECT string(X'FF') || ' jo@example.org' AS text")
+    assert find_personal_data(docs).select("spans").first()[0] == [("email", 2, 16)]
+
+
 def test_the_report_matches_the_patterns_on_the_sample(spark, sample_tables):
     def expected(row):
         spans = plain_spans(row["text"])
