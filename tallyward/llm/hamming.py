@@ -51,7 +51,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int
         probes = materialize(lookup(probes, crowded, bucket, spread_by=["fingerprint"], how="left_semi"))
 
     ship_library(fingerprints.sparkSession)
-    return reduce(DataFrame.union, matches).mapInArrow(_spanning_stars, "node long, neighbour long")
+    # A repeated task may choose other links. They are stored, so that no later stage mixes two choices.
+    return materialize(reduce(DataFrame.union, matches).mapInArrow(_spanning_stars, "node long, neighbour long"))
 
 
 def _ball(bits: int, radius: int) -> list[int]:
