@@ -22,6 +22,8 @@ from tallyward.llm.corpus import text_or_empty
 from tallyward.llm.tokenizing import encoder_for, share_tokenizer
 
 _COLUMNS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
+# The more text is encoded at once, the more often its words repeat.
+_SLICE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,9 @@ class ShardLayout:
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#ids.list.element": self.dictionary,
+            # No reader filters on the least and greatest id of a page.
+            "parquet.column.statistics.enabled#ids.list.element": False,
+            "parquet.size.statistics.enabled": False,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
@@ -124,7 +129,7 @@ class _ShardEncoder:
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, written = encoder_for(self.tokenizer.value), TaskContext.get().partitionId(), 0
-        for doc_ids, texts in (part for batch in batches for part in slices(batch.columns)):
+        for doc_ids, texts in (part for batch in batches for part in slices(batch.columns, _SLICE_BYTES)):
             ids, bounds = encoder.encode(texts)
             ids = np.insert(ids, bounds[1:], self.end_id)
             bounds = bounds + np.arange(len(bounds))

@@ -1,6 +1,5 @@
 """Turning batches of text into token ids with a `tokenizers` vocabulary, encoding each distinct word only once."""
 
-import json
 import os
 from functools import lru_cache
 from pathlib import Path
@@ -10,15 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tallyward.shipping import ship_library
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-_REMEMBERED_BYTES = 32 << 20
-_PIECES_AT_ONCE = 4096
-# The first bytes of Unicode's white space characters in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_REMEMBERED_BYTES = 20 << 20
+# Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ȟΑ-ΡΣ-ώЀ-ҁ]+$"
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -38,18 +36,20 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._is_wordwise = _encodes_words_apart(json.loads(definition))
+        self._is_wordwise = _encodes_words_apart(self._tokenizer)
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them. A null text is empty."""
         texts = texts.cast(pa.large_string()).fill_null("")
         if self._is_wordwise:
-            words, first_words = _cut_before_words(texts)
+            words, first_words = _cut_into_words(texts)
             coded = words.dictionary_encode()
             ids = self._recall(coded.dictionary).take(coded.indices)
         else:
-            ids, first_words = self._encode_each(texts), np.arange(len(texts) + 1)
+            ids = pa.array([self._ids_of(text) for text in texts.to_pylist()], self._ids.type)
+            first_words = np.arange(len(texts) + 1)
+        pa.default_memory_pool().release_unused()
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[first_words]
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
@@ -57,18 +57,22 @@ class Encoder:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         if ids.nbytes + self._words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(places)
 
-    def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        parts = [self._ids[:0]]
-        for start in range(0, len(pieces), _PIECES_AT_ONCE):
-            part = pieces.slice(start, _PIECES_AT_ONCE).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        return pa.concat_arrays(parts)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A word of letters needs no further splitting, and goes straight to the tokenizer's model."""
+        is_plain, spell = pc.match_substring_regex(words, _PLAIN_WORD), normalizers.ByteLevel().normalize_str
+        spellings = spell("\n".join(words.filter(is_plain).to_pylist())).split(spell("\n"))
+        merged = map(self._tokenizer.model.tokenize, spellings)
+        others = pc.if_else(is_plain, None, words).to_pylist()
+        ids = ([token.id for token in next(merged)] if word is None else self._ids_of(word) for word in others)
+        return pa.array(ids, self._ids.type)
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=1)
@@ -77,24 +81,34 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _encodes_words_apart(definition: dict) -> bool:
-    """Whether no token can reach across the space before a word, as under the standard byte-level split pattern."""
-    split = definition["pre_tokenizer"] or {}
+def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether it is a plain byte-level BPE, in which no token reaches across the space before a word."""
+    split = tokenizer.pre_tokenizer
     return (
-        (split.get("type"), split.get("use_regex"), split.get("add_prefix_space")) == ("ByteLevel", True, False)
-        and definition["normalizer"] is None
-        and not definition["model"].get("dropout")
-        and all(token["special"] for token in definition["added_tokens"])
+        isinstance(split, pre_tokenizers.ByteLevel)
+        and split.use_regex
+        and not split.add_prefix_space
+        and tokenizer.normalizer is None
+        and not getattr(tokenizer.model, "dropout", None)
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
 
 
-def _cut_before_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that a word follows, without copying. Also give each text's first piece."""
+def _cut_into_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts, without copying, at places where the split pattern cuts too. Also give each text's first piece.
+
+    It cuts where ASCII letters end, and before the last white space ahead of a word. Only a space joins that word.
+    """
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[bounds - bounds[0]] = True
-    is_cut[:-2] |= (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[1:]] & ~is_cut[1:-1]
+    is_space, is_break, is_letter = data == 0x20, data - 0x09 <= 0x0D - 0x09, (data | 0x20) - ord("a") < 26
+    # White space beyond ASCII begins with the byte C2, E1, E2 or E3.
+    is_solid = (data > 0x20) & (data != 0xC2) & (data - 0xE1 > 2)
+    leads_word = (is_space | is_break)[:-1] & is_solid[1:] & ~is_cut[1:-1]
+    is_cut[:-2] |= leads_word
+    is_cut[1:-1] |= (leads_word & is_break[:-1]) | (is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80))
     cuts = np.flatnonzero(is_cut) + bounds[0]
     return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), np.searchsorted(cuts, bounds)
