@@ -15,7 +15,7 @@ from tallyward.operators.baskets import association_rules
 from tallyward.operators.dedup import first_per_key
 from tallyward.operators.ordered import exact_median, scan_groups
 from tallyward.operators.similar_text import signatures
-from tallyward.operators.skew import lookup, measured
+from tallyward.operators.skew import lookup, measured, measured_by_share
 from tests.support.brute_force import edit_distance
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import frame
@@ -30,6 +30,10 @@ def test_hot_keys_are_found_only_above_the_threshold(spark, skewed_spark):
     assert measured(frame(spark, SKEWED_COLUMNS, SKEWED), ["key"]).pieces == {}
 
 
+def test_a_key_can_be_hot_by_its_share_alone(spark):
+    assert len(measured_by_share(frame(spark, SKEWED_COLUMNS, SKEWED), ["key"], len(SKEWED)).pieces) == 2
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_equals_a_plain_join(skewed_spark, how):
     rows = frame(skewed_spark, SKEWED_COLUMNS, SKEWED)
@@ -61,11 +65,11 @@ def test_scan_groups(request, session):
         previous = seen[key][-1] if seen[key] else None
         seen[key].append(value)
         expected.append((key, position, value, sum(seen[key]), previous))
-    expected = [(*row, sum(seen[row[0]])) for row in expected]
+    expected = [(*row, sum(seen[row[0]]), seen[row[0]][0]) for row in expected]
 
     rows, value = frame(request.getfixturevalue(session), SKEWED_COLUMNS, SKEWED[::-1]), F.col("value")
     wanted = {"running": {"sum": value}, "previous": {"before": value}, "totals": {"total": value}}
-    assert_same_rows(rows_of(scan_groups(rows, ["key"], ["position"], **wanted)), expected)
+    assert_same_rows(rows_of(scan_groups(rows, ["key"], ["position"], **wanted, firsts={"first": value})), expected)
 
 
 @pytest.mark.parametrize("session", ["spark", "skewed_spark"])
