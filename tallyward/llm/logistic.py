@@ -6,6 +6,8 @@ from typing import Self
 import numpy as np
 
 _TOLERANCE = 1e-7
+# Only so many rows are held in double precision at a time.
+_ROWS_AT_ONCE = 1024
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -27,23 +29,34 @@ class Logistic:
 
         A feature that varies by less than `least_spread` is not blown up to the size of the others.
         """
-        centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), least_spread)
-        design = np.column_stack([(features - centre) / spread, np.ones(len(features))])
+        blocks = [slice(start, start + _ROWS_AT_ONCE) for start in range(0, len(targets), _ROWS_AT_ONCE)]
+        centre = features.mean(axis=0, dtype=float)
+        variance = sum(((features[block] - centre) ** 2).sum(axis=0) for block in blocks) / len(targets)
+        spread = np.maximum(np.sqrt(variance), least_spread)
         ridge = np.append(np.full(features.shape[1], penalty), 1e-6)
 
-        def loss(solution: np.ndarray) -> float:
-            margins = design @ solution
-            return np.sum(np.logaddexp(0, margins) - targets * margins) + 0.5 * ridge @ solution**2
-
-        solution = np.zeros(design.shape[1])
-        gain = np.inf
-        while gain > _TOLERANCE * len(targets):
-            predicted = sigmoid(design @ solution)
-            weighted = design * np.sqrt(predicted * (1 - predicted))[:, None]
-            gradient = design.T @ (predicted - targets) + ridge * solution
-            step = np.linalg.solve(weighted.T @ weighted + np.diag(ridge), gradient)
-            while (gain := loss(solution) - loss(solution - step)) < 0:
+        def evaluate(solution: np.ndarray) -> tuple[float, np.ndarray]:
+            """The loss at a solution, and Newton's step from there."""
+            loss, gradient, curvature = 0.5 * ridge @ solution**2, ridge * solution, np.diag(ridge)
+            for block in blocks:
+                design = np.column_stack([(features[block] - centre) / spread, np.ones_like(targets[block])])
+                margins = design @ solution
+                predicted = sigmoid(margins)
+                loss += np.sum(np.logaddexp(0, margins) - targets[block] * margins)
+                gradient += design.T @ (predicted - targets[block])
+                design *= np.sqrt(predicted * (1 - predicted))[:, None]
+                curvature += design.T @ design
+            return loss, np.linalg.solve(curvature, gradient)
+
+        solution = np.zeros(len(ridge))
+        loss, step = evaluate(solution)
+        while True:
+            next_loss, next_step = evaluate(solution - step)
+            if abs(loss - next_loss) <= _TOLERANCE * len(targets):
+                break
+            if next_loss < loss:
+                solution, loss, step = solution - step, next_loss, next_step
+            else:
                 step /= 2
-            solution -= step
         weights = solution[:-1] / spread
         return cls(weights, float(solution[-1] - weights @ centre))

@@ -5,13 +5,14 @@ document, and each hands some that it is sure of to the other as further example
 were not fitted to, and in the end a third model weighs their calibrated opinions.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import permutations
+from itertools import groupby, islice, permutations
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.llm.batches import batch_function
@@ -19,7 +20,7 @@ from tallyward.llm.corpus import with_fields
 from tallyward.llm.logistic import Logistic, sigmoid
 from tallyward.llm.quality_views import METADATA_COLUMNS, VIEWS, unpack, views_of
 from tallyward.operators.skew import lookup
-from tallyward.storage.workspace import materialize, materialize_counting, materialize_measuring
+from tallyward.storage.workspace import materialize, materialize_counting
 
 SCORES = (*(f"{view}_score" for view in VIEWS), "score")
 THRESHOLD = 0.5
@@ -105,7 +106,7 @@ class _Examples(NamedTuple):
     targets: np.ndarray
 
     @classmethod
-    def of(cls, rows: Sequence) -> Self:
+    def of(cls, rows: Sequence[Row]) -> Self:
         return cls(unpack([row["views"] for row in rows]), np.array([row["target"] for row in rows], float))
 
 
@@ -127,50 +128,51 @@ def _co_train(described: DataFrame, training: CoTraining) -> QualityModel:
         # Pseudo-labels keep the labels' class balance, and no exchange brings more of them than there are labels.
         wanted, good_share = min(training.max_pseudo_labels, len(examples.targets)), examples.targets.mean()
         quotas = {1: round(wanted * good_share), 0: wanted - round(wanted * good_share)}
-        for _ in range(training.exchanges):
-            _exchange(usable.where("target IS NULL"), model, quotas, training.confidence, received)
+        for exchange in range(training.exchanges):
+            unlabelled = usable.where("target IS NULL").select("token", "views", _draw(exchange))
+            for row in _pseudo_labels(unlabelled, model, quotas, training.confidence):
+                received[row["learner"]][row["token"]] = row
             model = _fit(examples, received, training)
     return model
 
 
-def _sample(examples: DataFrame, size: int) -> list:
-    stored, count = materialize_counting(examples)
-    return stored.where(_may_be_among_least(size, count)).orderBy("token", "target").take(size)
+def _sample(examples: DataFrame, size: int) -> list[Row]:
+    stored, count = materialize_counting(examples.select("*", _draw(0)))
+    return stored.where(F.col("draw") <= _share_for(size, count)).orderBy("draw", "target").take(size)
 
 
-def _may_be_among_least(size: int, count: int) -> Column:
-    """Tokens are uniform hashes. So to find the least `size` of `count`, hardly more need leave their tasks."""
-    return F.col("token") / 2.0**64 + 0.5 <= (1.1 * size + 100) / max(count, 1)
+def _draw(seed: int) -> Column:
+    """A uniform number from 0 to 1 that copies share."""
+    return (F.xxhash64(F.lit(seed), "token") / 2.0**64 + 0.5).alias("draw")
 
 
-def _exchange(
-    unlabelled: DataFrame, model: QualityModel, quotas: Mapping[int, int], confidence: float, received: dict[str, dict]
-) -> None:
-    """Add to what each classifier has `received`, by token, its quotas of the new documents that the other offers."""
+def _share_for(size: int, count: int) -> float:
+    """The least `size` of `count` draws lie below this, so hardly more than those need leave their tasks."""
+    return (1.1 * size + 100) / max(count, 1)
+
+
+def _pseudo_labels(
+    unlabelled: DataFrame, model: QualityModel, quotas: Mapping[int, int], confidence: float
+) -> Iterator[Row]:
+    """For each `learner` and `target`, the quota of least draws among all documents that the other view offers."""
 
     def is_sure(view: str, target: int) -> Column:
         return F.abs(F.col(f"{view}_score") - target) <= 1 - confidence
 
-    offers = {
-        (learner, target): is_sure(teacher, target) & ~is_sure(learner, 1 - target) & ~_is_among(received[learner])
-        for teacher, learner in permutations(VIEWS)
-        for target in quotas
-    }
-    scores = model.scores(unlabelled.sparkSession, F.col("views"))
-    tallies = (F.approx_count_distinct(F.when(offer, F.col("token"))) for offer in offers.values())
-    scored, *counts = materialize_measuring(with_fields(unlabelled, scores, SCORES).select("token", *SCORES), *tallies)
-    taught = {}
-    for ((learner, target), offer), count in zip(offers.items(), counts, strict=True):
-        tokens = scored.where(offer & _may_be_among_least(quotas[target], count)).agg(F.collect_set("token")).first()[0]
-        taught |= {(learner, token): target for token in sorted(tokens)[: quotas[target]]}
-    chosen = unlabelled.where(_is_among({token for _, token in taught}))
-    views = dict(chosen.groupBy("token").agg(F.min("views")).collect())
-    for (learner, token), target in taught.items():
-        received[learner][token] = {"views": views[token], "target": target}
-
-
-def _is_among(tokens: Collection[int]) -> Column:
-    return F.expr(f"token IN ({', '.join(f'{token}L' for token in tokens)})") if tokens else F.lit(False)
+    def offer(teacher: str, learner: str, target: int) -> Column:
+        is_offered = is_sure(teacher, target) & ~is_sure(learner, 1 - target)
+        return F.struct(F.lit(learner).alias("learner"), F.lit(target).alias("target"), is_offered.alias("is_offered"))
+
+    scored = with_fields(unlabelled, model.scores(unlabelled.sparkSession, F.col("views")), SCORES)
+    possible = F.array(*(offer(*views, target) for views in permutations(VIEWS) for target in quotas))
+    offers = scored.select(*unlabelled.columns, F.inline(possible)).where("is_offered")
+    may_be_drawn = F.lit(False)
+    for learner, target, count in offers.groupBy("learner", "target").agg(F.approx_count_distinct("token")).collect():
+        is_own = (F.col("learner") == learner) & (F.col("target") == target)
+        may_be_drawn |= is_own & (F.col("draw") <= _share_for(quotas[target], count))
+    drawn = offers.where(may_be_drawn).groupBy("learner", "target", "draw", "token").agg(F.min("views").alias("views"))
+    for (_, target), rows in groupby(sorted(drawn.collect()), itemgetter("learner", "target")):
+        yield from islice(rows, quotas[target])
 
 
 def _is_learnable(examples: _Examples) -> bool:

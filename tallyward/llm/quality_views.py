@@ -90,7 +90,7 @@ def describe(texts: list[bytes], tags: list[list[str | None]]) -> list[bytes | N
 
 def unpack(views: Sequence[bytes]) -> np.ndarray:
     """A row of `WIDTH` features for each packed description."""
-    return np.frombuffer(b"".join(views), np.float16).reshape(-1, WIDTH).astype(float)
+    return np.frombuffer(b"".join(views), np.float16).reshape(-1, WIDTH)
 
 
 def views_of(docs: DataFrame, metadata: Sequence[str] = METADATA_COLUMNS) -> Column:
