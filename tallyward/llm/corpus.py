@@ -43,7 +43,11 @@ def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFr
 
 def document_key() -> Column:
     """Stands for a document in joins, even if its id is null or shared with another text."""
-    return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))
+    # Stored keys have nullable fields. A join with a key of another type would cast that, and shuffle it again.
+    return F.struct(
+        F.when(F.isnotnull("doc_id"), F.col("doc_id")).alias("doc_id"),
+        F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"),
+    )
 
 
 def select_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
