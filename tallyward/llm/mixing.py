@@ -20,7 +20,7 @@ from tallyward.storage.workspace import materialize_counting, materialize_measur
 
 BLOCK_WORDS = 2048
 _STRETCHES_PER_TASK = 4
-_LEAST_CELLS = 1 << 16
+_LEAST_CELLS = 1024
 
 # Weights by source name, or a pattern that is repeated over the sources in order of their names.
 Weights = Mapping[str | None, float] | Sequence[float]
