@@ -15,9 +15,10 @@ from tallyward.llm.corpus import text_or_empty
 SAMPLES = 64
 # Different samples get the same digits by chance once in 65,536 times.
 _DIGITS_PER_SAMPLE = 4
-# So many samples share a row, which keeps the generated code small enough for the JVM to compile.
-_BAND = 4
-_TERM = r"[\p{L}\p{M}\p{N}]++|[^\p{L}\p{M}\p{N}\s.,]++"
+# So many samples and terms share a row. More would make the generated code too large for the JVM to compile.
+_BAND, _TERMS_PER_ROW = 2, 8
+_DRAWS = 3
+_TERM = r'[^ \t\n\x0B\f\r.,;:!?"()]++'
 
 
 def weighted_fingerprints(
@@ -25,9 +26,9 @@ def weighted_fingerprints(
 ) -> DataFrame:
     """The `keys` and the hexadecimal `fingerprint` of each whole `text`. Compare fingerprints with `likeness`.
 
-    Terms are runs of letters and digits, and runs of symbols other than full stops and commas. All texts without
-    a term, null included, share one fingerprint. There is one result for each distinct pair of keys and text, so
-    repeated rows count once, and keys may be null. An empty table gives none, and other columns are ignored.
+    White space and sentence punctuation separate the terms. All texts without a term, null included, share one
+    fingerprint. There is one result for each distinct pair of keys and text, so repeated rows count once, and keys
+    may be null. An empty table gives none, and other columns are ignored.
 
     Terms never leave their task. Only the samples are shuffled, and not even those if `docs` is partitioned by a key.
     """
@@ -37,14 +38,14 @@ def weighted_fingerprints(
     texts = docs.select(*keys, text_or_empty()).toDF(*aliases, "text").withColumn("text_hash", F.xxhash64("text"))
     text = [*aliases, "text_hash"]
 
-    bands = ", ".join(map(str, range(samples // _BAND)))
+    # A band goes by the number of its first random draw.
+    bands = ", ".join(map(str, range(0, samples * _DRAWS, _BAND * _DRAWS)))
     banded = _weighted_terms(texts, text, seed).selectExpr("*", f"explode(array({bands})) AS band")
-    drawn = _scores(banded, [*text, "band"])
-    best = drawn.groupBy(*text, "band").agg(*(F.max(f"score_{lane}").alias(f"score_{lane}") for lane in range(_BAND)))
-    # The best score stands for the sample, as no other term or level has that score.
+    best = _least_values(banded, [*text, "band"])
+    # The least value stands for the sample, as no other term or level has that value.
     digits = F.format_string(
         f"%0{_DIGITS_PER_SAMPLE}x" * _BAND,
-        *(F.pmod(F.xxhash64(f"score_{lane}"), 16**_DIGITS_PER_SAMPLE) for lane in range(_BAND)),
+        *(F.pmod(F.xxhash64(f"a_{lane}"), 16**_DIGITS_PER_SAMPLE) for lane in range(_BAND)),
     )
     in_order = F.sort_array(F.collect_list(F.struct("band", digits.alias("digits"))))["digits"]
     return best.groupBy(*text).agg(F.array_join(in_order, "")).drop("text_hash").toDF(*keys, "fingerprint")
@@ -58,42 +59,66 @@ def likeness(left: Column, right: Column, samples: int = SAMPLES) -> Column:
 
 
 def _weighted_terms(texts: DataFrame, carried: Sequence[str], seed: int) -> DataFrame:
-    """The hash and `log_weight` of each distinct `term` of a text, from the runs among its sorted hashes."""
+    """Rows in which every distinct term of a text occurs as a hash `term_N`, and every repeated one with its `weight`.
+
+    A term's weight is the length of its run among the text's sorted hashes.
+    """
     words = F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
     hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(F.lit(seed), word)))
-    ends = "filter(sequence(0, size(terms)), i -> i = 0 OR i = size(terms) OR terms[i - 1] != terms[i])"
+    places = (f"least(row * {_TERMS_PER_ROW} + {n}, last_run)" for n in range(_TERMS_PER_ROW))
     return (
         texts.select(*carried, hashes.alias("terms"))
         .selectExpr(*carried, "IF(size(terms) = 0, array(0L), terms) AS terms")
-        .selectExpr("*", f"{ends} AS ends")
-        .selectExpr("*", "explode(sequence(1, size(ends) - 1)) AS run")
-        .selectExpr(*carried, "terms[ends[run] - 1] AS term", "ln(ends[run] - ends[run - 1]) AS log_weight")
+        .selectExpr("*", "filter(sequence(0, size(terms)), i -> NOT get(terms, i - 1) <=> get(terms, i)) AS edges")
+        .selectExpr("*", "size(edges) - 2 AS last_run")
+        .selectExpr("*", "filter(sequence(0, last_run), run -> edges[run + 1] - edges[run] > 1) AS repeated")
+        .selectExpr("*", f"explode(sequence(0, greatest(size(repeated) - 1, int(last_run / {_TERMS_PER_ROW})))) AS row")
+        .selectExpr("*", "coalesce(get(repeated, row), 0) AS run")
+        .selectExpr(
+            *carried,
+            "terms[edges[run]] AS term",
+            "IF(row < size(repeated), edges[run + 1] - edges[run], 1) AS weight",
+            *(f"terms[edges[{place}]] AS term_{n}" for n, place in enumerate(places)),
+        )
     )
 
 
-def _scores(terms: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """Each term's score in each sample of a band. The term with the greatest score is sampled.
+def _least_values(terms: DataFrame, band: Sequence[str]) -> DataFrame:
+    """The least value `a` among a text's terms, for each sample of a band.
 
     Ioffe draws r and c from Gamma(2, 1) and a uniform b, puts a weight S at the level t = floor(ln(S) / r + b), and
-    samples the least a = c / exp(r (t - b + 1)). A Gamma(2, 1) is the sum of two exponentials, of which either's share
-    is uniform. So with uniform u, v and w these are the same draws:
+    gives it the value a = c / exp(r (t - b + 1)). A Gamma(2, 1) is the sum of two exponentials, of which either's share
+    is uniform. So with uniform u, v and w, and e = -ln(u), these are the same draws:
 
-        c = -ln(u) - ln(v)      r (1 - b) = ln(c / -ln(u))      r b = -ln(w)
+        c = e - ln(v)      r (1 - b) = ln(c / e)      r b = -ln(w)
 
-    Then a = -ln(u) exp(-r t), and the score is exp(-a). A term of weight 1 is at level 0 and scores u, so most
-    terms need no logarithm.
+    With g = exp(r) the level is floor(log(S / w) / log(g)), and a = e / g^t. At level 0 the greatest u gives the
+    least a, without any logarithm. Only repeated terms can lie higher, where their value is less, mostly at level 1.
     """
 
-    def uniform(number: int) -> str:
-        return f"((shiftrightunsigned(xxhash64(stream ^ {number}), 11) | 1) * {2.0**-53}D)"
+    def uniform(number: int, *terms: str) -> str:
+        hashes = [f"xxhash64({term} ^ (band + {number}))" for term in terms]
+        greatest = f"greatest({', '.join(hashes)})" if len(hashes) > 1 else hashes[0]
+        return f"((shiftright({greatest}, 11) | 1) * {2.0**-53}D + 0.5D)"
+
+    def lane(expression: str, n: int) -> str:
+        u, v, w = (uniform(_DRAWS * n + draw, "term") for draw in range(_DRAWS))
+        greatest_u = uniform(_DRAWS * n, *(f"term_{place}" for place in range(_TERMS_PER_ROW)))
+        return expression.format(n=n, u=u, v=v, w=w, greatest_u=greatest_u)
 
     def each(expression: str) -> list[str]:
-        return [expression.format(n=n, u=uniform(n), v=uniform(n + 64), w=uniform(n + 128)) for n in range(_BAND)]
+        return [lane(expression, n) for n in range(_BAND)]
 
+    above_level_0 = """
+        CASE WHEN weight = 1 OR weight < g_{n} * w_{n} THEN NULL
+            WHEN weight < g_{n} * g_{n} * w_{n} THEN e_{n} / g_{n}
+            ELSE e_{n} / pow(g_{n}, floor(log(g_{n}, weight / w_{n})))
+        END AS a_{n}
+    """
     return (
-        terms.selectExpr(*carried, "xxhash64(term, band) AS stream", "log_weight AS s")
-        .selectExpr("*", *each("{u} AS u_{n}"), *each("IF(s > 0, -ln({w}), 0) AS rb_{n}"))
-        .selectExpr("*", *each("IF(s > 0, rb_{n} + log1p(log(u_{n}, {v})), 1) AS r_{n}"))
-        .selectExpr("*", *each("IF(s + rb_{n} < r_{n}, 0, floor((s + rb_{n}) / r_{n})) AS t_{n}"))
-        .selectExpr(*carried, *each("IF(t_{n} = 0, u_{n}, pow(u_{n}, exp(-r_{n} * t_{n}))) AS score_{n}"))
+        terms.selectExpr("*", *each("IF(weight > 1, -ln({u}), NULL) AS e_{n}"), *each("{w} AS w_{n}"))
+        .selectExpr("*", *each("IF(weight > 1, (e_{n} - ln({v})) / (e_{n} * w_{n}), NULL) AS g_{n}"))
+        .selectExpr(*band, *each("{greatest_u} AS u_{n}"), *each(above_level_0))
+        .groupBy(*band)
+        .agg(*map(F.expr, each("least(-ln(max(u_{n})), min(a_{n})) AS a_{n}")))
     )
