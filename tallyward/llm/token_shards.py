@@ -110,11 +110,11 @@ def write_token_shards(
     other columns are ignored. The manifest is written last, so a folder without one is incomplete.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     ranges = texts.repartitionByRange(layout.shards, *order) if layout.shards else texts.repartitionByRange(*order)
     encode = _ShardEncoder(share_tokenizer(spark, tokenizer), end_id)
-    encoded = ranges.sortWithinPartitions(*order).mapInArrow(encode, _COLUMNS)
+    encoded = ranges.sortWithinPartitions(*order).withColumn("text", text_or_empty()).mapInArrow(encode, _COLUMNS)
     encoded.write.options(**layout.parquet_options()).parquet(f"{folder}/shards")
 
     shards = TokenShards(spark, folder)

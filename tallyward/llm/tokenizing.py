@@ -1,6 +1,7 @@
 """Turning batches of text into token ids with a `tokenizers` vocabulary, encoding each distinct word only once."""
 
 import os
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -65,11 +66,13 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A word of letters needs no further splitting, and goes straight to the tokenizer's model."""
         is_plain, spell = pc.match_substring_regex(words, _PLAIN_WORD), normalizers.ByteLevel().normalize_str
-        spellings = spell("\n".join(words.filter(is_plain).to_pylist())).split(spell("\n"))
-        merged = map(self._tokenizer.model.tokenize, spellings)
-        others = pc.if_else(is_plain, None, words).to_pylist()
-        ids = ([token.id for token in next(merged)] if word is None else self._ids_of(word) for word in others)
-        return pa.array(ids, self._ids.type)
+        is_plain, texts = (column.to_numpy(zero_copy_only=False) for column in (is_plain, words))
+        merged = map(self._tokenizer.model.tokenize, spell("\n".join(texts[is_plain])).split(spell("\n")))
+        ids, bounds = array("i"), array("i", [0])
+        for text, plain in zip(texts.tolist(), is_plain.tolist(), strict=True):
+            ids.fromlist([token.id for token in next(merged)] if plain else self._ids_of(text))
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
