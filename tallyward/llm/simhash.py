@@ -11,7 +11,7 @@ from tallyward.llm.batches import batch_function
 from tallyward.llm.corpus import document_key, select_documents, text_or_empty
 from tallyward.llm.hamming import BUCKET_LIMIT, hamming_links
 from tallyward.operators.components import connected_components
-from tallyward.operators.skew import lookup, measured
+from tallyward.operators.skew import lookup, measured_by_share
 from tallyward.storage.workspace import materialize, materialize_counting
 
 SHINGLE_WORDS = 3
@@ -52,7 +52,8 @@ def near_duplicate_classes(
     results, an empty table gives none, and other columns are ignored. `bucket_limit` affects only speed.
     """
     fingerprints, classes = _classify(docs, shingle_words, max_distance, bucket_limit)
-    classed = lookup(fingerprints, classes, ["fingerprint"], spread_by=["key"], how="inner")
+    copies = measured_by_share(fingerprints, ["fingerprint"], fingerprints.count())
+    classed = lookup(fingerprints, classes, copies, spread_by=["key"], how="inner")
     return classed.select("key.doc_id", "fingerprint", F.col("first.key.doc_id").alias("component_id"))
 
 
@@ -94,6 +95,7 @@ def _classify(docs: DataFrame, shingle_words: int, max_distance: int, bucket_lim
     components = connected_components(hamming_links(distinct, max_distance, bucket_limit))
     linked, size = materialize_counting(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("own").alias("first"))
-    merged = lookup(linked.drop("own"), firsts, measured(linked, ["component"], size), spread_by=["fingerprint"])
+    component = measured_by_share(linked, ["component"], size)
+    merged = lookup(linked.drop("own"), firsts, component, spread_by=["fingerprint"])
     classes = distinct.join(merged, "fingerprint", "left")
     return fingerprints, classes.select("fingerprint", F.coalesce("first", "own").alias("first"))
