@@ -59,5 +59,7 @@ def select_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     details = F.to_json(F.struct(*(F.col(f"`{name}`") for name in docs.drop("text").columns)))
     among_copies = F.row_number().over(Window.partitionBy(key).orderBy(details))
     distinct = docs.withColumn(key, document_key()).withColumn(rank, among_copies).where(f"{rank} = 1")
-    joined = distinct.join(chosen.select(F.col("key").alias(key), F.col("copies").cast("int").alias(copies)), key)
+    # The texts are in the order of their keys by now, so a broadcast of all chosen keys would only cost memory.
+    wanted = chosen.select(F.col("key").alias(key), F.col("copies").cast("int").alias(copies))
+    joined = distinct.join(wanted.hint("merge"), key)
     return joined.withColumn(rank, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(key, copies, rank)

@@ -44,7 +44,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int
         bucket = measured(probes, _BUCKET)
         if crowded_count:
             entries = lookup(entries, crowded, bucket, spread_by=["fingerprint"], how="left_anti")
-        table = entries.groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("members"))
+        # Spark takes the probes to be as few as the fingerprints, and would gather them all for a broadcast.
+        table = entries.groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("members")).hint("merge")
         matches.append(_verified(lookup(probes, table, bucket, spread_by=["fingerprint"], how="inner"), max_distance))
         if not crowded_count:
             break

@@ -37,6 +37,14 @@ def skewed_spark(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped_spark(spark) -> SparkSession:
+    """A session in which Spark plans broadcasts as usual but has no room for them, as with a large table."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the sample tables in three sizes: sf0.001, sf0.01 and sf0.1."""

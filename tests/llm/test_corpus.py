@@ -16,3 +16,9 @@ def test_selecting_documents_shuffles_their_texts_once(spark, capsys):
     # The other exchange is that of the keys.
     assert capsys.readouterr().out.count("Exchange") == 2
     assert bag(selected) == dict.fromkeys(ODD_DOCUMENTS, 2)
+
+
+def test_the_keys_of_the_chosen_documents_are_not_broadcast(cramped_spark):
+    docs = table(cramped_spark, ODD_DOCUMENTS)
+    chosen = materialize(docs.select(document_key().alias("key"), F.lit(1).alias("copies")).distinct())
+    assert bag(select_documents(docs, chosen)) == dict.fromkeys(ODD_DOCUMENTS, 1)
