@@ -11,7 +11,7 @@ from tallyward.llm.batches import batch_function
 from tallyward.llm.corpus import document_key, select_documents, text_or_empty
 from tallyward.llm.hamming import BUCKET_LIMIT, hamming_links
 from tallyward.operators.components import connected_components
-from tallyward.operators.skew import lookup, measured_by_share
+from tallyward.operators.skew import bounded_broadcast, lookup, measured_by_share
 from tallyward.storage.workspace import materialize, materialize_counting
 
 SHINGLE_WORDS = 3
@@ -52,8 +52,9 @@ def near_duplicate_classes(
     results, an empty table gives none, and other columns are ignored. `bucket_limit` affects only speed.
     """
     fingerprints, classes = _classify(docs, shingle_words, max_distance, bucket_limit)
-    copies = measured_by_share(fingerprints, ["fingerprint"], fingerprints.count())
-    classed = lookup(fingerprints, classes, copies, spread_by=["key"], how="inner")
+    row_count = fingerprints.count()
+    copies = measured_by_share(fingerprints, ["fingerprint"], row_count)
+    classed = lookup(fingerprints, bounded_broadcast(classes, row_count), copies, spread_by=["key"], how="inner")
     return classed.select("key.doc_id", "fingerprint", F.col("first.key.doc_id").alias("component_id"))
 
 
@@ -90,12 +91,13 @@ def _classify(docs: DataFrame, shingle_words: int, max_distance: int, bucket_lim
     fingerprint = batch_function(docs.sparkSession, simhashes, "long")(text_or_empty().cast("binary"))
     fingerprints = materialize(docs.select(document_key().alias("key"), fingerprint.alias("fingerprint")))
     document = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key", "fingerprint")
-    distinct = materialize(fingerprints.groupBy("fingerprint").agg(F.min(document).alias("own")))
+    distinct, count = materialize_counting(fingerprints.groupBy("fingerprint").agg(F.min(document).alias("own")))
 
     components = connected_components(hamming_links(distinct, max_distance, bucket_limit))
-    linked, size = materialize_counting(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
+    labels = bounded_broadcast(components.toDF("fingerprint", "component"), count)
+    linked, size = materialize_counting(distinct.join(labels, "fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("own").alias("first"))
     component = measured_by_share(linked, ["component"], size)
-    merged = lookup(linked.drop("own"), firsts, component, spread_by=["fingerprint"])
-    classes = distinct.join(merged, "fingerprint", "left")
+    merged = lookup(linked.drop("own"), bounded_broadcast(firsts, size), component, spread_by=["fingerprint"])
+    classes = distinct.join(bounded_broadcast(merged, count), "fingerprint", "left")
     return fingerprints, classes.select("fingerprint", F.coalesce("first", "own").alias("first"))

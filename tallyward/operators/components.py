@@ -11,8 +11,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.skew import MeasuredKey, lookup, measured
-from tallyward.storage.workspace import materialize, materialize_counting
+from tallyward.operators.skew import MeasuredKey, bounded_broadcast, lookup, measured
+from tallyward.storage.workspace import materialize_counting
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -46,14 +46,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, size = materialize_counting(both_ways(links.toDF("node", "neighbour")).distinct())
     levels = []
     for level in count():
-        leaders = materialize(_leaders(edges, seed=level // 2))
-        levels.append((leaders, size))
-        contracted = relabel(edges, leaders, measured(edges, ["node"], size))
+        leaders, nodes = materialize_counting(_leaders(edges, seed=level // 2))
+        levels.append((leaders, nodes))
+        contracted = relabel(edges, bounded_broadcast(leaders, size), measured(edges, ["node"], size))
         edges, size = materialize_counting(contracted.where("node != neighbour").distinct())
         if size == 0:
             break
 
     components, _ = levels.pop()
-    for leaders, size in reversed(levels):
-        components = follow(leaders, components, size)
+    for leaders, nodes in reversed(levels):
+        components = follow(leaders, bounded_broadcast(components, nodes), nodes)
     return components.toDF("node", "component")

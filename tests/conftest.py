@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyward.operators.skew import MIN_HOT_ROWS_SETTING
+from tallyward.operators.skew import MAX_BROADCAST_ROWS_SETTING, MIN_HOT_ROWS_SETTING
 from tallyward.session import build_session
 from tallyward.storage.warehouse import Warehouse
 from tallyward.storage.workspace import SHARED_FOLDER_SETTING
@@ -42,6 +42,7 @@ def cramped_spark(spark) -> SparkSession:
     """A session in which Spark plans broadcasts as usual but has no room for them, as with a large table."""
     session = spark.newSession()
     session.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    session.conf.set(MAX_BROADCAST_ROWS_SETTING, "0")
     return session
 
 

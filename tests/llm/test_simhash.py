@@ -98,3 +98,9 @@ def test_the_report_matches_brute_force_on_the_sample(spark, sample_tables):
     corpus = str(sample_tables / "sf0.001")
     expected = plain_classes(read_table(spark, corpus, "documents").collect())
     assert bag(reports.near_duplicates(spark, corpus)) == bag((a, f"{b:016x}", c) for a, b, c in expected)
+
+
+def test_a_corpus_too_large_to_broadcast_is_classed_by_shuffles_alone(cramped_spark):
+    rows = near_copies()
+    classes = near_duplicate_classes(table(cramped_spark, rows)).collect()
+    assert bag((doc_id, value % 2**64, least) for doc_id, value, least in classes) == bag(plain_classes(rows))
