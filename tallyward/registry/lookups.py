@@ -24,7 +24,10 @@ class Registry(Protocol):
 
 @dataclass(frozen=True)
 class LiveRegistry:
-    """Asks the service about each number that has no answer of the day yet, and keeps every attempt."""
+    """Asks the service about each number that has no answer of the day yet, and keeps every attempt.
+
+    Answers are stored instalment by instalment, so a lookup that is stopped loses only the one under way.
+    """
 
     warehouse: Warehouse
     service: RegistryService = RegistryService()
@@ -32,7 +35,8 @@ class LiveRegistry:
     def answers(self, providers: DataFrame, day: date) -> DataFrame:
         kept = self.warehouse.open(Table, "registry/responses", REGISTRY_RESPONSES, partition_by=["lookup_date"])
         answered = answers_on(kept.read(), day).where("http_status IS NOT NULL")
-        kept.append(self.service.ask(provider_numbers(providers).join(answered, "npi", "left_anti"), day))
+        for numbers in self.service.instalments(provider_numbers(providers).join(answered, "npi", "left_anti")):
+            kept.append(self.service.ask(numbers, day))
         return first_per_key(answers_on(kept.read(), day), ["npi"], F.isnull("http_status"), F.desc("fetched_at"))
 
 

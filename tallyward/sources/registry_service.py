@@ -1,5 +1,6 @@
 """Asking the public provider registry, from Spark's tasks and at a bounded pace."""
 
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyward import schemas
+from tallyward.storage.workspace import materialize_counting
 
 PUBLIC_REGISTRY = "https://npiregistry.cms.hhs.gov/api/?version=2.1&number={npi}"
 
@@ -38,6 +40,16 @@ class RegistryService:
     tasks: int = 8
     requests_per_task: int = 10
     transport: Transport = http_get
+    numbers_per_task: int = 1_000
+
+    def instalments(self, numbers: DataFrame) -> list[DataFrame]:
+        """All distinct `npi`, in parts to `ask` about one after another. Each gives a task about `numbers_per_task`.
+
+        More tasks would open more requests, so this is what keeps a task short however many numbers there are.
+        """
+        distinct, count = materialize_counting(numbers.select("npi").distinct())
+        parts = max(1, math.ceil(count / (self.tasks * self.numbers_per_task)))
+        return [distinct.where(f"pmod(xxhash64(npi), {parts}) = {part}") for part in range(parts)]
 
     def ask(self, numbers: DataFrame, lookup_date: date) -> DataFrame:
         """The raw answer for each distinct `npi`; status and body are null where none came.

@@ -1,10 +1,12 @@
 """All provider numbers and registry answers are made up, and no test reaches the network."""
 
 from io import BytesIO
+from itertools import pairwise
 from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyward.registry.jobs import provider_validation
 from tallyward.registry.lookups import LiveRegistry
@@ -80,3 +82,16 @@ def test_an_error_status_is_an_answer_too(monkeypatch):
 
     monkeypatch.setattr(registry_service, "urlopen", refuse)
     assert registry_service.http_get("https://registry.invalid", 10) == (503, "try � later")
+
+
+def test_many_numbers_are_asked_once_each_in_short_tasks_that_never_overlap(spark, warehouse):
+    registry = LiveRegistry(warehouse, RegistryService("test:{npi}", tasks=1, transport=lambda url, timeout: (200, url)))
+    answers = registry.answers(spark.range(1, 2501).toDF("npi"), day("2025-07-01"))
+
+    kept = warehouse.table("registry/responses").rows_with_files()
+    assert rows_of(answers, "npi") == rows_of(kept, "npi") == rows_of(spark.range(1, 2501))
+    asked_at = F.unix_micros("fetched_at")
+    by_task = kept.groupBy("file_path").agg(F.min(asked_at), F.max(asked_at), F.count("*"))
+    tasks = sorted(rows_of(by_task.drop("file_path")))
+    assert max(size for _, _, size in tasks) <= 1000
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(tasks))
