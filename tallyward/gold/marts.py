@@ -61,8 +61,9 @@ def _with_claim_figures(facts: DataFrame, claims: DataFrame, group: list[str], *
     judged = lookup(facts, outcomes, _CLAIM, spread_by=["transaction_id"])
     figures = judged.groupBy(*group).agg(
         *totals,
-        F.count_distinct(F.when(F.isnotnull("succeeded"), F.col("claim_id"))).alias("total_claims"),
-        F.count_distinct(F.when(F.col("succeeded"), F.col("claim_id"))).alias("successful_claims"),
+        # Distinct counts that differ only in their filters share one shuffled row per claim.
+        F.expr("count(DISTINCT claim_id) FILTER (WHERE succeeded IS NOT NULL) AS total_claims"),
+        F.expr("count(DISTINCT claim_id) FILTER (WHERE succeeded) AS successful_claims"),
     )
     return figures.withColumn("claim_success_rate", F.try_divide("successful_claims", "total_claims") * 100)
 

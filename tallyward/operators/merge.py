@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyward.operators.skew import measured
+
 # Takes the stored and the incoming values of a key, as structs, and gives the struct to keep.
 Resolver = Callable[[Column, Column], Column]
 
@@ -44,10 +46,13 @@ def versions(current: DataFrame, observations: DataFrame, keys: Sequence[str]) -
     An observation holds a key's values, their `_row_hash`, and when they were seen as
     `effective_from`. It opens a version if its hash differs from that of the version before it.
     Observations that are not after the key's current version are ignored, so a batch can be
-    applied twice. Copies collapse before the window, which then sees a row per key and extract.
+    applied twice. The window drops copies too, so only those of a hot key get a shuffle of their own before it.
     """
+    key = measured(observations, keys)
+    if key.is_skewed:
+        observations = observations.where(~key.is_hot()).union(observations.where(key.is_hot()).distinct())
     known = current.select(*observations.columns).withColumn("_is_stored", F.lit(True))
-    seen = known.unionByName(observations.distinct().withColumn("_is_stored", F.lit(False)))
+    seen = known.unionByName(observations.withColumn("_is_stored", F.lit(False)))
     timeline = Window.partitionBy(*keys).orderBy(F.desc("_is_stored"), "effective_from", "_row_hash")
     seen_before = F.max("effective_from").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (

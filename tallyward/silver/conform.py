@@ -18,9 +18,14 @@ def _columns(batch: DataFrame, table: str, **columns: Column | str) -> DataFrame
     return batch.select(*named, is_quarantined(table).alias("_is_quarantined"))
 
 
-def _surrogate_key(id_column: str) -> Column:
+def _surrogate_key(id_column: str, source: str = "datasource", seen_at: str = "loaded_at") -> Column:
     """Derived from what identifies a version, so that a retried task or a repeated run gives the same key."""
-    return row_hash("datasource", F.unix_micros("loaded_at").cast("string"), id_column)
+    return row_hash(source, F.unix_micros(seen_at).cast("string"), id_column)
+
+
+def version_id(id_column: str) -> Column:
+    """The surrogate key of a provider or patient, from the columns of its conformed row."""
+    return _surrogate_key(id_column, "_source_system", "effective_from")
 
 
 def departments(batch: DataFrame) -> DataFrame:

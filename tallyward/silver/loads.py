@@ -60,12 +60,12 @@ def merge_claims(warehouse: Warehouse, batch: DataFrame, step: Step | None = Non
 
 def track_providers(warehouse: Warehouse, batch: DataFrame, step: Step | None = None) -> None:
     """Open a version for each new or changed provider. Absent providers stay current."""
-    tables.providers(warehouse).apply(conform.providers(batch), step)
+    tables.providers(warehouse).apply(conform.providers(batch), step, conform.version_id("src_provider_id"))
 
 
 def track_patients(warehouse: Warehouse, batch: DataFrame, step: Step | None = None) -> None:
     """Open a version for each new or changed patient."""
-    tables.patients(warehouse).apply(conform.patients(batch), step)
+    tables.patients(warehouse).apply(conform.patients(batch), step, conform.version_id("src_patient_id"))
 
 
 def append_encounters(warehouse: Warehouse, batch: DataFrame, step: Step | None = None) -> DataFrame:

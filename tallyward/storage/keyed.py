@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,11 +95,19 @@ class HistoryTable(KeyedTable):
     def current(self) -> DataFrame:
         return self.read().where("is_current")
 
-    def apply(self, observations: DataFrame, step: Step | None = None) -> None:
-        """Close and open versions in one commit. See `merge.versions` for what observations hold."""
+    def apply(self, observations: DataFrame, step: Step | None = None, version_id: Column | None = None) -> None:
+        """Close and open versions in one commit. See `merge.versions` for what observations hold.
+
+        With a `version_id`, which derives the first column from the others, that column stays out of the shuffle.
+        """
+
+        def versions(current: DataFrame, rows: DataFrame) -> DataFrame:
+            merged = merge.versions(current, rows, self.keys)
+            return merged if version_id is None else merged.withColumn(*self.version_key, version_id)
+
         if self.is_unwritten():
-            self.append(merge.versions(self.current(), observations, self.keys), step)
+            self.append(versions(self.current(), observations), step)
         elif not self.holds(step):
             with materialized(observations) as rows:
                 current = self.matching(rows).where("is_current")
-                self.revise(merge.versions(current, rows, self.keys), self.version_key, step)
+                self.revise(versions(current, rows), self.version_key, step)

@@ -16,6 +16,7 @@ from tallyward.operators.dedup import first_per_key
 from tallyward.operators.ordered import exact_median, scan_groups
 from tallyward.operators.similar_text import signatures
 from tallyward.operators.skew import lookup, measured, measured_by_share
+from tallyward.storage.workspace import materialize
 from tests.support.brute_force import edit_distance
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import frame
@@ -127,3 +128,25 @@ def test_association_rules_with_equal_long_baskets(skewed_spark):
     lines = [(number, item) for number, basket in enumerate(baskets) for item in [*basket, *basket]]
     rules = association_rules(frame(skewed_spark, "basket int, code int", lines), ["basket"], "code", Fraction(1, 17))
     assert_same_rows(rows_of(rules), expected)
+
+
+OBSERVATIONS = "id string, _row_hash string, effective_from int"
+
+
+def test_a_history_shuffles_its_observations_once_and_still_drops_their_copies(spark, capsys):
+    seen = frame(spark, OBSERVATIONS, [("a", "x", 1), ("a", "x", 2), ("a", "y", 3), (None, "x", 1)] * 2)
+    history = merge.versions(frame(spark, OBSERVATIONS, []), materialize(seen), ["id"])
+
+    history.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same_rows(rows_of(history), [("a", "x", 1, 3, False), ("a", "y", 3, None, True), (None, "x", 1, None, True)])
+
+
+def test_the_copies_of_a_hot_key_collapse_before_its_history_is_ordered(skewed_spark, capsys):
+    seen = frame(skewed_spark, OBSERVATIONS, [(None, "x", 1)] * 90 + [(None, "y", 2), ("b", "x", 1), ("b", "x", 1)])
+    history = merge.versions(frame(skewed_spark, OBSERVATIONS, []), materialize(seen), ["id"])
+
+    history.explain()
+    assert "HashAggregate" in capsys.readouterr().out
+    expected = [(None, "x", 1, 2, False), (None, "y", 2, None, True), ("b", "x", 1, None, True)]
+    assert_same_rows(rows_of(history), expected)
