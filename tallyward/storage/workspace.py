@@ -46,10 +46,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{working_folder(spark)}/{label}-{unique_name()}"
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), codec: str | None = None) -> None:
     """Write a folder that is read only after this has returned, and so needs no marker of success."""
     unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(folder, partitionBy=list(partition_by) or None)
+    unmarked.parquet(folder, partitionBy=list(partition_by) or None, compression=codec)
 
 
 def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
