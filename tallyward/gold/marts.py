@@ -7,12 +7,12 @@ afterwards, so a provider or department with a third of all charges reaches a jo
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import month_label
 from tallyward.operators.dedup import first_per_key
-from tallyward.operators.skew import MeasuredKey, lookup, measure_keys
+from tallyward.operators.skew import MeasuredKey, join_salted, lookup, measure_keys, salted
 from tallyward.sources.records import APPROVED
 
 _SOURCE = "_source_system"
@@ -68,6 +68,28 @@ def _with_claim_figures(facts: DataFrame, claims: DataFrame, group: list[str], *
     return figures.withColumn("claim_success_rate", F.try_divide("successful_claims", "total_claims") * 100)
 
 
+def _with_visits(facts: DataFrame, claims: DataFrame, encounters: DataFrame, keys: Sequence[MeasuredKey]) -> DataFrame:
+    """The facts with the details of their claims and encounters, `salted` and partitioned for a join by patient.
+
+    Only ids travel to the claims, and one line of each visit on to the encounters. Those lines then meet
+    the whole facts in the shuffle by patient, which is the only one that these pass through.
+    """
+    claim, encounter, patient = keys
+    visit, line = [*patient.join_columns, "claim_id", "encounter_id"], ["transaction_id"]
+    of_claim, of_encounter = ["claim_status", "claim_date", "claim_amount"], ["encounter_date", "encounter_type"]
+
+    ids = facts.select(*_PATIENT, "claim_id", "encounter_id", *line)
+    billed = lookup(ids, _sound(claims).select(*_CLAIM, *of_claim), claim, spread_by=line)
+    visits = salted(billed, patient, spread_by=line).dropDuplicates(visit)
+    found = lookup(visits, _sound(encounters).select(*_ENCOUNTER, *of_encounter), encounter, spread_by=line)
+    details = found.select(*ids.columns, F.struct(*of_claim, *of_encounter).alias("_details"))
+
+    both = salted(facts.unionByName(details, allowMissingColumns=True), patient, spread_by=line)
+    shared = F.first("_details", ignorenulls=True).over(Window.partitionBy(*visit))
+    met = both.repartition(*patient.join_columns).withColumn("_shared", shared)
+    return met.where("_details IS NULL").select(*both.drop("_details").columns, "_shared.*")
+
+
 def _with_procedures(facts: DataFrame, cpt_codes: DataFrame, code: MeasuredKey) -> DataFrame:
     """The code list is broadcast if it is as small as it ought to be, and else joined like the other tables."""
     procedures = _sound(cpt_codes).selectExpr(
@@ -104,15 +126,8 @@ def patient_history(
         "last_name AS patient_last_name",
         "concat(first_name, ' ', last_name) AS patient_full_name",
     )
-    # The narrow sides come first, so that the long texts pass through as few shuffles as possible.
-    dimensions = [
-        _sound(claims).select(*_CLAIM, "claim_status", "claim_date", "claim_amount"),
-        _sound(encounters).select(*_ENCOUNTER, "encounter_date", "encounter_type"),
-        people,
-    ]
     *keys, code = measure_keys(facts, _CLAIM, _ENCOUNTER, _PATIENT, ["procedure_code"])
-    for dimension, key in zip(dimensions, keys, strict=True):
-        facts = lookup(facts, dimension, key, spread_by=["transaction_id"])
+    facts = join_salted(_with_visits(facts, claims, encounters, keys), people, keys[-1])
     return _with_procedures(facts, cpt_codes, code).select(
         "patient_id", "ssn_hash", "date_of_birth", "patient_first_name", "patient_last_name", "patient_full_name",
         "phone_number", "gender", "address",

@@ -167,3 +167,14 @@ def test_compaction_merges_files_once_and_changes_no_row(spark, warehouse, tmp_p
     # Three files were loaded, and the stopped attempt left a fourth.
     assert (silver_files(warehouse), len(capsys.readouterr().out.splitlines())) == (files, 4)
     assert loads.append_transactions(warehouse, loads.as_delivered(extracts)).isEmpty()
+
+
+def test_the_patient_history_shuffles_whole_transactions_once(spark, odd_warehouse, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = Warehouse(session, odd_warehouse.folder)
+
+    history = marts.patient_history(*(read_silver(stored, name) for name in gold.PATIENT_HISTORY.silver_tables))
+    history.explain("formatted")
+    shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in step]
+    assert sum("icd_code" in step for step in shuffles) == 1
