@@ -7,7 +7,7 @@ from tallyward.functions.keys import record_id
 from tallyward.operators.communities import communities
 from tallyward.operators.ordered import scan_groups
 from tallyward.operators.page_rank import page_rank
-from tallyward.operators.skew import Key, lookup, measured
+from tallyward.operators.skew import Key, bounded_broadcast, lookup, measured
 from tallyward.sources.raw import RawTables
 from tallyward.sources.records import PATIENT_KEY, accepted_encounters
 from tallyward.storage.workspace import materialize, materialize_counting
@@ -37,16 +37,17 @@ def sharing_communities(visits: DataFrame, resolution: float = 1.0) -> DataFrame
     who shares no patient forms a community of one. A greater `resolution` gives smaller communities.
     """
     pairs = visits.groupBy("datasource", "previous_provider", "providerid")
-    steps = materialize(pairs.agg(F.count_distinct("patientid").alias("weight")))
+    steps, size = materialize_counting(pairs.agg(F.count_distinct("patientid").alias("weight")))
     handovers = steps.where("previous_provider != providerid")
     links = handovers.select(record_id("previous_provider"), record_id("providerid"), "weight")
     providers = steps.select("datasource", "providerid", record_id("providerid").alias("node")).distinct()
-    grouped = providers.join(communities(links, resolution), "node", "left")
+    grouped = providers.join(bounded_broadcast(communities(links, resolution), size), "node", "left")
     members, provider_count = materialize_counting(grouped.withColumn("community", F.coalesce("community", "node")))
     groups = members.groupBy("community").agg(
         F.min("providerid").alias("community_id"), F.count("*").alias("community_size")
     )
-    named = lookup(members, groups, measured(members, ["community"], provider_count), spread_by=["providerid"])
+    community = measured(members, ["community"], provider_count)
+    named = lookup(members, bounded_broadcast(groups, provider_count), community, spread_by=["providerid"])
     return named.select("datasource", "providerid", "community_id", "community_size")
 
 

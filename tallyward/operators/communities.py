@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.components import both_ways, follow, relabel
-from tallyward.operators.skew import MeasuredKey, lookup, measured
+from tallyward.operators.skew import MeasuredKey, bounded_broadcast, lookup, measured
 from tallyward.storage.workspace import materialize, materialize_counting, materialize_measuring
 
 
@@ -43,10 +43,11 @@ def communities(links: DataFrame, resolution: float = 1.0, tolerance: float = 1e
         alone, total_weight = materialize_measuring(_each_alone(edges), F.sum("degree"))
         graph = _Graph(edges, size, measured(edges, ["node"], size), total_weight or 1, resolution)
         found, gain = _settle(graph, alone, tolerance)
-        labels = found if labels is None else materialize(follow(labels, found, first_size))
+        onward = bounded_broadcast(found, first_size)
+        labels = found if labels is None else materialize(follow(labels, onward, first_size))
         if gain <= tolerance:
             return labels.toDF("node", "community")
-        edges, size = materialize_counting(_merged(relabel(edges, found, graph.hubs)))
+        edges, size = materialize_counting(_merged(relabel(edges, bounded_broadcast(found, size), graph.hubs)))
 
 
 def _each_alone(edges: DataFrame) -> DataFrame:
@@ -80,9 +81,10 @@ def _settle(graph: _Graph, members: DataFrame, tolerance: float) -> tuple[DataFr
 
 def _wishes(graph: _Graph, members: DataFrame) -> _Wishes:
     """Find each node the community, its own or a neighbour's, where it adds most to modularity."""
-    volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
+    volumes = bounded_broadcast(members.groupBy("label").agg(F.sum("degree").alias("volume")), graph.size)
     placed = lookup(members, volumes, measured(members, ["label"], graph.size), spread_by=["node"], how="inner")
-    offered = placed.selectExpr("node AS neighbour", "label AS option", "volume AS option_volume")
+    places = bounded_broadcast(placed, graph.size)
+    offered = places.selectExpr("node AS neighbour", "label AS option", "volume AS option_volume")
     outward = graph.edges.where("node != neighbour")
     ties = (
         lookup(outward, offered, graph.hubs.under("neighbour"), spread_by=["node"], how="inner")
@@ -92,7 +94,7 @@ def _wishes(graph: _Graph, members: DataFrame) -> _Wishes:
         .agg(F.sum("weight").alias("tie"))
     )
     by_chance = F.expr("option_volume - IF(option = label, degree, 0)") / graph.total_weight * F.col("degree")
-    options = lookup(ties, placed, graph.hubs, spread_by=["option"], how="inner")
+    options = lookup(ties, places, graph.hubs, spread_by=["option"], how="inner")
     # Two lone nodes would swap places for ever, so a lone node joins only what outweighs it.
     may_move = F.expr("volume > degree OR option_volume > volume OR (option_volume = volume AND option > label)")
     gain, stays = F.col("tie") - graph.resolution * by_chance, F.col("option") == F.col("label")

@@ -70,3 +70,14 @@ def test_communities_reach_a_high_modularity_on_all_handovers(spark, sample_tabl
     inside = sum(one == other for one, other in ends) / len(ends)
     by_chance = sum((degree / 2 / len(ends)) ** 2 for degree in Counter(end for pair in ends for end in pair).values())
     assert inside - by_chance > 0.5
+
+
+def test_a_network_too_large_to_broadcast_finds_its_communities_by_shuffles_alone(cramped_spark, tmp_path):
+    journeys = [*combinations("ABC", 2), *combinations("XYZ", 2), ("C", "X")]
+    visits = [
+        encounter(f"E{number}-{step}", patientid=str(number), providerid=name, encounterdate=ms("2024-01-01", step))
+        for number, journey in enumerate(journeys)
+        for step, name in enumerate(journey)
+    ]
+    found = provider_communities(cramped_spark, write_raw(tmp_path, encounters=visits))
+    assert rows_of(found, "providerid", "community_id") == list(zip("ABCXYZ", "AAAXXX", strict=True))
