@@ -32,8 +32,8 @@ TARGET_FILE_BYTES = 128 << 20
 SCHEMA_WRITE = "write=schema"
 # Revisions are worked into the table once they have this share of its size, so that costs a fixed multiple of them.
 _SETTLING_SHARE = 1 / 8
-# Ids and hexadecimal hashes fill most of a table, and Spark's default codec hardly shrinks them.
-_CODEC = "zstd"
+# Ids and hexadecimal hashes fill the tables of these layers, and Spark's default codec hardly shrinks them.
+_CODEC_BY_LAYER = {"silver": "zstd", "gold": "zstd"}
 
 _logger = logging.getLogger(__name__)
 
@@ -226,7 +226,8 @@ class Table:
         write = f"write={head.number + 1:08}-{unique_name()}"
         if head.sort_by:
             rows = rows.sortWithinPartitions(*head.partition_columns, *head.sort_by)
-        write_parquet(rows, f"{self.path}/data/{write}", head.partition_columns, _CODEC)
+        layer = self.path.rpartition("/")[0].rpartition("/")[2]
+        write_parquet(rows, f"{self.path}/data/{write}", head.partition_columns, _CODEC_BY_LAYER.get(layer))
         return self._partitions_in(head, [write])
 
     def _partitions_in(self, head: Commit, writes: list[str]) -> list[str]:

@@ -119,5 +119,5 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_hexadecimal_hashes_are_stored_in_little_more_than_the_bytes_they_stand_for(spark, warehouse, root):
-    warehouse.replace("hashes", spark.range(0, 10_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS hash"))
+    warehouse.replace("silver/hashes", spark.range(10_000).coalesce(1).selectExpr("sha2(string(id), 256) AS hash"))
     assert sum(file.stat().st_size for file in root.rglob("*.parquet")) < 10_000 * 40
