@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyward import schemas
+from tallyward.operators.dedup import resolve_repeats
 from tallyward.sources.csv_files import read_claim_files, read_csv
 from tallyward.storage.warehouse import Warehouse
 
@@ -13,7 +14,8 @@ CPT_CODES = "bronze/cpt_codes"
 def load_claims(warehouse: Warehouse, folder: str) -> DataFrame:
     """Replace the claims by the rows of all files in `folder`, each under the hospital that its file names."""
     rows = read_claim_files(warehouse.spark, folder, warehouse).drop("file_name")
-    return warehouse.replace(CLAIMS, rows.withColumnRenamed("datasource", "_source_system").distinct())
+    distinct = resolve_repeats(rows, rows.columns, DataFrame.distinct)
+    return warehouse.replace(CLAIMS, distinct.withColumnRenamed("datasource", "_source_system"))
 
 
 def load_cpt_codes(warehouse: Warehouse, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyward import schemas
 from tallyward.functions.dates import instant, midnight_utc
-from tallyward.operators.dedup import first_per_key
+from tallyward.operators.dedup import first_per_key, resolve_repeats
 from tallyward.operators.merge import keeping
 from tallyward.silver import conform, tables
 from tallyward.sources.records import latest_claim_rows
@@ -68,9 +68,14 @@ def track_patients(warehouse: Warehouse, batch: DataFrame, step: Step | None = N
     tables.patients(warehouse).apply(conform.patients(batch), step, conform.version_id("src_patient_id"))
 
 
+def _first_loaded(batch: DataFrame, id_column: str, tie_break: Sequence[str] = ()) -> DataFrame:
+    key, order = [id_column, "datasource"], ["loaded_at", F.asc_nulls_last("modifieddate"), *tie_break]
+    return resolve_repeats(batch, key, lambda rows: first_per_key(rows, key, *order))
+
+
 def append_encounters(warehouse: Warehouse, batch: DataFrame, step: Step | None = None) -> DataFrame:
     """Append and return the encounters that are not stored yet, each as first loaded."""
-    first = first_per_key(batch, ["encounterid", "datasource"], "loaded_at", F.asc_nulls_last("modifieddate"))
+    first = _first_loaded(batch, "encounterid")
     return tables.encounters(warehouse).add_new(conform.encounters(first), step)
 
 
@@ -81,8 +86,7 @@ def append_transactions(
 
     Of rows loaded together the one modified first counts, then the least by the `tie_break` columns.
     """
-    order = ["loaded_at", F.asc_nulls_last("modifieddate"), *tie_break]
-    first = first_per_key(batch, ["transactionid", "datasource"], *order)
+    first = _first_loaded(batch, "transactionid", tie_break)
     return tables.transactions(warehouse).add_new(conform.transactions(first), step)
 
 
