@@ -39,7 +39,7 @@ def landed_history(zone: LandingZone, warehouse: Warehouse, hospital: str, table
     def landed(table: str) -> DataFrame:
         record_id, *others = zone.layouts[hospital, table].names
         lines = zone.lines(hospital, table).union(zone.archived_lines(hospital, table)).where("NOT _is_bad")
-        day = F.regexp_extract("_file_path", r"_(\d{8})\.json$", 1).alias("_day")
+        day = F.regexp_extract("_file_path", r"_(\d{8})\.json(\.gz)?$", 1).alias("_day")
         return lines.select(F.lit(table).alias("tablename"), F.col(record_id).alias("record_id"), *others, day)
 
     audit = AuditLog(warehouse).read().where(F.col("data_source") == hospital)

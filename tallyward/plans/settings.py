@@ -35,7 +35,8 @@ def configured_run(spark: SparkSession, settings_file: str, run_time: datetime)
 def run_with(spark: SparkSession, settings: Mapping, run_time: datetime) -> DailyRun:
     """The run at `run_time`: against the live systems, or against the raw tables if `replay_from` names them."""
     warehouse, layouts = Warehouse.at(spark, settings["warehouse"]), declared_layouts(settings.get("columns", {}))
-    zone = LandingZone(spark, settings.get("landing_root", warehouse.folder), layouts)
+    landing_root = settings.get("landing_root", warehouse.folder)
+    zone = LandingZone(spark, landing_root, layouts, settings.get("compress_landing", False))
     if "replay_from" in settings:
         raw = RawTables(spark, settings["replay_from"], before=utc_day(run_time))
         systems, registry = RecordedSystems(raw), RecordedRegistry(raw)
